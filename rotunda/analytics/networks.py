@@ -44,20 +44,26 @@ def coalitions(
     shared = F.col("shared") * min_overlap.denominator
     is_close = shared >= _bills_of_either() * min_overlap.numerator
     close = shared_items(links, STATE, min_shared).where(is_close)
-    # Everyone also gets an edge to themselves, which makes a loner a coalition of one.
-    loops = links.select("state", F.col("member").alias("a"), F.col("member").alias("b")).distinct()
-    edges = materialize(loops.union(close.select("state", "member_a", "member_b")))
-
-    ends = edges.select("state", F.explode(F.array("a", "b")).alias("node"))
-    degrees = ends.groupBy("state", "node").agg((F.count("*") - 2).alias("links"))
-    people = materialize(graphs.connected_components(edges, STATE).join(degrees, ["state", "node"]))
-    sizes = people.groupBy("state", "component").agg(F.count("*").alias("coalition_size"))
-    return lookup(people, sizes, ["state", "component"]).select(
+    # Each close pair becomes an item with two members.
+    numbered = close.withColumn("item", F.monotonically_increasing_id())
+    member = F.explode(F.array("member_a", "member_b")).alias("member")
+    ties = materialize(numbered.select("state", "item", member))
+
+    person = ["state", "member"]
+    people = materialize(
+        links.select(*person)
+        .distinct()
+        .join(ties.groupBy(*person).count(), person, "left")
+        .join(graphs.connected_components(ties, STATE), person, "left")
+        .withColumn("coalition_id", F.coalesce("component", "member"))
+    )
+    sizes = people.groupBy("state", "coalition_id").agg(F.count("*").alias("coalition_size"))
+    return lookup(people, sizes, ["state", "coalition_id"]).select(
         "state",
-        F.col("node").alias("ocd_person_id"),
-        F.col("component").alias("coalition_id"),
+        F.col("member").alias("ocd_person_id"),
+        "coalition_id",
         "coalition_size",
-        "links",
+        F.coalesce("count", F.lit(0)).alias("links"),
     )
 
 

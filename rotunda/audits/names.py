@@ -67,26 +67,23 @@ def resolve_members(
 
 
 def identities(legislators: DataFrame) -> DataFrame:
-    """Give one ``identity_id`` to the roster rows that chains of ids and emails connect.
+    """Give one ``identity_id`` to a state's roster rows that chains of ids and emails connect.
 
-    The graph's nodes are the ids and emails, and each row is an edge between its two. An address
-    that many rows share is thus one node rather than a clique.
+    Names never link rows, as namesakes are common. The id is the identity's least row id.
     """
     person_id = F.concat(F.lit("id:"), empty_to_null("ocd_person_id"))
     email = F.concat(F.lit("email:"), empty_to_null(F.lower(F.trim("email"))))
-    node = F.coalesce(person_id, email, F.format_string("row:%d", "roster_row_id"))
-    edges = legislators.select("state", node.alias("a"), F.coalesce(email, node).alias("b"))
-    components = connected_components(materialize(edges.distinct()), ["state"])
+    rows = legislators.withColumn("member", F.col("roster_row_id"))
+    links = rows.select("state", "member", F.explode(F.array(person_id, email)).alias("item"))
+    components = connected_components(links.na.drop(), ["state"])
 
+    identity = F.coalesce("component", "roster_row_id").alias("identity_id")
     details = ["roster_row_id", *SCOPE, "name", "ocd_person_id"]
-    rows = lookup(legislators.select(*details, node.alias("node")), components, ["state", "node"])
-    rows = materialize(rows.drop("node"))
+    rows = materialize(rows.join(components, ["state", "member"], "left").select(*details, identity))
     when_named = F.when(F.col("name").isNotNull(), F.struct("session", "roster_row_id"))
-    people = rows.groupBy("state", "component").agg(
-        F.min("roster_row_id").alias("identity_id"),
+    people = rows.groupBy("identity_id").agg(
         F.count_distinct("session").alias("sessions"),
         F.count_distinct(empty_to_null("ocd_person_id")).alias("person_ids"),
         F.max_by("name", when_named).alias("latest_name"),
     )
-    members = rows.select("roster_row_id", "state", "component")
-    return lookup(members, people, ["state", "component"]).drop("component")
+    return lookup(rows.select("roster_row_id", "state", "identity_id"), people, ["identity_id"])

@@ -46,7 +46,7 @@ def near_matches(
         )
         return met.select(*key, "query", "candidate")
 
-    pairs = by_group_size(pieces, bucket, meet_on_piece, meet_on_deletion, crowded)
+    pairs = by_group_size(pieces, bucket, meet_on_piece, meet_on_deletion, F.count("*") > crowded)
     measured = pairs.withColumn("distance", F.levenshtein("query", "candidate", max_distance))
     return measured.where(F.col("distance") >= 0).distinct()
 

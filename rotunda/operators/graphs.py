@@ -1,17 +1,18 @@
 """Graph algorithms over many separate graphs, one per group.
 
+A graph is given as links from a ``member`` to an ``item``, and members who share an item are
+neighbours. The algorithms step through the items, so they never list the pairs on an item. Links
+are read more than once, so materialize them.
+
 An iteration across the cluster costs several shuffles, so a graph that is measured to fit one
 task is solved there in a single pass. Larger graphs iterate as joins and aggregations, with each
 step written to shared scratch space. Both ways run until they converge.
-
-Inputs are read more than once, so materialize them.
 """
 
 from collections.abc import Sequence
 from itertools import count
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -20,81 +21,79 @@ from rotunda.operators.joins import lookup
 from rotunda.sinks.scratch import materialize
 
 
-def connected_components(edges: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Label each ``node`` with its ``component``: the least node that it is connected to.
-
-    ``edges`` has the text columns ``a`` and ``b``. Direction, loops and repeats do not matter.
-    """
+def connected_components(links: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Label each ``member`` with their ``component``: the least member that they can reach."""
 
-    def solve(graph):
-        codes, nodes = pd.factorize(pd.concat([graph["a"], graph["b"]]), sort=True)
-        ends, root = codes.reshape(2, -1), np.arange(len(nodes))
+    def solve(members, member, item):
+        anchor = np.empty(item.max() + 1, member.dtype)
+        anchor[item] = member
+        ends, root = np.stack([member, anchor[item]]), np.arange(len(members))
         while (root[ends[0]] != root[ends[1]]).any():
             np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
             while (root != root[root]).any():
                 root = root[root]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
+        return {"member": members, "component": members.take(root)}
 
+    kind = dict(links.dtypes)["member"]
     return by_group_size(
-        edges.select(*group, "a", "b"),
+        links.select(*group, "member", "item"),
         group,
-        lambda part: within_groups(part, group, solve, "node string, component string"),
+        lambda part: within_groups(part, group, [], solve, f"member {kind}, component {kind}"),
         lambda part: _contract_to_stars(part, group),
     )
 
 
-def _contract_to_stars(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+def _contract_to_stars(links: DataFrame, group: Sequence[str]) -> DataFrame:
     """Alternate large-star and small-star steps, which halve long chains.
 
-    See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014.
+    Edges point from a ``member`` down to a lesser ``other``. See Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014.
     """
-    node, other, least = F.col("node"), F.col("other"), F.col("least")
-    key = [*group, "node"]
+    member, other, least = F.col("member"), F.col("other"), F.col("least")
+    key, item = [*group, "member"], [*group, "item"]
 
-    def with_least(links: DataFrame) -> DataFrame:
-        return lookup(links, links.groupBy(*key).agg(F.min(other).alias("least")), key)
+    def both_ways(edges: DataFrame) -> DataFrame:
+        return edges.union(edges.select(*group, other, member))
 
-    def both_ways(links: DataFrame) -> DataFrame:
-        return links.unionByName(links.select(*group, other.alias("node"), node.alias("other")))
+    def neighbourhoods(edges: DataFrame) -> DataFrame:
+        return edges.groupBy(*key).agg(F.min(other).alias("least"), F.count("*").alias("degree"))
 
-    def is_finished(links: DataFrame) -> bool:
-        degrees = both_ways(links).groupBy(*key).agg(F.count("*").alias("n"), F.min(other).alias("least"))
-        return degrees.where((F.col("n") > 1) & (least < node)).isEmpty()
+    def with_least(edges: DataFrame) -> DataFrame:
+        return lookup(edges, neighbourhoods(edges), key)
 
-    ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")
-    down = edges.select(*group, *ends).where(node != other)
-    while not is_finished(down):
-        larger = with_least(both_ways(down)).where(other > node)
-        larger = larger.select(*group, other.alias("node"), F.least(node, least).alias("other"))
-        moved = F.when(other == least, node).otherwise(other).alias("node")
-        down = materialize(with_least(larger).select(*group, moved, least.alias("other")).distinct())
-    nodes = edges.select(*group, F.explode(F.array("a", "b")).alias("node")).distinct()
-    return nodes.join(down, key, "left").select(*key, F.coalesce(other, node).alias("component"))
+    anchored = lookup(links, links.groupBy(*item).agg(F.min(member).alias("other")), item)
+    down = materialize(anchored.select(*key, other).where(member != other).distinct())
+    is_unsettled = (F.col("degree") > 1) & (least < member)
+    while not neighbourhoods(both_ways(down)).where(is_unsettled).isEmpty():
+        up = with_least(both_ways(down)).where(other > member)
+        down = up.select(*group, other.alias("member"), F.least(member, least).alias("other"))
+        moved = F.when(other == least, member).otherwise(other).alias("member")
+        down = materialize(with_least(down).select(*group, moved, least.alias("other")).distinct())
+    everyone = links.select(*key).distinct().join(down, key, "left")
+    return everyone.select(*key, F.coalesce(other, member).alias("component"))
 
 
 def hops_from_sources(links: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The least number of ``hops`` from a source to each ``member`` that can be reached.
+    """The least number of ``hops`` to each ``member`` who can be reached from a source.
 
-    ``links`` has ``member``, ``item`` and ``is_source``. Members who share an item are one hop
-    apart. The search steps through the items, so it never lists the pairs on an item.
+    ``is_source`` says on each link whether its member is one.
     """
 
-    def solve(graph):
-        member, members = pd.factorize(graph["member"])
-        item, items = pd.factorize(graph["item"])
-        hops, touched = np.full(len(members), -1, np.int32), np.zeros(len(items), bool)
-        frontier, step = member[graph["is_source"].to_numpy()], 0
+    def solve(members, member, item, is_source):
+        hops, touched = np.full(len(members), -1, np.int32), np.zeros(item.max() + 1, bool)
+        frontier, step = member[is_source], 0
         while len(frontier):
             hops[frontier] = step
             touched[item[hops[member] == step]] = True
-            member, item = member[hops[member] < 0], item[hops[member] < 0]
+            unreached = hops[member] < 0
+            member, item = member[unreached], item[unreached]
             frontier, step = member[touched[item]], step + 1
-        return pd.DataFrame({"member": members, "hops": hops})[hops >= 0]
+        return {"member": members.filter(hops >= 0), "hops": hops[hops >= 0]}
 
     return by_group_size(
         links.select(*group, "member", "item", "is_source"),
         group,
-        lambda part: within_groups(part, group, solve, "member string, hops int"),
+        lambda part: within_groups(part, group, ["is_source"], solve, "member string, hops int"),
         lambda part: _search_by_level(part, group),
     )
 
@@ -117,31 +116,27 @@ def pagerank(
 ) -> DataFrame:
     """Each ``member``'s ``pagerank``, which sums to 1 in every group.
 
-    ``links`` has one row per ``member`` and ``item``, and says whether the member ``leads`` it.
-    Each item adds an edge of weight 1 from everyone who follows it to everyone who leads it. Rank
-    flows through the items, so those edges are never listed.
+    Links are distinct, and say whether the member ``leads`` the item or follows it. Each item
+    counts as an edge of weight 1 from each of its followers to each of its leaders.
 
     Jumps are uniform, also from dead ends. The ranks are therefore proportional to the expected
     visits of walkers who start one on each member and stop at their first jump. Visits are added
     up until fewer than ``tolerance`` walkers are left on any member.
     """
 
-    def solve(graph):
-        member, members = pd.factorize(graph["member"])
-        item, _ = pd.factorize(graph["item"])
-        leads = graph["leads"].to_numpy(float)
-        out_weight = np.bincount(member, (1 - leads) * np.bincount(item, leads)[item])
-        share = damping * (1 - leads) / np.maximum(out_weight, 1)[member]
+    def solve(members, member, item, leads):
+        out_weight = np.bincount(member, ~leads * np.bincount(item, leads)[item])
+        share = damping * ~leads / np.maximum(out_weight, 1)[member]
         visits, walkers = np.zeros(len(members)), np.ones(len(members))
         while walkers.max() >= tolerance:
             visits += walkers
             walkers = np.bincount(member, leads * np.bincount(item, share * walkers[member])[item])
-        return pd.DataFrame({"member": members, "pagerank": visits / visits.sum()})
+        return {"member": members, "pagerank": visits / visits.sum()}
 
     return by_group_size(
         links.select(*group, "member", "item", "leads"),
         group,
-        lambda part: within_groups(part, group, solve, "member string, pagerank double"),
+        lambda part: within_groups(part, group, ["leads"], solve, "member string, pagerank double"),
         lambda part: _walk(part, group, damping, tolerance),
     )
 

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotunda.operators.joins import lookup
@@ -20,15 +22,17 @@ def by_group_size(
     key: Sequence[str],
     small: Transform,
     large: Transform,
-    limit: int | None = None,
+    also_large: Column | bool = False,
 ) -> DataFrame:
-    """Apply ``small`` to the groups of at most ``limit`` rows and ``large`` to the rest.
+    """Apply ``small`` to the groups that fit one task and ``large`` to the rest.
 
-    The two must compute the same thing, and the limit defaults to what fits one task. The groups
-    are counted first, which reads ``rows`` once more, so materialize rows that are costly.
+    The two must compute the same thing. ``also_large`` is a further test, as an aggregate over a
+    group. The groups are measured first, which reads ``rows`` once more, so materialize rows that
+    are costly to compute.
     """
-    limit = limit or int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    oversized = rows.groupBy(*key).count().where(F.col("count") > limit).select(*key)
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+    is_large = ((F.count("*") > limit) | also_large).alias("_is_large")
+    oversized = rows.groupBy(*key).agg(is_large).where("_is_large").select(*key)
     if oversized.isEmpty():
         return small(rows)
     oversized = materialize(oversized)
@@ -37,16 +41,26 @@ def by_group_size(
     return small(fitting).unionByName(large(materialize(beyond)))
 
 
-def within_groups(rows: DataFrame, key: Sequence[str], solve: Callable, columns: str) -> DataFrame:
-    """Run a pandas function on each group that ``by_group_size`` found small.
+def within_groups(
+    links: DataFrame, key: Sequence[str], values: Sequence[str], solve: Callable, columns: str
+) -> DataFrame:
+    """Run a NumPy function on each group of ``member``-to-``item`` links known to fit one task.
 
-    ``solve`` returns the ``columns`` (DDL) for one group, and the key is put in front of them.
-    Define it inside a function: it is then sent along with the job, and executors do not need
-    this package installed.
+    ``solve`` gets the group's distinct members in order, each link's member and item as numbers
+    from 0, and then the ``values`` columns. It returns a dict with the ``columns`` (DDL), and the
+    key is put in front of those. Define it inside a function: it is then sent along with the job,
+    and executors do not need this package installed.
     """
 
-    def solve_group(values, group):
-        return solve(group).assign(**dict(zip(key, values)))
+    def solve_group(key_values, group):
+        members = pc.unique(group["member"]).sort()
+        member = pc.index_in(group["member"], members).to_numpy()
+        item = pc.index_in(group["item"], pc.unique(group["item"])).to_numpy()
+        result = pa.table(solve(members, member, item, *(group[v].to_numpy() for v in values)))
+        for name, value in zip(key, key_values):
+            result = result.append_column(name, pa.repeat(value, len(result)))
+        return result
 
-    schema = f"{rows.select(*key).schema.toNullable().toDDL()}, {columns}"
-    return rows.groupBy(*key).applyInPandas(solve_group, schema)
+    schema = f"{links.select(*key).schema.toNullable().toDDL()}, {columns}"
+    groups = links.select(*key, "member", "item", *values).groupBy(*key)
+    return groups.applyInArrow(solve_group, schema)

@@ -2,29 +2,31 @@
 
 A self-join on the item would make a row for every pair of members on every item. Instead the
 item-by-member matrix is cut into tiles of bounded size, each tile is multiplied inside a task,
-and only totals per pair are shuffled.
+and only totals per pair leave it.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rotunda.operators.groups import by_group_size, within_groups
 from rotunda.operators.joins import lookup
 from rotunda.sinks.scratch import materialize
 
-TILE_ITEMS = 4096
-TILE_MEMBERS = 512
+
+@dataclass(frozen=True)
+class TileSize:
+    """A tile is a slab of about this many items, by one or two blocks of this many members."""
+
+    items: int = 4096
+    members: int = 512
 
 
 def shared_items(
-    links: DataFrame,
-    group: Sequence[str],
-    at_least: int = 2,
-    tile_items: int = TILE_ITEMS,
-    tile_members: int = TILE_MEMBERS,
+    links: DataFrame, group: Sequence[str], at_least: int = 2, tile: TileSize = TileSize()
 ) -> DataFrame:
     """Find the pairs of a group's members that share ``at_least`` items, two or more.
 
@@ -32,86 +34,94 @@ def shared_items(
     1. It is read several times, so materialize it. The result has ``member_a`` < ``member_b``,
     their own ``items_a`` and ``items_b``, the number of ``shared`` items, and ``weighted``: the
     sum over those of the two weights' product.
+    """
+    if at_least < 2:
+        raise ValueError("pairs that share a single item are all pairs; ask for two or more")
+    too_wide = F.approx_count_distinct("member", 0.1) > tile.members
+    too_tall = F.approx_count_distinct("item", 0.1) > tile.items
+    return by_group_size(
+        links,
+        group,
+        lambda part: _multiply(part.withColumn("block", F.lit(0)), group, at_least),
+        lambda part: _multiply_in_tiles(part, group, at_least, tile),
+        also_large=too_wide | too_tall,
+    )
+
+
+def _multiply(cells: DataFrame, tile_key: Sequence[str], at_least: int) -> DataFrame:
+    """Multiply each tile by its transpose. One with two blocks only pairs members across them."""
+
+    def solve(members, member, item, weight, block):
+        present, weights = np.zeros((2, item.max() + 1, len(members)), np.float32)
+        present[item, member], weights[item, member] = 1, weight
+        shared, weighted = ((matrix.T @ matrix).astype(np.int64) for matrix in (present, weights))
+        in_second = np.bincount(member, block > block.min()) > 0
+        across = in_second[:, None] != in_second if in_second.any() else True
+        a, b = np.nonzero(np.triu((shared >= at_least) & across, 1))
+        return {
+            "member_a": members.take(a),
+            "member_b": members.take(b),
+            "items_a": shared[a, a],
+            "items_b": shared[b, b],
+            "shared": shared[a, b],
+            "weighted": weighted[a, b],
+        }
+
+    counts = "items_a bigint, items_b bigint, shared bigint, weighted bigint"
+    columns = f"member_a string, member_b string, {counts}"
+    return within_groups(cells, tile_key, ["weight", "block"], solve, columns)
+
+
+def _multiply_in_tiles(
+    links: DataFrame, group: Sequence[str], at_least: int, tile: TileSize
+) -> DataFrame:
+    """Add up the products of many tiles.
 
     Each group's most popular item stays out of the product and is added afterwards. Any pair
     worth finding shares another item too, so nothing is lost, and one item that everybody has
     costs linear work instead of quadratic.
     """
-    if at_least < 2:
-        raise ValueError("pairs that share a single item are all pairs; ask for two or more")
-    placed = lookup(links, materialize(_layout(links, group, tile_items, tile_members)), group)
+    placed = lookup(links, materialize(_layout(links, group, tile)), group)
     is_popular = F.col("item") == F.col("popular_item")
+    cells = _route_to_tiles(placed.where(~is_popular), group)
+    pairs = (
+        _multiply(cells, [*group, "slab", "first_block", "second_block"], at_least=1)
+        .groupBy(*group, "member_a", "member_b")
+        .agg(F.sum("shared").alias("shared"), F.sum("weighted").alias("weighted"))
+        .where(F.col("shared") >= at_least - 1)
+    )
     members = placed.groupBy(*group, "member").agg(
         F.count("*").alias("items"), F.max(F.when(is_popular, F.col("weight"))).alias("popular")
     )
-    pairs = _multiply(placed.where(~is_popular), group).where(F.col("shared") >= at_least - 1)
     for side in "ab":
         names = {name: f"{name}_{side}" for name in ("member", "items", "popular")}
         pairs = lookup(pairs, members.withColumnsRenamed(names), [*group, names["member"]])
     on_popular = F.col("popular_a") * F.col("popular_b")
-    return pairs.select(
-        *group,
-        "member_a",
-        "member_b",
-        "items_a",
-        "items_b",
-        (F.col("shared") + on_popular.isNotNull().cast("int")).alias("shared"),
-        (F.col("weighted") + F.coalesce(on_popular, F.lit(0))).alias("weighted"),
-    ).where(F.col("shared") >= at_least)
-
-
-def _layout(
-    links: DataFrame, group: Sequence[str], tile_items: int, tile_members: int
-) -> DataFrame:
+    totals = {
+        "shared": F.col("shared") + on_popular.isNotNull().cast("int"),
+        "weighted": F.col("weighted") + F.coalesce(on_popular, F.lit(0)),
+    }
+    whole = pairs.withColumns(totals).drop("popular_a", "popular_b")
+    return whole.where(F.col("shared") >= at_least)
+
+
+def _layout(links: DataFrame, group: Sequence[str], tile: TileSize) -> DataFrame:
     """Per group: its most popular item, and into how many slabs and blocks to cut its matrix."""
     item_sizes = links.groupBy(*group, "item").count()
     by_item = item_sizes.groupBy(*group).agg(
         F.max_by("item", "count").alias("popular_item"),
-        F.ceil(F.count("*") / tile_items).alias("slabs"),
+        F.ceil(F.count("*") / tile.items).alias("slabs"),
     )
-    blocks = F.ceil(F.approx_count_distinct("member") / tile_members)
+    blocks = F.ceil(F.approx_count_distinct("member", 0.1) / tile.members)
     return by_item.join(links.groupBy(*group).agg(blocks.alias("blocks")), list(group))
 
 
-def _multiply(placed: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Multiply the matrix by its transpose. A tile is one slab of items in two member blocks."""
-
-    def as_matrices(strips: pa.ChunkedArray):
-        strips = strips.combine_chunks()
-        cells = strips.flatten()
-        members = cells.field("member").dictionary_encode()
-        at = strips.value_parent_indices().to_numpy(), members.indices.to_numpy()
-        present, weights = np.zeros((2, len(strips), len(members.dictionary)), np.float32)
-        present[at], weights[at] = 1, cells.field("weight").to_numpy()
-        return members.dictionary, present, weights
-
-    def multiply_tile(key, tile):
-        left, left_present, left_weights = as_matrices(tile["cells"])
-        on_diagonal = key[-1] == key[-2]
-        if on_diagonal:
-            right, right_present, right_weights = left, left_present, left_weights
-        else:
-            right, right_present, right_weights = as_matrices(tile["other_cells"])
-        shared = left_present.T @ right_present
-        i, j = np.nonzero(np.triu(shared, 1) if on_diagonal else shared)
-        totals = {"shared": shared[i, j], "weighted": (left_weights.T @ right_weights)[i, j]}
-        labels = {name: pa.repeat(value, len(i)) for name, value in zip(group, key)}
-        return pa.table({**labels, "one": left.take(i), "other": right.take(j), **totals})
-
+def _route_to_tiles(placed: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Copy each link to the tiles that pair its block with a block that also has its item."""
     slab = F.pmod(F.xxhash64("item"), "slabs").alias("slab")
     block = F.pmod(F.xxhash64("member"), "blocks").alias("block")
-    strips = placed.groupBy(*group, "item", slab, block).agg(
-        F.collect_list(F.struct("member", "weight")).alias("cells")
-    )
-    others = strips.withColumnsRenamed({"block": "other_block", "cells": "other_cells"})
-    across = lookup(strips, others.where(F.col("other_block") > 0), [*group, "item", "slab"])
-    tiles = across.where(F.col("block") < F.col("other_block")).unionByName(
-        strips.withColumn("other_block", F.col("block")), allowMissingColumns=True
-    )
-    labels = placed.select(*group).schema.toNullable().toDDL()
-    products = tiles.groupBy(*group, "slab", "block", "other_block").applyInArrow(
-        multiply_tile, f"{labels}, one string, other string, shared float, weighted float"
-    )
-    pair = F.least("one", "other").alias("member_a"), F.greatest("one", "other").alias("member_b")
-    totals = [F.sum(F.col(name).cast("bigint")).alias(name) for name in ("shared", "weighted")]
-    return products.groupBy(*group, *pair).agg(*totals)
+    cells = placed.select(*group, "member", "item", "weight", slab, block)
+    partners = cells.select(*group, "item", F.col("block").alias("partner")).distinct()
+    both = ("block", "partner")
+    routed = lookup(cells, partners, [*group, "item"])
+    return routed.withColumns({"first_block": F.least(*both), "second_block": F.greatest(*both)})

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +27,7 @@ def principal_axis(cells: DataFrame, group: Sequence[str]) -> DataFrame:
     takes power iteration, as joins and aggregations.
     """
 
-    def solve(matrix):
-        member, members = pd.factorize(matrix["member"], sort=True)
-        item, _ = pd.factorize(matrix["item"])
-        value = matrix["value"].to_numpy()
-
+    def solve(members, member, item, value):
         def times_gram(vector):
             return np.bincount(member, value * np.bincount(item, value * vector[member])[item])
 
@@ -47,12 +42,13 @@ def principal_axis(cells: DataFrame, group: Sequence[str]) -> DataFrame:
                 break
         best = np.linalg.eigh(basis @ np.transpose(images)).eigenvectors[:, -1] @ basis
         scale = np.copysign(np.sqrt(len(members)), best[0])
-        return pd.DataFrame({"member": members, "coordinate": best * scale})
+        return {"member": members, "coordinate": best * scale}
 
+    columns = "member string, coordinate double"
     return by_group_size(
         cells.select(*group, "member", "item", "value"),
         group,
-        lambda part: within_groups(part, group, solve, "member string, coordinate double"),
+        lambda part: within_groups(part, group, ["value"], solve, columns),
         lambda part: _power_iteration(part, group),
     )
 

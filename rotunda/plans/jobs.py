@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from rotunda.keys import SCOPE
 from rotunda.operators.screening import REASON, is_rejected, quarantine_of
 from rotunda.plans import adhoc, dashboard, manifests, salvage
-from rotunda.plans.refresh import TABLES, Refresh
+from rotunda.plans.refresh import TABLES, Refresh, lineage
 from rotunda.sinks.exports import export_json, read_json_export
 from rotunda.sinks.warehouse import Warehouse
-from rotunda.sources.tables import read_landed, read_table, read_tables
+from rotunda.sources.tables import LANDED, read_landed, read_table, read_tables
 
 SPONSORSHIPS_PER_STATE = "SELECT state, count(*) AS n FROM sponsorships GROUP BY state"
 SPONSOR_TOTALS = """
@@ -186,7 +186,7 @@ def ingest_rejects(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Quarantine every landed response that failed or found nothing, with the reason."""
-    rejects = salvage.rejected_responses(read_landed(spark, data_dir))
+    rejects = salvage.rejected_responses(read_landed(spark, data_dir, LANDED))
     return Warehouse(spark, warehouse_dir).replace("ingest_rejects", rejects).drop("body")
 
 
@@ -251,7 +251,7 @@ def _refreshed(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, *tables: str
 ) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
-    Refresh(read_landed(spark, data_dir), warehouse).rebuild(tables)
+    Refresh(read_landed(spark, data_dir, lineage(tables) - set(TABLES)), warehouse).rebuild(tables)
     return warehouse
 
 

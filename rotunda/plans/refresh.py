@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
 from datetime import datetime
@@ -25,14 +25,18 @@ from rotunda.sources.rosters import source_legislators
 
 log = logging.getLogger(__name__)
 
-# The tables in build order. Those of one wave need only earlier waves, and are built together.
-WAVES = (
-    ("src_bills", "src_legislators"),
-    ("stg_passed_bills", "stg_committee_members"),
-    ("stg_sponsors", "stg_summaries"),
-    ("report_champions", "report_passed_bills", "report_influence"),
+# The source, staging and reporting tables. Each is built from landed input and earlier ones.
+TABLES = (
+    "src_bills",
+    "src_legislators",
+    "stg_passed_bills",
+    "stg_sponsors",
+    "stg_committee_members",
+    "stg_summaries",
+    "report_champions",
+    "report_passed_bills",
+    "report_influence",
 )
-TABLES = tuple(table for wave in WAVES for table in wave)
 
 
 @dataclass(frozen=True)
@@ -76,6 +80,15 @@ def recipes(settings: RefreshSettings) -> dict[str, Recipe]:
     }
 
 
+def lineage(tables: Collection[str]) -> set[str]:
+    """The tables, and all tables and landed inputs that they are built from."""
+    needed, known = set(tables), recipes(RefreshSettings())
+    for table in reversed(TABLES):
+        if table in needed:
+            needed.update(known[table].inputs)
+    return needed
+
+
 class Refresh:
     """Builds the tables in ``warehouse`` from ``landed``, the tables that ``read_landed`` gives.
 
@@ -100,7 +113,7 @@ class Refresh:
 
     def rebuild(self, tables: Collection[str] = TABLES) -> list[str]:
         """Replace the tables and those that they are built from. Returns the ones it built."""
-        return self._run(self._with_upstream(tables), self._input, self.warehouse.replace)
+        return self._run(lineage(tables), self._input, self.warehouse.replace)
 
     def rebuild_changed(self, since: datetime) -> DataFrame:
         """Rebuild only the scopes with a response fetched at or after ``since``, and return them.
@@ -135,14 +148,15 @@ class Refresh:
     def _input(self, name: str) -> DataFrame:
         return self.warehouse.read(name) if name in self.recipes else self.landed[name]
 
-    def _with_upstream(self, tables: Collection[str]) -> set[str]:
-        inputs = {name for table in tables for name in self.recipes[table].inputs}
-        upstream = inputs & self.recipes.keys()
-        return {*tables, *(self._with_upstream(upstream) if upstream else ())}
-
     def _run(self, tables: Collection[str], read: Callable, publish: Callable) -> list[str]:
+        """Build the tables side by side, each as soon as those that it reads are published."""
+        builds: dict[str, Future] = {}
+
         def build(table: str) -> None:
             recipe = self.recipes[table]
+            for name in recipe.inputs:
+                if name in builds:
+                    builds[name].result()
             rows = recipe.build(*map(read, recipe.inputs))
             if REASON in rows.columns:
                 files, rejects = self.warehouse.write_screened(table, rows, recipe.trace)
@@ -153,12 +167,12 @@ class Refresh:
 
         due = [t for t in TABLES if t in tables and not self.warehouse.has_label(t, self.run_id)]
         log.info("building %s", ", ".join(due) or "nothing")
-        inherit = partial(inheritable_thread_target, self.warehouse.spark)
-        with ThreadPoolExecutor() as pool:
-            for wave in WAVES:
-                jobs = [pool.submit(copy_context().run, inherit()(build), t) for t in wave if t in due]
-                for job in jobs:
-                    job.result()
+        with ThreadPoolExecutor(len(TABLES)) as pool:
+            for table in due:
+                in_session = inheritable_thread_target(self.warehouse.spark)(build)
+                builds[table] = pool.submit(copy_context().run, in_session, table)
+        for finished in builds.values():
+            finished.result()
         return due
 
 

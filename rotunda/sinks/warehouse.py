@@ -33,6 +33,8 @@ log = logging.getLogger(__name__)
 # Every patch adds a scan to each read, so a table with this many is rewritten in one piece.
 MAX_PATCHES = 16
 
+_VERDICTS = ("accepted", "rejected")
+
 
 @dataclass(frozen=True)
 class Files:
@@ -43,6 +45,7 @@ class Files:
     row_count: int
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -159,8 +162,9 @@ class Warehouse:
         folder, counted, options = self._new_folder(table), Observation(), dict(options or {})
         writer = rows.observe(counted, F.count("*").alias("rows")).write.options(**options)
         writer.save((self.root / folder).uri, format, partitionBy=list(partition_by) or None)
-        log.info("%s: wrote %d rows", table, counted.get["rows"])
-        return Files([folder], rows.schema.jsonValue(), counted.get["rows"], format, options)
+        row_count = counted.get["rows"]
+        log.info("%s: wrote %d rows", table, row_count)
+        return Files([folder], rows.schema.jsonValue(), row_count, format, options, partition_by)
 
     def write_screened(
         self, table: str, rows: DataFrame, only_in_rejects: Sequence[str] = ()
@@ -168,12 +172,12 @@ class Warehouse:
         """Write screened rows in one pass, and return the accepted and the rejected ones."""
         folder, counted = self._new_folder(table), Observation()
         verdict = F.when(is_rejected(), "rejected").otherwise("accepted")
-        counts = [F.count_if(verdict == name).alias(name) for name in ("accepted", "rejected")]
+        counts = [F.count_if(verdict == name).alias(name) for name in _VERDICTS]
         writer = rows.observe(counted, *counts).withColumn("verdict", verdict).write
         writer.partitionBy("verdict").parquet((self.root / folder).uri)
         found = counted.get
         level = logging.WARNING if found["rejected"] else logging.INFO
-        log.log(level, "%s: wrote %d rows, set aside %d", table, *found.values())
+        log.log(level, "%s: wrote %d rows, rejected %d", table, *map(found.get, _VERDICTS))
 
         def side(name: str, schema: StructType) -> Files:
             folders = [f"{folder}/verdict={name}"] if found[name] else []
@@ -186,7 +190,9 @@ class Warehouse:
         """Read written rows, published or not."""
         schema = StructType.fromJson(files.schema)
         reader = self.spark.read.format(files.format).options(**files.options).schema(schema)
-        return reader.load(self._uris(files)).to(schema.toNullable())
+        rows = reader.load(self._uris(files))
+        # Spark moves partition columns to the end.
+        return rows.select(*schema.names) if files.partition_by else rows
 
     def _rows_of(self, version: Version) -> DataFrame:
         if not version.patches:

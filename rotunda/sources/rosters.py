@@ -62,16 +62,21 @@ def explode_members(screened: DataFrame) -> DataFrame:
     and columns that we do not know go to the map ``other_columns``.
     """
     response = [*SCOPE, *FETCH_ORDER, REASON]
-    body = F.when(~is_rejected(), F.col("body"))
-    records = screened.select(*response, "body", csv_header(body).alias("header")).select(
-        *response, "header", F.posexplode_outer(csv_records(body)).alias("line", "record")
+    files = screened.select(*response, F.when(~is_rejected(), F.col("body")).alias("body"))
+    # Where each column stands is worked out once per file, not once per record.
+    known = F.lit(list(MEMBER_COLUMNS))
+    unknown = F.array_except("header", known)
+    layout = {"known_at": _places(known), "unknown": unknown, "unknown_at": _places(unknown)}
+    records = (
+        files.withColumn("header", csv_header(F.col("body")))
+        .withColumns(layout)
+        .select("*", F.posexplode_outer(csv_records(F.col("body"))).alias("line", "record"))
+        .where((F.col("line") > 0) | is_rejected())
+        .withColumn("cells", csv_cells(F.col("record")))
     )
-    members = records.where((F.col("line") > 0) | is_rejected()).select(
-        *response, _cells_by_name(F.col("header"), F.col("record")).alias("cells")
-    )
-    others = F.map_filter("cells", lambda name, _: ~name.isin(*MEMBER_COLUMNS))
-    known = [F.col("cells")[name].alias(name) for name in MEMBER_COLUMNS]
-    return members.select(*response, *known, others.alias("other_columns"))
+    columns = [_cell(F.col("known_at")[i]).alias(name) for i, name in enumerate(MEMBER_COLUMNS)]
+    others = F.map_from_arrays("unknown", F.transform("unknown_at", _cell))
+    return records.select(*response, *columns, others.alias("other_columns"))
 
 
 def source_legislators(files: DataFrame, image_host: str = IMAGE_HOST) -> DataFrame:
@@ -86,12 +91,11 @@ def repair_images(members: DataFrame, image_host: str = IMAGE_HOST) -> DataFrame
     return members.withColumn("image", repair_image_url(F.col("image"), image_host))
 
 
-def _cells_by_name(header: Column, record: Column) -> Column:
-    """Map header names to cells. Surplus cells and a repeated name's later cells are left out."""
+def _places(names: Column) -> Column:
+    """Each name's index in the ``header``, or -1."""
+    return F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
 
-    def named(name: Column, cell: Column) -> Column:
-        return F.struct(name.alias("name"), F.when(~cell.isin(*NULL_TOKENS), cell).alias("cell"))
 
-    entries = F.zip_with(header, csv_cells(record), named)
-    firsts = F.filter(entries, lambda e, at: F.array_position(header, e["name"]) == at + 1)
-    return F.map_from_entries(firsts)
+def _cell(index: Column) -> Column:
+    text = F.get("cells", index)
+    return F.when(~text.isin(*NULL_TOKENS), text)

@@ -4,6 +4,9 @@ The *landed* tables hold one row per HTTP response that an outside fetcher recei
 session. The *archive* tables hold closed sessions as flat rows. Times are UTC without a zone.
 """
 
+from collections.abc import Iterable
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -54,6 +57,7 @@ SCHEMAS = {
 }
 
 
+@cache
 def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
@@ -67,6 +71,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_landed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The five landed tables and the list of climate committees, by name."""
-    return {name: read_table(spark, data_dir, name) for name in (*LANDED, "committee_allowlist")}
+def read_landed(
+    spark: SparkSession, data_dir: str, names: Iterable[str] = (*LANDED, "committee_allowlist")
+) -> dict[str, DataFrame]:
+    """The refresh's inputs by name: the landed tables and the list of climate committees."""
+    return {name: read_table(spark, data_dir, name) for name in names}
