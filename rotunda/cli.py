@@ -97,7 +97,7 @@ def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a stored table."""
     order = [F.desc_nulls_last(name) if args.descending else name for name in args.order_by]
     table = Warehouse(spark, args.warehouse).read(args.table)
-    return adhoc.read_rows(table, order, args.limit).orderBy("position")
+    return adhoc.read_rows(table, order, args.limit).orderBy(1)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

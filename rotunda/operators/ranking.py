@@ -21,9 +21,13 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
 
 
 def top_rows(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    limit: int,
+    name: str = "position",
 ) -> DataFrame:
-    """The first ``limit`` rows per key, or overall without a key, with a ``position`` from 1.
+    """The first ``limit`` rows per key, or overall without a key, with their position from 1.
 
     Spark keeps only ``limit`` rows per key in each task before it shuffles, for limits up to
     ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 by default).
@@ -31,7 +35,7 @@ def top_rows(
     if not key:
         rows = rows.orderBy(*order).limit(limit)
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= limit)
+    return rows.withColumn(name, position).where(F.col(name) <= limit)
 
 
 def with_rank(rows: DataFrame, key: Sequence[str], score: str, name: str) -> DataFrame:

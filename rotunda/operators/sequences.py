@@ -1,6 +1,6 @@
 """Positions and neighbours in an ordered group of any size.
 
-Keys are never null here, and ``order`` leaves no ties.
+Null is a key like any other. ``order`` must leave no ties.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,8 +16,10 @@ from rotunda.sinks.scratch import materialize
 Order = Sequence[Column | str]
 
 
-def number_rows(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
-    """Add each row's ``position`` from 1 within its key, or overall without a key.
+def number_rows(
+    rows: DataFrame, key: Sequence[str], order: Order, name: str = "position"
+) -> DataFrame:
+    """Add each row's position from 1 within its key, or overall without a key.
 
     A range sort spreads even a single key over many tasks. Each task numbers its own slice, and
     only the slices' row counts are brought together to offset those numbers.
@@ -29,8 +31,8 @@ def number_rows(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     )
     last_position = F.sum("_rows").over(Window.partitionBy(*key).orderBy("_slice"))
     shifts = slices.select(*key, "_slice", (last_position - F.col("_last_serial")).alias("_shift"))
-    shifted = lookup(sliced, shifts, [*key, "_slice"])
-    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias("position"))
+    shifted = lookup(sliced, shifts, [*key, "_slice"], match_nulls=True)
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
 def sequence_rows(
@@ -102,5 +104,5 @@ def _across_tasks(
         if names:
             values = [F.col(name).alias(f"{prefix}_{name}") for name in names]
             neighbours = numbered.select(*key, (F.col("position") + step).alias("position"), *values)
-            result = result.join(neighbours, [*key, "position"], "left")
+            result = lookup(result, neighbours, [*key, "position"], "left", match_nulls=True)
     return result

@@ -19,17 +19,20 @@ def read_rows(
 ) -> DataFrame:
     """A table's rows, optionally ordered and limited. A limit of 0 or None means all rows.
 
-    ``position`` counts from 1 in that order, and is null without one. NaN is read as null.
+    The first column, ``position``, counts from 1 in that order and is null without one. It gets
+    an underscore in front if the table has such a column already. NaN is read as null.
     """
-    table = nan_to_null(table)
+    table, name = nan_to_null(table), "position"
+    while name in table.columns:
+        name = f"_{name}"
     if not order_by:
-        rows = (table.limit(limit) if limit else table).withColumn("position", F.lit(None))
+        rows = (table.limit(limit) if limit else table).withColumn(name, F.lit(None))
     elif limit and limit <= _MAX_MERGED_ROWS:
-        rows = top_rows(table, [], order_by, limit)
+        rows = top_rows(table, [], order_by, limit, name)
     else:
-        rows = number_rows(table, [], order_by)
-        rows = rows.where(F.col("position") <= limit) if limit else rows
-    return rows.select(F.col("position").cast("bigint"), *table.columns)
+        rows = number_rows(table, [], order_by, name)
+        rows = rows.where(F.col(name) <= limit) if limit else rows
+    return rows.select(F.col(name).cast("bigint"), *table.columns)
 
 
 def nan_to_null(table: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rotunda.functions.bills import PASSED, bill_key, is_on_topic
 from rotunda.keys import BILL, CHAMBER, SCOPE
 from rotunda.operators.joins import lookup
-from rotunda.operators.screening import REASON, is_rejected, rejected, until_first_reject
+from rotunda.operators.screening import REASON, is_rejected, until_first_reject
 from rotunda.settings import CLIMATE_KEYWORDS
 from rotunda.sinks.scratch import materialize
 from rotunda.sources import batches, committees, searches
@@ -66,35 +66,26 @@ def committee_members(
     Unless ``skip_malformed``, a malformed seat on a listed committee ends its chamber.
     """
     pages = newest_pages(responses)
-    stops = committees.paging_stops(pages)
     listed = committees.on_allowlist(committees.explode_committees(pages), allowlist)
-    seats = committees.explode_seats(listed)
-    breaks = stops.where(F.col("stop_reason") != "empty").select(
+    seats = committees.explode_seats(listed).where(F.col("page") >= 1)
+    stops = committees.paging_stops(pages).select(
         *CHAMBER,
         F.col("stop_page").alias("page"),
         F.concat(F.lit("page_"), "stop_reason").alias(REASON),
     )
-    kept = before_stop(seats if skip_malformed else _until_malformed_seat(seats), stops)
-    kept = kept.select(*SCOPE, "committee_name", "member_name", "chamber", "page", REASON)
-    return kept.unionByName(breaks, allowMissingColumns=True)
+    # A stop has no positions, so it sorts before the seats on its own page.
+    rows = seats.unionByName(stops, allowMissingColumns=True)
+    place = F.struct(*committees.SEAT_ORDER)
+    ends_chamber = F.col("seat_position").isNull() if skip_malformed else is_rejected()
+    # A chamber spans any number of responses, so its end is found without a window.
+    ends = rows.where(ends_chamber).groupBy(*CHAMBER).agg(F.min(place).alias("end"))
+    read = lookup(rows, ends, CHAMBER).where(place <= F.col("end"))
+    return read.where(~F.col(REASON).eqNullSafe("page_empty")).select(
+        *SCOPE, "committee_name", "member_name", "chamber", "page", REASON
+    )
 
 
 def newest_pages(responses: DataFrame) -> DataFrame:
     """Each page's newest response, parsed once for the several passes that follow."""
     pages = committees.parse_pages(latest_responses(responses, committees.SOURCE))
     return materialize(pages.select(*CHAMBER, "page", "kind", "max_page", "committees"))
-
-
-def before_stop(rows: DataFrame, stops: DataFrame) -> DataFrame:
-    """The rows whose ``page`` is read: from 1 up to, but without, their chamber's stop."""
-    is_read = (F.col("page") >= 1) & (F.col("page") < F.col("stop_page"))
-    return lookup(rows, stops, CHAMBER).where(is_read).select(*rows.columns)
-
-
-def _until_malformed_seat(seats: DataFrame) -> DataFrame:
-    """A chamber spans any number of responses, so its first flaw is found by aggregation."""
-    place = F.struct(*committees.SEAT_ORDER)
-    flaws = rejected(seats).where(F.col("page") >= 1)
-    ends = flaws.groupBy(*CHAMBER).agg(F.min(place).alias("end"))
-    marked = lookup(seats, ends, CHAMBER, "left")
-    return marked.where(F.col("end").isNull() | (place <= F.col("end"))).drop("end")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rotunda.functions.display import repair_image_url
 from rotunda.keys import CHAMBER, FETCH_ORDER, SCOPE
+from rotunda.operators.joins import lookup
 from rotunda.operators.screening import accepted, until_first_reject
 from rotunda.plans import staging
 from rotunda.settings import IMAGE_HOST
@@ -81,7 +82,8 @@ def paged_seats(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that come before their chamber's first missing, empty or failed one."""
     pages = staging.newest_pages(read_table(spark, data_dir, committees.SOURCE))
-    kept = staging.before_stop(pages, committees.paging_stops(pages))
+    stopped = lookup(pages, committees.paging_stops(pages), CHAMBER)
+    kept = stopped.where(F.col("page").between(1, F.col("stop_page") - 1))
     return kept.select(*CHAMBER, "page", F.array_size("committees").alias("committees"))
 
 

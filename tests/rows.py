@@ -37,7 +37,7 @@ def row(name: str, /, **values) -> dict:
 
 
 def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
-    return spark.createDataFrame(_as_arrow(name, rows))
+    return spark.createDataFrame(_as_arrow(name, rows), schema_of(name))
 
 
 def land(folder: Path, name: str, *rows: dict) -> None:
