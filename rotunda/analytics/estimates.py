@@ -82,7 +82,8 @@ def frequent_sponsors(
         F.call_function("approx_top_k_accumulate", F.col("sponsor_name"), tracked).alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where there is nothing to combine.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

@@ -5,11 +5,13 @@ WITH judged AS (
     FROM current_bills JOIN current_positions USING (state, session, bill_key)
 ),
 flags AS (
-    SELECT judged_climate AS truth,
-           unnest(['exact', 'title_only', 'any_case', 'word_start']) AS rule_name,
-           unnest([is_climate, regexp_matches(coalesce(title, ''), rx), regexp_matches(folded, rx),
-                   regexp_matches(folded, '(^|[^a-z])' || rx)]) AS flagged
-    FROM judged
+    SELECT rule_name, judged_climate AS truth, CASE rule_name
+        WHEN 'exact' THEN is_climate
+        WHEN 'title_only' THEN regexp_matches(coalesce(title, ''), rx)
+        WHEN 'any_case' THEN regexp_matches(folded, rx)
+        ELSE regexp_matches(folded, '(^|[^a-z])' || rx) END AS flagged
+    FROM unnest(['exact', 'title_only', 'any_case', 'word_start']) rules(rule_name)
+    LEFT JOIN judged ON true
 )
 SELECT rule_name,
        count(*) FILTER (flagged AND truth) AS true_positives,
