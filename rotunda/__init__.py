@@ -1,3 +1 @@
-"""Spark jobs that turn legislative data into reports on climate bills and the people behind them."""
-
-__version__ = "0.1.0"
+"""Spark jobs that turn legislative data into reports on climate bills and their backers."""

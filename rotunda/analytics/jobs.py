@@ -40,6 +40,15 @@ def champions_all_sessions(
     return Warehouse(spark, warehouse_dir).replace("champions_all_sessions", report)
 
 
+def influence_all_sessions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the report on climate committee seats for every archived session."""
+    inputs = read_tables(spark, data_dir, "committee_seats", "committee_allowlist", "legislators")
+    report = leaderboards.session_influence(*inputs)
+    return Warehouse(spark, warehouse_dir).replace("influence_all_sessions", report)
+
+
 def champions_introduced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's top sponsors of climate bills, passed or not, with their success rate."""
     return leaderboards.most_introduced(*_bills_and(spark, data_dir, "sponsorships"))

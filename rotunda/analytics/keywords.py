@@ -29,7 +29,7 @@ BM25_B = 0.75
 
 
 def contribution(bills: DataFrame, keywords: Sequence[str] = CLIMATE_KEYWORDS) -> DataFrame:
-    """Per keyword: the bills it matches, alone or only inside words, and those it misses by case."""
+    """Per keyword: the bills it matches, alone or only inside words, and those missed by case."""
     text = F.col("text")
     found = F.array(*(text.contains(keyword) for keyword in keywords))
     matched = bills.withColumn("text", bill_text()).withColumns(

@@ -10,7 +10,7 @@ from rotunda.keys import BILL, PERSON, SCOPE
 from rotunda.operators.joins import lookup
 from rotunda.operators.ranking import top_rows, with_rank
 from rotunda.operators.sequences import sequence_rows
-from rotunda.plans.reports import PROFILE, SPONSOR, leading_sponsors, with_profiles
+from rotunda.plans.reports import PROFILE, SPONSOR, influence, leading_sponsors, with_profiles
 from rotunda.settings import TOP_SPONSORS, TOPICS
 from rotunda.sinks.scratch import materialize
 from rotunda.sources.archive import (
@@ -37,6 +37,11 @@ def session_champions(
     return profiled.select(*SCOPE, *headline, *PROFILE)
 
 
+def session_influence(seats: DataFrame, allowlist: DataFrame, legislators: DataFrame) -> DataFrame:
+    """The dashboard's influence report for every archived session."""
+    return influence(on_allowlist(seats, allowlist), legislators)
+
+
 def most_introduced(
     bills: DataFrame, sponsorships: DataFrame, max_rank: int = TOP_SPONSORS
 ) -> DataFrame:
@@ -157,4 +162,5 @@ def sponsorship_versus_seats(
         .when(F.col("climate_bills_passed") == 0, "seat_only")
         .otherwise("both")
     )
-    return sponsored.join(seated, [*SCOPE, "name"], "full").na.fill(0).withColumn("standing", standing)
+    together = sponsored.join(seated, [*SCOPE, "name"], "full").na.fill(0)
+    return together.withColumn("standing", standing)

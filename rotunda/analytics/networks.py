@@ -119,7 +119,9 @@ def committee_overlap(seats: DataFrame, allowlist: DataFrame) -> DataFrame:
     sized = lookup(sized, sizes.withColumnsRenamed(as_other), [*CHAMBER, "other_committee"])
     on_either = F.col("size") + F.col("other_size") - F.col("shared_members")
     overlap = (F.col("shared_members") / on_either).alias("overlap")
-    return sized.select(*committee, "other_committee", "shared_members", overlap, "other_is_climate")
+    return sized.select(
+        *committee, "other_committee", "shared_members", overlap, "other_is_climate"
+    )
 
 
 def _sponsor_links(bills: DataFrame, sponsorships: DataFrame) -> DataFrame:

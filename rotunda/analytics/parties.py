@@ -31,7 +31,7 @@ def party_shares(bills: DataFrame, sponsorships: DataFrame, legislators: DataFra
 
 
 def party_makeup(bills: DataFrame, sponsorships: DataFrame) -> DataFrame:
-    """The parties among each climate bill's sponsors, going by each sponsor's latest known party."""
+    """The parties among each climate bill's sponsors, by each sponsor's latest known party."""
     climate_bills = materialize(climate(bills).select(*BILL, "is_passed"))
     has_party = F.col("party").isNotNull()
     party = F.max_by("party", F.when(has_party, F.struct("seen_at", "sponsorship_id")))
@@ -47,4 +47,5 @@ def party_makeup(bills: DataFrame, sponsorships: DataFrame) -> DataFrame:
         (F.max(partisans) / F.sum(partisans)).alias("leading_share"),
     )
     described = climate_bills.join(makeup, list(BILL), "left").na.fill(0, ["sponsors", "parties"])
-    return described.select(*makeup.columns, (F.col("parties") > 1).alias("is_bipartisan"), "is_passed")
+    is_bipartisan = (F.col("parties") > 1).alias("is_bipartisan")
+    return described.select(*makeup.columns, is_bipartisan, "is_passed")

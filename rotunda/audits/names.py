@@ -43,7 +43,8 @@ def resolve_members(
     names = seats.select(*SCOPE, F.col("member_name").alias("name")).na.drop().distinct()
     unknown = names.join(legislators.select(*NAME).distinct(), list(NAME), "left_anti")
     unknown = materialize(unknown.withColumn("query", tidy_name("name")))
-    first_row = F.min(F.struct("roster_row_id", "ocd_person_id", F.col("name").alias("roster_name")))
+    roster_name = F.col("name").alias("roster_name")
+    first_row = F.min(F.struct("roster_row_id", "ocd_person_id", roster_name))
     spellings = materialize(
         legislators.where(F.col("name").isNotNull())
         .groupBy(*SCOPE, tidy_name("name").alias("candidate"))
@@ -79,7 +80,8 @@ def identities(legislators: DataFrame) -> DataFrame:
 
     identity = F.coalesce("component", "roster_row_id").alias("identity_id")
     details = ["roster_row_id", *SCOPE, "name", "ocd_person_id"]
-    rows = materialize(rows.join(components, ["state", "member"], "left").select(*details, identity))
+    labelled = rows.join(components, ["state", "member"], "left")
+    rows = materialize(labelled.select(*details, identity))
     when_named = F.when(F.col("name").isNotNull(), F.struct("session", "roster_row_id"))
     people = rows.groupBy("identity_id").agg(
         F.count_distinct("session").alias("sessions"),

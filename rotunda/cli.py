@@ -27,9 +27,13 @@ from rotunda.steps import ingest, reporting, selection, storing
 from rotunda.streaming import passages, responses, sponsors
 from rotunda.streaming.runner import read_stream
 
+_JOB_MODULES = (plans, history, audits, analytics, learning)
+_STEP_MODULES = (ingest, selection, reporting, storing)
+
+# Every public function of those modules is a job that takes a session and a data folder.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (plans, history, audits, analytics, learning, ingest, selection, reporting, storing)
+    for module in _JOB_MODULES + _STEP_MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
 }

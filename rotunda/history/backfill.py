@@ -38,7 +38,7 @@ def counts_as_of(
     in_order = Window.partitionBy("bill_id").orderBy("since")
     until = F.coalesce(F.add_months(F.lead("since").over(in_order), -3), F.lit(last))
     spans = (
-        arrivals.select("since", until.alias("until"), F.max("version").over(in_order).alias("bill"))
+        arrivals.withColumns({"until": until, "bill": F.max("version").over(in_order)})
         .groupBy("since", "until", "bill.state")
         .agg(
             F.count("*").alias("known_bills"),

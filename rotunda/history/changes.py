@@ -33,7 +33,8 @@ def masterlist_changes(responses: DataFrame) -> DataFrame:
     compared = (
         lookup(entries, sides, ["list_id"])
         .groupBy(*snapshot, "bill_id")
-        .agg(*(F.max(F.when(F.col("side") == s, F.col("standing"))).alias(s) for s in ("old", "new")))
+        .pivot("side", ["old", "new"])
+        .agg(F.max("standing"))
     )
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
     return compared.where(~F.equal_null("old", "new")).select(

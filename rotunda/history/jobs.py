@@ -62,9 +62,10 @@ def passed_bills_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def passed_bills_all_sessions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the passed climate bills of closed and open sessions, partitioned by both scope keys."""
+    """Store the passed climate bills of closed and open sessions, in a folder per session."""
     landed = accepted(source_bills(read_table(spark, data_dir, "masterlist_responses")))
-    bills = materialize(backfill.all_passed_bills(read_bills(spark, data_dir), passed_bills(landed)))
+    archived = read_bills(spark, data_dir)
+    bills = materialize(backfill.all_passed_bills(archived, passed_bills(landed)))
     # Ranges give a small session one file and spread a large one over several tasks.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     warehouse, table = Warehouse(spark, warehouse_dir), "passed_bills_all_sessions"

@@ -56,7 +56,7 @@ def climate_bill_themes(
 def language_model_bill_review(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store a verdict and its reason for each climate bill, from bigram models of past positions."""
+    """Store a verdict and its reason for each climate bill, from bigram models of past stances."""
     warehouse = Warehouse(spark, warehouse_dir)
     examples = materialize(_stance_examples(spark, data_dir))
     bigrams = warehouse.replace("bill_reviews_model", reviews.train_bigrams(examples))

@@ -107,7 +107,8 @@ def review_with_model(
                 prompts = [f"{preamble}<bill>\n{text}\n</bill>" for text in chunk["text"]]
                 yield chunk[["request"]].assign(answer=list(model(prompts)))
 
-    keyed = examples.withColumn("request", F.sha2(F.concat_ws("\n", F.lit(model_name), "text"), 256))
+    request = F.sha2(F.concat_ws("\n", F.lit(model_name), "text"), 256)
+    keyed = examples.withColumn("request", request)
     unanswered = keyed.select("request", "text").dropDuplicates(["request"])
     if warehouse.exists(ANSWERS):
         unanswered = unanswered.join(warehouse.read(ANSWERS), "request", "left_anti")
@@ -145,7 +146,7 @@ def _explanation(approves: Column, reason: Column) -> Column:
         F.exp(F.abs(reason["evidence"])),
         side,
     )
-    by_default = F.format_string("Nothing in the text outweighs how often such bills were %s.", side)
+    by_default = F.format_string("Nothing in the text outweighs how often bills were %s.", side)
     return F.when(reason.isNotNull(), quoted).otherwise(by_default)
 
 

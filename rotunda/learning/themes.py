@@ -7,7 +7,13 @@ principal components and clustered by k-means.
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, CountVectorizerModel, ElementwiseProduct, Normalizer, VectorSlicer
+from pyspark.ml.feature import (
+    PCA,
+    CountVectorizerModel,
+    ElementwiseProduct,
+    Normalizer,
+    VectorSlicer,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -63,7 +69,8 @@ def _telling_words(texts: DataFrame) -> dict[str, float]:
     if not corpus.on_topic:
         return {}
     share = corpus.on_topic / corpus.bills
-    counts = texts.withColumn("word", F.explode(F.array_distinct("words"))).groupBy("word").agg(*sizes)
+    occurrences = texts.withColumn("word", F.explode(F.array_distinct("words")))
+    counts = occurrences.groupBy("word").agg(*sizes)
     on_topic, expected = F.col("on_topic"), F.col("bills") * share
     # With no other bills to compare with, the commonest words have to do.
     surprise = (on_topic - expected) / F.sqrt(expected * (1 - share)) if share < 1 else on_topic
@@ -75,7 +82,7 @@ def _telling_words(texts: DataFrame) -> dict[str, float]:
 def _tf_idf(texts: DataFrame, weights: dict[str, float]) -> DataFrame:
     for stage in (
         CountVectorizerModel.from_vocabulary(list(weights), "words", "counts"),
-        ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="scaled"),
+        ElementwiseProduct(scalingVec=[*weights.values()], inputCol="counts", outputCol="scaled"),
         Normalizer(inputCol="scaled", outputCol="tf_idf"),
     ):
         texts = stage.transform(texts)

@@ -40,7 +40,8 @@ def train_and_score(
     """
     examples = materialize(examples)
     values = [value.alias(column) for column, value in blank.items()]
-    prior = warehouse.spark.range(2, numPartitions=1).select((F.col("id") == 1).alias("label"), *values)
+    both_labels = warehouse.spark.range(2, numPartitions=1)
+    prior = both_labels.select((F.col("id") == 1).alias("label"), *values)
     training = examples.where(F.col("split") == "train").select(*prior.columns).union(prior)
     regression = LogisticRegression(
         labelCol="target",

@@ -119,19 +119,19 @@ def pagerank(
     Links are distinct, and say whether the member ``leads`` the item or follows it. Each item
     counts as an edge of weight 1 from each of its followers to each of its leaders.
 
-    Jumps are uniform, also from dead ends. The ranks are therefore proportional to the expected
-    visits of walkers who start one on each member and stop at their first jump. Visits are added
-    up until fewer than ``tolerance`` walkers are left on any member.
+    Jumps are uniform, also from dead ends, so what dead ends lose only scales all scores alike
+    and is made up for at the end. Scores start at 1 and are passed on until none moves by more
+    than ``tolerance``, relative to its size.
     """
 
     def solve(members, member, item, leads):
         out_weight = np.bincount(member, ~leads * np.bincount(item, leads)[item])
         share = damping * ~leads / np.maximum(out_weight, 1)[member]
-        visits, walkers = np.zeros(len(members)), np.ones(len(members))
-        while walkers.max() >= tolerance:
-            visits += walkers
-            walkers = np.bincount(member, leads * np.bincount(item, share * walkers[member])[item])
-        return {"member": members, "pagerank": visits / visits.sum()}
+        score, before = np.ones(len(members)), 0
+        while np.abs(1 - before / score).max() > tolerance:
+            flow = np.bincount(item, share * score[member])
+            score, before = 1 - damping + np.bincount(member, leads * flow[item]), score
+        return {"member": members, "pagerank": score / score.sum()}
 
     return by_group_size(
         links.select(*group, "member", "item", "leads"),
@@ -148,20 +148,20 @@ def _walk(links: DataFrame, group: Sequence[str], damping: float, tolerance: flo
     shares = following.groupBy(*member).agg((damping / F.sum("count")).alias("share"))
     following = materialize(lookup(following.select(*member, "item"), shares, member))
 
-    ones = {"visits": F.lit(1.0), "walkers": F.lit(1.0)}
-    state, busiest = links.select(*member).distinct().withColumns(ones), 1.0
-    while busiest >= tolerance:
-        leaving = lookup(following, state.where(F.col("walkers") > 0), member)
-        flows = leaving.groupBy(*item).agg(F.sum(F.col("share") * F.col("walkers")).alias("flow"))
-        arriving = lookup(leading, flows, item).select(*member, "flow", "flow")
-        moved = state.withColumn("walkers", F.lit(0.0)).union(arriving)
-        totals = moved.groupBy(*member).agg(*(F.sum(name).alias(name) for name in ones))
-        left = Observation()
-        state = materialize(totals.observe(left, F.max("walkers").alias("most")))
-        busiest = left.get["most"]
-    totals = state.groupBy(*group).agg(F.sum("visits").alias("all_visits"))
-    rank = F.col("visits") / F.col("all_visits")
-    return lookup(state, totals, group).select(*member, rank.alias("pagerank"))
+    scores, change = links.select(*member).distinct().withColumn("score", F.lit(1.0)), 1.0
+    while change > tolerance:
+        leaving = lookup(following, scores, member)
+        flows = leaving.groupBy(*item).agg(F.sum(F.col("share") * F.col("score")).alias("flow"))
+        arriving = lookup(leading, flows, item).select(*member, "flow")
+        step = arriving.unionByName(scores, allowMissingColumns=True).groupBy(*member)
+        score = 1 - damping + F.coalesce(F.sum("flow"), F.lit(0.0))
+        step = step.agg(score.alias("score"), F.abs(1 - F.max("score") / score).alias("change"))
+        moved = Observation()
+        scores = materialize(step.observe(moved, F.max("change").alias("most")).drop("change"))
+        change = moved.get["most"]
+    totals = scores.groupBy(*group).agg(F.sum("score").alias("total"))
+    rank = F.col("score") / F.col("total")
+    return lookup(scores, totals, group).select(*member, rank.alias("pagerank"))
 
 
 def distinct_followers(links: DataFrame, group: Sequence[str]) -> DataFrame:

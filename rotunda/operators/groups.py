@@ -12,7 +12,7 @@ from rotunda.sinks.scratch import materialize
 
 # The Spark setting for the most rows of one group that a single task may take.
 MAX_GROUP_ROWS = "spark.rotunda.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 500_000
+DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
 Transform = Callable[[DataFrame], DataFrame]
 

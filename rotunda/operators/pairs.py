@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rotunda.operators.groups import by_group_size, within_groups
 from rotunda.operators.joins import lookup
+from rotunda.operators.sequences import number_rows
 from rotunda.sinks.scratch import materialize
 
 
@@ -81,47 +82,64 @@ def _multiply_in_tiles(
     worth finding shares another item too, so nothing is lost, and one item that everybody has
     costs linear work instead of quadratic.
     """
-    placed = lookup(links, materialize(_layout(links, group, tile)), group)
-    is_popular = F.col("item") == F.col("popular_item")
-    cells = _route_to_tiles(placed.where(~is_popular), group)
+    placed = lookup(links, materialize(_layout(links, group, tile)), group).withColumns(
+        {
+            "slab": F.pmod(F.xxhash64("item"), "slabs"),
+            "is_popular": F.col("item") == F.col("popular_item"),
+        }
+    )
+    members = materialize(_members_in_blocks(placed, group, at_least, tile))
+    cells = lookup(placed.where(~F.col("is_popular")), members, [*group, "member"])
     pairs = (
-        _multiply(cells, [*group, "slab", "first_block", "second_block"], at_least=1)
+        _multiply(_route_to_tiles(cells, group), [*group, "slab", "low", "high"], at_least=1)
         .groupBy(*group, "member_a", "member_b")
         .agg(F.sum("shared").alias("shared"), F.sum("weighted").alias("weighted"))
         .where(F.col("shared") >= at_least - 1)
     )
-    members = placed.groupBy(*group, "member").agg(
-        F.count("*").alias("items"), F.max(F.when(is_popular, F.col("weight"))).alias("popular")
-    )
     for side in "ab":
         names = {name: f"{name}_{side}" for name in ("member", "items", "popular")}
-        pairs = lookup(pairs, members.withColumnsRenamed(names), [*group, names["member"]])
+        totals = members.drop("block").withColumnsRenamed(names)
+        pairs = lookup(pairs, totals, [*group, names["member"]])
     on_popular = F.col("popular_a") * F.col("popular_b")
-    totals = {
+    completed = {
         "shared": F.col("shared") + on_popular.isNotNull().cast("int"),
         "weighted": F.col("weighted") + F.coalesce(on_popular, F.lit(0)),
     }
-    whole = pairs.withColumns(totals).drop("popular_a", "popular_b")
+    whole = pairs.withColumns(completed).drop("popular_a", "popular_b")
     return whole.where(F.col("shared") >= at_least)
 
 
 def _layout(links: DataFrame, group: Sequence[str], tile: TileSize) -> DataFrame:
-    """Per group: its most popular item, and into how many slabs and blocks to cut its matrix."""
+    """Per group: its most popular item, and into how many slabs to cut its items."""
     item_sizes = links.groupBy(*group, "item").count()
-    by_item = item_sizes.groupBy(*group).agg(
+    return item_sizes.groupBy(*group).agg(
         F.max_by("item", "count").alias("popular_item"),
         F.ceil(F.count("*") / tile.items).alias("slabs"),
     )
-    blocks = F.ceil(F.approx_count_distinct("member", 0.1) / tile.members)
-    return by_item.join(links.groupBy(*group).agg(blocks.alias("blocks")), list(group))
 
 
-def _route_to_tiles(placed: DataFrame, group: Sequence[str]) -> DataFrame:
+def _members_in_blocks(
+    placed: DataFrame, group: Sequence[str], at_least: int, tile: TileSize
+) -> DataFrame:
+    """The members with enough ``items``, their weight on the ``popular`` one, and their ``block``.
+
+    Members with items in common tend to have the same least item hash. Filling the blocks in that
+    order keeps each item within few blocks, and so each link within few tiles.
+    """
+    members = placed.groupBy(*group, "member").agg(
+        F.count("*").alias("items"),
+        F.max(F.when(F.col("is_popular"), F.col("weight"))).alias("popular"),
+        F.min(F.when(~F.col("is_popular"), F.hash("item"))).alias("least_hash"),
+    )
+    eligible = members.where(F.col("items") >= at_least)
+    ordered = number_rows(eligible, group, ["least_hash", "member"])
+    block = F.ceil(F.col("position") / tile.members).alias("block")
+    return ordered.select(*group, "member", "items", "popular", block)
+
+
+def _route_to_tiles(cells: DataFrame, group: Sequence[str]) -> DataFrame:
     """Copy each link to the tiles that pair its block with a block that also has its item."""
-    slab = F.pmod(F.xxhash64("item"), "slabs").alias("slab")
-    block = F.pmod(F.xxhash64("member"), "blocks").alias("block")
-    cells = placed.select(*group, "member", "item", "weight", slab, block)
     partners = cells.select(*group, "item", F.col("block").alias("partner")).distinct()
     both = ("block", "partner")
     routed = lookup(cells, partners, [*group, "item"])
-    return routed.withColumns({"first_block": F.least(*both), "second_block": F.greatest(*both)})
+    return routed.withColumns({"low": F.least(*both), "high": F.greatest(*both)})

@@ -37,11 +37,16 @@ def latest_and_rejects(screened: DataFrame, key: Sequence[str], order: Sequence[
     return latest(apart, [*key, "_reject_id"], order).drop("_reject_id")
 
 
-def until_first_reject(screened: DataFrame, unit: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each unit's rows up to and including its first rejected one.
+def follows_reject(unit: Sequence[str], order: Sequence[str]) -> Column:
+    """Whether an earlier row of the same unit is rejected.
 
     A unit goes to one task, so it must be small by nature, like the items of one response.
     """
     earlier = Window.partitionBy(*unit).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    counted = screened.withColumn("_earlier_rejects", F.count(REASON).over(earlier))
-    return counted.where(F.col("_earlier_rejects") == 0).drop("_earlier_rejects")
+    return F.count(REASON).over(earlier) > 0
+
+
+def until_first_reject(screened: DataFrame, unit: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each unit's rows up to and including its first rejected one."""
+    marked = screened.withColumn("_is_cut_off", follows_reject(unit, order))
+    return marked.where(~F.col("_is_cut_off")).drop("_is_cut_off")

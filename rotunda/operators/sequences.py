@@ -103,6 +103,7 @@ def _across_tasks(
     for prefix, step, names in (("previous", 1, previous), ("next", -1, following)):
         if names:
             values = [F.col(name).alias(f"{prefix}_{name}") for name in names]
-            neighbours = numbered.select(*key, (F.col("position") + step).alias("position"), *values)
+            moved = (F.col("position") + step).alias("position")
+            neighbours = numbered.select(*key, moved, *values)
             result = lookup(result, neighbours, [*key, "position"], "left", match_nulls=True)
     return result

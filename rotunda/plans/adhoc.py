@@ -1,5 +1,6 @@
 """Reading stored tables directly, and deriving new ones with SQL."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,8 @@ from rotunda.operators.ranking import top_rows
 from rotunda.operators.sequences import number_rows
 from rotunda.sinks.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 DEFAULT_LIMIT = 1000
 # Up to this many leading rows are merged in one task; more are numbered across the cluster.
 _MAX_MERGED_ROWS = 100_000
@@ -61,4 +64,6 @@ def replace_table_as_select(
 
     The query may read the table that it replaces. If it fails, the table stays as it was.
     """
-    return warehouse.replace(table, run_sql(warehouse.spark, statement, tables))
+    stored = warehouse.replace(table, run_sql(warehouse.spark, statement, tables))
+    log.info("%s: read back %d rows", table, stored.count())
+    return stored

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rotunda.keys import SCOPE
 from rotunda.operators.screening import REASON, is_rejected, quarantine_of
 from rotunda.plans import adhoc, dashboard, manifests, salvage
-from rotunda.plans.refresh import TABLES, Refresh, lineage
+from rotunda.plans.refresh import TABLES, Refresh, lineage, reject_counts
 from rotunda.sinks.exports import export_json, read_json_export
 from rotunda.sinks.warehouse import Warehouse
 from rotunda.sources.tables import LANDED, read_landed, read_table, read_tables
@@ -25,6 +25,7 @@ SPONSOR_TOTALS = """
         FROM sponsorships
         GROUP BY state, session, sponsor_name, party
     ),
+    -- The hint gives the join a shuffle of its own, in which Spark can split a large session.
     sessions AS (
         SELECT /*+ REBALANCE */ state, session, count(*) AS session_rows
         FROM sponsorships
@@ -42,6 +43,14 @@ def full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return refresh.row_counts().unpivot(list(SCOPE), list(TABLES), "table_name", "row_count")
 
 
+def refresh_rejects(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the source and staging tables, and count what each session lost on the way."""
+    loaded = [table for table in TABLES if not table.startswith("report_")]
+    return reject_counts(_refreshed(spark, data_dir, warehouse_dir, *loaded))
+
+
 def src_bills(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every bill of each session's newest usable master list."""
     return _rebuilt(spark, data_dir, warehouse_dir, "src_bills").drop("other_fields")
@@ -208,13 +217,21 @@ def salvage_committee_seats(
     return stored.withColumn("is_rejected", is_rejected()).drop(REASON)
 
 
+def sponsors_undercounted(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The sponsors whose counts suffer because a malformed sponsorship ends its batch."""
+    passed = stg_passed_bills(spark, data_dir, warehouse_dir)
+    return salvage.undercounted_sponsors(read_table(spark, data_dir, "bill_batches"), passed)
+
+
 def verified_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's summary from the hit that is really the bill, and whether the first is not."""
     return salvage.verified_summaries(read_table(spark, data_dir, "summary_searches"))
 
 
 def legislator_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three listings of the archived rosters: the 1,000 youngest, all by name, and all unordered."""
+    """Three listings of the archived rosters: the 1,000 youngest, all by name, all unordered."""
     legislators = read_table(spark, data_dir, "legislators")
     youngest_first = [F.desc_nulls_last("birth_date"), "roster_row_id"]
     listings = {

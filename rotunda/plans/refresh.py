@@ -127,13 +127,17 @@ class Refresh:
         scopes = stack_responses(self.landed).where(is_new).select(*SCOPE).distinct()
         written = self.warehouse.write("changed_sessions", scopes)
         changed = self.warehouse.load(written)
+        patches: dict[str, Files] = {}
 
         def read_changed(name: str) -> DataFrame:
+            if name in patches:
+                return self.warehouse.load(patches[name])
             rows = self._input(name)
             return lookup(rows, changed, SCOPE, "left_semi") if "state" in rows.columns else rows
 
         def patch(table: str, files: Files, label: str | None) -> None:
             self.warehouse.patch(table, files, SCOPE, label, covering=written)
+            patches[table] = files
 
         if written.row_count:
             self._run(TABLES, read_changed, patch)
@@ -182,6 +186,17 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     return totals.unpivot([], list(TABLES), "table_name", "row_count")
 
 
+def reject_counts(warehouse: Warehouse) -> DataFrame:
+    """What the last refresh set aside, per scope, table and reason."""
+    quarantines = [
+        warehouse.read(quarantine_of(table)).select(*SCOPE, F.lit(table), REASON)
+        for table in TABLES
+        if warehouse.exists(quarantine_of(table))
+    ]
+    rejects = reduce(DataFrame.union, quarantines).toDF(*SCOPE, "table_name", "reason")
+    return rejects.groupBy(*rejects.columns).agg(F.count("*").alias("rejects"))
+
+
 def _labelled_rows(warehouse: Warehouse) -> DataFrame:
     stored = [warehouse.read(t).select(*SCOPE, F.lit(t).alias("table_name")) for t in TABLES]
     return reduce(DataFrame.union, stored)

@@ -1,6 +1,6 @@
 """Getting the most out of the landed responses, where the refresh stops at the first flaw.
 
-These jobs fall back on a request's newest *successful* response, and keep all bills and
+Salvaging falls back on a request's newest *successful* response, and keeps all bills and
 committees rather than those on the topic.
 """
 
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from rotunda.functions.bills import bill_key
 from rotunda.keys import CHAMBER, FETCH_ORDER, SCOPE
 from rotunda.operators.joins import lookup
-from rotunda.operators.screening import REASON, is_rejected, rejected
+from rotunda.operators.screening import REASON, accepted, follows_reject, is_rejected, rejected
+from rotunda.plans import staging
+from rotunda.plans.reports import SPONSOR
 from rotunda.sources import batches, committees, masterlists, rosters, searches
 from rotunda.sources.responses import latest_responses, stack_responses
 
@@ -32,6 +34,21 @@ def sponsorships(responses: DataFrame) -> DataFrame:
     return batches.explode_sponsorships(batches.explode_batch_bills(newest))
 
 
+def undercounted_sponsors(responses: DataFrame, passed: DataFrame) -> DataFrame:
+    """The sponsors who would have more passed bills if the refresh skipped malformed rows."""
+    rows = staging.sponsors(responses, passed, skip_malformed=True)
+    marked = rows.withColumn("is_lost", follows_reject(batches.BATCH, batches.SPONSORSHIP_ORDER))
+    return (
+        accepted(marked)
+        .groupBy(*SPONSOR)
+        .agg(
+            F.count_if(~F.col("is_lost")).alias("counted_bills"),
+            F.count_if("is_lost").alias("lost_bills"),
+        )
+        .where(F.col("lost_bills") > 0)
+    )
+
+
 def committee_seats(responses: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Every seat, screened. Missing, failed and empty pages do not hide later ones."""
     parsed = committees.parse_pages(responses).where(~is_rejected())

@@ -1,4 +1,4 @@
-"""The staging layer: passed bills on the topic, their sponsors and summaries, and committee seats."""
+"""The staging layer: passed climate bills, their sponsors and summaries, and committee seats."""
 
 from collections.abc import Sequence
 

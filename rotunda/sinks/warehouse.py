@@ -202,7 +202,8 @@ class Warehouse:
         for layer, patch in enumerate(version.patches, start=1):
             layers.append(self.load(patch.rows).withColumn("_layer", F.lit(layer)))
             covered.append(self.load(patch.keys).select(*version.key, F.lit(layer).alias("_top")))
-        tops = reduce(DataFrame.union, covered).groupBy(*version.key).agg(F.max("_top").alias("_top"))
+        keys = reduce(DataFrame.union, covered)
+        tops = keys.groupBy(*version.key).agg(F.max("_top").alias("_top"))
         rows = reduce(DataFrame.unionByName, layers)
         rows = lookup(rows, tops, version.key, "left", match_nulls=True)
         return rows.where(F.col("_layer") >= F.coalesce("_top", F.lit(0))).drop("_layer", "_top")

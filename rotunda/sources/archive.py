@@ -93,7 +93,7 @@ def distinct_roll_calls(roll_calls: DataFrame) -> DataFrame:
 
 
 def explode_votes(sided: DataFrame, *kept: str) -> DataFrame:
-    """A row per voter among the ``ayes`` and ``noes``: ``ocd_person_id``, and 1 or -1 as ``vote``."""
+    """A row per voter: ``ocd_person_id``, and a ``vote`` of 1 for ``ayes`` or -1 for ``noes``."""
     sides = F.stack(F.lit(2), F.lit(1), "ayes", F.lit(-1), "noes").alias("vote", "voters")
     voter = F.explode("voters").alias("ocd_person_id")
     return sided.select(*kept, sides).select(*kept, voter, "vote")

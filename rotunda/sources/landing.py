@@ -45,9 +45,13 @@ def load_landing(landing_dir: str, warehouse: Warehouse) -> DataFrame:
         landed[source] = warehouse.spark.createDataFrame([], SCHEMAS[source])
 
     quarantine = quarantine_of(RESPONSE_LOG)
-    lines = stack_responses(landed).dropDuplicates(["source", "response_id", "raw_line"])
-    lines = lines.withColumn("_identity", F.coalesce(_line_identity(), _response_identity()))
-    for table, identity in ((RESPONSE_LOG, _response_identity()), (quarantine, _line_identity())):
+    identities = {
+        quarantine: F.sha2("raw_line", 256),
+        RESPONSE_LOG: F.col("response_id").cast("string"),
+    }
+    lines = stack_responses(landed).withColumn("_identity", F.coalesce(*identities.values()))
+    lines = lines.dropDuplicates(["source", "_identity"])
+    for table, identity in identities.items():
         if warehouse.exists(table):
             known = warehouse.read(table).select("source", identity.alias("_identity"))
             lines = lines.join(known, ["source", "_identity"], "left_anti")
@@ -74,11 +78,3 @@ def daily_volumes(log: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.length("body"), F.lit(0))).alias("body_chars"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
-
-
-def _response_identity():
-    return F.col("response_id").cast("string")
-
-
-def _line_identity():
-    return F.sha2("raw_line", 256)

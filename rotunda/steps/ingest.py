@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotunda.functions.display import repair_image_url
-from rotunda.keys import CHAMBER, FETCH_ORDER, SCOPE
+from rotunda.keys import CHAMBER, SCOPE
 from rotunda.operators.joins import lookup
 from rotunda.operators.screening import accepted, until_first_reject
 from rotunda.plans import staging
@@ -90,7 +90,7 @@ def pages_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def batched_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bills in each batch's newest response, with their number of sponsorships."""
     sponsorships = F.coalesce(F.array_size("sponsorships"), F.lit(0))
-    return _batched_bills(spark, data_dir).withColumn("sponsorships", sponsorships).transform(accepted)
+    return accepted(_batched_bills(spark, data_dir)).withColumn("sponsorships", sponsorships)
 
 
 def batched_sponsorships(spark: SparkSession, data_dir: str) -> DataFrame:

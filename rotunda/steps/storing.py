@@ -23,7 +23,7 @@ def stored_bill_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bills_narrowed_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all bills, then replace that table's rows and schema by its own passed climate bills."""
+    """Store all bills, then replace that table's rows and schema by its passed climate bills."""
     warehouse = Warehouse(spark)
     stored = warehouse.replace("bills", bill_entries(spark, data_dir))
     return warehouse.replace("bills", staging.passed_bills(stored))

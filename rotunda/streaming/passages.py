@@ -40,7 +40,10 @@ def raise_alerts(
         versions.where(F.col("bill_id").isNotNull())
         .withColumn("qualifies", is_passed() & is_on_topic(keywords))
         .groupBy("bill_id")
-        .agg(F.min(passage).alias("first"), F.max(F.struct(*VERSION_ORDER, "qualifies")).alias("last"))
+        .agg(
+            F.min(passage).alias("first"),
+            F.max(F.struct(*VERSION_ORDER, "qualifies")).alias("last"),
+        )
     )
     passages = bills.where(F.col("first").isNotNull()).select(
         "bill_id",

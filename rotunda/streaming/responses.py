@@ -77,14 +77,14 @@ def keep_request_health(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep hourly counts of requests, throttling and failures per source and state."""
-    once = {
-        source: drop_copies(stream.select("state", "http_status", *FETCH_ORDER), "response_id")
-        for source, stream in zip(MONITORED_SOURCES, (pages, batches, searches))
-    }
+    landed = dict(zip(MONITORED_SOURCES, (pages, batches, searches)))
+    outcomes = stack_responses(landed, MONITORED_SOURCES).select(
+        "source", "state", "http_status", *FETCH_ORDER
+    )
     status = F.col("http_status")
     key = ["source", "state", "hour_start"]
     hourly = (
-        stack_responses(once, MONITORED_SOURCES)
+        drop_copies(outcomes, "source", "response_id")
         .withColumn("hour_start", start_of_hour(F.col("fetched_at")))
         .groupBy(*key)
         .agg(

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,7 @@ def read_stream(
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def drop_copies(stream: DataFrame, row_id: str) -> DataFrame:
+def drop_copies(stream: DataFrame, *row_id: str) -> DataFrame:
     """Let each row id through once, however far apart its copies arrive.
 
     Streaming deduplication shuffles every row, so copies that sit close together are dropped
@@ -30,10 +30,10 @@ def drop_copies(stream: DataFrame, row_id: str) -> DataFrame:
 
     def drop_neighbouring_copies(batches):
         for batch in batches:
-            _, firsts = np.unique(batch[row_id].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+            rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
 
-    return stream.mapInArrow(drop_neighbouring_copies, stream.schema).dropDuplicates([row_id])
+    return stream.mapInArrow(drop_neighbouring_copies, stream.schema).dropDuplicates(list(row_id))
 
 
 def start(

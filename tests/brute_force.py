@@ -59,5 +59,6 @@ def share_of_best_fit(cells: list[tuple], coordinates: dict) -> float:
 
 def area_under_roc(scored) -> float:
     """The share of (true, false) pairs that the scores put in the right order."""
-    yes, no = (np.array([r.probability for r in scored if r.label is side]) for side in (True, False))
+    yes = np.array([bill.probability for bill in scored if bill.label])
+    no = np.array([bill.probability for bill in scored if not bill.label])
     return float(np.mean(np.sign(yes[:, None] - no) + 1) / 2)

@@ -23,16 +23,17 @@ NAMES = ["Ash Lee", "ash  lee ", "Ash Le", "Bo", "B", "Zoë Ng", "Zoë Ng", "
 NAMES += ['Cy "C" O\'Day, Jr.', "Di", "Ed", "Flo", "Ｇus", "Hal Ivo"]
 PEOPLE = [*(f"person/{number}" for number in range(14)), "Person/1", "", None]
 PARTIES = ["Meadow", "Granite", "granite", "", None]
+STANCES = ["support", " SUPPORT ", "oppose", "Oppose", "neutral", "tbd", "support\t", "", None]
 CHAMBERS = ["lower", "upper"]
 COMMITTEES = ["Natural Resources", "Natural Resources ", "Energy, Water", "Air", "Budget", None]
 ALLOWLIST = [("Natural Resources", "lower"), ("Air", "lower"), ("Energy, Water", "upper")]
 TEXTS = ["Clean energy.", "Climate bonds.", "Fee remission.", "A zero-emission bus fleet", "", None]
 TEXTS += ["energy, ENERGY and bioenergy fleet", "clim", "ate", "CLİMATE", 'Taxes "é"\r\n\\ 𝒜']
 TEXTS += ["Air pollution: greenhouse fleet.", "School rental clinic", "écoenvironment"]
-DATES = ["2023-01-31", "2023-07-30", "2023-07-29", "2024-02-29", "2023-02-29", "0000-00-00", "", None]
-DATES += ["2023-1-5", "2023-03-01 ", "2023-03-01\n", "2021-12-01"]
+DATES = ["2023-01-31", "2023-07-30", "2023-07-29", "2024-02-29", "2023-02-29", "0000-00-00"]
+DATES += ["", None, "2023-1-5", "2023-03-01 ", "2023-03-01\n", "2021-12-01"]
 ADDRESSES = ["1 O'Neil St (A+B), #2", "Hall*! ~é\n100%", " ", "N/A", "", "0"]
-IMAGES = ["https://a.assembly.example.org/https://assembly.example.org/p.jpg", "assembly.example.org"]
+IMAGES = ["https://a.assembly.example.org/https://assembly.example.org/p", "assembly.example.org"]
 IMAGES += ["https://ASSEMBLY.example.org/p.jpg", "", "null"]
 BROKEN_BODIES = [None, "", "<html>Back soon</html>", "[]", "null", "{}", '{"detail":"no"}', "{} {}"]
 
@@ -78,7 +79,8 @@ class _Maker(Random):
 
     def response(self, payload: dict | str) -> dict:
         if isinstance(payload, dict):
-            body = json.dumps(payload, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1]))
+            style = {"ensure_ascii": self.random() < 0.5, "indent": self.choice([None, 1])}
+            body = json.dumps(payload, **style)
             broken = [*BROKEN_BODIES, body[:-1], body[: len(body) // 2], f"{body}}}", f"[{body}]"]
         else:
             body, broken = payload, [*BROKEN_BODIES, f"\n{payload}", "id,names\n1,Ash"]
@@ -92,7 +94,9 @@ class _Maker(Random):
     def bill(self, statuses: list) -> dict:
         fields = {"title": TEXTS, "description": TEXTS, "last_action": TEXTS}
         ids = [*range(1, 25), 2**62 + 1, None]
-        return self.pick(bill_id=ids, number=NUMBERS, status=statuses, last_action_date=DATES, **fields)
+        return self.pick(
+            bill_id=ids, number=NUMBERS, status=statuses, last_action_date=DATES, **fields
+        )
 
     def masterlist_responses(self) -> dict:
         statuses = [4, 4, 4, "4", 4.0, "4.0", 1, "2", None, ABSENT, "NaN", "4d", "passed", ""]
@@ -143,7 +147,8 @@ class _Maker(Random):
             return self.pick(name=COMMITTEES, memberships=[self.some(seat, 8)] * 6 + [ABSENT])
 
         paging = self.pick(max_page=[1, 2, 3, None, ABSENT])
-        page = self.pick(results=[self.some(committee, 9)] * 15 + [ABSENT], pagination=[paging, None])
+        results = [self.some(committee, 9)] * 15 + [ABSENT]
+        page = self.pick(results=results, pagination=[paging, None])
         return self.response(page) | self.pick(chamber=CHAMBERS, page=[0, 1, 1, 1, 2, 2, 3, 4])
 
     def bill_batches(self) -> dict:
@@ -152,7 +157,8 @@ class _Maker(Random):
             person = self.pick(
                 id=PEOPLE, name=NAMES, party=PARTIES, current_role=[role] * 40 + [None, ABSENT]
             )
-            return self.pick(person=[person] * 40 + [{}, None, ABSENT], primary=[True, False, ABSENT])
+            people = [person] * 40 + [{}, None, ABSENT]
+            return self.pick(person=people, primary=[True, False, ABSENT])
 
         def result() -> dict:
             sponsors = [self.some(sponsor, 8)] * 8 + [ABSENT]
@@ -173,7 +179,8 @@ class _Maker(Random):
 
     def sponsorships(self) -> dict:
         person = self.pick(ocd_person_id=PEOPLE, sponsor_name=NAMES, party=PARTIES)
-        bill = self.pick(bill_number=NUMBERS, ocd_bill_id=NUMBERS, is_primary=[True, False, False, None])
+        primary = [True, False, False, None]
+        bill = self.pick(bill_number=NUMBERS, ocd_bill_id=NUMBERS, is_primary=primary)
         return person | bill | {"seen_at": self.moment()}
 
     def legislators(self) -> dict:
@@ -197,6 +204,6 @@ class _Maker(Random):
         return self.pick(
             bill_number=[*NUMBERS, "AB-1"],
             is_climate=[True, False, None],
-            stance=["support", " SUPPORT ", "oppose", "Oppose", "neutral", "tbd", "support\t", "", None],
+            stance=STANCES,
             entered_at=[self.moment(), SKIPPED_HOUR, None],
         )

@@ -58,7 +58,8 @@ def climate_bill(bill_id: int, number: str | None, **fields) -> dict:
 
 def sponsor(name: str | None, party: str | None = "X", **fields) -> dict:
     role = {"title": "Member", "district": 7}
-    return {"person": {"id": f"id/{name}", "name": name, "party": party, "current_role": role}} | fields
+    person = {"id": f"id/{name}", "name": name, "party": party, "current_role": role}
+    return {"person": person} | fields
 
 
 def batch(**bills: list[dict]) -> dict:

@@ -37,7 +37,8 @@ def test_distances_equal_a_plain_search(spark, data_dir):
 
 def test_topics_are_parameters(spark):
     versions = table(spark, "bill_versions", climate_bill(1, "AB1", title="Bees and boats"))
-    sponsorships = table(spark, "sponsorships", *[{"bill_number": "AB 1", "ocd_person_id": "p"}] * 2)
+    signing = {"bill_number": "AB 1", "ocd_person_id": "p"}
+    sponsorships = table(spark, "sponsorships", signing, signing)
     topics = {"farming": ["Bees", "cows"], "harbors": ["boats"], "space": ["rockets"]}
     assert_same_rows(
         leaderboards.topic_champions(versions, sponsorships, topics),
@@ -47,7 +48,8 @@ def test_topics_are_parameters(spark):
 
 def test_small_distinct_counts_are_exact(spark, data_dir):
     exact = connect(data_dir).sql(
-        """SELECT state, session, count(*), count(DISTINCT ocd_person_id), count(DISTINCT ocd_bill_id)
+        """SELECT state, session, count(*),
+                  count(DISTINCT ocd_person_id), count(DISTINCT ocd_bill_id)
            FROM sponsorships GROUP BY ROLLUP (state, session)"""
     )
     assert_same_rows(jobs.approx_distinct_sponsors(spark, data_dir).drop("level"), exact.fetchall())
@@ -65,7 +67,8 @@ def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
         for given in (rows, rows.union(rows).repartition(5))
     )
     assert_same_rows(once, twice)
-    assert Counter(line.level for line in once.collect()) == {"state_session": 3, "state": 1, "all": 1}
+    levels = Counter(line.level for line in once.collect())
+    assert levels == {"state_session": 3, "state": 1, "all": 1}
     assert all(abs(line.sponsors - 100_000) < 5_000 and not line.bills for line in once.collect())
 
 

@@ -26,7 +26,8 @@ def test_refresh_then_view_query_and_export(run, messy_dir, warehouse):
 
     query = "SELECT DISTINCT state, session, sponsor_name, party FROM report_champions"
     run("sql", query, "--tables", "report_champions", "--into", "leaders")
-    assert {line["count"] for line in warehouse.read("leaders").groupBy("state", "session").count().collect()} == {1}
+    sessions = warehouse.read("leaders").select("state", "session")
+    assert sessions.count() == sessions.distinct().count() > 0
     assert "XB" in run("read", "leaders", "--order-by", "state", "--descending", "--limit", "1")
 
     folders = run("export").split()

@@ -29,7 +29,8 @@ def test_bill_key_removes_only_spaces(spark):
 
 def test_status_is_a_number_or_null(spark):
     numbers = {"4": 4.0, "4.0": 4.0, "4e0": 4.0, "-1": -1.0}
-    check(spark, bills.status_code, numbers | dict.fromkeys(["4d", "NaN", "inf", "", "0x4p0", None]))
+    others = dict.fromkeys(["4d", "NaN", "inf", "", "0x4p0", None])
+    check(spark, bills.status_code, numbers | others)
 
 
 def test_keywords_match_by_case_and_inside_words(spark):
@@ -42,7 +43,8 @@ def test_keywords_are_not_patterns(spark):
 
 
 def test_a_keyword_that_contains_another_is_redundant():
-    assert text.essential_keywords(["emission", "zero-emission", "air", "air"]) == ["emission", "air"]
+    keywords = ["emission", "zero-emission", "air", "air"]
+    assert text.essential_keywords(keywords) == ["emission", "air"]
 
 
 def test_words_are_ascii_runs(spark):

@@ -37,7 +37,8 @@ def test_models_rank_held_out_bills(spark, sample_dir, warehouse, job, name, lab
     assert all(0 <= bill.probability <= 1 for bill in scored)
     area = brute_force.area_under_roc([bill for bill in scored if bill.split == "test"])
     assert area >= least_area
-    assert warehouse.read(f"{name}_quality").first().area_under_roc == pytest.approx(area, abs=0.005)
+    reported = warehouse.read(f"{name}_quality").first().area_under_roc
+    assert reported == pytest.approx(area, abs=0.005)
 
 
 def test_early_sponsors_on_messy_tables(spark, messy_dir):

@@ -99,7 +99,9 @@ def test_shared_items_equal_a_count_over_all_pairs(spark, tile, at_least):
     random = Random(at_least)
     held = {
         (group, f"m{member}é"): {
-            item: random.choice([-1, 0, 1]) for item in range(16) if not item or random.random() < 0.3
+            item: random.choice([-1, 0, 1])
+            for item in range(16)
+            if not item or random.random() < 0.3
         }
         for group, member in product("gh", range(20))
     }
@@ -163,7 +165,8 @@ def test_hops_leave_out_the_unreachable(spark, either_way):
     items = {1: "ab", 2: "bcd", 3: "de", 4: "ad", 5: "xy", 6: "ef"}
     links = [("g", member, item, member == "a") for item in items for member in items[item]]
     schema = "g string, member string, item int, is_source boolean"
-    found = graphs.hops_from_sources(spark.createDataFrame([*links, ("h", "a", 1, False)], schema), ["g"])
+    frame = spark.createDataFrame([*links, ("h", "a", 1, False)], schema)
+    found = graphs.hops_from_sources(frame, ["g"])
     assert_same_rows(found, [("g", m, hops) for m, hops in zip("abcdef", [0, 1, 2, 1, 2, 3])])
 
 

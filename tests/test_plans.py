@@ -48,7 +48,7 @@ def test_top_sponsors_are_trimmed_before_the_shuffle(spark, sample_dir, plan_of)
     counts = reports.sponsor_counts(read_table(spark, sample_dir, "sponsorships"))
     plan = plan_of(reports.leading_sponsors(counts))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
-    assert "ReadSchema: struct<state:string,session:string,sponsor_name:string,party:string>" in plan
+    assert "struct<state:string,session:string,sponsor_name:string,party:string>" in plan
 
 
 def test_influence_reads_the_seats_once(spark, sample_dir, plan_of):

@@ -117,7 +117,8 @@ def test_landed_files_are_logged_once_and_unchanged(spark, warehouse, tmp_path):
     for _ in range(2):
         log = load_landing(str(folder.parent), warehouse)
 
-    assert_same_rows(landed_from_log(log)["committee_pages"], table(spark, "committee_pages", *pages))
+    logged = landed_from_log(log)["committee_pages"]
+    assert_same_rows(logged, table(spark, "committee_pages", *pages))
     reasons = warehouse.read("response_log_rejects").select("reject_reason")
     assert_same_rows(reasons, [("unreadable",), ("unreadable",), ("incomplete",)])
 

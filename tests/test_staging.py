@@ -9,6 +9,8 @@ from rotunda.sources.rosters import repair_images, source_legislators
 from tests.compare import assert_same_rows
 from tests.rows import batch, climate_bill, committee, day, masterlist, sponsor, table
 
+SEAT_WITHOUT_PERSON = {"name": "Air", "memberships": [{}]}
+
 
 @pytest.fixture
 def passed(spark):
@@ -98,9 +100,9 @@ def test_a_malformed_sponsorship_ends_its_batch_unless_skipped(spark, passed, sk
         ({"body": {"results": []}}, False, "Ash", []),
         ({"http_status": 500}, False, "Ash", ["page_failed"]),
         ({"page": 9}, False, "Ash", ["page_missing"]),
-        ({"body": {"results": [{"name": "Air", "memberships": [{}]}]}}, False, "Ash", ["no_person"]),
+        ({"body": {"results": [SEAT_WITHOUT_PERSON]}}, False, "Ash", ["no_person"]),
         (
-            {"body": {"results": [{"name": "Air", "memberships": [{}]}]}},
+            {"body": {"results": [SEAT_WITHOUT_PERSON]}},
             True,
             "Ash Cy",
             ["no_person", "page_missing"],
@@ -160,7 +162,8 @@ def test_sponsors_are_limited_before_profiles_are_attached(spark):
 
 def test_repeated_seats_count_and_the_null_name_has_no_list(spark):
     held = [("Water", "Ash"), ("Air", "Ash"), ("Water", "Ash"), ("Air", None)]
-    seats = table(spark, "committee_seats", *({"committee_name": c, "member_name": m} for c, m in held))
+    rows = [{"committee_name": name, "member_name": member} for name, member in held]
+    seats = table(spark, "committee_seats", *rows)
     assert_same_rows(
         reports.influence_scores(seats).drop("state", "session"),
         [("Ash", 3, ["Air", "Water", "Water"]), (None, 1, None)],
