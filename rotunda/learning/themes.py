@@ -29,6 +29,8 @@ MAX_THEMES = 20
 VOCABULARY_SIZE = 1000
 # A word is telling if chance would explain its surplus among climate bills only at this z-score.
 MIN_SURPRISE = 3.0
+# One run of k-means can split a theme and merge two others, so the best of several is kept.
+K_MEANS_ATTEMPTS = 4
 WORDS_IN_NAME = 3
 WORDS_PER_THEME = 8
 NO_THEME = "other"
@@ -102,8 +104,9 @@ def _cluster(vectors: DataFrame, themes: int | None, seed: int) -> DataFrame:
     kept = list(range(min(themes - 1, width)))
     slicer = VectorSlicer(inputCol="components", outputCol="features", indices=kept)
     points = slicer.transform(pca.transform(vectors))
-    k_means = KMeans(k=themes, seed=seed, initSteps=4, predictionCol="cluster")
-    return k_means.fit(points).transform(points)
+    k_means = KMeans(k=themes, predictionCol="cluster")
+    attempts = k_means.fit(points, [{k_means.seed: seed + n} for n in range(K_MEANS_ATTEMPTS)])
+    return min(attempts, key=lambda model: model.summary.trainingCost).transform(points)
 
 
 def _theme_columns(number: int, name: str, typical: list[str]) -> list[Column]:

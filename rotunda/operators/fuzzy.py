@@ -39,9 +39,10 @@ def near_matches(
 
     def meet_on_deletion(part: DataFrame) -> DataFrame:
         asking = lookup(probes, part.select(*bucket).distinct(), bucket, "left_semi")
+        # Spark's size estimates ignore how far deletions fan out, so it must not broadcast them.
         met = lookup(
             _deletions(asking, key, "query", max_distance),
-            _deletions(part, key, "candidate", max_distance),
+            _deletions(part, key, "candidate", max_distance).hint("merge"),
             [*key, "remainder"],
         )
         return met.select(*key, "query", "candidate")

@@ -55,7 +55,9 @@ def newest_searches(responses: DataFrame, passed: DataFrame) -> DataFrame:
     """Pair each row of the passed bills with the newest search for its number, spelt exactly so."""
     request = [*SCOPE, "search_text"]
     asked = passed.select(*SCOPE, "bill_number", F.col("bill_number").alias("search_text"))
-    return lookup(asked, latest_responses(responses, searches.SOURCE), request).drop("search_text")
+    # A number repeats only within one master list, so a plain join is safe. It shuffles the
+    # bodies once, for finding the newest and for joining.
+    return asked.join(latest_responses(responses, searches.SOURCE), request).drop("search_text")
 
 
 def committee_members(
