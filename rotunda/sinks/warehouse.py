@@ -30,8 +30,12 @@ from rotunda.sinks.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
-# Every patch adds a scan to each read, so a table with this many is rewritten in one piece.
+# Every patch adds a scan to each read, and every appended folder a listing, so both are
+# compacted when there are this many.
 MAX_PATCHES = 16
+MAX_APPENDS = 256
+# Patches are folded into the table's base only once they hold this share of its rows.
+REWRITE_SHARE = 0.25
 
 _VERDICTS = ("accepted", "rejected")
 
@@ -119,6 +123,8 @@ class Warehouse:
                 folders = [*current.base.folders, *added.folders]
                 row_count = current.base.row_count + added.row_count
                 base = replace(current.base, folders=folders, row_count=row_count)
+                if len(folders) >= MAX_APPENDS:
+                    base = self.write(table, self.load(base))
                 self._publish(table, Version(base, label))
 
     def patch(
@@ -146,7 +152,7 @@ class Warehouse:
             if patch.keys.row_count:
                 version = Version(current.base, label, key, [*current.patches, patch])
                 if len(version.patches) >= MAX_PATCHES:
-                    version = Version(self.write(table, self._rows_of(version)), label)
+                    version = self._compacted(table, version)
                 self._publish(table, version)
 
     def write(
@@ -195,19 +201,35 @@ class Warehouse:
         return rows.select(*schema.names) if files.partition_by else rows
 
     def _rows_of(self, version: Version) -> DataFrame:
+        """The rows of the base and of each patch, unless a later patch covers their key."""
         if not version.patches:
             return self.load(version.base)
-        layers = [self.load(version.base).withColumn("_layer", F.lit(0))]
-        covered = []
-        for layer, patch in enumerate(version.patches, start=1):
-            layers.append(self.load(patch.rows).withColumn("_layer", F.lit(layer)))
-            covered.append(self.load(patch.keys).select(*version.key, F.lit(layer).alias("_top")))
-        keys = reduce(DataFrame.union, covered)
-        tops = keys.groupBy(*version.key).agg(F.max("_top").alias("_top"))
-        rows = reduce(DataFrame.unionByName, layers)
-        rows = lookup(rows, tops, version.key, "left", match_nulls=True)
+        rows = self._layered([version.base, *(patch.rows for patch in version.patches)])
+        rows = lookup(rows, self._patched_keys(version), version.key, "left", match_nulls=True)
         return rows.where(F.col("_layer") >= F.coalesce("_top", F.lit(0))).drop("_layer", "_top")
 
+    def _patched_keys(self, version: Version) -> DataFrame:
+        keys = self._layered([patch.keys for patch in version.patches], version.key, start=1)
+        return keys.groupBy(*version.key).agg(F.max("_layer").alias("_top"))
+
+    def _layered(
+        self, layers: Sequence[Files], columns: Sequence[str] = ("*",), start: int = 0
+    ) -> DataFrame:
+        numbered = [
+            self.load(files).select(*columns, F.lit(number).alias("_layer"))
+            for number, files in enumerate(layers, start)
+        ]
+        return reduce(DataFrame.unionByName, numbered)
+
+    def _compacted(self, table: str, version: Version) -> Version:
+        patched_rows = sum(patch.rows.row_count for patch in version.patches)
+        if patched_rows >= REWRITE_SHARE * version.base.row_count:
+            return Version(self.write(table, self._rows_of(version)), version.label)
+        without_base = replace(version, base=replace(version.base, folders=[]))
+        rows = self.write(table, self._rows_of(without_base))
+        keys = self.write(table, self._patched_keys(version).drop("_top"))
+        return replace(version, patches=[Patch(rows, keys)])
+
     def _written(self, table: str, rows: DataFrame | Files) -> Files:
         return rows if isinstance(rows, Files) else self.write(table, rows)
 

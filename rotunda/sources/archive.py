@@ -20,11 +20,13 @@ def with_bill_key(rows: DataFrame, number: str = "bill_number") -> DataFrame:
 
 
 def current_bills(versions: DataFrame, keywords: Sequence[str] = CLIMATE_KEYWORDS) -> DataFrame:
-    """Each bill's latest version, with ``is_climate``, ``is_passed`` and ``action_date``.
+    """Each bill's latest version, with its ``action_date`` and whether it is climate and passed.
 
-    The keywords are tested before the shuffle, so texts travel only for jobs that use them.
+    The keywords are tested before the shuffle, so texts travel only for jobs that use them. The
+    joint flag spares jobs on passed bills the search through all other texts.
     """
     flags = {"is_climate": is_on_topic(keywords), "is_passed": is_passed()}
+    flags["is_passed_climate"] = flags["is_passed"] & flags["is_climate"]
     bills = latest(with_bill_key(versions, "number").withColumns(flags), BILL, VERSION_ORDER)
     return bills.withColumn("action_date", calendar_date(F.col("last_action_date")))
 
@@ -39,7 +41,7 @@ def climate(bills: DataFrame) -> DataFrame:
 
 
 def passed_climate(bills: DataFrame) -> DataFrame:
-    return bills.where(F.col("is_climate") & F.col("is_passed"))
+    return bills.where("is_passed_climate")
 
 
 def on_bills(rows: DataFrame, bills: DataFrame, *carried: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rotunda.keys import BILL
 from rotunda.operators.joins import lookup, salted_join
 from rotunda.plans.reports import SPONSOR
+from rotunda.sinks.scratch import materialize
 from rotunda.sinks.warehouse import Warehouse
 from rotunda.sources.archive import passed_climate, with_bill_key
 from rotunda.streaming.runner import drop_copies, start, start_upserting
@@ -32,9 +33,8 @@ def keep_sponsor_counts(
     max_broadcast_bills: int = MAX_BROADCAST_BILLS,
 ) -> StreamingQuery:
     """Keep each sponsor's count of passed climate bills, going by ``bills`` as they are now."""
-    frozen = warehouse.write(SPONSOR_COUNTS, passed_climate(bills).select(*BILL))
-    passed, keyed = warehouse.load(frozen), with_bill_key(sponsorships)
-    if frozen.row_count <= max_broadcast_bills:
+    passed, keyed = materialize(passed_climate(bills).select(*BILL)), with_bill_key(sponsorships)
+    if passed.count() <= max_broadcast_bills:
         relevant = keyed.join(F.broadcast(passed), list(BILL))
     else:
         relevant = salted_join(keyed, passed.hint("merge"), BILL, spread_by=F.spark_partition_id())

@@ -1,5 +1,7 @@
 """Every job that has a SQL file returns exactly what that file does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -32,17 +34,29 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("job", SPECS)
-def test_on_messy_tables(spark, messy_dir, job):
-    assert_matches_sql(JOBS[job](spark, messy_dir), messy_dir, spec_sql(SPECS[job]))
+def compare(spark, job: str, data_dir: str) -> None:
+    assert_matches_sql(JOBS[job](spark, data_dir), data_dir, spec_sql(SPECS[job]))
 
 
-@pytest.mark.parametrize("job", WHOLE_JOBS)
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(JOBS[job](spark, sample_dir), sample_dir, spec_sql(job))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy_dir, sample_dir):
+    """Jobs this small leave most cores idle, so the selected cases are run side by side."""
+    folders = {"messy": messy_dir, "sample": sample_dir}
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [(test.callspec.params["job"], test.callspec.params["tables"]) for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(compare, spark, case[0], folders[case[1]]) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"), [*product(SPECS, ["messy"]), *product(WHOLE_JOBS, ["sample"])]
+)
+def test_job_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT)
-def test_with_oversized_groups(spark, messy_dir, configure, job):
+def test_job_matches_its_sql_with_oversized_groups(spark, messy_dir, configure, job):
     configure({MAX_GROUP_ROWS: "2"})
-    assert_matches_sql(JOBS[job](spark, messy_dir), messy_dir, spec_sql(job))
+    compare(spark, job, messy_dir)

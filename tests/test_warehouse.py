@@ -58,6 +58,26 @@ def test_many_patches_are_folded_into_one_folder(warehouse, pairs, monkeypatch):
     assert_same_rows(warehouse.read("t"), [("a", 3), ("b", 2)])
 
 
+def test_small_patches_are_merged_without_rewriting_a_large_table(warehouse, pairs, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PATCHES", 2)
+    bulk = [("z", n) for n in range(50)]
+    warehouse.replace("t", pairs(("a", 1), ("b", 2), *bulk))
+    base = warehouse.folders("t")
+    warehouse.patch("t", pairs(), ["key"], covering=warehouse.write("keys", pairs(("a", 0))))
+    for n in (3, 4):
+        warehouse.patch("t", pairs(("b", n)), ["key"])
+    assert warehouse.folders("t")[:-2] == base
+    assert_same_rows(warehouse.read("t"), [("b", 4), *bulk])
+
+
+def test_many_appends_are_folded_into_one_folder(warehouse, pairs, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_APPENDS", 3)
+    for n in range(3):
+        warehouse.append("t", pairs(("a", n)))
+    assert len(warehouse.folders("t")) == 1
+    assert_same_rows(warehouse.read("t"), [("a", 0), ("a", 1), ("a", 2)])
+
+
 def test_a_labelled_change_is_applied_once(warehouse, pairs):
     for label in ("first", "first", "second", "second"):
         warehouse.append("t", pairs((label, 1)), label)
