@@ -1,5 +1,7 @@
 """Dates and zone-less timestamps. No result depends on the session's time zone."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +28,10 @@ def start_of_hour(moment: Column) -> Column:
 def start_of_minute(moment: Column) -> Column:
     """The timestamp cut to its minute. ``date_trunc`` would pass through the session's zone."""
     return moment - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), moment))
+
+
+def utc_literal(moment: datetime) -> Column:
+    """A zone-less timestamp in UTC. A moment without a zone is taken to be in UTC already."""
+    if moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotunda.functions.times import utc_literal
 from rotunda.keys import FETCH_ORDER, SCOPE
 from rotunda.operators.joins import lookup
 from rotunda.operators.screening import REASON, quarantine_of
@@ -123,7 +124,7 @@ class Refresh:
         missing = [table for table in TABLES if not self.warehouse.exists(table)]
         if missing:
             raise LookupError(f"run a full refresh first; there is no {', '.join(missing)}")
-        is_new = F.col("fetched_at") >= F.lit(since.isoformat()).cast("timestamp_ntz")
+        is_new = F.col("fetched_at") >= utc_literal(since)
         scopes = stack_responses(self.landed).where(is_new).select(*SCOPE).distinct()
         written = self.warehouse.write("changed_sessions", scopes)
         changed = self.warehouse.load(written)

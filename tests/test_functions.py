@@ -62,6 +62,11 @@ def test_times_are_written_like_isoformat(spark):
     check(spark, times.iso_timestamp, {m: m.isoformat() for m in moments}, "timestamp_ntz")
 
 
+def test_a_given_moment_is_converted_to_utc(spark):
+    moments = [datetime.fromisoformat(f"2024-03-10T{time}") for time in ("02:30", "04:30+02:00")]
+    assert set(spark.range(1).select(*map(times.utc_literal, moments)).first()) == {moments[0]}
+
+
 def test_image_urls_are_repaired_once(spark):
     cases = {
         "https://a.h.example/x/https://h.example/p.jpg": "https://www.h.example/p.jpg",
