@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from rotunda.functions.bills import is_on_topic, is_passed
 from rotunda.keys import BILL, PERSON, SCOPE
-from rotunda.operators.joins import lookup
+from rotunda.operators.joins import attach_matches, lookup
 from rotunda.operators.ranking import top_rows, with_rank
 from rotunda.operators.sequences import sequence_rows
-from rotunda.plans.reports import PROFILE, SPONSOR, influence, leading_sponsors, with_profiles
+from rotunda.plans import reports
 from rotunda.settings import TOP_SPONSORS, TOPICS
 from rotunda.sinks.scratch import materialize
 from rotunda.sources.archive import (
@@ -30,16 +30,19 @@ def session_champions(
 ) -> DataFrame:
     """The dashboard's top-sponsor report for every archived session. Copies count once."""
     tally = F.count_distinct("sponsorship_id").alias("climate_bills_passed")
-    counts = on_bills(sponsorships, passed_climate(bills)).groupBy(*SPONSOR).agg(tally)
-    leaders = leading_sponsors(counts, limit)
-    profiled = with_profiles(leaders, "sponsor_name", legislators, roster_row_id="roster_row_id")
+    counts = on_bills(sponsorships, passed_climate(bills)).groupBy(*reports.SPONSOR).agg(tally)
+    profiles = reports.profiles(legislators, "sponsor_name", roster_row_id="roster_row_id")
+    leaders = reports.leading_sponsors(counts, limit)
+    profiled = attach_matches(leaders, profiles, [*SCOPE, "sponsor_name"])
     headline = ["position", "roster_row_id", "sponsor_name", "party", "climate_bills_passed"]
-    return profiled.select(*SCOPE, *headline, *PROFILE)
+    return profiled.select(*SCOPE, *headline, *reports.PROFILE)
 
 
 def session_influence(seats: DataFrame, allowlist: DataFrame, legislators: DataFrame) -> DataFrame:
     """The dashboard's influence report for every archived session."""
-    return influence(on_allowlist(seats, allowlist), legislators)
+    scores = reports.influence_scores(on_allowlist(seats, allowlist))
+    profiles = reports.profiles(legislators, "member_name", party="current_party")
+    return attach_matches(scores, profiles, reports.MEMBER)
 
 
 def most_introduced(

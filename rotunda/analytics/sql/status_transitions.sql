@@ -1,7 +1,8 @@
+-- NaN is found by its text, since DuckDB may rule it out from Parquet statistics that omit it.
 -- uses: bill_status_history, flagged_versions
 WITH bills AS (
     SELECT bill_id, state, is_climate FROM flagged_versions
-    WHERE NOT isnan(status)
+    WHERE status::VARCHAR <> 'nan'
     QUALIFY row_number() OVER (PARTITION BY bill_id ORDER BY seen_at DESC, version_id DESC) = 1
 ),
 moves AS (

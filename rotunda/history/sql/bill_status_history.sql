@@ -1,9 +1,10 @@
+-- NaN is found by its text, since DuckDB may rule it out from Parquet statistics that omit it.
 -- uses: flagged_versions
 WITH marked AS (
     SELECT *, status IS DISTINCT FROM lag(status) OVER (
         PARTITION BY bill_id ORDER BY seen_at, version_id) AS opens
     FROM flagged_versions
-    WHERE bill_id IS NOT NULL AND NOT isnan(status)
+    WHERE bill_id IS NOT NULL AND status::VARCHAR <> 'nan'
 ),
 numbered AS (
     SELECT *, sum(opens::INT) OVER (PARTITION BY bill_id ORDER BY seen_at, version_id)::INT

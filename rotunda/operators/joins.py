@@ -1,10 +1,12 @@
-"""Equi-joins whose left side may have a hot key."""
+"""Equi-joins that hold up when one side has a hot key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotunda.sinks.scratch import materialize
+
 
 def lookup(
     rows: DataFrame,
@@ -34,6 +36,17 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def attach_matches(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join in which it is ``table`` that may have the hot key.
+
+    Spark cannot split the right side of a left join, so this is an inner join, plus the rows that
+    found nothing among the distinct keys.
+    """
+    rows = materialize(rows)
+    unmatched = lookup(rows, table.select(*on).distinct(), on, "left_anti")
+    return lookup(rows, table, on).unionByName(unmatched, allowMissingColumns=True)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

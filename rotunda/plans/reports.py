@@ -75,8 +75,15 @@ def influence_scores(seats: DataFrame) -> DataFrame:
 def with_profiles(people: DataFrame, name: str, roster: DataFrame, **more: str) -> DataFrame:
     """A row per person and roster row of exactly that name, or one with an empty profile.
 
-    ``more`` names further report columns and the roster columns that they come from.
+    This suits landed rosters, in which a name can only repeat within one file.
+    """
+    return lookup(people, profiles(roster, name, **more), [*SCOPE, name], "left")
+
+
+def profiles(roster: DataFrame, name: str, **more: str) -> DataFrame:
+    """The roster in a report's terms, with the members' names in the column ``name``.
+
+    ``more`` gives further report columns and the roster columns that they come from.
     """
     columns = [F.col(source).alias(target) for target, source in {**more, **PROFILE}.items()]
-    profiles = roster.select(*SCOPE, F.col("name").alias(name), *columns)
-    return lookup(people, profiles, [*SCOPE, name], "left")
+    return roster.select(*SCOPE, F.col("name").alias(name), *columns)

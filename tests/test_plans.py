@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotunda.analytics import jobs as analytics
-from rotunda.operators.joins import lookup
+from rotunda.operators.joins import attach_matches, lookup
 from rotunda.plans import reports, salvage
 from rotunda.sources.tables import read_table
 
@@ -22,7 +22,9 @@ def plan_of(capsys, configure):
     return explain
 
 
-def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, configure, plan_of):
+@pytest.fixture
+def skewed(spark, configure):
+    """Rows of which one key has a third, and thresholds scaled down to their size."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -32,13 +34,24 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, configure, pl
         }
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
-    rows = spark.range(300_000).select(key.alias("key"), F.rand(1).alias("value"))
-    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    return spark.range(300_000, numPartitions=8).select(key.alias("key"), F.rand(1).alias("value"))
+
+
+def test_a_hot_key_is_split_even_between_aggregations_on_it(skewed, plan_of):
+    joined = lookup(skewed, skewed.groupBy("key").count(), ["key"])
     totals = joined.groupBy("key").agg(F.sum(F.col("value") / F.col("count")))
     totals.collect()
     assert "skew=true" in plan_of(totals)
 
 
+def test_a_hot_key_is_split_on_the_right_of_a_left_join(spark, skewed, plan_of):
+    keys = spark.range(-3, 3).toDF("key")
+    counts = F.count("*"), F.count("value")
+    joined = attach_matches(keys, skewed, ["key"]).agg(*counts)
+    assert joined.collect() == keys.join(skewed, "key", "left").agg(*counts).collect()
+    assert "skew=true" in plan_of(joined)
+
+
 def test_a_body_is_parsed_once(spark, sample_dir, plan_of):
     rows = salvage.sponsorships(read_table(spark, sample_dir, "bill_batches"))
     assert plan_of(rows).count("from_json") == 1
