@@ -1,9 +1,11 @@
 """The first principal axis of many separate sparse matrices, one per group."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotunda.operators.groups import by_group_size, within_groups
@@ -12,8 +14,8 @@ from rotunda.sinks.scratch import materialize
 
 # Lanczos' error shrinks with the square of its steps even where the top two axes nearly tie.
 LANCZOS_STEPS = 96
-# Power iteration ends when no group's fit gains more than this fraction in a step.
-LEAST_GAIN = 1e-6
+# Across the cluster, a group is done once its axis is an eigenvector to this relative precision.
+RESIDUAL = 1e-4
 
 
 def principal_axis(cells: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -23,8 +25,8 @@ def principal_axis(cells: DataFrame, group: Sequence[str]) -> DataFrame:
     The coordinates maximize the sum over items of (sum of coordinate * value) squared. Their mean
     square is 1, and the member who sorts first is on the positive side.
 
-    A matrix that is measured to fit one task is solved there by the Lanczos method. A larger one
-    takes power iteration, as joins and aggregations.
+    This is the Lanczos method: inside one task for a matrix that is measured to fit there, and as
+    joins and aggregations for a larger one.
     """
 
     def solve(members, member, item, value):
@@ -49,27 +51,70 @@ def principal_axis(cells: DataFrame, group: Sequence[str]) -> DataFrame:
         cells.select(*group, "member", "item", "value"),
         group,
         lambda part: within_groups(part, group, ["value"], solve, columns),
-        lambda part: _power_iteration(part, group),
+        lambda part: _across_tasks(part, group),
     )
 
 
-def _power_iteration(cells: DataFrame, group: Sequence[str]) -> DataFrame:
+def _across_tasks(cells: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each member holds their entries of the ``basis`` vectors, and each group the coefficients."""
+    member = [*group, "member"]
+    image, newest = F.col("image"), F.element_at("basis", -1)
+    older = F.coalesce(F.try_element_at("basis", F.lit(-2)), F.lit(0.0))
+
+    scattered = F.array(F.hash("member") / 2**31).alias("basis")
+    start = _times_gram(cells, cells.select(*member, scattered).distinct(), group)
+    vectors = _rescaled(start, group, image, F.sqrt(F.sum(image**2)))
+    vectors = vectors.select(*member, F.array("coordinate").alias("basis"))
+    none_yet = F.array().cast("array<struct<alpha: double, beta: double>>").alias("steps")
+    unfinished, axes = start.select(*group, none_yet).distinct(), []
+
+    while not unfinished.isEmpty():
+        stepped = _times_gram(cells, vectors, group)
+        alpha, back = F.sum(image * newest), F.sum(image * older)
+        beta = F.sqrt(F.greatest(F.sum(image**2) - alpha**2 - back**2, F.lit(0)))
+        sums = stepped.groupBy(*group).agg(
+            alpha.alias("alpha"), beta.alias("beta"), back.alias("back")
+        )
+        progress = materialize(_with_best_mix(sums.join(unfinished, list(group))))
+        stepped = lookup(stepped, progress, group)
+        if not progress.where("is_done").isEmpty():
+            axes.append(stepped.where("is_done"))
+        fresh = (image - F.col("alpha") * newest - F.col("back") * older) / F.col("beta")
+        going_on = stepped.where(~F.col("is_done"))
+        vectors = going_on.select(*member, F.array_append("basis", fresh).alias("basis"))
+        unfinished = progress.where(~F.col("is_done")).select(*group, "steps")
+
+    terms = F.zip_with("basis", "mix", lambda entry, weight: entry * weight)
+    best = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    side = F.when(F.min_by(best, "member") < 0, -1).otherwise(1)
+    return _rescaled(reduce(DataFrame.union, axes), group, best, side * F.sqrt(F.avg(best**2)))
+
+
+def _times_gram(cells: DataFrame, vectors: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the ``image`` of the newest basis vector under the matrix and then its transpose."""
     member, item = [*group, "member"], [*group, "item"]
-    value, coordinate, image = F.col("value"), F.col("coordinate"), F.col("image")
-    axis = cells.select(*member).distinct().withColumn("coordinate", F.hash("member") / 2**31)
-    while True:
-        projected = lookup(cells, axis, member).groupBy(*item)
-        loadings = projected.agg(F.sum(value * coordinate).alias("loading"))
-        images = lookup(cells, loadings, item).groupBy(*member)
-        images = images.agg(F.sum(value * F.col("loading")).alias("image"))
-        step = materialize(images.join(axis, member))
-        # The fit gains about as much as the squared sine of the angle that the axis turned by.
-        lengths = F.sum(image**2) * F.sum(coordinate**2)
-        gain = 1 - F.sum(image * coordinate) ** 2 / lengths
-        side = F.when(F.min_by(image, "member") < 0, -1).otherwise(1)
-        scale = side * F.sqrt(F.avg(image**2))
-        summary = materialize(step.groupBy(*group).agg(gain.alias("gain"), scale.alias("scale")))
-        scaled = (image / F.col("scale")).alias("coordinate")
-        axis = lookup(step, summary, group).select(*member, scaled)
-        if summary.where(F.col("gain") > LEAST_GAIN).isEmpty():
-            return axis
+    newest = vectors.select(*member, F.element_at("basis", -1).alias("factor"))
+    product = F.sum(F.col("value") * F.col("factor"))
+    loadings = lookup(cells, newest, member).groupBy(*item).agg(product.alias("factor"))
+    images = lookup(cells, loadings, item).groupBy(*member).agg(product.alias("image"))
+    return materialize(images.join(vectors, member))
+
+
+def _with_best_mix(coefficients: DataFrame) -> DataFrame:
+    """Record a step, and add the ``mix`` of basis vectors that fits best and whether it will do."""
+
+    @F.pandas_udf("array<double>")
+    def top_eigenvector(diagonals: pd.Series, below: pd.Series) -> pd.Series:
+        matrices = (np.diag(a) + np.diag(b[:-1], -1) for a, b in zip(diagonals, below))
+        return pd.Series([np.linalg.eigh(matrix).eigenvectors[:, -1] for matrix in matrices])
+
+    recorded = coefficients.withColumn("steps", F.array_append("steps", F.struct("alpha", "beta")))
+    mixed = recorded.withColumn("mix", top_eigenvector("steps.alpha", "steps.beta"))
+    residual = F.col("beta") * F.abs(F.element_at("mix", -1)) / F.array_max("steps.alpha")
+    return mixed.withColumn("is_done", (residual <= RESIDUAL) | (F.size("mix") >= LANCZOS_STEPS))
+
+
+def _rescaled(rows: DataFrame, group: Sequence[str], value: Column, scale: Column) -> DataFrame:
+    """Each member's ``value`` divided by ``scale``, an aggregate over their group."""
+    scaled = lookup(rows, rows.groupBy(*group).agg(scale.alias("scale")), group)
+    return scaled.select(*group, "member", (value / F.col("scale")).alias("coordinate"))

@@ -184,10 +184,21 @@ def test_pagerank_equals_the_solved_walk(spark, either_way):
 
 def test_principal_axis_reaches_the_best_fit(spark, either_way):
     random = np.random.default_rng(5)
-    matrix = np.outer(random.normal(size=20), random.normal(size=12)) + random.normal(size=(20, 12))
-    cells = [(f"m{j}", i, float(v)) for (i, j), v in np.ndenumerate(matrix) if (i + j) % 7]
-    frame = spark.createDataFrame(cells, "member string, item int, value double")
-    axis = dict(principal_axis(frame.withColumn("g", F.lit("g")), ["g"]).drop("g").collect())
-    assert np.mean(np.square(list(axis.values()))) == pytest.approx(1)
-    assert brute_force.share_of_best_fit(cells, axis) > 0.9999
-    assert axis["m0"] > 0
+    rank_one = np.outer(random.normal(size=20), random.normal(size=12))
+    matrices = {
+        "rank one": rank_one,
+        "noisy": (rank_one + random.normal(size=(20, 12))) * (random.random((20, 12)) < 0.8),
+        "nearly tied": np.diag([1, 0.99, 0.98, 0.97, 0.5, 0.1]),
+    }
+    cells = {
+        name: [(f"m{j}", i, float(value)) for (i, j), value in np.ndenumerate(matrix) if value]
+        for name, matrix in matrices.items()
+    }
+    rows = [(name, *cell) for name in cells for cell in cells[name]]
+    frame = spark.createDataFrame(rows, "g string, member string, item int, value double")
+    axes = brute_force.by_group(principal_axis(frame, ["g"]).collect())
+    for name in matrices:
+        axis = dict(axes[(name,)])
+        assert np.mean(np.square(list(axis.values()))) == pytest.approx(1)
+        assert brute_force.share_of_best_fit(cells[name], axis) > 0.9999
+        assert axis["m0"] > 0
