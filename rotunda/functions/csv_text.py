@@ -9,20 +9,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The closing quote is optional, so that a file cut off inside a quoted cell still ends cleanly.
-_QUOTED = r'"(?:[^"]++|"")*+"?+'
-_BARE = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_CELL = f"(?:{_QUOTED})?+{_BARE}"
-_RECORD = rf"({_CELL}(?:,{_CELL})*+)\r?(?:\n|\z)"
+_QUOTED = r'"(?:[^"]+|"")*+"?+'
+_CELL = f"(?:{_QUOTED})?+[^,]*"
+# A quote opens a quoted cell only at the start of a cell, and a CR matters only at a line's end.
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n|\z))++'
 
 
 def csv_header(text: Column) -> Column:
     """The cells of the first line."""
-    return csv_cells(F.substring_index(text, "\n", 1))
+    return csv_cells(F.rtrim(F.substring_index(text, "\n", 1), F.lit("\r")))
 
 
 def csv_records(text: Column) -> Column:
     """All records of a file, header included. They end in LF or CRLF; blank lines are skipped."""
-    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def csv_cells(record: Column) -> Column:
@@ -32,5 +32,5 @@ def csv_cells(record: Column) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
-    inside = F.regexp_replace(cell, r'\A"((?:[^"]++|"")*+)"?', "$1")
+    inside = F.regexp_replace(cell, r'\A"((?:[^"]+|"")*+)"?', "$1")
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -12,12 +12,10 @@ from rotunda.sinks.scratch import materialize
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by ``order``, in which nulls come first.
 
-    Rows that tie in ``order`` must be copies. This is an aggregation, so each task sends one row
-    per key into the shuffle, and only the columns that are used afterwards.
+    Rows that tie in ``order`` must be copies. Each task sends one row per key into the shuffle,
+    and only the columns that are used afterwards.
     """
-    recency = F.struct(*order)
-    values = [F.max_by(name, recency).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*values).select(*rows.columns)
+    return top_rows(rows, key, [F.desc(name) for name in order], 1, "_newest").drop("_newest")
 
 
 def top_rows(

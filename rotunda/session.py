@@ -12,6 +12,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Response bodies compress tenfold and are costly to parse, so small shuffles stay spread out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A body can be megabytes long, and Spark's default would read 4,096 of them at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotunda.analytics import jobs as analytics
+from rotunda.keys import BILL, VERSION_ORDER
 from rotunda.operators.joins import attach_matches, lookup
 from rotunda.plans import reports, salvage
 from rotunda.sources.tables import read_table
@@ -15,8 +16,8 @@ from rotunda.sources.tables import read_table
 def plan_of(capsys, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
 
-    def explain(rows) -> str:
-        rows.explain()
+    def explain(rows, mode="simple") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -69,7 +70,10 @@ def test_influence_reads_the_seats_once(spark, sample_dir, plan_of):
     assert plan_of(scores).count("FileScan") == 1
 
 
-def test_bill_texts_stay_out_of_the_shuffle(spark, sample_dir, plan_of):
-    plan = plan_of(analytics.climate_bill_rollup(spark, sample_dir))
-    assert set(re.findall(r"partial_max_by\((\w+)", plan)) == {"is_climate", "is_passed"}
+def test_bill_texts_and_older_versions_stay_out_of_the_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(analytics.climate_bill_rollup(spark, sample_dir), "formatted")
+    shuffled = re.search(r"\) Exchange\nInput \[\d+\]: (.*)", plan)[1]
+    flags = {"is_climate", "is_passed"}
+    assert set(re.findall(r"(\w+)#", shuffled)) == {*BILL, *VERSION_ORDER, *flags}
+    assert "row_number(), 1, Partial" in plan
     assert "PushedFilters: [IsNotNull(number)]" in plan
