@@ -15,7 +15,7 @@ import json
 import logging
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 from uuid import uuid4
 
@@ -30,12 +30,11 @@ from rotunda.sinks.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
-# Every patch adds a scan to each read, and every appended folder a listing, so both are
-# compacted when there are this many.
-MAX_PATCHES = 16
-MAX_APPENDS = 256
-# Patches are folded into the table's base only once they hold this share of its rows.
-REWRITE_SHARE = 0.25
+# Every append or patch adds a layer to read, so the newest are merged when there are this many.
+MAX_LAYERS = 16
+# A merge leaves out older layers that are this many times larger, which keeps small loads from
+# rewriting a large table.
+SIZE_STEP = 4
 
 _VERDICTS = ("accepted", "rejected")
 
@@ -53,8 +52,8 @@ class Files:
 
 
 @dataclass(frozen=True)
-class Patch:
-    """``rows`` take the place of all earlier rows whose key occurs in ``keys``."""
+class Layer:
+    """Rows of a table. In a table with a key, they hide all earlier rows with one of ``keys``."""
 
     rows: Files
     keys: Files
@@ -64,16 +63,16 @@ class Patch:
 class Version:
     """One published state of a table. ``label`` names the run or batch that wrote it."""
 
-    base: Files
+    number: int = 0
+    layers: Sequence[Layer] = ()
     label: str | None = None
     key: Sequence[str] = ()
-    patches: Sequence[Patch] = ()
 
     @classmethod
     def from_json(cls, text: str) -> "Version":
         saved = json.loads(text)
-        patches = [Patch(Files(**p["rows"]), Files(**p["keys"])) for p in saved["patches"]]
-        return cls(Files(**saved["base"]), saved["label"], tuple(saved["key"]), patches)
+        layers = [Layer(Files(**one["rows"]), Files(**one["keys"])) for one in saved["layers"]]
+        return cls(saved["number"], layers, saved["label"], tuple(saved["key"]))
 
 
 class Warehouse:
@@ -93,39 +92,31 @@ class Warehouse:
 
     def has_label(self, table: str, label: str | None) -> bool:
         """Whether the run or batch with this label wrote the table's current version."""
-        return label is not None and self.exists(table) and self._current(table).label == label
+        return label is not None and self._current(table).label == label
 
     def read(self, table: str) -> DataFrame:
-        return self._rows_of(self._current(table))
+        version = self._current(table)
+        if not version.layers:
+            raise LookupError(f"there is no table {table} in {self.root.uri}")
+        return self._visible_rows(version.layers, version.key)
 
     def folders(self, table: str) -> list[str]:
         """The folders in use by the current version. The table's other folders are history."""
-        version = self._current(table)
-        in_use = [version.base, *(f for patch in version.patches for f in (patch.rows, patch.keys))]
+        in_use = [files for one in self._current(table).layers for files in (one.rows, one.keys)]
         return list(dict.fromkeys(uri for files in in_use for uri in self._uris(files)))
 
     def replace(self, table: str, rows: DataFrame | Files, label: str | None = None) -> DataFrame:
         """Replace the table's rows and schema, and return the table as stored."""
-        if not self.has_label(table, label):
-            self._publish(table, Version(self._written(table, rows), label))
-        return self.read(table)
+        current = self._current(table)
+        if label is not None and current.label == label:
+            return self.read(table)
+        files = self._written(table, rows)
+        self._publish(table, Version(current.number + 1, [Layer(files, files)], label))
+        return self.load(files)
 
     def append(self, table: str, rows: DataFrame | Files, label: str | None = None) -> None:
         """Add rows to a table, creating it if need be."""
-        if not self.exists(table):
-            self.replace(table, rows, label)
-        elif not self.has_label(table, label):
-            current, added = self._current(table), self._written(table, rows)
-            if current.patches:
-                raise ValueError(f"{table} is kept by key; patch it instead of appending")
-            _check_same_columns(table, current.base, added)
-            if added.row_count:
-                folders = [*current.base.folders, *added.folders]
-                row_count = current.base.row_count + added.row_count
-                base = replace(current.base, folders=folders, row_count=row_count)
-                if len(folders) >= MAX_APPENDS:
-                    base = self.write(table, self.load(base))
-                self._publish(table, Version(base, label))
+        self.patch(table, rows, (), label)
 
     def patch(
         self,
@@ -141,19 +132,18 @@ class Warehouse:
         The keys are those of ``rows``. To also empty keys that have no new rows, list all the
         keys in ``covering``.
         """
-        if not self.exists(table):
-            self.replace(table, rows, label)
-        elif not self.has_label(table, label):
-            current, files = self._current(table), self._written(table, rows)
-            if current.patches and tuple(key) != current.key:
-                raise ValueError(f"{table} is kept by {current.key}, not by {tuple(key)}")
-            _check_same_columns(table, current.base, files)
-            patch = Patch(files, covering or files)
-            if patch.keys.row_count:
-                version = Version(current.base, label, key, [*current.patches, patch])
-                if len(version.patches) >= MAX_PATCHES:
-                    version = self._compacted(table, version)
-                self._publish(table, version)
+        current, key = self._current(table), tuple(key)
+        if label is not None and current.label == label:
+            return
+        if len(current.layers) > 1 and key != current.key:
+            raise ValueError(f"{table} is kept by the key {current.key}, not by {key}")
+        files = self._written(table, rows)
+        layers = [*current.layers, Layer(files, covering or files)]
+        _check_same_columns(table, layers[0].rows, files)
+        if layers[-1].keys.row_count or not current.layers:
+            if len(layers) >= MAX_LAYERS:
+                layers = self._merge_newest(table, layers, key)
+            self._publish(table, Version(current.number + 1, layers, label, key))
 
     def write(
         self,
@@ -200,35 +190,35 @@ class Warehouse:
         # Spark moves partition columns to the end.
         return rows.select(*schema.names) if files.partition_by else rows
 
-    def _rows_of(self, version: Version) -> DataFrame:
-        """The rows of the base and of each patch, unless a later patch covers their key."""
-        if not version.patches:
-            return self.load(version.base)
-        rows = self._layered([version.base, *(patch.rows for patch in version.patches)])
-        rows = lookup(rows, self._patched_keys(version), version.key, "left", match_nulls=True)
-        return rows.where(F.col("_layer") >= F.coalesce("_top", F.lit(0))).drop("_layer", "_top")
-
-    def _patched_keys(self, version: Version) -> DataFrame:
-        keys = self._layered([patch.keys for patch in version.patches], version.key, start=1)
-        return keys.groupBy(*version.key).agg(F.max("_layer").alias("_top"))
-
-    def _layered(
-        self, layers: Sequence[Files], columns: Sequence[str] = ("*",), start: int = 0
-    ) -> DataFrame:
+    def _visible_rows(self, layers: Sequence[Layer], key: Sequence[str]) -> DataFrame:
+        """The rows of each layer, unless a later layer covers their key."""
+        if len(layers) == 1:
+            return self.load(layers[0].rows)
+        rows = self._numbered([layer.rows for layer in layers], ["*"], start=0)
+        if key:
+            covered = self._numbered([layer.keys for layer in layers[1:]], key, start=1)
+            newest = covered.groupBy(*key).agg(F.max("_layer").alias("_top"))
+            rows = lookup(rows, newest, key, "left", match_nulls=True)
+            rows = rows.where(F.col("_layer") >= F.coalesce("_top", F.lit(0)))
+        return rows.drop("_layer", "_top")
+
+    def _numbered(self, written: Sequence[Files], columns: Sequence[str], start: int) -> DataFrame:
         numbered = [
             self.load(files).select(*columns, F.lit(number).alias("_layer"))
-            for number, files in enumerate(layers, start)
+            for number, files in enumerate(written, start)
         ]
         return reduce(DataFrame.unionByName, numbered)
 
-    def _compacted(self, table: str, version: Version) -> Version:
-        patched_rows = sum(patch.rows.row_count for patch in version.patches)
-        if patched_rows >= REWRITE_SHARE * version.base.row_count:
-            return Version(self.write(table, self._rows_of(version)), version.label)
-        without_base = replace(version, base=replace(version.base, folders=[]))
-        rows = self.write(table, self._rows_of(without_base))
-        keys = self.write(table, self._patched_keys(version).drop("_top"))
-        return replace(version, patches=[Patch(rows, keys)])
+    def _merge_newest(self, table: str, layers: list[Layer], key: Sequence[str]) -> list[Layer]:
+        sizes = [max(layer.rows.row_count, layer.keys.row_count) for layer in layers]
+        first = len(layers) - 2
+        while first and sizes[first - 1] <= SIZE_STEP * sum(sizes[first:]):
+            first -= 1
+        rows = keys = self.write(table, self._visible_rows(layers[first:], key))
+        if first and key:
+            covered = self._numbered([layer.keys for layer in layers[first:]], key, start=first)
+            keys = self.write(table, covered.select(*key).distinct())
+        return [*layers[:first], Layer(rows, keys)]
 
     def _written(self, table: str, rows: DataFrame | Files) -> Files:
         return rows if isinstance(rows, Files) else self.write(table, rows)
@@ -242,7 +232,7 @@ class Warehouse:
     def _version_file(self, table: str, number: int) -> Location:
         return self.root / f"{_checked(table)}/_versions/{number:08d}.json"
 
-    def _current_number(self, table: str) -> int:
+    def _current(self, table: str) -> Version:
         """Versions are numbered without gaps, so bisection finds the last without a listing."""
         found, beyond = 0, 1
         while self._version_file(table, beyond).exists():
@@ -253,17 +243,12 @@ class Warehouse:
                 found = middle
             else:
                 beyond = middle
-        return found
-
-    def _current(self, table: str) -> Version:
-        number = self._current_number(table)
-        if not number:
-            raise LookupError(f"there is no table {table} in {self.root.uri}")
-        return Version.from_json(self._version_file(table, number).read_text())
+        if not found:
+            return Version()
+        return Version.from_json(self._version_file(table, found).read_text())
 
     def _publish(self, table: str, version: Version) -> None:
-        target = self._version_file(table, self._current_number(table) + 1)
-        target.create_text(json.dumps(asdict(version)))
+        self._version_file(table, version.number).create_text(json.dumps(asdict(version)))
 
 
 def _checked(table: str) -> str:

@@ -51,7 +51,7 @@ def test_patches_swap_and_empty_whole_keys(warehouse, pairs):
 
 
 def test_many_patches_are_folded_into_one_folder(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PATCHES", 2)
+    monkeypatch.setattr(storage, "MAX_LAYERS", 3)
     for key, n in ("a1", "b2", "a3"):
         warehouse.patch("t", pairs((key, int(n))), ["key"])
     assert len(warehouse.folders("t")) == 1
@@ -59,7 +59,7 @@ def test_many_patches_are_folded_into_one_folder(warehouse, pairs, monkeypatch):
 
 
 def test_small_patches_are_merged_without_rewriting_a_large_table(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PATCHES", 2)
+    monkeypatch.setattr(storage, "MAX_LAYERS", 3)
     bulk = [("z", n) for n in range(50)]
     warehouse.replace("t", pairs(("a", 1), ("b", 2), *bulk))
     base = warehouse.folders("t")
@@ -71,13 +71,37 @@ def test_small_patches_are_merged_without_rewriting_a_large_table(warehouse, pai
 
 
 def test_many_appends_are_folded_into_one_folder(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_APPENDS", 3)
+    monkeypatch.setattr(storage, "MAX_LAYERS", 3)
     for n in range(3):
         warehouse.append("t", pairs(("a", n)))
     assert len(warehouse.folders("t")) == 1
     assert_same_rows(warehouse.read("t"), [("a", 0), ("a", 1), ("a", 2)])
 
 
+def test_small_appends_are_merged_without_rewriting_a_large_table(warehouse, pairs, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_LAYERS", 3)
+    bulk = [("z", n) for n in range(50)]
+    warehouse.append("t", pairs(*bulk))
+    base = warehouse.folders("t")
+    for n in range(3):
+        warehouse.append("t", pairs(("z", n)))
+    assert warehouse.folders("t")[:-1] == base
+    assert_same_rows(warehouse.read("t"), bulk + bulk[:3])
+
+
+def test_a_writer_who_was_overtaken_publishes_nothing(spark, warehouse, pairs, monkeypatch):
+    rival = storage.Warehouse(spark, warehouse.root.uri)
+
+    def write_slowly(table, rows):
+        rival.append(table, pairs(("quick", 1)))
+        return rival.write(table, rows)
+
+    monkeypatch.setattr(warehouse, "write", write_slowly)
+    with pytest.raises(FileExistsError):
+        warehouse.append("t", pairs(("slow", 2)))
+    assert_same_rows(warehouse.read("t"), [("quick", 1)])
+
+
 def test_a_labelled_change_is_applied_once(warehouse, pairs):
     for label in ("first", "first", "second", "second"):
         warehouse.append("t", pairs((label, 1)), label)
