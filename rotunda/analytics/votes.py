@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rotunda.keys import BILL, PERSON, SCOPE
 from rotunda.operators.joins import lookup
-from rotunda.operators.pairs import shared_items
-from rotunda.operators.ranking import latest, top_rows, with_rank
+from rotunda.operators.pairs import closest_partners
+from rotunda.operators.ranking import latest, with_rank
 from rotunda.sinks.scratch import materialize
 from rotunda.sources.archive import (
     climate,
@@ -90,17 +90,14 @@ def allies(roll_calls: DataFrame, limit: int = 3, min_common_votes: int = 3) ->
     """For each legislator, the colleagues of their session who vote most like them."""
     votes = explode_votes(distinct_roll_calls(roll_calls), *SCOPE, "roll_call_id")
     links = materialize(votes.toDF(*SCOPE, "item", "member", "weight"))
-    both_ways = F.stack(F.lit(2), "member_a", "member_b", "member_b", "member_a")
     # A product of two votes is 1 where they agree and -1 where they differ.
     same_votes = F.shiftright(F.col("shared") + F.col("weighted"), 1)
-    compared = shared_items(links, SCOPE, min_common_votes).select(
+    return closest_partners(links, SCOPE, limit, min_common_votes).select(
         *SCOPE,
-        both_ways.alias("ocd_person_id", "ally_id"),
+        F.col("member").alias("ocd_person_id"),
+        "position",
+        F.col("partner").alias("ally_id"),
         F.col("shared").alias("common_votes"),
         same_votes.alias("same_votes"),
         (same_votes / F.col("shared")).alias("agreement"),
     )
-    closest = [F.desc("agreement"), F.desc("common_votes"), "ally_id"]
-    return top_rows(compared, PERSON, closest, limit).select(
-        *PERSON, "position", "ally_id", "common_votes", "same_votes", "agreement"
-    )

@@ -14,20 +14,25 @@ from pyspark.sql import functions as F
 
 from rotunda.operators.groups import by_group_size, within_groups
 from rotunda.operators.joins import lookup
+from rotunda.operators.ranking import top_rows
 from rotunda.operators.sequences import number_rows
 from rotunda.sinks.scratch import materialize
 
 
 @dataclass(frozen=True)
 class TileSize:
-    """A tile is a slab of about this many items, by one or two blocks of this many members."""
+    """A tile is one or two blocks of this many members, by a slab of about this many items."""
 
     items: int = 4096
     members: int = 512
 
 
 def shared_items(
-    links: DataFrame, group: Sequence[str], at_least: int = 2, tile: TileSize = TileSize()
+    links: DataFrame,
+    group: Sequence[str],
+    at_least: int = 2,
+    tile: TileSize = TileSize(),
+    closest: int | None = None,
 ) -> DataFrame:
     """Find the pairs of a group's members that share ``at_least`` items, two or more.
 
@@ -35,30 +40,63 @@ def shared_items(
     1. It is read several times, so materialize it. The result has ``member_a`` < ``member_b``,
     their own ``items_a`` and ``items_b``, the number of ``shared`` items, and ``weighted``: the
     sum over those of the two weights' product.
+
+    With ``closest``, a tile holds back the pairs that it can see are among neither member's
+    best that many, in the order of ``closest_partners``.
     """
     if at_least < 2:
         raise ValueError("pairs that share a single item are all pairs; ask for two or more")
     too_wide = F.approx_count_distinct("member", 0.1) > tile.members
     too_tall = F.approx_count_distinct("item", 0.1) > tile.items
+    one_tile = {"block": F.lit(0), "popular": F.lit(None).cast("int"), "is_whole": F.lit(True)}
     return by_group_size(
         links,
         group,
-        lambda part: _multiply(part.withColumn("block", F.lit(0)), group, at_least),
-        lambda part: _multiply_in_tiles(part, group, at_least, tile),
+        lambda part: _multiply(part.withColumns(one_tile), group, at_least, closest),
+        lambda part: _multiply_in_tiles(part, group, at_least, tile, closest),
         also_large=too_wide | too_tall,
     )
 
 
-def _multiply(cells: DataFrame, tile_key: Sequence[str], at_least: int) -> DataFrame:
-    """Multiply each tile by its transpose. One with two blocks only pairs members across them."""
+def closest_partners(
+    links: DataFrame, group: Sequence[str], limit: int, at_least: int, tile: TileSize = TileSize()
+) -> DataFrame:
+    """Each ``member``'s first ``limit`` partners, with ``position``, ``shared`` and ``weighted``.
+
+    They go by ``weighted`` per shared item, then by more shared items, then by ``partner``.
+    """
+    both_ways = F.stack(F.lit(2), "member_a", "member_b", "member_b", "member_a")
+    pairs = shared_items(links, group, at_least, tile, closest=limit)
+    pairs = pairs.select(*group, both_ways.alias("member", "partner"), "shared", "weighted")
+    order = [F.desc(F.col("weighted") / F.col("shared")), F.desc("shared"), "partner"]
+    return top_rows(pairs, [*group, "member"], order, limit)
+
+
+def _multiply(
+    cells: DataFrame, tile_key: Sequence[str], at_least: int, closest: int | None
+) -> DataFrame:
+    """Multiply each tile by its transpose. One with two blocks only pairs members across them.
+
+    A tile ``is_whole`` if its blocks have no other slab. With its members' weights on the
+    ``popular`` item it then knows every pair's totals, and lets only the wanted pairs out.
+    """
 
-    def solve(members, member, item, weight, block):
+    def solve(members, member, item, weight, block, popular, is_whole):
         present, weights = np.zeros((2, item.max() + 1, len(members)), np.float32)
         present[item, member], weights[item, member] = 1, weight
         shared, weighted = ((matrix.T @ matrix).astype(np.int64) for matrix in (present, weights))
-        in_second = np.bincount(member, block > block.min()) > 0
-        across = in_second[:, None] != in_second if in_second.any() else True
-        a, b = np.nonzero(np.triu((shared >= at_least) & across, 1))
+        first_link = np.unique(member, return_index=True)[1]
+        side = block[first_link] if np.ptp(block) else np.arange(len(members))
+        wanted = (shared > 0) & (side[:, None] != side)
+        if is_whole[0]:
+            on_popular = np.outer(popular[first_link], popular[first_link])
+            total = shared + ~np.isnan(on_popular)
+            wanted &= total >= at_least
+            if closest:
+                likeness = (weighted + np.nan_to_num(on_popular)) / np.maximum(total, 1)
+                is_close = np.lexsort((-total, -likeness, ~wanted)).argsort() < closest
+                wanted &= is_close | is_close.T
+        a, b = np.nonzero(np.triu(wanted))
         return {
             "member_a": members.take(a),
             "member_b": members.take(b),
@@ -70,11 +108,12 @@ def _multiply(cells: DataFrame, tile_key: Sequence[str], at_least: int) -> DataF
 
     counts = "items_a bigint, items_b bigint, shared bigint, weighted bigint"
     columns = f"member_a string, member_b string, {counts}"
-    return within_groups(cells, tile_key, ["weight", "block"], solve, columns)
+    values = ["weight", "block", "popular", "is_whole"]
+    return within_groups(cells, tile_key, values, solve, columns)
 
 
 def _multiply_in_tiles(
-    links: DataFrame, group: Sequence[str], at_least: int, tile: TileSize
+    links: DataFrame, group: Sequence[str], at_least: int, tile: TileSize, closest: int | None
 ) -> DataFrame:
     """Add up the products of many tiles.
 
@@ -82,16 +121,15 @@ def _multiply_in_tiles(
     worth finding shares another item too, so nothing is lost, and one item that everybody has
     costs linear work instead of quadratic.
     """
-    placed = lookup(links, materialize(_layout(links, group, tile)), group).withColumns(
-        {
-            "slab": F.pmod(F.xxhash64("item"), "slabs"),
-            "is_popular": F.col("item") == F.col("popular_item"),
-        }
-    )
-    members = materialize(_members_in_blocks(placed, group, at_least, tile))
-    cells = lookup(placed.where(~F.col("is_popular")), members, [*group, "member"])
+    item_sizes = links.groupBy(*group, "item").count()
+    popular = item_sizes.groupBy(*group).agg(F.max_by("item", "count").alias("popular_item"))
+    marked = lookup(links, materialize(popular), group)
+    marked = marked.withColumn("is_popular", F.col("item") == F.col("popular_item"))
+    members = materialize(_members_in_blocks(marked, group, at_least, tile))
+    cells = lookup(marked.where(~F.col("is_popular")), members, [*group, "member"])
+    tiles = _route_to_tiles(cells, group, tile)
     pairs = (
-        _multiply(_route_to_tiles(cells, group), [*group, "slab", "low", "high"], at_least=1)
+        _multiply(tiles, [*group, "low", "high", "slab"], at_least, closest)
         .groupBy(*group, "member_a", "member_b")
         .agg(F.sum("shared").alias("shared"), F.sum("weighted").alias("weighted"))
         .where(F.col("shared") >= at_least - 1)
@@ -109,24 +147,15 @@ def _multiply_in_tiles(
     return whole.where(F.col("shared") >= at_least)
 
 
-def _layout(links: DataFrame, group: Sequence[str], tile: TileSize) -> DataFrame:
-    """Per group: its most popular item, and into how many slabs to cut its items."""
-    item_sizes = links.groupBy(*group, "item").count()
-    return item_sizes.groupBy(*group).agg(
-        F.max_by("item", "count").alias("popular_item"),
-        F.ceil(F.count("*") / tile.items).alias("slabs"),
-    )
-
-
 def _members_in_blocks(
-    placed: DataFrame, group: Sequence[str], at_least: int, tile: TileSize
+    marked: DataFrame, group: Sequence[str], at_least: int, tile: TileSize
 ) -> DataFrame:
     """The members with enough ``items``, their weight on the ``popular`` one, and their ``block``.
 
     Members with items in common tend to have the same least item hash. Filling the blocks in that
     order keeps each item within few blocks, and so each link within few tiles.
     """
-    members = placed.groupBy(*group, "member").agg(
+    members = marked.groupBy(*group, "member").agg(
         F.count("*").alias("items"),
         F.max(F.when(F.col("is_popular"), F.col("weight"))).alias("popular"),
         F.min(F.when(~F.col("is_popular"), F.hash("item"))).alias("least_hash"),
@@ -137,9 +166,16 @@ def _members_in_blocks(
     return ordered.select(*group, "member", "items", "popular", block)
 
 
-def _route_to_tiles(cells: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Copy each link to the tiles that pair its block with a block that also has its item."""
-    partners = cells.select(*group, "item", F.col("block").alias("partner")).distinct()
-    both = ("block", "partner")
-    routed = lookup(cells, partners, [*group, "item"])
-    return routed.withColumns({"low": F.least(*both), "high": F.greatest(*both)})
+def _route_to_tiles(cells: DataFrame, group: Sequence[str], tile: TileSize) -> DataFrame:
+    """Copy each link to the tiles that pair its block with a block that also has its item.
+
+    Two blocks get as many slabs as their common items need, which in a sparse group is one.
+    """
+    item, blocks, both = [*group, "item"], [*group, "low", "high"], ("block", "partner")
+    held = materialize(cells.select(*item, "block").distinct())
+    routes = lookup(held, held.withColumnRenamed("block", "partner"), item)
+    routes = routes.withColumns({"low": F.least(*both), "high": F.greatest(*both)})
+    common_items = F.count_if(F.col("block") == F.col("low"))
+    sizes = routes.groupBy(*blocks).agg(F.ceil(common_items / tile.items).alias("slabs"))
+    slab = {"slab": F.pmod(F.xxhash64("item"), "slabs"), "is_whole": F.col("slabs") == 1}
+    return lookup(cells, lookup(routes, sizes, blocks).withColumns(slab), [*item, "block"])

@@ -9,14 +9,16 @@ from rotunda.operators import graphs
 from rotunda.operators.fuzzy import near_matches
 from rotunda.operators.groups import MAX_GROUP_ROWS, by_group_size
 from rotunda.operators.joins import lookup, salted_join
-from rotunda.operators.pairs import TileSize, shared_items
+from rotunda.operators.pairs import TileSize, closest_partners, shared_items
 from rotunda.operators.ranking import latest, top_rows, with_rank
 from rotunda.operators.scaling import principal_axis
 from rotunda.operators.sequences import collapse_runs, number_rows, sequence_rows
+from rotunda.sinks.scratch import materialize
 from tests import brute_force
 from tests.compare import assert_same_rows
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+TILES = {"whole": TileSize(), "blocks": TileSize(members=6), "slabs": TileSize(items=5, members=6)}
 
 
 def test_latest_keeps_the_nulls_of_the_newest_row(spark):
@@ -93,9 +95,8 @@ def test_runs_may_span_tasks(spark, configure, either_way):
     assert_same_rows(collapse_runs(frame, ["key"], ["at"], "value", ["at"]), expected)
 
 
-@pytest.mark.parametrize("tile", [TileSize(), TileSize(items=5, members=6)], ids=["whole", "tiled"])
-@pytest.mark.parametrize("at_least", [2, 3])
-def test_shared_items_equal_a_count_over_all_pairs(spark, tile, at_least):
+def random_holdings(spark, at_least: int):
+    """Links in two groups, and their pairs as found by comparing every member with every other."""
     random = Random(at_least)
     held = {
         (group, f"m{member}é"): {
@@ -105,16 +106,42 @@ def test_shared_items_equal_a_count_over_all_pairs(spark, tile, at_least):
         }
         for group, member in product("gh", range(20))
     }
-    expected = []
+    pairs = []
     for (group, a), (other_group, b) in combinations(sorted(held), 2):
         ours, theirs = held[group, a], held[other_group, b]
         common = ours.keys() & theirs.keys()
         if group == other_group and len(common) >= at_least:
             weighted = sum(ours[item] * theirs[item] for item in common)
-            expected.append((group, a, b, len(ours), len(theirs), len(common), weighted))
+            pairs.append((group, a, b, len(ours), len(theirs), len(common), weighted))
     links = [(*owner, *link) for owner, items in held.items() for link in items.items()]
     frame = spark.createDataFrame(links, "g string, member string, item int, weight int")
-    assert_same_rows(shared_items(frame, ["g"], at_least, tile), expected)
+    return materialize(frame), pairs
+
+
+@pytest.mark.parametrize("tile", TILES)
+@pytest.mark.parametrize("at_least", [2, 3])
+def test_shared_items_equal_a_count_over_all_pairs(spark, tile, at_least):
+    links, expected = random_holdings(spark, at_least)
+    assert_same_rows(shared_items(links, ["g"], at_least, TILES[tile]), expected)
+
+
+@pytest.mark.parametrize("tile", TILES)
+def test_closest_partners_equal_a_ranking_of_all_pairs(spark, tile):
+    links, pairs = random_holdings(spark, 2)
+    both_ways = [(g, *two, *totals[2:]) for g, a, b, *totals in pairs for two in ((a, b), (b, a))]
+    expected = []
+    for member, partners in brute_force.by_group(both_ways, 2).items():
+        partners.sort(key=lambda partner: (-partner[2] / partner[1], -partner[1], partner[0]))
+        expected += [(*member, *partner, at) for at, partner in enumerate(partners[:2], start=1)]
+    assert_same_rows(closest_partners(links, ["g"], 2, 2, TILES[tile]), expected)
+
+
+def test_a_unanimous_crowd_yields_few_candidates_for_the_closest(spark):
+    votes = spark.range(2000 * 4).selectExpr(
+        "'g' AS g", "string(id div 4) AS member", "id % 4 AS item", "1 AS weight"
+    )
+    blocks = 4
+    assert shared_items(votes, ["g"], closest=3).count() <= 2000 * 3 * blocks
 
 
 def test_an_item_that_everybody_has_makes_no_pairs(spark):
