@@ -76,7 +76,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         tuple(args.keywords), args.image_host, args.top_sponsors, args.skip_malformed
     )
     refresh = Refresh(landed, warehouse, settings, args.run_id)
-    if args.changed_since:
+    if args.incremental:
+        refresh.catch_up()
+    elif args.changed_since:
         refresh.rebuild_changed(args.changed_since)
     else:
         refresh.rebuild()
@@ -148,8 +150,10 @@ def _parser() -> argparse.ArgumentParser:
     defaults = RefreshSettings()
     refresh = command("refresh", _refresh, reads_data=True)
     refresh.add_argument("--landing", help="take the responses from these JSON Lines folders")
-    refresh.add_argument("--run-id", help="a restart with the same id skips finished tables")
-    refresh.add_argument(
+    mode = refresh.add_mutually_exclusive_group()
+    mode.add_argument("--run-id", help="a restart with the same id skips finished tables")
+    mode.add_argument("--incremental", action="store_true", help="only sessions with new input")
+    mode.add_argument(
         "--changed-since", type=datetime.fromisoformat, help="only sessions fetched since (UTC)"
     )
     refresh.add_argument("--keywords", nargs="+", default=defaults.keywords)

@@ -1,9 +1,10 @@
 """The requests that the outside fetcher is to make next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotunda.keys import BILL, SCOPE
+from rotunda.operators.sequences import sequence_rows
 from rotunda.sources.archive import with_bill_key
 
 BILLS_PER_REQUEST = 5
@@ -16,13 +17,9 @@ def sponsor_requests(passed: DataFrame, size: int = BILLS_PER_REQUEST) -> DataFr
 
 
 def assign_batches(passed: DataFrame, size: int = BILLS_PER_REQUEST) -> DataFrame:
-    """Give each distinct ``bill_key`` a ``batch_id``, counted from 0 in its session.
-
-    One task numbers a session. That is safe, as all its bills came out of a single response.
-    """
-    index = F.row_number().over(Window.partitionBy(*SCOPE).orderBy("bill_key")) - 1
-    keys = with_bill_key(passed).select(*BILL).repartition(*SCOPE).distinct()
-    return keys.withColumn("batch_id", F.floor(index / size))
+    """Give each distinct ``bill_key`` a ``batch_id``, counted from 0 in its session."""
+    keys = sequence_rows(with_bill_key(passed).select(*BILL).distinct(), SCOPE, ["bill_key"])
+    return keys.select(*BILL, F.floor((F.col("position") - 1) / size).alias("batch_id"))
 
 
 def refetch_requests(

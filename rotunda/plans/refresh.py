@@ -38,6 +38,8 @@ TABLES = (
     "report_passed_bills",
     "report_influence",
 )
+# Per scope, a digest of the input that ``catch_up`` last built the tables from.
+DIGESTS = "input_digests"
 
 
 @dataclass(frozen=True)
@@ -96,8 +98,8 @@ class Refresh:
     Each table reads the stored tables before it and is published on its own, so a failure leaves
     all of them readable and whole. Bad input goes to ``<table>_rejects`` and stops nothing.
 
-    A run with a ``run_id`` stamps it on each table it finishes. Started again with the same id,
-    it builds only the tables that lack the stamp.
+    A ``rebuild`` with a ``run_id`` stamps it on each table it finishes. Started again with the
+    same id, it builds only the tables that lack the stamp. A partial refresh is simply run again.
     """
 
     def __init__(
@@ -109,24 +111,51 @@ class Refresh:
     ):
         self.landed = landed
         self.warehouse = warehouse
-        self.recipes = recipes(settings or RefreshSettings())
+        self.settings = settings or RefreshSettings()
+        self.recipes = recipes(self.settings)
         self.run_id = run_id
 
     def rebuild(self, tables: Collection[str] = TABLES) -> list[str]:
         """Replace the tables and those that they are built from. Returns the ones it built."""
-        return self._run(lineage(tables), self._input, self.warehouse.replace)
+        needed = lineage(tables)
+        due = [t for t in TABLES if t in needed and not self.warehouse.has_label(t, self.run_id)]
+        if due and self.warehouse.exists(DIGESTS):
+            self.warehouse.replace(DIGESTS, self.warehouse.read(DIGESTS).limit(0))
+        self._build(due, self._input, self.warehouse.replace, self.run_id)
+        return due
 
     def rebuild_changed(self, since: datetime) -> DataFrame:
-        """Rebuild only the scopes with a response fetched at or after ``since``, and return them.
+        """Rebuild only the scopes with a response fetched at or after ``since``; return them."""
+        is_new = F.col("fetched_at") >= utc_literal(since)
+        return self.rebuild_scopes(stack_responses(self.landed).where(is_new))
+
+    def catch_up(self) -> DataFrame:
+        """Rebuild only the scopes whose input differs from the last call's, and return them.
+
+        This leaves what ``rebuild`` would, also after a response has landed late or been withdrawn,
+        or the settings have changed. The first call, and the first after a ``rebuild``, builds all.
+        """
+        digests = self.warehouse.write(DIGESTS, self._digests())
+        now = self.warehouse.load(digests)
+        if self.warehouse.exists(DIGESTS) and not self.warehouse.read(DIGESTS).isEmpty():
+            before = self.warehouse.read(DIGESTS).withColumnRenamed("digest", "before")
+            compared = now.join(before, list(SCOPE), "full")
+            changed = self.rebuild_scopes(compared.where(~F.equal_null("digest", "before")))
+        else:
+            self._build(TABLES, self._input, self.warehouse.replace)
+            changed = now.select(*SCOPE)
+        self.warehouse.replace(DIGESTS, digests)
+        return changed
+
+    def rebuild_scopes(self, scopes: DataFrame) -> DataFrame:
+        """Rebuild the scopes that these rows name from all their responses, and return them.
 
         Their stored rows are replaced, even by none. The files of other scopes stay untouched.
         """
         missing = [table for table in TABLES if not self.warehouse.exists(table)]
         if missing:
             raise LookupError(f"run a full refresh first; there is no {', '.join(missing)}")
-        is_new = F.col("fetched_at") >= utc_literal(since)
-        scopes = stack_responses(self.landed).where(is_new).select(*SCOPE).distinct()
-        written = self.warehouse.write("changed_sessions", scopes)
+        written = self.warehouse.write("changed_sessions", scopes.select(*SCOPE).distinct())
         changed = self.warehouse.load(written)
         patches: dict[str, Files] = {}
 
@@ -141,7 +170,10 @@ class Refresh:
             patches[table] = files
 
         if written.row_count:
-            self._run(TABLES, read_changed, patch)
+            if self.warehouse.exists(DIGESTS):
+                # Should this run fail, the next one redoes these scopes whatever their input is.
+                self.warehouse.patch(DIGESTS, changed.withColumn("digest", F.lit("")), SCOPE)
+            self._build(TABLES, read_changed, patch)
         return changed
 
     def row_counts(self) -> DataFrame:
@@ -153,7 +185,22 @@ class Refresh:
     def _input(self, name: str) -> DataFrame:
         return self.warehouse.read(name) if name in self.recipes else self.landed[name]
 
-    def _run(self, tables: Collection[str], read: Callable, publish: Callable) -> list[str]:
+    def _digests(self) -> DataFrame:
+        """Per scope, a ``digest`` of all that its rows depend on. No body is read for this."""
+
+        def checksum(*columns: str) -> Column:
+            hashes = F.xxhash64(*columns).cast("decimal(20)")
+            return F.concat_ws("/", F.count("*"), F.sum(hashes)).alias("checksum")
+
+        allowlist = self.landed["committee_allowlist"]
+        common = [allowlist.agg(checksum(*allowlist.columns)).scalar(), F.lit(repr(self.settings))]
+        scopes = stack_responses(self.landed).groupBy(*SCOPE).agg(checksum("source", *FETCH_ORDER))
+        digest = F.sha2(F.concat_ws(" ", "checksum", *common), 256)
+        return scopes.select(*SCOPE, digest.alias("digest"))
+
+    def _build(
+        self, tables: Sequence[str], read: Callable, publish: Callable, label: str | None = None
+    ) -> None:
         """Build the tables side by side, each as soon as those that it reads are published."""
         builds: dict[str, Future] = {}
 
@@ -168,17 +215,15 @@ class Refresh:
                 publish(quarantine_of(table), rejects, None)
             else:
                 files = self.warehouse.write(table, rows)
-            publish(table, files, self.run_id)
+            publish(table, files, label)
 
-        due = [t for t in TABLES if t in tables and not self.warehouse.has_label(t, self.run_id)]
-        log.info("building %s", ", ".join(due) or "nothing")
+        log.info("building %s", ", ".join(tables) or "nothing")
         with ThreadPoolExecutor(len(TABLES)) as pool:
-            for table in due:
+            for table in tables:
                 in_session = inheritable_thread_target(self.warehouse.spark)(build)
                 builds[table] = pool.submit(copy_context().run, in_session, table)
         for finished in builds.values():
             finished.result()
-        return due
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:

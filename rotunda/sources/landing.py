@@ -1,5 +1,7 @@
 """Loading the fetcher's JSON Lines files into one stored log of responses."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,17 @@ from rotunda.sinks.folders import Location
 from rotunda.sinks.warehouse import Warehouse
 from rotunda.sources.responses import stack_responses
 from rotunda.sources.tables import LANDED, REQUEST_COLUMNS, SCHEMAS, schema_of
+from rotunda.streaming.runner import ANY_FILE_AGE, start
 
 RESPONSE_LOG = "response_log"
 
 
-def read_landing_folder(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """Screen one source's files. A line that does not fit keeps its text in ``raw_line``."""
-    reader = spark.read.schema(f"{SCHEMAS[source]}, unreadable string").options(**STRICT_JSON)
-    lines = reader.json(folder, recursiveFileLookup=True)
+def read_landing_folder(spark: SparkSession, landing_dir: str, source: str) -> DataFrame:
+    """One source's files as a screened stream. An unfit line keeps its text in ``raw_line``."""
+    reader = spark.readStream.schema(f"{SCHEMAS[source]}, unreadable string")
+    reader = reader.options(**STRICT_JSON, **ANY_FILE_AGE)
+    # In braces the name is a pattern, which may match nothing until the source's first file lands.
+    lines = reader.json(f"{landing_dir}/{{{source}}}", recursiveFileLookup=True)
     request = [name for name in REQUEST_COLUMNS[source] if name != "search_text"]
     incomplete = any_of(F.col(name).isNull() for name in (*SCOPE, *FETCH_ORDER, *request))
     reason = F.when(F.col("unreadable").isNotNull(), "unreadable").when(incomplete, "incomplete")
@@ -30,35 +35,35 @@ def read_landing_folder(spark: SparkSession, folder: str, source: str) -> DataFr
 def load_landing(landing_dir: str, warehouse: Warehouse) -> DataFrame:
     """Add what is new in ``<landing_dir>/<source>/`` to the response log, and return the log.
 
-    The log holds each response once and its quarantine each unfit line once, so the same files
-    can be loaded again. Bodies are kept as they are. A source without a folder is skipped.
+    Only files that no earlier call has seen are read, so the fetcher must put each in place whole.
+    The log holds each response once and its quarantine each unfit line once, in however many
+    files they come. Bodies are kept as they are. A source without a folder is skipped.
     """
-    folders = {source: Location(warehouse.spark, landing_dir) / source for source in LANDED}
-    landed = {
-        source: read_landing_folder(warehouse.spark, folder.uri, source)
-        for source, folder in folders.items()
-        if folder.exists()
-    }
-    if not landed:
+    spark = warehouse.spark
+    if not any((Location(spark, landing_dir) / source).exists() for source in LANDED):
         raise FileNotFoundError(f"{landing_dir} has none of the folders {', '.join(LANDED)}")
-    for source in set(LANDED) - set(landed):
-        landed[source] = warehouse.spark.createDataFrame([], SCHEMAS[source])
+    lines = stack_responses({s: read_landing_folder(spark, landing_dir, s) for s in LANDED})
+    start(lines, warehouse, RESPONSE_LOG, partial(_log_new_lines, warehouse)).awaitTermination()
+    if not warehouse.exists(RESPONSE_LOG):
+        raise FileNotFoundError(f"nothing has landed in {landing_dir} yet")
+    return warehouse.read(RESPONSE_LOG)
 
+
+def _log_new_lines(warehouse: Warehouse, lines: DataFrame, label: str) -> None:
     quarantine = quarantine_of(RESPONSE_LOG)
     identities = {
         quarantine: F.sha2("raw_line", 256),
         RESPONSE_LOG: F.col("response_id").cast("string"),
     }
-    lines = stack_responses(landed).withColumn("_identity", F.coalesce(*identities.values()))
+    lines = lines.withColumn("_identity", F.coalesce(*identities.values()))
     lines = lines.dropDuplicates(["source", "_identity"])
     for table, identity in identities.items():
         if warehouse.exists(table):
             known = warehouse.read(table).select("source", identity.alias("_identity"))
             lines = lines.join(known, ["source", "_identity"], "left_anti")
     good, bad = warehouse.write_screened(RESPONSE_LOG, lines.drop("_identity"), ["raw_line"])
-    warehouse.append(quarantine, bad)
-    warehouse.append(RESPONSE_LOG, good)
-    return warehouse.read(RESPONSE_LOG)
+    warehouse.append(quarantine, bad, label)
+    warehouse.append(RESPONSE_LOG, good, label)
 
 
 def landed_from_log(log: DataFrame) -> dict[str, DataFrame]:

@@ -9,6 +9,7 @@ from rotunda.keys import SCOPE
 from rotunda.operators.screening import accepted
 from rotunda.plans import manifests, staging
 from rotunda.settings import CLIMATE_KEYWORDS
+from rotunda.sinks.scratch import materialize
 from rotunda.sources.committees import on_allowlist
 from rotunda.sources.tables import read_table
 from rotunda.steps.ingest import bill_entries, paged_committees
@@ -51,7 +52,7 @@ def passed_climate_bills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sponsor request in which each passed climate bill is asked for."""
-    return manifests.assign_batches(passed_climate_bills(spark, data_dir))
+    return manifests.assign_batches(materialize(passed_climate_bills(spark, data_dir)))
 
 
 def passed_bills_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:

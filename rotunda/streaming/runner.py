@@ -11,6 +11,9 @@ from rotunda.sinks.warehouse import Warehouse
 from rotunda.sources.tables import SCHEMAS
 
 MAX_FILES_PER_BATCH = 1000
+# By default Spark passes over a file that is a week older than the newest one it has seen, which
+# a backfill that keeps its files' times may well be.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def read_stream(
@@ -18,7 +21,7 @@ def read_stream(
 ) -> DataFrame:
     """The Parquet files that land in the folder ``<data_dir>/<name>.parquet``, as a stream."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.options(**ANY_FILE_AGE).parquet(f"{data_dir}/{name}.parquet")
 
 
 def drop_copies(stream: DataFrame, *row_id: str) -> DataFrame:

@@ -24,6 +24,7 @@ SPECS = {name: name for name in JOBS if name in SQL_FILES} | {
 }
 WHOLE_JOBS = [name for name in SPECS if JOBS[name].__module__.endswith(".jobs")]
 SIZE_DEPENDENT = [
+    "sponsor_request_manifest",
     "bill_status_history",
     "masterlist_changes",
     "roster_history",

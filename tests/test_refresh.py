@@ -1,6 +1,7 @@
 """The refresh as a whole: reruns, failures, partial rebuilds, its inputs and its exports."""
 
 import json
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rotunda.plans import dashboard
 from rotunda.plans.refresh import TABLES, Refresh
+from rotunda.settings import RefreshSettings
 from rotunda.sinks.warehouse import Warehouse
 from rotunda.sources.landing import landed_from_log, load_landing
 from rotunda.sources.tables import read_landed
@@ -80,6 +82,40 @@ def test_only_changed_sessions_are_rebuilt(spark, landed, warehouse):
     assert spark.read.parquet(rewritten).count() == 1
 
 
+def test_catching_up_notices_late_and_withdrawn_responses(spark, landed, complete, warehouse):
+    def scopes(**changes):
+        return Refresh(landed | changes, warehouse).catch_up().collect()
+
+    rosters, lists = landed["roster_files"], landed["masterlist_responses"]
+    is_late = (F.col("state") == "XA") & (F.col("session") == "20232024")
+    mistake = {"state": "XN", "body": masterlist(climate_bill(1, "AB1"))}
+    scopes(
+        roster_files=rosters.where(~is_late),
+        masterlist_responses=lists.union(table(spark, "masterlist_responses", mistake)),
+    )
+    untouched = warehouse.folders("src_bills")
+    assert_same_rows(scopes(), [("XA", "20232024"), ("XN", "20232024")])
+    assert scopes() == []
+    assert warehouse.folders("src_bills")[:1] == untouched
+    assert_same_tables(warehouse, complete)
+
+
+def test_catching_up_notices_all_else_that_changes_the_tables(landed, warehouse, monkeypatch):
+    def redone(inputs=landed, settings=None) -> int:
+        return Refresh(inputs, warehouse, settings).catch_up().count()
+
+    everything = redone()
+    # From here on, only the choice of scopes matters.
+    monkeypatch.setattr(Refresh, "_build", lambda *_: None)
+    Refresh(landed, warehouse).rebuild(["src_bills"])
+    assert redone() == everything > 1
+    Refresh(landed, warehouse).rebuild_scopes(landed["roster_files"].limit(1))
+    assert redone() == 1
+    fewer_committees = landed | {"committee_allowlist": landed["committee_allowlist"].limit(1)}
+    assert redone(fewer_committees) == everything
+    assert redone(fewer_committees, RefreshSettings(top_sponsors=1)) == everything
+
+
 def test_a_partial_refresh_needs_a_full_one_first(landed, warehouse):
     with pytest.raises(LookupError, match="full refresh"):
         Refresh(landed, warehouse).rebuild_changed(LATER)
@@ -123,6 +159,22 @@ def test_landed_files_are_logged_once_and_unchanged(spark, warehouse, tmp_path):
     assert_same_rows(reasons, [("unreadable",), ("unreadable",), ("incomplete",)])
 
 
+def test_a_load_reads_only_new_files_however_old_they_look(warehouse, tmp_path):
+    def land(source: str, name: str, response_id: int) -> Path:
+        file = tmp_path / "landing" / source / name
+        line = json.dumps(row(source, response_id=response_id), default=datetime.isoformat)
+        write_lines(file, [line])
+        return file
+
+    land("roster_files", "monday.jsonl", 1)
+    load_landing(str(tmp_path / "landing"), warehouse)
+    land("roster_files", "monday.jsonl", 2)
+    land("masterlist_responses", "first.jsonl", 3)
+    os.utime(land("roster_files", "backfill.jsonl", 4), (1e9, 1e9))
+    log = load_landing(str(tmp_path / "landing"), warehouse)
+    assert_same_rows(log.select("response_id"), [(1,), (3,), (4,)])
+
+
 def write_lines(file: Path, lines: list[str]) -> None:
     file.parent.mkdir(parents=True, exist_ok=True)
     file.write_text("\n".join(lines), encoding="utf-8")
