@@ -10,6 +10,7 @@ step written to shared scratch space. Both ways run until they converge.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -20,6 +21,9 @@ from rotunda.operators.groups import by_group_size, within_groups
 from rotunda.operators.joins import lookup
 from rotunda.sinks.scratch import materialize
 
+# Following an item with up to this many leaders can be counted as following each of them.
+FEW_LEADERS = 4
+
 
 def connected_components(links: DataFrame, group: Sequence[str]) -> DataFrame:
     """Label each ``member`` with their ``component``: the least member that they can reach."""
@@ -124,29 +128,55 @@ def pagerank(
     than ``tolerance``, relative to its size.
     """
 
-    def solve(members, member, item, leads):
-        out_weight = np.bincount(member, ~leads * np.bincount(item, leads)[item])
-        share = damping * ~leads / np.maximum(out_weight, 1)[member]
+    def solve(members, member, item, leads, times):
+        out_weight = np.bincount(member, times * np.bincount(item, leads)[item])
+        share = damping * times / np.maximum(out_weight, 1)[member]
         score, before = np.ones(len(members)), 0
         while np.abs(1 - before / score).max() > tolerance:
             flow = np.bincount(item, share * score[member])
             score, before = 1 - damping + np.bincount(member, leads * flow[item]), score
         return {"member": members, "pagerank": score / score.sum()}
 
-    return by_group_size(
-        links.select(*group, "member", "item", "leads"),
-        group,
-        lambda part: within_groups(part, group, ["leads"], solve, "member string, pagerank double"),
-        lambda part: _walk(part, group, damping, tolerance),
-    )
+    def in_one_task(part: DataFrame) -> DataFrame:
+        columns = "member string, pagerank double"
+        return within_groups(part, group, ["leads", "times"], solve, columns)
+
+    def once_pooled(part: DataFrame) -> DataFrame:
+        across_tasks = partial(_walk, group=group, damping=damping, tolerance=tolerance)
+        pooled = materialize(_pool_by_leader(part, group))
+        return by_group_size(pooled, group, in_one_task, across_tasks)
+
+    times_followed = (~F.col("leads")).cast("bigint").alias("times")
+    counted = links.select(*group, "member", "item", "leads", times_followed)
+    return by_group_size(counted, group, in_one_task, once_pooled)
+
+
+def _pool_by_leader(links: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The same graph with each leader's items merged into one, which is followed many ``times``.
+
+    Its size then depends on the number of members rather than of items. An item with many leaders
+    stays as it is, since each of its followers would have to be repeated for all of them.
+    """
+    item = [*group, "item"]
+    leading = links.where("leads")
+    own = F.when(F.col("count") <= FEW_LEADERS, F.concat(F.lit("leader "), "member"))
+    pool = own.otherwise(F.concat(F.lit("item "), F.col("item").cast("string")))
+    leading = lookup(leading, leading.groupBy(*item).count(), item).withColumn("pool", pool)
+    pools = leading.select(*item, "pool").distinct()
+    following = lookup(links.where(~F.col("leads")), pools, item, "left")
+    pooled = leading.unionByName(following, allowMissingColumns=True)
+    pooled = pooled.withColumn("item", F.coalesce("pool", F.lit("no leader")))
+    return pooled.groupBy(*group, "member", "item", "leads").agg(F.sum("times").alias("times"))
 
 
 def _walk(links: DataFrame, group: Sequence[str], damping: float, tolerance: float) -> DataFrame:
     member, item = [*group, "member"], [*group, "item"]
     leading = links.where("leads").select(*member, "item")
     following = lookup(links.where(~F.col("leads")), leading.groupBy(*item).count(), item)
-    shares = following.groupBy(*member).agg((damping / F.sum("count")).alias("share"))
-    following = materialize(lookup(following.select(*member, "item"), shares, member))
+    out_weight = F.sum(F.col("times") * F.col("count")).alias("out_weight")
+    share = (damping * F.col("times") / F.col("out_weight")).alias("share")
+    following = lookup(following, following.groupBy(*member).agg(out_weight), member)
+    following = materialize(following.select(*member, "item", share))
 
     scores, change = links.select(*member).distinct().withColumn("score", F.lit(1.0)), 1.0
     while change > tolerance:

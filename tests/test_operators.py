@@ -197,9 +197,11 @@ def test_hops_leave_out_the_unreachable(spark, either_way):
     assert_same_rows(found, [("g", m, hops) for m, hops in zip("abcdef", [0, 1, 2, 1, 2, 3])])
 
 
-def test_pagerank_equals_the_solved_walk(spark, either_way):
+@pytest.mark.parametrize("max_rows", [1000, 50, 3], ids=["whole", "pooled", "across_tasks"])
+def test_pagerank_equals_the_solved_walk(spark, configure, max_rows):
+    configure({MAX_GROUP_ROWS: str(max_rows)})
     # Capitals lead an item. The graph has a cycle, dead ends and items without a leader.
-    items = ["Abc", "BDEFGHa", "Abd", "CXa", "Ya", "ce", "Z", "DEFGHb"]
+    items = ["Abc", "BDEFGHa", "Abd", "CXa", "Ya", "ce", "Z", "DEFGHb", *["XYab"] * 10]
     links = [(name.lower(), at, name.isupper()) for at, names in enumerate(items) for name in names]
     frame = spark.createDataFrame(links, "member string, item int, leads boolean")
     frame = frame.withColumn("g", F.lit("g"))
