@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "jobs":
         for name, job in JOBS.items():
-            print(f"{name:30} {job.__doc__}")
+            print(f"{name:30} {job.__doc__.splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rotunda").setLevel(logging.INFO)
@@ -124,6 +124,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Warehouse(spark, args.warehouse).replace(args.job, rows) if args.warehouse else rows
 
 
+def _review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Have a generative language model review the climate bills that it has not read yet."""
+    return learning.language_model_bill_review(spark, args.data, args.warehouse, args.model)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current as files land."""
     start, sources = STREAMS[args.table]
@@ -177,6 +182,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("run", _run, reads_data=True).add_argument("job", choices=JOBS, metavar="job")
 
+    review = command("review", _review, reads_data=True)
+    review.add_argument("--model", required=True, help="its loader, as package.module:function")
+
     stream = command("stream", _stream, reads_data=True)
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("--every", help="keep running, e.g. '5 minutes'; else stop when caught up")

@@ -1,5 +1,7 @@
 """The learned models as jobs over a folder of input tables."""
 
+from pkgutil import resolve_name
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,11 +56,18 @@ def climate_bill_themes(
 
 
 def language_model_bill_review(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, model: str | None = None
 ) -> DataFrame:
-    """Store a verdict and its reason for each climate bill, from bigram models of past stances."""
+    """Store a language model's verdict on each climate bill, and its reason.
+
+    ``model`` names the function that loads a generative model, as ``package.module:function``.
+    Without one, bigram models are trained on the organization's past stances.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     examples = materialize(_stance_examples(spark, data_dir))
+    if model:
+        answered = reviews.review_with_model(warehouse, examples, resolve_name(model), model)
+        return warehouse.replace("bill_reviews", answered)
     bigrams = warehouse.replace("bill_reviews_model", reviews.train_bigrams(examples))
     verdicts = warehouse.replace("bill_reviews", reviews.review_with_bigrams(examples, bigrams))
     report_quality(warehouse, "bill_reviews", verdicts, warehouse.folders("bill_reviews_model")[0])

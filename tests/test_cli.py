@@ -1,6 +1,8 @@
 import json
+import sys
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -54,6 +56,17 @@ def test_a_stream_stops_once_it_has_caught_up(run, messy_dir, warehouse):
     assert not warehouse.read("live_sponsor_counts").isEmpty()
 
 
+def test_bills_are_reviewed_by_the_named_model(run, messy_dir, warehouse, monkeypatch):
+    # A stand-in for a generative model, whose answer is made up for this test.
+    def load():
+        return lambda prompts: ['{"approves": false, "explanation": "No."}'] * len(prompts)
+
+    monkeypatch.setitem(sys.modules, "stand_in", SimpleNamespace(load=load))
+    run("review", "--data", messy_dir, "--model", "stand_in:load")
+    verdicts = warehouse.read("bill_reviews").select("approves", "explanation")
+    assert_same_rows(verdicts.distinct(), [(False, "No.")])
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["jobs"])
     assert len(capsys.readouterr().out.splitlines()) == len(cli.JOBS)

@@ -139,3 +139,26 @@ def test_a_supplied_model_reads_each_text_once(spark, warehouse):
         enumerate([True, False, False, None, True]),
     )
     assert_same_rows(warehouse.read("model_answers_rejects").select("answer"), [("No idea.",)])
+
+
+def test_a_failing_model_is_retried_and_then_set_aside(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(reviews, "ATTEMPT_DELAYS", (0, 0))
+
+    # A stand-in for a hosted model, with outages and answers that are made up for this test.
+    def load_model():
+        seen = set()
+
+        def answer(prompts):
+            is_retry = prompts[0] in seen
+            seen.add(prompts[0])
+            if not is_retry or "Down" in prompts[0]:
+                raise ConnectionError("made-up outage")
+            return ['{"approves": true, "explanation": "x"}']
+
+        return answer
+
+    given = examples(spark, ("test", None, "Flaky"), ("test", None, "Down"))
+    verdicts = reviews.review_with_model(warehouse, given, load_model, "m", prompts_per_call=1)
+    assert_same_rows(verdicts.select("bill_key", "approves"), [("AB0", True), ("AB1", None)])
+    rejects = warehouse.read("model_answers_rejects").select("reject_reason", "error")
+    assert_same_rows(rejects, [("no_answer", "ConnectionError('made-up outage')")])
