@@ -225,6 +225,17 @@ def sponsors_undercounted(
     return salvage.undercounted_sponsors(read_table(spark, data_dir, "bill_batches"), passed)
 
 
+def champions_by_person(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store each session's ten top sponsors by person id, which names and repeats cannot skew."""
+    needed = ("stg_passed_bills", "src_legislators")
+    warehouse = _refreshed(spark, data_dir, warehouse_dir, *needed)
+    responses = read_table(spark, data_dir, "bill_batches")
+    report = salvage.champions_by_person(responses, *map(warehouse.read, needed))
+    return warehouse.replace("champions_by_person", report)
+
+
 def verified_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's summary from the hit that is really the bill, and whether the first is not."""
     return salvage.verified_summaries(read_table(spark, data_dir, "summary_searches"))

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotunda.functions.bills import bill_key
-from rotunda.keys import CHAMBER, FETCH_ORDER, SCOPE
+from rotunda.keys import CHAMBER, FETCH_ORDER, PERSON, SCOPE
 from rotunda.operators.joins import lookup
+from rotunda.operators.ranking import latest, top_rows
 from rotunda.operators.screening import REASON, accepted, follows_reject, is_rejected, rejected
 from rotunda.plans import staging
-from rotunda.plans.reports import SPONSOR
+from rotunda.plans.reports import PROFILE, SPONSOR, profiles
+from rotunda.settings import TOP_SPONSORS
 from rotunda.sources import batches, committees, masterlists, rosters, searches
 from rotunda.sources.responses import latest_responses, stack_responses
 
@@ -49,6 +51,33 @@ def undercounted_sponsors(responses: DataFrame, passed: DataFrame) -> DataFrame:
     )
 
 
+def champions_by_person(
+    responses: DataFrame, passed: DataFrame, roster: DataFrame, limit: int = TOP_SPONSORS
+) -> DataFrame:
+    """Each session's top sponsors of passed bills, going by the provider's id instead of the name.
+
+    Namesakes stay apart, a misspelt name or a new party splits no count, a bill counts once per
+    person, and a malformed sponsorship costs no other. Everyone has one row.
+    """
+    rows = staging.sponsors(responses, passed, skip_malformed=True)
+    counts = (
+        rows.where(F.col("ocd_person_id").isNotNull())
+        .groupBy(*PERSON)
+        .agg(
+            F.count_distinct(bill_key("bill_number")).alias("climate_bills_passed"),
+            F.min("sponsor_name").alias("signed_as"),
+        )
+    )
+    leaders = top_rows(counts, SCOPE, [F.desc("climate_bills_passed"), "ocd_person_id"], limit)
+    listed = profiles(roster, "name", ocd_person_id="id", party="current_party")
+    # Of a member's roster rows this takes one that has a value where the others first lack it.
+    once = latest(listed, PERSON, ["name", "party", *PROFILE])
+    name = F.coalesce("name", "signed_as").alias("sponsor_name")
+    return lookup(leaders, once, PERSON, "left").select(
+        *SCOPE, "position", "ocd_person_id", name, "party", "climate_bills_passed", *PROFILE
+    )
+
+
 def committee_seats(responses: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Every seat, screened. Missing, failed and empty pages do not hide later ones."""
     parsed = committees.parse_pages(responses).where(~is_rejected())
