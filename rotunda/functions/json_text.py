@@ -16,15 +16,20 @@ STRICT_JSON = {
 }
 
 
+def parsed_once(parse: Column) -> Column:
+    """The value as a generator of exactly one row, for use at the top of a ``select``.
+
+    Spark then parses each text once, instead of copying the parse into every filter on the result.
+    """
+    return F.explode(F.array(parse))
+
+
 def json_object(text: Column, fields: str) -> Column:
     """Parse text that is exactly one well-formed JSON object; anything else gives null.
 
     ``fields`` is DDL such as ``id: bigint, tags: array<string>``; other fields are skipped.
     ``from_json`` alone stops reading after the first value, so the text is parsed as the sole
-    item of a list, which also catches trailing rubbish.
-
-    The result is a generator of exactly one row, for use at the top of a ``select``. Spark then
-    parses each text once, instead of copying the parse into every filter on the result.
+    item of a list, which also catches trailing rubbish. The result is ``parsed_once``.
     """
     framed = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
     schema = f"struct<items: array<struct<{fields}>>, complete: boolean, unreadable: string>"
@@ -33,7 +38,8 @@ def json_object(text: Column, fields: str) -> Column:
         intact = frame["complete"] & frame["unreadable"].isNull()
         return F.when(intact & (F.array_size(frame["items"]) == 1), F.get(frame["items"], 0))
 
-    return F.explode(F.transform(F.array(F.from_json(framed, schema, STRICT_JSON)), sole_item))
+    frames = F.array(F.from_json(framed, schema, STRICT_JSON))
+    return parsed_once(F.transform(frames, sole_item)[0])
 
 
 def finite_or_null(number: Column) -> Column:

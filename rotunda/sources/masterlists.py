@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotunda.functions.bills import status_code
-from rotunda.functions.json_text import STRICT_JSON
+from rotunda.functions.json_text import STRICT_JSON, parsed_once
 from rotunda.keys import FETCH_ORDER, SCOPE
 from rotunda.operators.screening import REASON, is_rejected
 from rotunda.sources.responses import failure_reason, in_force_or_failed, with_payload
@@ -38,6 +38,8 @@ SESSION_FIELDS = (
     "session_name",
 )
 
+_RESPONSE = (*SCOPE, *FETCH_ORDER, REASON)
+
 
 def parse_masterlists(responses: DataFrame) -> DataFrame:
     """Screen the responses and add ``entries``, a map from each entry's key to its JSON text.
@@ -55,10 +57,10 @@ def entry_fields(entry: Column) -> Column:
     return F.from_json(entry, "map<string, string>", STRICT_JSON)
 
 
-def listed_bills() -> Column:
-    """The fields of those ``entries`` that are bills, which are the ones with a ``bill_id``."""
-    unpacked = F.transform(F.map_values("entries"), entry_fields)
-    return F.filter(unpacked, lambda fields: fields["bill_id"].isNotNull())
+def bill_count() -> Column:
+    """How many of the ``entries`` are bills, which are the ones with a ``bill_id``."""
+    bills = F.map_filter("entries", lambda _, entry: entry_fields(entry)["bill_id"].isNotNull())
+    return F.coalesce(F.array_size(F.map_keys(bills)), F.lit(0)).cast("bigint")
 
 
 def bill_columns(fields: Column) -> list[Column]:
@@ -70,11 +72,18 @@ def bill_columns(fields: Column) -> list[Column]:
     return [*(value.alias(name) for name, value in known.items()), others.alias("other_fields")]
 
 
+def explode_entries(lists: DataFrame) -> DataFrame:
+    """A row per entry of each parsed list, with its ``fields``. A list without any keeps one row.
+
+    Entries are unpacked one at a time, so a long list takes little more memory than its text.
+    """
+    entries = lists.select(*_RESPONSE, F.explode_outer(F.map_values("entries")).alias("entry"))
+    return entries.withColumn("fields", parsed_once(entry_fields(F.col("entry"))))
+
+
 def explode_bills(lists: DataFrame) -> DataFrame:
-    """A row per bill of each parsed list. A failed or empty list keeps one row without a bill."""
-    response = [*SCOPE, *FETCH_ORDER, REASON]
-    entries = lists.select(*response, F.explode_outer(listed_bills()).alias("fields"))
-    return entries.select(*response, *bill_columns(F.col("fields")))
+    """The entries in a bill's columns. Rows that stand for no bill have no ``bill_id``."""
+    return explode_entries(lists).select(*_RESPONSE, *bill_columns(F.col("fields")))
 
 
 def screened_bills(lists: DataFrame) -> DataFrame:

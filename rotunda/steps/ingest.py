@@ -33,8 +33,7 @@ def ok_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def masterlist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the master lists in force, be it a bill or the session's metadata."""
     lists = masterlists.parse_masterlists(read_table(spark, data_dir, masterlists.SOURCE))
-    unpacked = F.explode(F.transform(F.map_values("entries"), masterlists.entry_fields))
-    entries = in_force_or_failed(lists).select(*SCOPE, unpacked.alias("fields"))
+    entries = masterlists.explode_entries(in_force_or_failed(lists)).na.drop(subset="entry")
     shown = ("bill_id", "number", "title", "session_id", "session_name")
     return entries.select(*SCOPE, *(F.col("fields")[name].alias(name) for name in shown))
 

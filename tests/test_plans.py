@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rotunda.analytics import jobs as analytics
 from rotunda.keys import BILL, VERSION_ORDER
 from rotunda.operators.joins import attach_matches, lookup
-from rotunda.plans import reports, salvage
+from rotunda.plans import reports, salvage, staging
+from rotunda.sources.masterlists import source_bills
 from rotunda.sources.tables import read_table
 
 
@@ -58,6 +59,11 @@ def test_a_body_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(rows).count("from_json") == 1
 
 
+def test_a_master_list_and_each_of_its_entries_are_parsed_once(spark, sample_dir, plan_of):
+    rows = source_bills(read_table(spark, sample_dir, "masterlist_responses"))
+    assert plan_of(staging.passed_bills(rows)).count("from_json") == 2
+
+
 def test_top_sponsors_are_trimmed_before_the_shuffle(spark, sample_dir, plan_of):
     counts = reports.sponsor_counts(read_table(spark, sample_dir, "sponsorships"))
     plan = plan_of(reports.leading_sponsors(counts))
