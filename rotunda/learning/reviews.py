@@ -21,6 +21,8 @@ from rotunda.sinks.warehouse import Warehouse
 
 # Each side's model starts out as the pooled model, with the weight of this many words.
 SMOOTHING = 200.0
+# The two models differ on a word pair only if its counts differ by this many standard errors.
+MIN_Z_SCORE = 2.5
 
 ANSWERS = "model_answers"
 PRECEDENTS_PER_SIDE = 3
@@ -39,7 +41,7 @@ def train_bigrams(examples: DataFrame) -> DataFrame:
     """Two bigram language models, one of supported bills and one of opposed ones.
 
     They are returned as each word pair's ``evidence``: the log of how much likelier the word is
-    after the ``previous`` one in a supported bill.
+    after the ``previous`` one in a supported bill. Pairs on which the models agree are left out.
     """
     sides = {"supported": F.col("label"), "opposed": ~F.col("label")}
     pairs = (
@@ -54,7 +56,10 @@ def train_bigrams(examples: DataFrame) -> DataFrame:
         for side in sides
     )
     evidence = F.log(supported / opposed).alias("evidence")
-    return lookup(pairs, contexts, ["previous"]).select("previous", "word", evidence)
+    ours, theirs = F.col("supported_context"), F.col("opposed_context")
+    error = F.sqrt(pooled * (1 - pooled) * ours * theirs / (ours + theirs))
+    differs = F.abs(F.col("supported") - pooled * ours) > MIN_Z_SCORE * error
+    return lookup(pairs, contexts, ["previous"]).where(differs).select("previous", "word", evidence)
 
 
 def review_with_bigrams(examples: DataFrame, bigrams: DataFrame) -> DataFrame:
