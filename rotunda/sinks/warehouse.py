@@ -130,7 +130,7 @@ class Warehouse:
         """Swap the stored rows of some keys for new ones, without rewriting the other keys.
 
         The keys are those of ``rows``. To also empty keys that have no new rows, list all the
-        keys in ``covering``.
+        keys in ``covering``. Without key columns nothing is swapped, and the rows are only added.
         """
         current, key = self._current(table), tuple(key)
         if label is not None and current.label == label:

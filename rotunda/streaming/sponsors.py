@@ -15,7 +15,7 @@ from rotunda.sources.archive import passed_climate, with_bill_key
 from rotunda.streaming.runner import drop_copies, start, start_upserting
 
 SPONSOR_COUNTS = "live_sponsor_counts"
-SIGNING_DAYS = "signing_days"
+SIGNING_BURSTS = "signing_bursts"
 SIGNING_WAVES = "signing_waves"
 
 # Up to this many bill keys, some tens of megabytes, are sent to every executor.
@@ -54,45 +54,50 @@ def keep_sponsor_counts(
 def keep_signing_waves(
     sponsorships: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each bill's bursts of sponsorships. A late row may extend a wave or merge two.
+    """Keep each bill's waves of sponsorships. A late row may extend a wave or merge two.
 
-    The state is one row per bill and day. Each batch redoes the waves of the bills it touched.
+    Each batch is merged into the stored bursts of the bills that it touches. A burst is a wave
+    once it has enough signings.
     """
-    signings = with_bill_key(sponsorships).select("sponsorship_id", *BILL, "is_primary", "seen_at")
-    days = (
-        drop_copies(signings, "sponsorship_id")
-        .groupBy(*BILL, F.to_date("seen_at").alias("day"))
-        .agg(
-            F.min("seen_at").alias("first_at"),
-            F.max("seen_at").alias("last_at"),
+
+    def extend_bursts(batch: DataFrame, label: str) -> None:
+        # No gap within a day is long enough to end a burst.
+        days = batch.groupBy(*BILL, F.to_date("seen_at").alias("day")).agg(
+            F.min("seen_at").alias("wave_start"),
+            F.max("seen_at").alias("wave_end"),
             F.count("*").alias("signings"),
             F.count_if("is_primary").alias("primary_signings"),
         )
-    )
+        spans = materialize(days.drop("day"))
+        if warehouse.exists(SIGNING_BURSTS):
+            spans = spans.union(lookup(warehouse.read(SIGNING_BURSTS), spans, BILL, "left_semi"))
+        bursts = warehouse.write(SIGNING_BURSTS, merge_spans(spans))
+        waves = warehouse.load(bursts).where(F.col("signings") >= MIN_WAVE_SIGNINGS)
+        # The waves go first: until the bursts move on, a replay arrives at the same ones.
+        warehouse.patch(SIGNING_WAVES, waves, BILL, label, covering=bursts)
+        warehouse.patch(SIGNING_BURSTS, bursts, BILL, label)
 
-    def redo_waves(batch: DataFrame, label: str) -> None:
-        changed = warehouse.write(SIGNING_DAYS, batch)
-        warehouse.patch(SIGNING_DAYS, changed, [*BILL, "day"], label)
-        touched = lookup(warehouse.read(SIGNING_DAYS), warehouse.load(changed), BILL, "left_semi")
-        warehouse.patch(SIGNING_WAVES, waves(touched), BILL, label, covering=changed)
+    signings = with_bill_key(sponsorships).select("sponsorship_id", *BILL, "is_primary", "seen_at")
+    once = drop_copies(signings, "sponsorship_id")
+    return start(once, warehouse, SIGNING_WAVES, extend_bursts, every)
 
-    return start(days, warehouse, SIGNING_WAVES, redo_waves, every)
 
+def merge_spans(spans: DataFrame) -> DataFrame:
+    """Join a bill's spans of signings wherever no quiet gap parts them.
 
-def waves(days: DataFrame) -> DataFrame:
-    """Join a bill's days into waves. No gap within a day is long enough to end one."""
-    in_order = Window.partitionBy(*BILL).orderBy("day")
-    after_gap = F.col("first_at") - F.lag("last_at").over(in_order) > WAVE_GAP
-    marked = days.withColumn("after_gap", after_gap)
+    Its spans are days and earlier bursts, so the calendar bounds what one task holds.
+    """
+    in_order = Window.partitionBy(*BILL).orderBy("wave_start")
+    quiet_since = F.max("wave_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("after_gap", F.col("wave_start") - quiet_since > WAVE_GAP)
     return (
-        marked.withColumn("wave", F.count_if("after_gap").over(in_order))
-        .groupBy(*BILL, "wave")
+        marked.withColumn("burst", F.count_if("after_gap").over(in_order))
+        .groupBy(*BILL, "burst")
         .agg(
-            F.min("first_at").alias("wave_start"),
-            F.max("last_at").alias("wave_end"),
+            F.min("wave_start").alias("wave_start"),
+            F.max("wave_end").alias("wave_end"),
             F.sum("signings").alias("signings"),
             F.sum("primary_signings").alias("primary_signings"),
         )
-        .where(F.col("signings") >= MIN_WAVE_SIGNINGS)
-        .drop("wave")
+        .drop("burst")
     )

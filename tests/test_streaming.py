@@ -146,7 +146,8 @@ def test_copies_count_once_however_far_apart(spark, deliver, warehouse, max_broa
     assert_same_rows(counts, [(None, None, 2, 1, day(5))])
 
 
-def test_a_late_signing_merges_two_waves(deliver, warehouse, crash_after):
+@pytest.mark.parametrize("doomed", [sponsors.SIGNING_WAVES, sponsors.SIGNING_BURSTS])
+def test_a_late_signing_merges_two_waves(deliver, warehouse, crash_after, doomed):
     def signings(*days):
         return [{"bill_number": "AB 1", "seen_at": day(number)} for number in days]
 
@@ -155,7 +156,11 @@ def test_a_late_signing_merges_two_waves(deliver, warehouse, crash_after):
 
     deliver(sponsors.keep_signing_waves, sponsorships=signings(0, 0, 1, 15, 16, 17, 24.01, 25))
     assert_same_rows(waves(), [(day(0), day(1), 3), (day(15), day(17), 3)])
-    with crash_after("patch", sponsors.SIGNING_DAYS):
+    with crash_after("patch", doomed):
         deliver(sponsors.keep_signing_waves, sponsorships=signings(8))
     deliver(sponsors.keep_signing_waves, sponsorships=[])
     assert_same_rows(waves(), [(day(0), day(17), 7)])
+
+    # The first falls inside the wave, and the second joins it to a burst too small to be shown.
+    deliver(sponsors.keep_signing_waves, sponsorships=signings(2, 20))
+    assert_same_rows(waves(), [(day(0), day(25), 11)])
