@@ -23,6 +23,7 @@ from rotunda.sources.batches import SPONSORSHIP_ORDER
 from rotunda.sources.masterlists import source_bills
 from rotunda.sources.responses import stack_responses
 from rotunda.sources.rosters import source_legislators
+from rotunda.sources.tables import LANDED
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,8 @@ TABLES = (
 )
 # Per scope, a digest of the input that ``catch_up`` last built the tables from.
 DIGESTS = "input_digests"
+# Up to this many changed scopes are spelt out in a filter, by which scans can skip whole files.
+MAX_LISTED_SCOPES = 10_000
 
 
 @dataclass(frozen=True)
@@ -157,13 +160,15 @@ class Refresh:
             raise LookupError(f"run a full refresh first; there is no {', '.join(missing)}")
         written = self.warehouse.write("changed_sessions", scopes.select(*SCOPE).distinct())
         changed = self.warehouse.load(written)
+        may_be_changed = _listing(changed) if written.row_count <= MAX_LISTED_SCOPES else "true"
         patches: dict[str, Files] = {}
 
         def read_changed(name: str) -> DataFrame:
             if name in patches:
                 return self.warehouse.load(patches[name])
-            rows = self._input(name)
-            return lookup(rows, changed, SCOPE, "left_semi") if "state" in rows.columns else rows
+            if name in LANDED:
+                return lookup(self.landed[name].where(may_be_changed), changed, SCOPE, "left_semi")
+            return self.landed[name]
 
         def patch(table: str, files: Files, label: str | None) -> None:
             self.warehouse.patch(table, files, SCOPE, label, covering=written)
@@ -243,6 +248,13 @@ def reject_counts(warehouse: Warehouse) -> DataFrame:
     return rejects.groupBy(*rejects.columns).agg(F.count("*").alias("rejects"))
 
 
+def _listing(scopes: DataFrame) -> Column:
+    """Whether a row has one of the scopes' states and one of their sessions."""
+    listed = scopes.collect()
+    state, session = (F.col(name).isin({scope[name] for scope in listed}) for name in SCOPE)
+    return state & session
+
+
 def _labelled_rows(warehouse: Warehouse) -> DataFrame:
     stored = [warehouse.read(t).select(*SCOPE, F.lit(t).alias("table_name")) for t in TABLES]
     return reduce(DataFrame.union, stored)

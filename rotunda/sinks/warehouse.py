@@ -163,21 +163,25 @@ class Warehouse:
         return Files([folder], rows.schema.jsonValue(), row_count, format, options, partition_by)
 
     def write_screened(
-        self, table: str, rows: DataFrame, only_in_rejects: Sequence[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        only_in_rejects: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ) -> tuple[Files, Files]:
         """Write screened rows in one pass, and return the accepted and the rejected ones."""
         folder, counted = self._new_folder(table), Observation()
         verdict = F.when(is_rejected(), "rejected").otherwise("accepted")
         counts = [F.count_if(verdict == name).alias(name) for name in _VERDICTS]
         writer = rows.observe(counted, *counts).withColumn("verdict", verdict).write
-        writer.partitionBy("verdict").parquet((self.root / folder).uri)
+        writer.partitionBy("verdict", *partition_by).parquet((self.root / folder).uri)
         found = counted.get
         level = logging.WARNING if found["rejected"] else logging.INFO
         log.log(level, "%s: wrote %d rows, rejected %d", table, *map(found.get, _VERDICTS))
 
         def side(name: str, schema: StructType) -> Files:
             folders = [f"{folder}/verdict={name}"] if found[name] else []
-            return Files(folders, schema.jsonValue(), found[name])
+            return Files(folders, schema.jsonValue(), found[name], partition_by=partition_by)
 
         accepted = side("accepted", rows.drop(REASON, *only_in_rejects).schema)
         return accepted, side("rejected", rows.schema)
@@ -214,7 +218,8 @@ class Warehouse:
         first = len(layers) - 2
         while first and sizes[first - 1] <= SIZE_STEP * sum(sizes[first:]):
             first -= 1
-        rows = keys = self.write(table, self._visible_rows(layers[first:], key))
+        merged = self._visible_rows(layers[first:], key)
+        rows = keys = self.write(table, merged, partition_by=layers[first].rows.partition_by)
         if first and key:
             covered = self._numbered([layer.keys for layer in layers[first:]], key, start=first)
             keys = self.write(table, covered.select(*key).distinct())

@@ -61,7 +61,8 @@ def _log_new_lines(warehouse: Warehouse, lines: DataFrame, label: str) -> None:
         if warehouse.exists(table):
             known = warehouse.read(table).select("source", identity.alias("_identity"))
             lines = lines.join(known, ["source", "_identity"], "left_anti")
-    good, bad = warehouse.write_screened(RESPONSE_LOG, lines.drop("_identity"), ["raw_line"])
+    lines = lines.drop("_identity")
+    good, bad = warehouse.write_screened(RESPONSE_LOG, lines, ["raw_line"], partition_by=["source"])
     warehouse.append(quarantine, bad, label)
     warehouse.append(RESPONSE_LOG, good, label)
 

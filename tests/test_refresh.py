@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rotunda.keys import SCOPE
 from rotunda.plans import dashboard
 from rotunda.plans.refresh import TABLES, Refresh
 from rotunda.settings import RefreshSettings
@@ -82,6 +83,18 @@ def test_only_changed_sessions_are_rebuilt(spark, landed, warehouse):
     assert spark.read.parquet(rewritten).count() == 1
 
 
+def test_a_partial_refresh_opens_no_partition_of_another_session(spark, landed, complete, tmp_path):
+    folder = tmp_path / "roster_files.parquet"
+    landed["roster_files"].write.partitionBy(*SCOPE).parquet(str(folder))
+    # Deliberately corrupted files, made up for this test, which cannot be read.
+    for file in folder.glob("state=XB/*/part-*"):
+        file.write_text("not Parquet")
+    landed = landed | read_landed(spark, str(tmp_path), ["roster_files"])
+    before = complete.read("src_legislators")
+    Refresh(landed, complete).rebuild_scopes(spark.createDataFrame([("XA", "20232024")], SCOPE))
+    assert_same_rows(complete.read("src_legislators"), before)
+
+
 def test_catching_up_notices_late_and_withdrawn_responses(spark, landed, complete, warehouse):
     def scopes(**changes):
         return Refresh(landed | changes, warehouse).catch_up().collect()
@@ -159,7 +172,7 @@ def test_landed_files_are_logged_once_and_unchanged(spark, warehouse, tmp_path):
     assert_same_rows(reasons, [("unreadable",), ("unreadable",), ("incomplete",)])
 
 
-def test_a_load_reads_only_new_files_however_old_they_look(warehouse, tmp_path):
+def test_a_load_reads_only_new_files_however_old_they_look(warehouse, tmp_path, capsys):
     def land(source: str, name: str, response_id: int) -> Path:
         file = tmp_path / "landing" / source / name
         line = json.dumps(row(source, response_id=response_id), default=datetime.isoformat)
@@ -173,6 +186,8 @@ def test_a_load_reads_only_new_files_however_old_they_look(warehouse, tmp_path):
     os.utime(land("roster_files", "backfill.jsonl", 4), (1e9, 1e9))
     log = load_landing(str(tmp_path / "landing"), warehouse)
     assert_same_rows(log.select("response_id"), [(1,), (3,), (4,)])
+    landed_from_log(log)["roster_files"].explain()
+    assert "PartitionFilters: [isnotnull(source" in capsys.readouterr().out
 
 
 def write_lines(file: Path, lines: list[str]) -> None:
