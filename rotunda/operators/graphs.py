@@ -29,6 +29,8 @@ def connected_components(links: DataFrame, group: Sequence[str]) -> DataFrame:
     """Label each ``member`` with their ``component``: the least member that they can reach."""
 
     def solve(members, member, item):
+        # Each link is an edge to one member of its item. Roots hook onto lesser neighbouring roots,
+        # and paths are then shortened, until both ends of every edge have the same root.
         anchor = np.empty(item.max() + 1, member.dtype)
         anchor[item] = member
         ends, root = np.stack([member, anchor[item]]), np.arange(len(members))

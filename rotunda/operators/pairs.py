@@ -86,6 +86,7 @@ def _multiply(
         present[item, member], weights[item, member] = 1, weight
         shared, weighted = ((matrix.T @ matrix).astype(np.int64) for matrix in (present, weights))
         first_link = np.unique(member, return_index=True)[1]
+        # Members pair up across sides. In a tile of one block, everyone is a side of their own.
         side = block[first_link] if np.ptp(block) else np.arange(len(members))
         wanted = (shared > 0) & (side[:, None] != side)
         if is_whole[0]:

@@ -38,6 +38,7 @@ def principal_axis(cells: DataFrame, group: Sequence[str]) -> DataFrame:
         for _ in range(LANCZOS_STEPS):
             basis = np.vstack([basis, fresh / np.linalg.norm(fresh)])
             images.append(times_gram(basis[-1]))
+            # Projecting the basis out twice keeps rounding errors from bringing it back in.
             fresh = images[-1] - basis @ images[-1] @ basis
             fresh -= basis @ fresh @ basis
             if np.linalg.norm(fresh) <= 1e-8 * np.linalg.norm(images[0]):

@@ -70,7 +70,7 @@ def champions_by_person(
     )
     leaders = top_rows(counts, SCOPE, [F.desc("climate_bills_passed"), "ocd_person_id"], limit)
     listed = profiles(roster, "name", ocd_person_id="id", party="current_party")
-    # Of a member's roster rows this takes one that has a value where the others first lack it.
+    # A roster's repeats have no order, so the greatest is taken, which prefers values to nulls.
     once = latest(listed, PERSON, ["name", "party", *PROFILE])
     name = F.coalesce("name", "signed_as").alias("sponsor_name")
     return lookup(leaders, once, PERSON, "left").select(
