@@ -8,8 +8,11 @@ from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rotunda.sinks.folders import Location
+
 # What identifies a request within its scope, for each landed source.
 REQUEST_COLUMNS = {
     "masterlist_responses": {},
@@ -56,6 +59,12 @@ SCHEMAS = {
         stance string, entered_at timestamp_ntz""",
 }
 
+# The tables that people keep by hand and may supply as CSV, with the cells that must be filled.
+SHEETS = {
+    "committee_allowlist": ("committee_name", "chamber"),
+    "bill_positions": ("position_id", "state", "session"),
+}
+
 
 @cache
 def schema_of(name: str) -> StructType:
@@ -63,10 +72,28 @@ def schema_of(name: str) -> StructType:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
+
+    A hand-kept table is read from ``<name>.csv`` instead, if there is one.
+    """
+    if name in SHEETS and (sheet := Location(spark, f"{data_dir}/{name}.csv")).exists():
+        return read_sheet(spark, sheet.uri, name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a spreadsheet's CSV export by its header, skipping blank and repeated rows.
+
+    A cell that is not of its column's type is null, or an error if the cell must be filled.
+    """
+    cells = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    columns = {field.name: cells[field.name].try_cast(field.dataType) for field in schema_of(name)}
+    for column in SHEETS[name]:
+        complaint = F.raise_error(f"a row of {path} has no valid {column}")
+        columns[column] = F.coalesce(columns[column], complaint)
+    return cells.select(*columns).na.drop("all").withColumns(columns).distinct()
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
