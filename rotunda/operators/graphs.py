@@ -50,13 +50,21 @@ def connected_components(links: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _contract_to_stars(links: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Alternate large-star and small-star steps, which halve long chains.
+    key, item = [*group, "member"], [*group, "item"]
+    anchored = lookup(links, links.groupBy(*item).agg(F.min("member").alias("other")), item)
+    everyone = links.select(*key).distinct().join(least_reachable(anchored, group), key, "left")
+    return everyone.select(*key, F.coalesce("other", "member").alias("component"))
+
 
-    Edges point from a ``member`` down to a lesser ``other``. See Kiveris et al., "Connected
+def least_reachable(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Turn edges between a ``member`` and an ``other`` into one star per connected component.
+
+    Every member but the least of a component gets one row, with that least as ``other``. Large-star
+    and small-star steps alternate, which halves long chains. See Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014.
     """
     member, other, least = F.col("member"), F.col("other"), F.col("least")
-    key, item = [*group, "member"], [*group, "item"]
+    key = [*group, "member"]
 
     def both_ways(edges: DataFrame) -> DataFrame:
         return edges.union(edges.select(*group, other, member))
@@ -67,16 +75,15 @@ def _contract_to_stars(links: DataFrame, group: Sequence[str]) -> DataFrame:
     def with_least(edges: DataFrame) -> DataFrame:
         return lookup(edges, neighbourhoods(edges), key)
 
-    anchored = lookup(links, links.groupBy(*item).agg(F.min(member).alias("other")), item)
-    down = materialize(anchored.select(*key, other).where(member != other).distinct())
+    ends = F.greatest(member, other).alias("member"), F.least(member, other).alias("other")
+    down = materialize(edges.where(member != other).select(*group, *ends).distinct())
     is_unsettled = (F.col("degree") > 1) & (least < member)
     while not neighbourhoods(both_ways(down)).where(is_unsettled).isEmpty():
         up = with_least(both_ways(down)).where(other > member)
         down = up.select(*group, other.alias("member"), F.least(member, least).alias("other"))
         moved = F.when(other == least, member).otherwise(other).alias("member")
         down = materialize(with_least(down).select(*group, moved, least.alias("other")).distinct())
-    everyone = links.select(*key).distinct().join(down, key, "left")
-    return everyone.select(*key, F.coalesce(other, member).alias("component"))
+    return down
 
 
 def hops_from_sources(links: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -25,8 +25,8 @@ def lookup(
 
     ``how`` is an inner or a left join of any kind. Key columns must have equal types.
     """
-    ours, theirs = rows.schema, table.schema
-    unlike = [name for name in on if ours[name].dataType != theirs[name].dataType]
+    ours, theirs = dict(rows.dtypes), dict(table.dtypes)
+    unlike = [name for name in on if ours[name] != theirs[name]]
     if unlike:
         raise TypeError(f"the two sides differ in the type of {unlike}")
     renamed = {name: f"_their_{name}" for name in on}
