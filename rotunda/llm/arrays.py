@@ -38,6 +38,13 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def row_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of each row, which is 0 for an empty one."""
+    sums = np.zeros(len(lengths), np.int64 if values.dtype == bool else values.dtype)
+    sums[lengths > 0] = np.add.reduceat(values, offsets_of(lengths)[:-1][lengths > 0])
+    return sums
+
+
 def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each longest run in which none of the ``keys`` changes."""
     is_edge = np.zeros(len(keys[0]) + 1, bool)

@@ -5,13 +5,14 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rotunda.llm.arrays import bounded_slices
 from rotunda.operators.ranking import top_rows
+from rotunda.sinks.scratch import scratch_folder, scratch_scope
 
 DOC_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
@@ -124,3 +125,12 @@ def write_large_rows(rows: DataFrame, path: str) -> None:
         "parquet.enable.dictionary": False,
     }
     rows.write.options(**options).parquet(path)
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free the scratch space that it needed on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        result = compute()
+        result.write.parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)

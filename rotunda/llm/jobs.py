@@ -1,11 +1,25 @@
 """The operators applied to whole tables, each as a function of a session and a folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotunda.llm.decontamination import build_index, contamination_report, find_matches
+from rotunda.llm.extraction import extract_main_text
+from rotunda.llm.frames import doc_key
 from rotunda.llm.languages import fit_language_model, identify_languages
 from rotunda.llm.licenses import scan_licenses
+from rotunda.llm.line_templates import drop_recurring_lines
+from rotunda.llm.near_duplicates import near_duplicate_classes
+from rotunda.llm.packing import pack_documents
+from rotunda.llm.token_files import read_documents, write_token_files
+from rotunda.llm.tokenizing import count_tokens
+from rotunda.llm.toxicity import fit_toxicity_model, score_toxicity
+from rotunda.llm.vector_search import quantize, top_products
+from rotunda.sinks.scratch import scratch_folder
+
+TOKENIZER_NAME = "word_bpe_49k.json"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,6 +27,60 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def default_tokenizer() -> str:
+    """The tokenizer file that the jobs use, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic spans, with a fifth of the labels held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, of=5)
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))
+    held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", "spans")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens go in sequences that repeat neither a source nor a text."""
+    docs = count_tokens(read_corpus_table(spark, data_dir, "documents"), default_tokenizer())
+    return pack_documents(docs, cluster=doc_key()["text_hash"])
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest quantized inner products of every twentieth embedding with all others."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding").alias("vector"))
+    return top_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines whose template recurs across documents."""
+    cleaned = drop_recurring_lines(read_corpus_table(spark, data_dir, "documents"))
+    n_dropped = F.size("dropped_lines").cast("bigint").alias("n_dropped")
+    return cleaned.select("doc_id", "text", n_dropped, "dropped_lines")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    classes = near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "class_size", F.col("is_first").alias("keep"))
+
+
+def stored_token_digests(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store all documents as compressed token ids, and digest each one as read from the files."""
+    path = path or scratch_folder(spark)
+    write_token_files(read_corpus_table(spark, data_dir, "documents"), path, default_tokenizer())
+    stored = read_documents(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licenses, and where it names one in a base phrase."""
     scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))

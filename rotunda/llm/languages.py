@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotunda.llm.arrays import as_lists, from_lists, offsets_of, runs
+from rotunda.llm.arrays import as_lists, from_lists, offsets_of, row_sums, runs
 from rotunda.llm.frames import annotate, map_texts, sample_per_label, unused_name
 from rotunda.llm.words import PLAIN_WORDS, SPACE, scan_words
 from rotunda.operators.ranking import top_rows
@@ -131,7 +131,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = scan_words(pc.utf8_lower(texts), _WITHOUT_DIGITS)
     is_letter = words.folded != SPACE
     single_spaced = words.folded[is_letter | np.roll(is_letter, 1)]
-    sizes = np.diff(offsets_of(words.lengths + 1)[offsets_of(words.per_text)])
+    sizes = row_sums(words.lengths + 1, words.per_text)
     # Each text opens with spaces, so that no n-gram reaches back into the text before it.
     letters = np.insert(single_spaced, np.repeat(offsets_of(sizes), 3), SPACE)
     four_bytes = np.ndarray(len(letters) - 3, "<u4", letters, strides=1).copy()
