@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rotunda.sinks.scratch import materialize
 
+# This many rows of a few keys each make a hash table of some tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def lookup(
     rows: DataFrame,
@@ -36,6 +39,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Store and count narrow rows, and have joins broadcast them if there are few enough.
+
+    That spares a much larger table its shuffle. Beyond ``max_rows``, joins shuffle as usual.
+    """
+    counted = Observation()
+    stored = materialize(keys.observe(counted, F.count("*").alias("rows")))
+    return F.broadcast(stored) if counted.get["rows"] <= max_rows else stored
+
+
 def attach_matches(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join in which it is ``table`` that may have the hot key.
 
