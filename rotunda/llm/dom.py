@@ -140,7 +140,7 @@ class _Builder:
         is_block = tag in _KIND
         if is_block:
             self._end_block()
-            while self._blocks[-1] == "p" or self._blocks[-1] in _ENDS.get(tag, ()):
+            while self._blocks[-1] in ("p", *_ENDS.get(tag, ())) and not self._n_open["button"]:
                 self._close(self._blocks[-1])
         elif tag == "a":
             self._close("a")

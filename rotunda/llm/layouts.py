@@ -32,15 +32,23 @@ class _Page:
             column = self.region("main", column)
         if self.chance(0.5):
             column = self.wrapped("".join(self.shuffled([column, self.some([self.sidebar], 0.8)])))
+        elif self.chance(0.15):
+            column = self.grid(column)
         body = self.some((self.header, self.menu), 0.6) + self.some(around, 0.15) + column
         body += self.some(around, 0.1) + self.some([self.footer], 0.85) + self.some([self.notice], 0.2)
         for _ in range(self.random.choice([0, 0, 0, 1, 3])):
             body = self.wrapped(body, _NEUTRAL_NAMES + _MISLEADING_NAMES, ("div",) * 9 + ("form",))
-        if self.chance(0.04):
+        if self.chance(0.08):
             self.main_blocks = []
             body = self.some([self.headline], 0.5) + self.prose(self.count(8))
+            body = self.grid(body) if self.chance(0.5) else body
         return f"<html><head><title>{self.words(6)}</title></head><body>{body}</body></html>"
 
+    def grid(self, column: str) -> str:
+        cells = "<td>".join(self.shuffled([column, self.links()]))
+        bottom = self.random.choice(["", self.links(), f"<a>{self.words(3)}</a>"])
+        return f"<table><tr><td>{cells}<tr><td>{bottom}</table>"
+
     def article(self) -> str:
         head = self.some([self.headline], 0.85) + self.some([self.byline], 0.3)
         if self.chance(0.25):
