@@ -1,12 +1,14 @@
 """Best-fit packing of documents into training sequences, under conflicts.
 
 A document is cut only if it is longer than a sequence (Ding et al., "Fewer Truncations Improve
-Language Modeling", 2024). The pieces are dealt into groups of a fixed size in a hashed order, so
-that each group has the corpus's mix of lengths and sources, and each group is packed longest first.
+Language Modeling", 2024). The pieces are sorted and then dealt like cards into groups of a fixed
+size. Every group so gets the corpus's mix of sources and lengths, and as few copies of one text as
+can be. Each group is packed longest first.
 """
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from math import ceil
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -56,8 +58,9 @@ def pack_documents(
 
     # The serial number only tells repeated rows apart, so that they too spread over many groups.
     serial = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()))
-    dealt = number_rows(serial, [], [F.xxhash64(*columns), "serial"]).drop("serial")
-    dealt = dealt.withColumn("first_bin", F.expr(f"position - 1 - (position - 1) % {group_pieces}"))
+    order = ["source", "n_tokens", "cluster", "doc_id", "token_start", "serial"]
+    group = F.col("position") % max(1, ceil(serial.count() / group_pieces))
+    dealt = number_rows(serial, [], order).withColumn("first_bin", group * group_pieces)
 
     def pack(key, group):
         group = group.sort_by([("n_tokens", "descending"), ("position", "ascending")])
