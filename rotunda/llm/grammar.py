@@ -47,11 +47,11 @@ class Grammar:
 
 
 def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
-    """Make rules of the pairs that occur ``min_count`` times or more, as long as there are any."""
+    """Make rules of the pairs that occur ``min_count`` times or more, until a pass finds none."""
     symbols = ids.astype(np.int32)
     first_rule = int(symbols.max(initial=0)) + 1
     rules, length = np.empty((0, 2), np.int32), np.ones(first_rule, np.int32)
-    # A pair that is too rare once stays so, and its places are never looked at again.
+    # A place whose pair is too rare is counted again only if one of its symbols is replaced.
     open_places = np.arange(len(symbols) - 1)
     while len(open_places):
         pairs, counts, places = _frequent_pairs(symbols, open_places, len(length), min_count)
