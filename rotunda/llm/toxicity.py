@@ -6,7 +6,7 @@ tagger's forward-backward marginals over its whole text.
 """
 
 from dataclasses import dataclass, replace
-from math import log
+from math import pi
 
 import numpy as np
 import pyarrow as pa
@@ -120,10 +120,12 @@ def mark_telling_words(examples: DataFrame, min_lift: float = 8.0) -> DataFrame:
         expected = (toxic + clean) * of / (all_toxic + all_clean)
         return F.when(count > 0, count * F.log(count / expected)).otherwise(0)
 
+    # The one-sided tail of the likelihood-ratio test is about exp(-ratio) / sqrt(4 pi ratio).
+    ratio = F.greatest(surprise(toxic, all_toxic) + surprise(clean, all_clean), F.lit(1e-9))
     telling = counts.where(
-        (F.col("texts") > 2)
+        (F.col("texts") > 1)
         & (toxic / all_toxic >= min_lift * clean / all_clean)
-        & (surprise(toxic, all_toxic) + surprise(clean, all_clean) >= log(n_cues))
+        & (n_cues * F.exp(-ratio) <= F.sqrt(4 * pi * ratio))
     )
     telling = telling.select("cue").toArrow()["cue"].to_numpy().view(np.uint64)
 
@@ -170,7 +172,7 @@ def fit_tagger(
     return ToxicityModel(*fit_chain(features, tags, words.per_text, 1 << _FEATURE_BITS, l2))
 
 
-def calibrate(model: ToxicityModel, examples: DataFrame, l2: float = 0.2) -> ToxicityModel:
+def calibrate(model: ToxicityModel, examples: DataFrame, l2: float = 3.0) -> ToxicityModel:
     """Fit the document score to a bounded sample of ``text``, boolean ``label`` and ``weight``."""
     shared = examples.sparkSession.sparkContext.broadcast(vars(model))
 
