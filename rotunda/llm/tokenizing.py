@@ -2,7 +2,8 @@
 
 Many tokenizers drop white space and treat what lies between on its own. For those, a worker asks
 the library only about words that it has not met lately, which is several times faster and gives
-the same ids. Any other tokenizer is handed the whole texts.
+the same ids. If they also ignore case and split off punctuation, the worker need not ask about
+"Word," once it knows "word". A probe tells which holds; any other tokenizer gets the whole texts.
 """
 
 import os
@@ -12,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
@@ -19,7 +21,7 @@ from rotunda.llm.arrays import GOLDEN, mix, offsets_of, ranges, row_sums
 from rotunda.llm.frames import annotate, pieces
 from rotunda.llm.words import SPACED_TOKENS, scan_words
 
-_PROBE = "It's  a\tshort, Plain probe:\r\n\n12 wörds\vin\fall "
+_PROBE = "It's  a\tshort, Plain PROBE:\r\n\n12 wörds;\vin\fall... Or?!more "
 _SEPARATOR = "\x01"
 _SLOT_BITS = 21
 _KEY_BYTES = 24
@@ -34,18 +36,23 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = self._ask([_PROBE])[0], self._ask(_PROBE.split())[0]
+        added = " ".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        probe = f"{_PROBE}{added} {added.upper()}"
+        whole, plainer = self._ask([probe])[0], _plainer(pa.array(probe.split())).to_pylist()
+        self._by_word = np.array_equal(whole, self._ask(probe.split())[0])
+        self._by_plain_word = np.array_equal(whole, self._ask(plainer)[0])
         self._separator = self._ask([_SEPARATOR])[0]
-        self._by_word = np.array_equal(whole, by_word)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of one or more texts, and their number per text. Null counts as empty."""
         texts = texts.fill_null("")
-        parts = [
-            self._recall(texts[at]) if self._by_word else self._ask(texts[at].to_pylist())
-            for at in pieces(texts)
-        ]
+        if self._pooled > _POOL_IDS:
+            self._forget()
+        if self._by_word:
+            parts = [self._recall(texts[at], self._by_plain_word) for at in pieces(texts)]
+        else:
+            parts = [self._ask(texts[at].to_pylist()) for at in pieces(texts)]
         ids, counts = map(np.concatenate, zip(*parts))
         return ids, counts
 
@@ -54,9 +61,7 @@ class Encoder:
         self._slots = np.zeros((1 << _SLOT_BITS, 4), np.uint64)
         self._pool, self._pooled = np.empty(_POOL_IDS, np.int32), 0
 
-    def _recall(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._pooled > _POOL_IDS:
-            self._forget()
+    def _recall(self, texts: pa.Array, simplify: bool = False) -> tuple[np.ndarray, np.ndarray]:
         words = scan_words(texts, SPACED_TOKENS)
         key = [words.eight_bytes(skip) for skip in range(0, _KEY_BYTES, 8)]
         slot = mix((key[2] * GOLDEN + key[1]) * GOLDEN + key[0]) >> 64 - _SLOT_BITS
@@ -65,7 +70,9 @@ class Encoder:
         missing = np.flatnonzero(differs | (words.lengths > _KEY_BYTES))
 
         new = words.strings().take(missing).dictionary_encode()
-        places = self._store(*self._ask_words(new.dictionary.to_pylist()))[new.indices.to_numpy()]
+        unknown = new.dictionary
+        learned = self._recall(_plainer(unknown)) if simplify else self._ask_words(unknown)
+        places = self._store(*learned)[new.indices.to_numpy()]
         entries[missing] = np.stack([*(part[missing] for part in key), places], axis=1)
         fitting = missing[words.lengths[missing] <= _KEY_BYTES]
         taken, first = np.unique(slot[fitting], return_index=True)
@@ -82,9 +89,10 @@ class Encoder:
         self._pool[start : self._pooled] = ids
         return (start + offsets_of(counts)[:-1] << 32 | counts).astype(np.uint64)
 
-    def _ask_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """One long text costs half as much as many short ones, if it can be cut up again."""
-        ids, _ = self._ask([f" {_SEPARATOR} ".join([*words, ""])])
+    def _ask_words(self, unknown: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library is fastest on texts of a hundred words, if they can be cut up again."""
+        words, gap = unknown.to_pylist(), f" {_SEPARATOR} "
+        ids, _ = self._ask([gap.join(words[at : at + 100]) + gap for at in range(0, len(words), 100)])
         ends = np.flatnonzero(np.isin(ids, self._separator))
         if len(ends) != len(words):
             return self._ask(words)
@@ -96,6 +104,12 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
 
 
+def _plainer(words: pa.Array) -> pa.Array:
+    """Ordinary words with A-Z in lower case and a space before their punctuation."""
+    plain = pc.replace_substring_regex(pc.ascii_lower(words), "([a-z])([.,;:!?])", r"\1 \2")
+    return pc.if_else(pc.utf8_is_alpha(pc.ascii_rtrim(words, ".,;:!?")), plain, words)
+
+
 def share_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
     """Broadcast a tokenizer from a local file. Tasks call the result for their worker's encoder."""
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
