@@ -24,7 +24,7 @@ from rotunda.llm.bag_minhash import signatures
 from rotunda.llm.frames import DOC_KEY, doc_key, keep_only_result, keyed_texts, map_texts, unused_name
 from rotunda.llm.words import scan_words
 from rotunda.operators.graphs import least_reachable
-from rotunda.operators.joins import lookup
+from rotunda.operators.joins import broadcast_if_few, lookup
 from rotunda.operators.ranking import top_rows
 from rotunda.sinks.scratch import materialize
 
@@ -147,13 +147,13 @@ def _bags_of(
         return {"node": docs["node"], "size": sizes, "bag": as_lists(numbered, sizes)}
 
     wanted = lookup(sketches, members.select("node").distinct(), ["node"], "left_semi")
-    examples = materialize(wanted.groupBy("node").agg(F.min("doc_key").alias("doc_key")))
+    examples = broadcast_if_few(wanted.groupBy("node").agg(F.min("doc_key").alias("doc_key")))
     own_texts = lookup(texts, examples, ["doc_key"]).select("node", "text").distinct()
     return materialize(map_texts(own_texts, to_bags, "node bigint, size bigint, bag array<bigint>"))
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    both = lookup(pairs.select("node", "pivot").distinct(), bags, ["node"])
+    both = lookup(bags, broadcast_if_few(pairs.select("node", "pivot").distinct()), ["node"])
     both = lookup(both, bags.toDF("pivot", "pivot_size", "pivot_bag"), ["pivot"])
     overlap = F.size(F.array_intersect("bag", "pivot_bag"))
     # Rearranged from overlap / union, to intersect once; the margin keeps an exact tie.
@@ -177,7 +177,7 @@ def _able_to_link(members: DataFrame, bags: DataFrame, threshold: float) -> Data
     Two such nodes overlap only in shingles that several classes have. Their union is one node's
     ``size`` plus at least the other's private shingles, or what the other has beyond the overlap.
     """
-    nodes = lookup(bags, members.select("node", "class").distinct(), ["node"])
+    nodes = lookup(bags, broadcast_if_few(members.select("node", "class").distinct()), ["node"])
     shingles = nodes.select("node", "class", "size", F.explode("bag").alias("shingle"))
     spread = shingles.groupBy("shingle").agg((F.min("class") != F.max("class")).alias("is_mixed"))
     public = lookup(shingles, spread.where("is_mixed"), ["shingle"], "left_semi")
@@ -198,11 +198,14 @@ def _compare_in_tiles(members: DataFrame, bags: DataFrame, similarity: Similarit
     """
     load = (F.sum(F.col("size") + _NODE_COST) / similarity.tile_shingles).alias("load")
     classes = members.groupBy("bucket", "class").agg(load, F.bit_xor("node").alias("crowd"))
+    minor_load = F.sum("load") - F.max("load")
+    # A small minority is cheap to copy, so the major class is then spread more finely.
+    major_block_load = F.least(F.greatest(minor_load, F.lit(1 / 16)), F.lit(1))
     buckets = classes.groupBy("bucket").agg(
         F.bit_xor("crowd").alias("crowd"),
         F.max(F.struct("load", "class"))["class"].alias("major"),
-        F.ceil(F.sum("load") - F.max("load")).alias("n_minor"),
-        F.ceil(F.max("load")).alias("n_major"),
+        F.ceil(minor_load).alias("n_minor"),
+        F.ceil(F.max("load") / major_block_load).alias("n_major"),
     )
     is_major, n_minor = F.col("class") == F.col("major"), F.col("n_minor")
     block = F.when(is_major, n_minor + F.pmod("node", "n_major")).otherwise(F.pmod("node", n_minor))
@@ -210,7 +213,7 @@ def _compare_in_tiles(members: DataFrame, bags: DataFrame, similarity: Similarit
     placed = lookup(members, buckets, ["bucket"]).select(
         "crowd", "node", "class", block.alias("block"), n_partners.alias("n_partners")
     )
-    placed = lookup(placed.distinct(), bags, ["node"])
+    placed = lookup(bags, broadcast_if_few(placed.distinct()), ["node"])
     placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
     tiles = placed.groupBy("crowd", F.least("block", "partner"), F.greatest("block", "partner"))
 
