@@ -27,6 +27,11 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def row_starts(lengths: np.ndarray) -> np.ndarray:
+    """Where each row that is not empty starts."""
+    return offsets_of(lengths)[:-1][lengths > 0]
+
+
 def owners(lengths: np.ndarray) -> np.ndarray:
     """The row of each flat element."""
     return np.repeat(np.arange(len(lengths)), lengths)
@@ -41,7 +46,7 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 def row_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each row, which is 0 for an empty one."""
     sums = np.zeros(len(lengths), np.int64 if values.dtype == bool else values.dtype)
-    sums[lengths > 0] = np.add.reduceat(values, offsets_of(lengths)[:-1][lengths > 0])
+    sums[lengths > 0] = np.add.reduceat(values, row_starts(lengths))
     return sums
 
 

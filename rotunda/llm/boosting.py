@@ -66,16 +66,16 @@ def _bin_edges(column: np.ndarray) -> np.ndarray:
     """The top of each bin. The last is infinite, so cutting there leaves a node unsplit."""
     edges = np.unique(column)
     if len(edges) >= _BINS:
-        edges = np.quantile(column[column > edges[0]], np.linspace(0, 1, _BINS)[1:-1], method="lower")
-        edges = np.append(column.min(), edges)
+        above_least, steps = column[column > edges[0]], np.linspace(0, 1, _BINS)[1:-1]
+        edges = np.append(edges[0], np.quantile(above_least, steps, method="lower"))
     return np.pad(edges, (0, _BINS - len(edges)), constant_values=np.inf)
 
 
 def _best_splits(binned: np.ndarray, place: np.ndarray, width: int, slopes: np.ndarray, l2: float):
     """The feature and the bin after which to cut each of a level's ``width`` nodes."""
     cells = [place * _BINS + column for column in binned]
-    sums = np.array([[np.bincount(cell, slope, width * _BINS) for cell in cells] for slope in slopes])
-    left = sums.reshape(2, len(binned), width, _BINS).cumsum(axis=3)
+    sums = [[np.bincount(cell, slope, width * _BINS) for cell in cells] for slope in slopes]
+    left = np.reshape(sums, (2, len(binned), width, _BINS)).cumsum(axis=3)
     right = left[..., -1:] - left
     gain = left[0] ** 2 / (left[1] + l2) + right[0] ** 2 / (right[1] + l2)
     return np.divmod(gain.transpose(1, 0, 2).reshape(width, -1).argmax(axis=1), _BINS)

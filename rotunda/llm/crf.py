@@ -9,15 +9,17 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from rotunda.llm.arrays import offsets_of
+from rotunda.llm.arrays import offsets_of, row_starts
 
 _MAX_LOG_ODDS = 50.0
 
 
 @dataclass(frozen=True)
 class Posterior:
-    """Per token: the chance that it is tagged, that it and the one before are, and its part of
-    the logarithm of its sequence's partition function."""
+    """Per token, the chance that it is tagged, and that it and the one before it both are.
+
+    ``log_partition`` adds up, over a sequence, to the logarithm of its partition function.
+    """
 
     tagged: np.ndarray
     both_tagged: np.ndarray
@@ -48,7 +50,7 @@ def fit_chain(
     """
     used, features = np.unique(features, return_inverse=True)
     follows = np.ones(len(tags), bool)
-    follows[offsets_of(lengths)[:-1][lengths > 0]] = False
+    follows[row_starts(lengths)] = False
     n_bonds = np.count_nonzero(tags & np.roll(tags, 1) & follows)
     # Steps are taken in units that even out how often the features occur.
     occurrences = np.append(np.bincount(features.ravel()), [len(tags), tags.sum()])
@@ -71,7 +73,9 @@ def fit_chain(
 
 
 def minimize(
-    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float = 1e-3
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    point: np.ndarray,
+    tolerance: float = 1e-3,
 ) -> np.ndarray:
     """L-BFGS on a convex loss and its gradient, until a step gains less than this share of it."""
     (value, gradient), history = loss(point), []

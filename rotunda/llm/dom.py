@@ -38,19 +38,18 @@ KINDS = {
 HINTS = {
     "article": "article content post entry story body text prose blog",
     "main": "main primary",
-    "menu": "nav navigation navbar menu breadcrumb breadcrumbs pagination pager toc toolbar skip",
+    "menu": "nav navigation navbar menu breadcrumb breadcrumbs pagination toc share social tags",
     "header": "header masthead topbar banner branding logo",
     "footer": "footer foot copyright legal colophon contentinfo imprint",
     "sidebar": "sidebar side aside widget rail complementary related recommended popular trending",
-    "notice": "notice cookie cookies consent gdpr alert popup modal overlay dialog disclaimer paywall",
+    "notice": "notice cookie cookies consent gdpr alert popup modal overlay dialog disclaimer",
     "form": "form search login signup subscribe newsletter",
     "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo",
     "comments": "comment comments reply replies respond responses discussion feedback",
-    "byline": "byline meta share sharing social tags",
 }
 FURNITURE = tuple(HINTS)[2:]
 
-# Elements whose content is no markup, elements that show no running text, and those without content.
+# Elements whose content is no markup, that show no running text, and that have no content.
 _RAW = "script style title textarea noscript iframe noembed noframes".split()
 _UNSHOWN = frozenset("template svg select datalist button object canvas audio video".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -205,7 +204,7 @@ class _Builder:
 
 
 def _decode(text: str) -> str:
-    """Decode character references. Python refuses numbers of thousands of digits, so shorten them."""
+    """Decode character references, first shortening numbers that are too long for Python."""
     return unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text) if "&#" in text else text)
 
 

@@ -99,7 +99,8 @@ def node_features(nodes: Nodes) -> np.ndarray:
     chars, blocks = below(own_chars), below(is_a["text"])
     own_plain = (own_chars - nodes.link_chars) * ~in_furniture
     plain, link_density = below(own_plain), below(nodes.link_chars) / (chars + 1e-9)
-    share, n_landmarks, n_content = plain / (plain[root] + 1e-9), below(is_landmark), below(is_content)
+    share = plain / (plain[root] + 1e-9)
+    n_landmarks, n_content = below(is_landmark), below(is_content)
     subtree = [link_density, share, chars / (blocks + 1e-9), plain / (chars + 1e-9), n_titles]
     subtree += [n_landmarks, n_content, blocks, below(nodes.controls)]
     subtree += [values[above] for values in subtree[:7] for above in (parent, parent[parent])]

@@ -1,6 +1,7 @@
 """What the operators share on the Spark side: row identity, batching, sampling and storage."""
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ PIECE_BYTES = 1 << 19
 _ROW_BYTES = 64
 
 Columns = dict[str, object]
+Model = TypeVar("Model")
 
 
 def doc_key() -> Column:
@@ -91,6 +93,15 @@ def annotate(
     return rows.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
+def share_model(spark: SparkSession, model: Model) -> Callable[[], Model]:
+    """Broadcast a dataclass of arrays, and return a function that gives it to a task.
+
+    Only the fields are broadcast, since executors could not import the class to unpickle it.
+    """
+    kind, fields = type(model), spark.sparkContext.broadcast(vars(model))
+    return lambda: kind(**fields.value)
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 

@@ -75,7 +75,7 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
 
 
 def _frequent_pairs(symbols: np.ndarray, places: np.ndarray, n_symbols: int, min_count: int):
-    """Those of the pairs at ``places`` that are frequent, their counts, and their places in turn."""
+    """The frequent ones of the pairs at ``places``, their counts, and their places in turn."""
     left, right = symbols[places], symbols[1:][places]
     codes = left * np.int64(n_symbols) + right
     # In a run of one symbol, every second pair overlaps its neighbours and does not count.
@@ -91,7 +91,7 @@ def _frequent_pairs(symbols: np.ndarray, places: np.ndarray, n_symbols: int, min
 
 
 def _ranks(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Ranks from 1 by count. Ties go by a hash, so that a long repeat shrinks everywhere at once."""
+    """Ranks from 1 by count. Ties go by a hash, so a long repeat shrinks everywhere at once."""
     noise = (mix(pairs.view(np.uint64).ravel()) >> 48).astype(np.int64)
     ranks = np.empty(len(pairs), np.int32)
     ranks[sort_pairs(counts << 16 | noise, np.arange(len(pairs)))[1]] = np.arange(len(pairs)) + 1

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotunda.llm.arrays import as_lists, from_lists, offsets_of, row_sums, runs
-from rotunda.llm.frames import annotate, map_texts, sample_per_label, unused_name
+from rotunda.llm.frames import annotate, map_texts, sample_per_label, share_model, unused_name
 from rotunda.llm.words import PLAIN_WORDS, SPACE, scan_words
 from rotunda.operators.ranking import top_rows
 
@@ -99,14 +99,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     A text is ambiguous unless its language's score leads the next by more than ``min_lead``; a tie
     goes to the language that sorts first. Texts are read whole. One that is null or has no letter
     is ``und`` with score 0 and ambiguous, as are all if the model knows no language. Rows stay as
-    they are, repeated or not, except that columns with the three new names are replaced.
+    they are, repeated or not, except that columns with the three new names are replaced. No rows
+    give none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-
-    def predict(texts):
-        return LanguageModel(**shared.value).predict(texts, min_lead)
-
-    return annotate(docs, "text", predict, "lang_pred string, score double, ambiguous boolean")
+    shared = share_model(docs.sparkSession, model)
+    columns = "lang_pred string, score double, ambiguous boolean"
+    return annotate(docs, "text", lambda texts: shared().predict(texts, min_lead), columns)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.05) -> DataFrame:
@@ -157,7 +155,7 @@ def _margins(rows: list[tuple], weights: np.ndarray) -> np.ndarray:
     return np.array(margins, np.float64).reshape(len(rows), weights.shape[1])
 
 
-def _fit_bits(rows: list[tuple], bits: np.ndarray, cost: float = 1.0, epochs: int = 6) -> np.ndarray:
+def _fit_bits(rows: list[tuple], bits: np.ndarray, cost: float = 1, epochs: int = 6) -> np.ndarray:
     """One linear support vector machine per column of ``bits``, by dual coordinate descent."""
     weights = np.zeros((1 << _FEATURE_BITS, bits.shape[1]), np.float32)
     duals, random = np.zeros(bits.shape), np.random.default_rng(0)

@@ -4,13 +4,20 @@ Each page puts an article of nonsense words among the usual furniture of the web
 how much their markup gives away: semantic elements, telling class names, or neither.
 """
 
+from collections.abc import Callable, Sequence
 from random import Random
+from string import ascii_lowercase
 
-from rotunda.llm.dom import HINTS, KINDS
+from rotunda.llm.dom import FURNITURE, HINTS, KINDS
 
+# How often a page uses a semantic element where there is one, and how often a telling class name.
+_STYLES = ((1, 0), (1, 0.5), (0.6, 0.9), (0, 1), (0, 0.2))
 _NEUTRAL_NAMES = ("container", "wrapper", "row", "col-8", "inner", "box", "c17", "page")
 # Names of wrappers that speak of furniture but hold the whole page.
 _MISLEADING_NAMES = ("has-sidebar", "with-comments", "no-ads", "nav-open", "under-header")
+_SITE_NAMES = ("<h1>{}</h1>", "<h1><a>{}</a></h1>", "<a>{}</a>", "<div>{}</div>")
+
+Part = Callable[[], str]
 
 
 def training_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
@@ -21,28 +28,30 @@ def training_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
 
 class _Page:
     def __init__(self, random: Random):
-        self.random, self.main_blocks = random, []
-        self.semantic, self.named = random.choice([(1, 0), (1, 0.5), (0.6, 0.9), (0, 1), (0, 0.2)])
-        self.longest = random.choice([3, 12, 60, 60, 200] if self.semantic or self.named == 1 else [90])
+        self.random, self.main_blocks, self.in_article = random, [], False
+        self.semantic, self.named = random.choice(_STYLES)
+        # Without help from its markup, an article can only be told by its bulk.
+        is_marked_up = max(self.semantic, self.named) > 0.5
+        self.paragraph_words = random.choice([3, 12, 60, 60, 200]) if is_marked_up else 90
 
     def html(self) -> str:
-        around = (self.menu, self.advert, self.notice, self.form, self.sidebar)
-        column = self.some(around, 0.15) + self.article() + self.some((self.comments, *around), 0.25)
+        if self.chance(0.08):
+            story = self.some(0.5, self.headline) + self.prose(8)
+            return self.grid(story) if self.chance(0.5) else story
+        around = self.menu, self.advert, self.notice, self.form, self.sidebar
+        column = self.some(0.15, *around) + self.article() + self.some(0.25, self.comments, *around)
         if self.chance(0.5):
             column = self.region("main", column)
         if self.chance(0.5):
-            column = self.wrapped("".join(self.shuffled([column, self.some([self.sidebar], 0.8)])))
+            column = self.wrapped("".join(self.shuffled([column, self.some(0.8, self.sidebar)])))
         elif self.chance(0.15):
             column = self.grid(column)
-        body = self.some((self.header, self.menu), 0.6) + self.some(around, 0.15) + column
-        body += self.some(around, 0.1) + self.some([self.footer], 0.85) + self.some([self.notice], 0.2)
+        top = self.some(0.6, self.header, self.menu) + self.some(0.15, *around)
+        bottom = self.some(0.85, self.footer) + self.some(0.2, self.notice)
+        body = top + column + self.some(0.1, *around) + bottom
         for _ in range(self.random.choice([0, 0, 0, 1, 3])):
-            body = self.wrapped(body, _NEUTRAL_NAMES + _MISLEADING_NAMES, ("div",) * 9 + ("form",))
-        if self.chance(0.08):
-            self.main_blocks = []
-            body = self.some([self.headline], 0.5) + self.prose(self.count(8))
-            body = self.grid(body) if self.chance(0.5) else body
-        return f"<html><head><title>{self.words(6)}</title></head><body>{body}</body></html>"
+            body = self.wrapped(body, _NEUTRAL_NAMES + _MISLEADING_NAMES, ["div"] * 9 + ["form"])
+        return body
 
     def grid(self, column: str) -> str:
         cells = "<td>".join(self.shuffled([column, self.links()]))
@@ -50,40 +59,49 @@ class _Page:
         return f"<table><tr><td>{cells}<tr><td>{bottom}</table>"
 
     def article(self) -> str:
-        head = self.some([self.headline], 0.85) + self.some([self.byline], 0.3)
+        self.in_article = True
+        head = self.some(0.85, self.headline) + self.some(0.3, self.byline)
         if self.chance(0.25):
-            head = self.region("header", head, obvious=True)
-        body = ""
-        for _ in range(self.count(5)):
-            part = self.prose(self.count(10))
-            body += self.wrapped(part, tags=("div", "section")) if self.chance(0.15) else part
-            body += self.some((self.advert, self.sidebar, self.form, self.notice, self.menu), 0.05, True)
+            head = self.region("header", head + self.some(0.2, self.menu))
+        body = self.repeated(5, self.section)
         if self.chance(0.3):
             body = self.wrapped(body, HINTS["article"].split())
-        body += self.some((self.byline, self.footer, self.comments), 0.15, True)
+        body += self.some(0.15, self.menu, self.footer, self.comments)
+        self.in_article = False
         if self.chance(0.1):
             return self.region("main", head + self.region("article", body))
         return self.region(self.random.choice(["article"] * 3 + ["main"]), head + body)
 
-    def headline(self, obvious: bool = False) -> str:
+    def section(self) -> str:
+        prose = self.prose(10)
+        insets = self.some(0.05, self.advert, self.sidebar, self.form, self.notice, self.menu)
+        return (self.wrapped(prose) if self.chance(0.15) else prose) + insets
+
+    def headline(self) -> str:
         return f"<h1>{self.main_text(14)}</h1>"
 
-    def prose(self, count: int) -> str:
-        def cells():
+    def byline(self) -> str:
+        return self.wrapped(self.main_text(8), tags=["p", "div"])
+
+    def prose(self, most: int) -> str:
+        def cells() -> str:
             return self.repeated(4, lambda: f"<td>{self.main_text(5)}</td>")
 
-        forms = {
-            lambda: f"<p>{self.main_text(self.longest)}</p>": 30,
+        anchor = self.name(self.random.choice(FURNITURE))
+        often = {
+            lambda: f"<p>{self.main_text(self.paragraph_words)}</p>": 30,
+            lambda: f"<div>{self.main_text(self.paragraph_words)}</div>": 2,
+            lambda: f"<hr>{self.main_text(self.paragraph_words)}<hr>": 1,
             lambda: f"<h2>{self.main_text(8)}</h2>": 3,
-            lambda: f"<div>{self.main_text(self.longest)}</div>": 2,
-            lambda: f"<hr>{self.main_text(self.longest)}<hr>": 1,
+            lambda: f'<h2 id="{anchor}">{self.main_text(8)}</h2>': 0.5,
             lambda: f"<pre>{self.main_text(40)}</pre>": 1,
             lambda: f"<blockquote><p>{self.main_text(40)}</p></blockquote>": 1,
             lambda: f"<figure><img><figcaption>{self.main_text(12)}</figcaption></figure>": 1,
             lambda: f"<ul>{self.repeated(7, lambda: f'<li>{self.main_text(15)}</li>')}</ul>": 2,
             lambda: f"<table>{self.repeated(4, lambda: f'<tr>{cells()}</tr>')}</table>": 1,
         }
-        return "".join(form() for form in self.random.choices(list(forms), forms.values(), k=count))
+        parts = self.random.choices(list(often), often.values(), k=self.count(most))
+        return "".join(part() for part in parts)
 
     def main_text(self, most: int) -> str:
         words = self.words(most).split()
@@ -94,97 +112,105 @@ class _Page:
                 words[at : at + 3] = [f"<{tag}>{' '.join(words[at : at + 3])}</{tag}>"]
         return " ".join(words)
 
-    def menu(self, obvious: bool = False) -> str:
-        return self.region("menu", self.links() + self.some([self.remark], 0.1), obvious)
+    def menu(self) -> str:
+        return self.region("menu", self.links() + self.some(0.1, self.remark))
 
-    def header(self, obvious: bool = False) -> str:
-        name = self.random.choice(["<h1>{}</h1>", "<h1><a>{}</a></h1>", "<a>{}</a>", "<div>{}</div>"])
-        inner = name.format(self.words(4)) + self.some((self.remark, self.menu, self.form), 0.4)
-        return self.region("header", inner, obvious)
+    def header(self) -> str:
+        site = self.random.choice(_SITE_NAMES).format(self.words(4))
+        return self.region("header", site + self.some(0.4, self.remark, self.menu, self.form))
 
-    def footer(self, obvious: bool = False) -> str:
-        return self.region("footer", self.remark() + self.some((self.links, self.remark), 0.3), obvious)
+    def footer(self) -> str:
+        return self.region("footer", self.remark() + self.some(0.3, self.links, self.remark))
 
-    def sidebar(self, obvious: bool = False) -> str:
-        def teaser(obvious):
+    def sidebar(self) -> str:
+        def teaser() -> str:
             return self.region("article", f"<h3><a>{self.words(8)}</a></h3>{self.remark()}")
 
         parts = self.random.choices((self.links, self.remark, teaser), k=self.count(4))
-        title = f"<h3>{self.words(3)}</h3>" if self.chance(0.6) else ""
-        return self.region("sidebar", title + self.some(parts, 1), obvious)
+        return self.region("sidebar", self.some(0.6, self.caption) + self.some(1, *parts))
 
-    def advert(self, obvious: bool = False) -> str:
-        if self.chance(0.1):
-            tag, name = self.random.choice(["p", "span", "a"]), self.name("advert")
-            return f'<hr><{tag} class="{name}">{self.words(20)}</{tag}><hr>'
-        return self.region("advert", self.remark() + self.some([self.links], 0.2), True)
+    def advert(self) -> str:
+        if self.chance(0.15):
+            return self.snippet("advert")
+        return self.region("advert", self.remark() + self.some(0.2, self.links), surely=True)
 
-    def notice(self, obvious: bool = False) -> str:
-        return self.region("notice", self.remark() + "<button>OK</button>" * self.chance(0.5), True)
+    def notice(self) -> str:
+        if self.chance(0.15):
+            return self.snippet("notice")
+        button = "<button>OK</button>" * self.chance(0.5)
+        return self.region("notice", self.remark() + button, surely=True)
 
-    def form(self, obvious: bool = False) -> str:
-        fields = self.repeated(3, lambda: f"<p><label>{self.words(3)}</label><input></p>")
-        return self.region("form", self.some([self.remark], 0.6) + fields, True)
+    def snippet(self, purpose: str) -> str:
+        return f"<hr>{self.wrapped(self.words(20), [self.name(purpose)], ['p', 'span', 'a'])}<hr>"
 
-    def byline(self, obvious: bool = False) -> str:
-        return self.region("byline", self.links() if self.chance(0.5) else self.words(8), True)
+    def form(self) -> str:
+        fields = self.repeated(3, lambda: f"<p><label>{self.words(3)}</label><input></p>")
+        return self.region("form", self.some(0.6, self.remark) + fields, surely=True)
 
-    def comments(self, obvious: bool = False) -> str:
-        names = [self.name("comments")] if (each_named := self.chance(0.6)) else _NEUTRAL_NAMES
-        tags, signed = [self.random.choice(["div", "div", "li", "article"])], self.chance(0.6)
+    def comments(self) -> str:
+        is_each_named, is_signed = self.chance(0.6), self.chance(0.6)
+        names = [self.name("comments")] if is_each_named else _NEUTRAL_NAMES
+        tags = [self.random.choice(["div", "div", "li", "article"])]
 
-        def comment():
+        def comment() -> str:
             said = self.repeated(3, lambda: f"<p>{self.words(90)}</p>")
-            return self.wrapped(f"<b>{self.words(3)}</b>" * signed + said, names, tags)
+            return self.wrapped(f"<b>{self.words(3)}</b>" * is_signed + said, names, tags)
 
         thread = self.repeated(9, comment)
-        if each_named and self.chance(0.25):
+        if is_each_named and self.chance(0.25):
             return thread
-        title = f"<h3>{self.words(3)}</h3>" * self.chance(0.7)
-        return self.region("comments", title + thread + self.some([self.form], 0.4), True)
+        inner = self.some(0.7, self.caption) + thread + self.some(0.4, self.form)
+        return self.region("comments", inner, surely=self.semantic < 1 or tags == ["article"])
 
-    def links(self, obvious: bool = False) -> str:
-        links = [f"<a>{self.words(self.random.choice([2, 2, 7]))}</a>" for _ in range(self.count(9))]
+    def links(self) -> str:
+        most_words = self.random.choice([2, 2, 7])
+        links = [f"<a>{self.words(most_words)}</a>" for _ in range(self.count(9))]
         if self.chance(0.3):
             return f"<div>{' | '.join(links)}</div>"
         return f"<ul><li>{'</li><li>'.join(links)}</li></ul>"
 
-    def remark(self, obvious: bool = False) -> str:
+    def remark(self) -> str:
         return self.random.choice(["<p>{}</p>", "<hr>{}<hr>"]).format(self.words(40))
 
-    def region(self, purpose: str, inner: str, obvious: bool = False) -> str:
-        """An element that tells its ``purpose`` as far as the page does, or surely if ``obvious``."""
-        if purpose in KINDS and self.chance(self.semantic):
-            tag, obvious = KINDS[purpose].split()[0], False
-        else:
-            tag = self.random.choice(["div", "div", "div", "section"])
-        if obvious or self.chance(self.named):
-            return f'<{tag} class="{self.name(purpose)}">{inner}</{tag}>'
+    def caption(self) -> str:
+        return f"<h3>{self.words(3)}</h3>"
+
+    def region(self, purpose: str, inner: str, surely: bool = False) -> str:
+        """An element that tells its ``purpose`` as often as the page's style says.
+
+        Furniture within the article always does, since nothing else would set it apart.
+        """
+        is_semantic = purpose in KINDS and self.chance(self.semantic)
+        tag = KINDS[purpose].split()[0] if is_semantic else "div"
+        if (surely or self.in_article) and not is_semantic or self.chance(self.named):
+            return self.wrapped(inner, [self.name(purpose)], [tag])
         return f"<{tag}>{inner}</{tag}>"
 
     def name(self, purpose: str) -> str:
         purposes = [self.random.choice(["article", "main"])] * self.chance(0.2) + [purpose]
         return "-".join(self.random.choice(HINTS[each].split()) for each in purposes)
 
-    def wrapped(self, inner: str, names=_NEUTRAL_NAMES, tags=("div",)) -> str:
+    def wrapped(
+        self, inner: str, names: Sequence[str] = _NEUTRAL_NAMES, tags: Sequence[str] = ("div",)
+    ) -> str:
         tag = self.random.choice(tags)
         return f'<{tag} class="{self.random.choice(names)}">{inner}</{tag}>'
 
-    def some(self, makers, chance: float, obvious: bool = False) -> str:
-        return "".join(make(obvious) for make in self.shuffled(makers) if self.chance(chance))
+    def some(self, chance: float, *parts: Part) -> str:
+        return "".join(part() for part in self.shuffled(parts) if self.chance(chance))
 
-    def repeated(self, most: int, make) -> str:
-        return "".join(make() for _ in range(self.count(most)))
+    def repeated(self, most: int, part: Part) -> str:
+        return "".join(part() for _ in range(self.count(most)))
 
     def words(self, most: int) -> str:
-        sizes = self.random.choices(range(2, 9), k=self.random.randint(1, most))
-        return " ".join(chr(self.random.randrange(0x4E00, 0x9FFF)) * size for size in sizes)
+        sizes = self.random.choices(range(4, 8), k=self.random.randint(1, most))
+        return " ".join("".join(self.random.choices(ascii_lowercase, k=size)) for size in sizes)
 
     def count(self, most: int) -> int:
         """From 1 to ``most``, small numbers being likelier."""
         return int((most + 1) ** self.random.random())
 
-    def shuffled(self, values) -> list:
+    def shuffled(self, values: Sequence) -> list:
         return self.random.sample(values, len(values))
 
     def chance(self, probability: float) -> bool:

@@ -86,7 +86,7 @@ def _uses_by_hash(templates: DataFrame, k: int) -> DataFrame:
 
 
 def _vote(hits: DataFrame, k: int) -> DataFrame:
-    """The ``votes`` per diagonal. A lone vote is chance, unless the template has no more to give."""
+    """The ``votes`` per diagonal. A lone vote is chance, unless the template has no others."""
     diagonal = (F.col("place") - F.col("offset")).alias("diagonal")
     vote = F.struct("place", "offset", (F.col("gram") == F.col("wording")).alias("same_words"))
     voted = hits.groupBy("doc_key", "template", diagonal).agg(F.collect_set(vote).alias("votes"))
@@ -113,7 +113,7 @@ def _verify(bands: DataFrame, k: int) -> DataFrame:
         longer = F.struct(vote["place"], vote["offset"], (chain["words"] + step).alias("words"))
         return F.when(step > 0, longer).otherwise(chain)
 
-    unstarted = F.struct(F.lit(-k).alias("place"), F.lit(-k).alias("offset"), F.lit(0).alias("words"))
+    unstarted = F.expr(f"named_struct('place', {-k}, 'offset', {-k}, 'words', 0)")
     true = bands.withColumn("votes", F.filter("votes", lambda vote: vote["same_words"]))
     chained = true.withColumn("chain", F.aggregate("votes", unstarted, follow))
     span = F.struct(

@@ -12,11 +12,27 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotunda.llm.arrays import as_lists, from_lists, mix, offsets_of, owners, ranges, row_sums, sort_pairs
-from rotunda.llm.frames import DOC_KEY, doc_key, keep_only_result, keyed_texts, map_texts, unused_name
+from rotunda.llm.arrays import (
+    as_lists,
+    from_lists,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    row_sums,
+    sort_pairs,
+)
+from rotunda.llm.frames import (
+    DOC_KEY,
+    doc_key,
+    keep_only_result,
+    keyed_texts,
+    map_texts,
+    unused_name,
+)
 from rotunda.llm.words import SPACED_TOKENS, scan_words
 from rotunda.operators.groups import by_group_size
 from rotunda.operators.joins import lookup
@@ -81,16 +97,23 @@ def drop_recurring_lines(
 
 def list_templates(docs: DataFrame, recurring: DataFrame) -> DataFrame:
     """Spell out what ``find_recurring_lines`` found: ``template``, ``n_documents``, ``pattern``."""
-    examples = recurring.where("is_first").groupBy("doc_key", "template", "n_documents", "variables")
-    examples = examples.agg(F.min("line").alias("line")).groupBy("doc_key")
-    examples = examples.agg(F.expr("collect_list((template, n_documents, variables, line)) AS own"))
+
+    def shown(token: Column, position: Column) -> Column:
+        return F.when(F.array_contains("variables", position), WILDCARD).otherwise(token)
+
+    described = ["template", "n_documents", "variables"]
+    examples = (
+        recurring.where("is_first")
+        .groupBy("doc_key", *described)
+        .agg(F.min("line").alias("line"))
+        .groupBy("doc_key")
+        .agg(F.collect_list(F.struct(*described, "line")).alias("examples"))
+    )
     texts = lookup(keyed_texts(docs), examples, ["doc_key"])
-    lines = texts.select("own", F.split("text", "\n").alias("lines")).select("lines", F.inline("own"))
+    lines = texts.withColumn("lines", F.split("text", "\n")).select("lines", F.inline("examples"))
     tokens = F.regexp_extract_all(F.col("lines")[F.col("line")], F.lit(r"\S+"), 0)
-    shown = F.transform(
-        tokens, lambda token, at: F.when(F.array_contains("variables", at), WILDCARD).otherwise(token)
-    )
-    return lines.select("template", "n_documents", F.array_join(shown, " ").alias("pattern")).distinct()
+    pattern = F.array_join(F.transform(tokens, shown), " ").alias("pattern")
+    return lines.select("template", "n_documents", pattern).distinct()
 
 
 def _recurring_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -143,7 +166,7 @@ def _generalised_shapes(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``template`` and ``variables`` of each distinct line that gains variables in its leaf."""
     is_mixed = (F.count("*") >= rules.min_documents) & (F.min("shape") != F.max("shape"))
     mixed = lines.groupBy("leaf").agg(is_mixed.alias("is_mixed")).where("is_mixed").select("leaf")
-    shapes = lookup(lines.select("leaf", "shape", "tokens"), materialize(mixed), ["leaf"], "left_semi")
+    shapes = lookup(lines, materialize(mixed), ["leaf"]).select("leaf", "shape", "tokens")
     shapes = materialize(shapes.distinct().withColumn("size", F.size("tokens")))
     templates = by_group_size(
         shapes,

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from rotunda.llm.arrays import as_lists, from_lists, mix, owners, ranges, row_sums, runs, sort_pairs
 from rotunda.llm.bag_minhash import signatures
-from rotunda.llm.frames import DOC_KEY, doc_key, keep_only_result, keyed_texts, map_texts, unused_name
+from rotunda.llm.frames import (
+    DOC_KEY,
+    doc_key,
+    keep_only_result,
+    keyed_texts,
+    map_texts,
+    unused_name,
+)
 from rotunda.llm.words import scan_words
 from rotunda.operators.graphs import least_reachable
 from rotunda.operators.joins import broadcast_if_few, lookup
@@ -105,7 +112,8 @@ def _counted_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarra
     shingles, per_text = scan_words(texts).shingles(size)
     text, shingles = sort_pairs(owners(per_text), (shingles >> 15).view(np.int64))
     starts, weights = runs(text, shingles)
-    return mix(shingles[starts].view(np.uint64)), weights, np.bincount(text[starts], None, len(texts))
+    per_text = np.bincount(text[starts], minlength=len(texts))
+    return mix(shingles[starts].view(np.uint64)), weights, per_text
 
 
 def _sketch(similarity: Similarity, docs: pa.RecordBatch) -> dict:
@@ -127,8 +135,11 @@ def _with_pivots(sketches: DataFrame) -> DataFrame:
     nodes = sketches.select("node", "buckets").distinct()
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    per_node = lookup(members, shared, ["bucket"]).groupBy("node")
-    per_node = per_node.agg(F.sum("count").alias("collisions"), F.collect_list("bucket").alias("own"))
+    per_node = (
+        lookup(members, shared, ["bucket"])
+        .groupBy("node")
+        .agg(F.sum("count").alias("collisions"), F.collect_list("bucket").alias("own"))
+    )
     members = materialize(per_node).select("node", "collisions", F.explode("own").alias("bucket"))
     pivot = F.max(F.struct("collisions", "node"))["node"].alias("pivot")
     pivots = lookup(members, members.groupBy("bucket").agg(pivot), ["bucket"])
@@ -227,7 +238,8 @@ def _merging_classes(tile: pa.Table, threshold: float) -> pa.Table:
     block, partner, size = (tile[name].to_numpy() for name in ("block", "partner", "size"))
     sides = np.flatnonzero(block <= partner), np.flatnonzero(block >= partner)
     overlap = _overlaps(*from_lists(tile["bag"]), *sides)
-    left, right = np.nonzero(overlap / (size[sides[0], None] + size[sides[1]] - overlap) >= threshold)
+    union = size[sides[0], None] + size[sides[1]] - overlap
+    left, right = np.nonzero(overlap / union >= threshold)
     classes, own = np.unique(tile["class"].to_numpy(), return_inverse=True)
     ends, root = np.stack([own[sides[0][left]], own[sides[1][right]]]), np.arange(len(classes))
     while (root[ends[0]] != root[ends[1]]).any():

@@ -43,9 +43,10 @@ def pack_documents(
     ``source``; a null conflicts with nothing. Among equally tight bins the oldest wins.
 
     Returns a row per piece: ``doc_id``, ``source``, ``cluster``, the ``token_start`` and
-    ``n_tokens`` within the document, and the ``bin_id`` and ``bin_offset`` where they go. The result
-    does not depend on how ``docs`` is partitioned. A repeated row is packed each time. A row whose
-    ``length`` is null or not positive is one piece of no tokens and in no bin.
+    ``n_tokens`` within the document, and the ``bin_id`` and ``bin_offset`` where they go. The
+    result does not depend on how ``docs`` is partitioned, and other columns are ignored. A repeated
+    row is packed each time, and so is one without an id. A row whose ``length`` is null or not
+    positive is one piece of no tokens and in no bin. No rows give no pieces.
     """
     if capacity < 1 or max_per_source < 1:
         raise ValueError("capacity and max_per_source must be at least 1")

@@ -112,7 +112,7 @@ def read_documents(
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The stream's ``ids`` from ``start`` up to ``stop``, in one row per shard with its ``start``."""
+    """The stream's ``ids`` from ``start`` up to ``stop``, one row and ``start`` per shard."""
 
     def decode(batches):
         for shard, grammar in _grammars(batches):

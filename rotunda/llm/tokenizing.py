@@ -92,7 +92,8 @@ class Encoder:
     def _ask_words(self, unknown: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The library is fastest on texts of a hundred words, if they can be cut up again."""
         words, gap = unknown.to_pylist(), f" {_SEPARATOR} "
-        ids, _ = self._ask([gap.join(words[at : at + 100]) + gap for at in range(0, len(words), 100)])
+        hundreds = [gap.join(words[at : at + 100]) + gap for at in range(0, len(words), 100)]
+        ids, _ = self._ask(hundreds)
         ends = np.flatnonzero(np.isin(ids, self._separator))
         if len(ends) != len(words):
             return self._ask(words)

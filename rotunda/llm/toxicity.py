@@ -1,31 +1,28 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 The tagger learns from texts with marked spans. Where only whole documents are labelled,
-``mark_telling_words`` supplies such spans. A document's score is a logistic function of the
-tagger's forward-backward marginals over its whole text.
+``weak_labels`` supplies such spans. A document's score is a logistic function of the tagger's
+forward-backward marginals over its whole text.
 """
 
 from dataclasses import dataclass, replace
-from math import pi
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotunda.llm.arrays import GOLDEN, as_lists, from_lists, mix, offsets_of, owners, row_sums, runs
+from rotunda.llm.arrays import GOLDEN, from_lists, mix, owners, row_starts, row_sums, runs
 from rotunda.llm.crf import fit_chain, forward_backward, minimize
-from rotunda.llm.frames import annotate, map_texts, sample_per_label
+from rotunda.llm.frames import annotate, sample_per_label, share_model
+from rotunda.llm.weak_labels import cues_of, lower_words, mark_telling_words
 from rotunda.llm.words import Words, scan_words
 from rotunda.operators.ranking import top_rows
 from rotunda.sinks.scratch import materialize
 
 _FEATURE_BITS = 21
-_PREFIX_BYTES = (4, 5, 6, 7, 8)
-_SPAN = "start: bigint, end: bigint"
-# A stem counts for at most this many of its forms in one document.
-_FORMS = 3
+_VERDICT = """score double, predicted int,
+    spans array<struct<start: bigint, end: bigint, probability: double>>"""
 
 
 @dataclass(frozen=True)
@@ -41,37 +38,35 @@ class ToxicityModel:
     calibration: tuple[float, ...] = (-5.0, 5.0, 0.0)
 
     def marginals(self, words: Words) -> np.ndarray:
+        """The probability that each word is toxic, given its whole text."""
         scores = sum(self.weights.take(row) for row in _features(words)) + np.float64(self.bias)
         return forward_backward(scores, words.per_text, self.coupling).tagged
 
     def assess(self, texts: pa.Array) -> dict:
-        words = _scan(texts)
+        words = lower_words(texts)
         tagged = self.marginals(words)
         score = _logistic(_evidence(tagged, words.per_text) @ self.calibration)
         offending = np.flatnonzero(tagged >= 0.5)
-        text = owners(words.per_text)[offending]
-        starts, sizes = runs(text, offending - np.arange(len(offending)))
-        first, last, text = offending[starts], offending[starts + sizes - 1], text[starts]
-        spans = {
-            "start": words.code_points(words.starts[first], text),
-            "end": words.code_points(words.starts[last] + words.lengths[last], text),
-            "probability": row_sums(tagged[offending], sizes) / sizes,
+        gaps_so_far = offending - np.arange(len(offending))
+        starts, sizes = runs(owners(words.per_text)[offending], gaps_so_far)
+        first, probability = offending[starts], row_sums(tagged[offending], sizes) / sizes
+        return {
+            "score": score,
+            "predicted": (score >= 0.5).astype(np.int32),
+            "spans": words.spans(first, first + sizes - 1, probability=probability),
         }
-        spans = as_lists(pa.record_batch(spans).to_struct_array(), np.bincount(text, None, len(texts)))
-        return {"score": score, "predicted": (score >= 0.5).astype(np.int32), "spans": spans}
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on) and ``spans`` to every row.
 
-    Only ``text`` is read, and whole. A span has the ``start`` and ``end`` of consecutive toxic
-    words, in code points from 0, and their mean ``probability``. A null or empty text has no spans
-    and the score of a text without evidence. Rows stay as they are, repeated or not, except that
-    columns with the three new names are replaced.
+    Only ``text`` is read, and whole, however long. A span has the ``start`` and ``end`` of
+    consecutive toxic words, in code points from 0, and their mean ``probability``. A null or empty
+    text has no spans and the score of a text without evidence. Rows stay as they are, repeated or
+    not, except that columns with the three new names are replaced. No rows give none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-    columns = f"score double, predicted int, spans array<struct<{_SPAN}, probability: double>>"
-    return annotate(docs, "text", lambda texts: ToxicityModel(**shared.value).assess(texts), columns)
+    shared = share_model(docs.sparkSession, model)
+    return annotate(docs, "text", lambda texts: shared().assess(texts), _VERDICT)
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> ToxicityModel:
@@ -82,64 +77,12 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 8000)
     document, nothing is tagged and every score is below 0.5.
     """
     judged = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
-    sample = docs.select("doc_id", "text").join(F.broadcast(sample_per_label(judged, max_rows)), "doc_id")
-    sample = annotate(top_rows(sample, ["doc_id"], ["text"], 1), "text", _sketch, "sketch bigint")
-    sample = top_rows(sample, ["sketch", "label"], ["text"], 1).select("text", "label", "weight")
-    sample = materialize(sample)
-    return calibrate(fit_tagger(mark_telling_words(sample)), sample)
-
-
-def mark_telling_words(examples: DataFrame, min_lift: float = 8.0) -> DataFrame:
-    """Add ``spans`` to a bounded sample of ``text`` and boolean ``label``, from the labels alone.
-
-    In toxic texts, a word is marked if it, or a stem of it, is ``min_lift`` times as common in
-    toxic texts as in clean ones, and so much so that chance would hardly do that to any word.
-    """
-
-    def tally(batch):
-        words = _scan(batch["text"])
-        text, cues = owners(words.per_text).astype(np.uint64), _cues(words)
-        distinct = np.unique(cues[0] + text, return_index=True)[1]
-        cue = np.concatenate([kind[distinct] for kind in cues])
-        text = np.tile(text[distinct], len(cues))[cue > 0]
-        _, first, forms = np.unique(cue[cue > 0] + text, return_index=True, return_counts=True)
-        cue, which = np.unique(cue[cue > 0][first], return_inverse=True)
-        is_toxic = batch["label"].to_numpy(zero_copy_only=False)[text[first]]
-        counted = {"texts": is_toxic, "toxic": is_toxic * forms, "clean": ~is_toxic * forms}
-        sums = {name: np.bincount(which, np.minimum(n, _FORMS)) for name, n in counted.items()}
-        return {"cue": cue.view(np.int64), **sums}
-
-    columns = "cue bigint, texts double, toxic double, clean double"
-    counts = map_texts(examples, tally, columns, 1 << 20).groupBy("cue").sum("texts", "toxic", "clean")
-    counts = materialize(counts.toDF("cue", "texts", "toxic", "clean").where("toxic + clean > 2"))
-    totals = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
-    n_cues, all_toxic, all_clean = (1 + (total or 0) for total in totals)
-    toxic, clean = F.col("toxic"), F.col("clean")
-
-    def surprise(count: Column, of: float) -> Column:
-        expected = (toxic + clean) * of / (all_toxic + all_clean)
-        return F.when(count > 0, count * F.log(count / expected)).otherwise(0)
-
-    # The one-sided tail of the likelihood-ratio test is about exp(-ratio) / sqrt(4 pi ratio).
-    ratio = F.greatest(surprise(toxic, all_toxic) + surprise(clean, all_clean), F.lit(1e-9))
-    telling = counts.where(
-        (F.col("texts") > 1)
-        & (toxic / all_toxic >= min_lift * clean / all_clean)
-        & (n_cues * F.exp(-ratio) <= F.sqrt(4 * pi * ratio))
-    )
-    telling = telling.select("cue").toArrow()["cue"].to_numpy().view(np.uint64)
-
-    def mark(texts):
-        words = _scan(texts)
-        found = pc.is_in(np.concatenate(_cues(words)), pa.array(telling)).to_numpy(False)
-        marked = np.unique(np.flatnonzero(found) % max(len(words.starts), 1))
-        text, start = owners(words.per_text)[marked], words.starts[marked]
-        ends = [words.code_points(place, text) for place in (start, start + words.lengths[marked])]
-        spans = pa.StructArray.from_arrays(ends, ["start", "end"])
-        return {"spans": as_lists(spans, np.bincount(text, None, len(texts)))}
-
-    marked = annotate(examples, "text", mark, f"spans array<struct<{_SPAN}>>")
-    return marked.withColumn("spans", F.when(F.col("label"), F.col("spans")).otherwise(F.array()))
+    chosen = F.broadcast(sample_per_label(judged, max_rows))
+    sample = top_rows(docs.select("doc_id", "text").join(chosen, "doc_id"), ["doc_id"], ["text"], 1)
+    sketched = annotate(sample, "text", _sketch, "sketch bigint")
+    distinct = top_rows(sketched, ["sketch", "label"], ["text"], 1)
+    examples = materialize(distinct.select("text", "label", "weight"))
+    return calibrate(fit_tagger(mark_telling_words(examples)), examples)
 
 
 def fit_tagger(
@@ -150,22 +93,9 @@ def fit_tagger(
     Whole texts are taken in a hashed order, up to ``max_rows`` rows and ``max_chars`` characters.
     A word is toxic if it overlaps a span, and null spans mean that there is none.
     """
-    size, draw = F.length("text"), F.xxhash64("text")
-    usable = examples.where(size.between(1, max_chars))
-    drawn = usable.select(draw.alias("draw"), size.alias("size")).distinct().orderBy("draw")
-    filled = drawn.limit(max_rows).withColumn("total", F.sum("size").over(Window.orderBy("draw")))
-    last_draw = filled.where(F.col("total") <= max_chars).agg(F.max("draw")).first()[0]
-    spans = F.coalesce(F.max("spans"), F.array()).alias("spans")
-    chosen = usable.where(draw <= last_draw).groupBy("text").agg(spans).toArrow().sort_by("text")
-
-    words, spans = _scan(chosen["text"].combine_chunks()), chosen["spans"].combine_chunks()
-    text, of_span = owners(words.per_text), owners(spans.value_lengths().to_numpy())
-    opened, closed = (
-        np.sort(of_span << 32 | spans.flatten().field(end).to_numpy()) for end in ("start", "end")
-    )
-    start = text << 32 | words.code_points(words.starts, text)
-    end = text << 32 | words.code_points(words.starts + words.lengths, text)
-    tags = np.searchsorted(opened, end, "left") > np.searchsorted(closed, start, "right")
+    chosen = _bounded_sample(examples, max_rows, max_chars)
+    words = lower_words(chosen["text"].combine_chunks())
+    tags = _overlaps_a_span(words, chosen["spans"].combine_chunks())
     if not tags.any():
         return ToxicityModel(np.zeros(1 << _FEATURE_BITS, np.float32), -np.inf, 0.0)
     features = np.array(_features(words), np.int32)
@@ -174,15 +104,13 @@ def fit_tagger(
 
 def calibrate(model: ToxicityModel, examples: DataFrame, l2: float = 3.0) -> ToxicityModel:
     """Fit the document score to a bounded sample of ``text``, boolean ``label`` and ``weight``."""
-    shared = examples.sparkSession.sparkContext.broadcast(vars(model))
+    shared, prior = share_model(examples.sparkSession, model), np.array(model.calibration)
 
-    def weigh(texts):
-        words = _scan(texts)
-        evidence = _evidence(ToxicityModel(**shared.value).marginals(words), words.per_text)
-        return {"evidence": evidence.tolist()}
+    def weigh(texts: pa.Array) -> dict:
+        words = lower_words(texts)
+        return {"evidence": _evidence(shared().marginals(words), words.per_text).tolist()}
 
     rows = annotate(examples, "text", weigh, "evidence array<double>").drop("text").toArrow()
-    prior = np.array(model.calibration)
     evidence = from_lists(rows["evidence"])[0].reshape(-1, len(prior))
     label, weight = rows["label"].to_numpy(), rows["weight"].to_numpy()
     weight = weight * len(weight) / max(weight.sum(), 1)
@@ -195,39 +123,51 @@ def calibrate(model: ToxicityModel, examples: DataFrame, l2: float = 3.0) -> Tox
     return replace(model, calibration=tuple(minimize(loss, prior, 1e-12).round(4).tolist()))
 
 
-def _scan(texts: pa.Array) -> Words:
-    """Lower-casing maps code points one to one, so offsets also hold for the original text."""
-    return scan_words(pc.utf8_lower(texts))
+def _bounded_sample(examples: DataFrame, max_rows: int, max_chars: int) -> pa.Table:
+    size, draw = F.length("text"), F.xxhash64("text")
+    usable = examples.where(size.between(1, max_chars))
+    drawn = usable.select(draw.alias("draw"), size.alias("size")).distinct().orderBy("draw")
+    filled = drawn.limit(max_rows).withColumn("total", F.sum("size").over(Window.orderBy("draw")))
+    last_draw = filled.where(F.col("total") <= max_chars).agg(F.max("draw")).first()[0]
+    spans = F.coalesce(F.max("spans"), F.array()).alias("spans")
+    return usable.where(draw <= last_draw).groupBy("text").agg(spans).toArrow().sort_by("text")
+
+
+def _overlaps_a_span(words: Words, spans: pa.ListArray) -> np.ndarray:
+    """More spans open before such a word ends than have closed when it starts."""
+    text, text_of_span = owners(words.per_text), owners(spans.value_lengths().to_numpy())
+    opened = np.sort(text_of_span << 32 | spans.flatten().field("start").to_numpy())
+    closed = np.sort(text_of_span << 32 | spans.flatten().field("end").to_numpy())
+    start = text << 32 | words.code_points(words.starts, text)
+    end = text << 32 | words.code_points(words.starts + words.lengths, text)
+    return np.searchsorted(opened, end, "left") > np.searchsorted(closed, start, "right")
 
 
 def _sketch(texts: pa.Array) -> dict:
     """The least shingle hash, which close copies nearly always share."""
     shingles, counts = scan_words(texts).shingles(5)
     least = np.zeros(len(texts), np.int64)
-    least[counts > 0] = np.minimum.reduceat(shingles.view(np.int64), offsets_of(counts)[:-1][counts > 0])
+    least[counts > 0] = np.minimum.reduceat(shingles.view(np.int64), row_starts(counts))
     return {"sketch": least}
 
 
-def _cues(words: Words) -> list[np.ndarray]:
-    """Hashes of each word and of its stems, or 0 for a stem that is longer than the word."""
-    head = words.eight_bytes()
-    stems = [(head & 256**size - 1) * (words.lengths >= size) * GOLDEN for size in _PREFIX_BYTES]
-    return [words.hashes(), *stems]
-
-
 def _features(words: Words) -> list[np.ndarray]:
     """A row of feature numbers for the words, for each size of stem and for each neighbour."""
-    word, *stems = _cues(words)
+    word, *stems = cues_of(words)
     before, after = np.roll(word * GOLDEN, 1), np.roll(mix(word), -1)
-    edges = offsets_of(words.per_text)[:-1][words.per_text > 0]
-    before[edges], after[edges - 1] = 0, 0
+    firsts = row_starts(words.per_text)
+    before[firsts], after[firsts - 1] = 0, 0
     return [(row >> 64 - _FEATURE_BITS).view(np.int64) for row in (word, *stems, before, after)]
 
 
 def _evidence(tagged: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """A constant, and the amount and density of toxic words. Squares keep faint doubts from adding up."""
+    """A constant, and the amount and the density of each text's toxic words.
+
+    Marginals are squared, so that faint doubts do not add up over a long text.
+    """
     amount = row_sums(tagged**2, n_words)
-    return np.stack([np.ones(len(amount)), np.log1p(amount), np.log1p(100 * amount / (n_words + 50))], 1)
+    percent = 100 * amount / (n_words + 50)
+    return np.stack([np.ones(len(amount)), np.log1p(amount), np.log1p(percent)], axis=1)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotunda.llm.arrays import from_lists, offsets_of, owners, ranges, runs
-from rotunda.llm.frames import map_batches
 from rotunda.operators.ranking import top_rows
 from rotunda.sinks.scratch import materialize
 
@@ -34,6 +33,7 @@ _COORDINATE_COSINE = 0.95
 _FOCUS_COORDINATES = 4
 _SLACK = 1e-6
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+_FOUND = "row_hash bigint, query_id bigint, vec_id bigint, score bigint"
 
 
 def quantize(vector: Column | str, scale: int = 64) -> Column:
@@ -61,50 +61,76 @@ def top_products(
     candidate counts each time and a repeated query once. Scores beyond 64 bits saturate.
     """
     vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries).distinct())
-    band = F.floor(F.log(_BAND_RATIO, F.col("norm") + 1)).cast("int").alias("band")
-    bands = vectors.groupBy(band).agg(F.count("*"), F.max("norm")).collect()
-    sizes, longest = np.zeros((2, max([0, *(row[0] for row in bands)]) + 1))
-    for number, size, norm in bands:
-        sizes[number], longest[number] = size, norm
-    # With the bands laid out from the longest down, each one ends after this many rows.
-    ends = offsets_of(sizes[::-1].astype(np.int64))[::-1]
-    longest = np.maximum.accumulate(longest)
+    bands = _Bands.of(vectors, shard_rows)
     seeds = vectors.orderBy(F.desc("norm"), "vec_id").limit(seed_rows).toArrow()
+    n_blocks = max(1, ceil(queries.count() / block_rows))
 
-    def route(batches):
-        probes = _Vectors.of(seeds)
-        for batch in (b[at : at + block_rows] for b in batches for at in range(0, len(b), block_rows)):
-            asking = _Vectors.of(batch)
-            to_beat = _retrieve(asking, probes, np.full(len(batch), _LOWEST), k).to_beat
-            needed = _as_bound(to_beat) / np.maximum(asking.norms, _SLACK) / (1 + _SLACK)
-            n_shards = -(-ends[np.searchsorted(longest, needed)] // shard_rows)
-            yield dict(zip(batch.column_names, batch.columns), to_beat=to_beat, n_shards=n_shards)
+    def route(block: pa.Table) -> pa.Table:
+        asking = _Vectors.of(block)
+        to_beat = _retrieve(asking, _Vectors.of(seeds), np.full(len(block), _LOWEST), k).to_beat
+        least_norm = _as_bound(to_beat) / np.maximum(asking.norms, _SLACK) / (1 + _SLACK)
+        routed = block.append_column("to_beat", pa.array(to_beat))
+        return routed.append_column("n_shards", pa.array(bands.shards_reaching(least_norm)))
 
-    def search(block, shard):
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         asking = _Vectors.of(block)
         best = _retrieve(asking, _Vectors.of(shard), block["to_beat"].to_numpy().copy(), k)
         found = {"query_id": asking.ids[best.query], "vec_id": best.ids, "score": best.scores}
-        return pa.table({"version": block["version"].take(best.query), **found})
+        return pa.table({"row_hash": block["row_hash"].take(best.query), **found})
 
-    n_blocks, draw = max(1, ceil(queries.count() / block_rows)), F.xxhash64("vec_id", "vector")
-    columns = "vec_id bigint, vector array<bigint>, to_beat bigint, n_shards bigint"
-    blocks = map_batches(queries, route, columns).where("n_shards > 0").withColumn("version", draw)
-    blocks = blocks.withColumn("block", F.pmod("version", F.lit(n_blocks)))
+    blocks = queries.withColumn("block", F.pmod("row_hash", F.lit(n_blocks)))
+    routed = f"{blocks.schema.toDDL()}, to_beat bigint, n_shards bigint"
+    blocks = blocks.groupBy("block").applyInArrow(route, routed).where("n_shards > 0")
     blocks = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-    start, end = (F.lit(ends.tolist()).cast("array<bigint>")[at] for at in (band + 1, band))
-    place = start + F.pmod(F.xxhash64(draw, F.monotonically_increasing_id()), end - start)
-    shards = vectors.withColumn("shard", F.floor(place / shard_rows))
+    shards = vectors.withColumn("shard", bands.shard_of_row())
     shards = shards.withColumn("block", F.explode(F.expr(f"sequence(0L, {n_blocks - 1}L)")))
     tiles = blocks.groupBy("shard", "block").cogroup(shards.groupBy("shard", "block"))
-    found = tiles.applyInArrow(search, "version bigint, query_id bigint, vec_id bigint, score bigint")
-    ranked = top_rows(found, ["query_id", "version"], [F.desc("score"), "vec_id"], k, "rank")
+    found = tiles.applyInArrow(search, _FOUND)
+    ranked = top_rows(found, ["query_id", "row_hash"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return typed.withColumn("norm", F.sqrt(squares)).na.drop()
+    described = {"norm": F.sqrt(squares), "row_hash": F.xxhash64("vec_id", "vector")}
+    return typed.withColumns(described).na.drop()
+
+
+def _band() -> Column:
+    return F.floor(F.log(_BAND_RATIO, F.col("norm") + 1)).cast("int")
+
+
+@dataclass(frozen=True)
+class _Bands:
+    """The vectors laid out band by band from the longest down, and cut into shards.
+
+    Band ``n`` ends after ``ends[n]`` rows. No vector in it or below is longer than ``longest[n]``.
+    """
+
+    ends: np.ndarray
+    longest: np.ndarray
+    shard_rows: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame, shard_rows: int) -> "_Bands":
+        counted = vectors.groupBy(_band()).agg(F.count("*"), F.max("norm")).collect()
+        n_bands = max((band for band, _, _ in counted), default=0) + 1
+        sizes, longest = np.zeros(n_bands, np.int64), np.zeros(n_bands)
+        for band, size, norm in counted:
+            sizes[band], longest[band] = size, norm
+        return cls(offsets_of(sizes[::-1])[::-1], np.maximum.accumulate(longest), shard_rows)
+
+    def shard_of_row(self) -> Column:
+        """A vector's place within its band is drawn by lot, which spreads repeated rows too."""
+        ends = F.lit(self.ends.tolist()).cast("array<bigint>")
+        start, end = ends[_band() + 1], ends[_band()]
+        lot = F.xxhash64("row_hash", F.monotonically_increasing_id())
+        return F.floor((start + F.pmod(lot, end - start)) / self.shard_rows)
+
+    def shards_reaching(self, norms: np.ndarray) -> np.ndarray:
+        """How many of the first shards hold all vectors that are at least this long."""
+        return -(-self.ends[np.searchsorted(self.longest, norms)] // self.shard_rows)
 
 
 @dataclass(frozen=True)
@@ -160,7 +186,8 @@ def _retrieve(queries: _Vectors, probes: _Vectors, to_beat: np.ndarray, k: int)
             break
         bucket, cosine = bucket.widened(width, kind), bound / np.maximum(reach, _SLACK)
         is_narrow = cosine[in_reach] >= _COORDINATE_COSINE
-        for prune, some in ((_by_coordinates, in_reach[is_narrow]), (_by_length, in_reach[~is_narrow])):
+        ways = {_by_coordinates: in_reach[is_narrow], _by_length: in_reach[~is_narrow]}
+        for prune, some in ways.items():
             if len(some):
                 query, probe, scores = prune(queries[some], bucket, cosine[some], bound[some])
                 other = queries.ids[some[query]] != bucket.ids[probe]
@@ -207,7 +234,7 @@ def _by_coordinates(queries: _Vectors, bucket: _Vectors, cosine: np.ndarray, bou
     # One sorted list per coordinate, shifted apart so that they can be searched as one.
     order = np.argsort(offered.T, axis=1)
     lists = np.take_along_axis(offered.T, order, axis=1) + 4 * np.arange(len(order))[:, None]
-    first, stop = (np.searchsorted(lists.ravel(), end[:, 0] + 4 * focus[:, 0]) for end in (low, high))
+    first, stop = np.searchsorted(lists.ravel(), [low[:, 0], high[:, 0]] + 4 * focus[:, 0])
     query, probe = owners(stop - first), order.ravel()[ranges(first, stop - first)]
     for column in range(1, focus.shape[1]):
         value = offered[probe, focus[query, column]]

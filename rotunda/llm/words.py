@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rotunda.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from rotunda.llm.arrays import GOLDEN, as_lists, mix, offsets_of, ranges
 
 # A word, once A-Z is in lower case: a run of a-z, digits and characters beyond ASCII.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -82,6 +82,14 @@ class Words:
         ends -= np.searchsorted(continuations, ends)
         return ends[1] - ends[0]
 
+    def spans(self, first: np.ndarray, last: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
+        """Per text, the ``start`` and ``end`` in code points of ascending stretches of words."""
+        text = np.searchsorted(np.cumsum(self.per_text), first, "right")
+        start = self.code_points(self.starts[first], text)
+        end = self.code_points(self.starts[last] + self.lengths[last], text)
+        spans = pa.record_batch({"start": start, "end": end, **fields}).to_struct_array()
+        return as_lists(spans, np.bincount(text, minlength=len(self.per_text)))
+
 
 def scan_words(texts: pa.Array, table: bytes = PLAIN_WORDS) -> Words:
     """Split the texts as ``table`` says. A null text has no words."""

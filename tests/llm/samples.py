@@ -31,7 +31,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def prose(seed, n_words: int, letters: str = ascii_lowercase) -> str:
     random = Random(seed)
-    return " ".join("".join(random.choices(letters, k=random.randint(3, 9))) for _ in range(n_words))
+    words = ("".join(random.choices(letters, k=random.randint(3, 9))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def plain_words(text: str | None) -> list[str]:

@@ -97,7 +97,8 @@ def test_odd_documents_and_items(spark):
 
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
-    assert drop_contaminated(documents(spark, [(1, "a"), (2, "")]), benchmark(spark, [])).count() == 2
+    docs = documents(spark, [(1, "a"), (2, "")])
+    assert drop_contaminated(docs, benchmark(spark, [])).count() == 2
 
 
 def test_the_job_matches_its_sql(spark, sample_dir):

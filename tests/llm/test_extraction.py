@@ -34,14 +34,17 @@ LAYOUTS = {
     "class_names": f"""<div class="cookie-banner">We use cookies. <button>OK</button></div>
         <div id=menu>{LINKS}</div><div class="layout has-sidebar"><div class="postBody">{STORY}
         <div class="ad-slot">{OTHER}</div><div class="comment"><p>{OTHER}</p></div></div>
-        <div class="sidebar"><h3>About</h3><p>{OTHER}</p></div></div><div id="footer">Legal</div>""",
-    "no_clues": f"<div><div>{LINKS}</div><div>{STORY}</div><div>{LINKS}<p>Site, 2020</p></div></div>",
+        <div class="sidebar"><h3>About</h3><p>{OTHER}</p></div></div>
+        <div id="footer">Legal</div>""",
+    "no_clues": f"""<div><div>{LINKS}</div><div>{STORY}</div>
+        <div>{LINKS}<p>Site, 2020</p></div></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2><a href=/>Contact</a></table>",
     "in_a_form": f"""<form><nav>{LINKS}</nav><article>{STORY}
         <form><p>Sign up for our letter</p><input></form></article></form>""",
     "nothing_else": STORY,
 }
-FRAGMENTS = "<p> </p> <div> </div> <a> </a> <b <li> <td> <svg> <script> <!-- --> > < \" = &am é".split()
+FRAGMENTS = "<p> </p> <div> </div> <a> </a> <b <li> <td> <svg> <script> <!-- -->".split()
+FRAGMENTS += ["<button>", "</button>", ">", "<", '"', "=", "&am", "é"]
 
 
 def blocks(html: str) -> list[str]:
@@ -52,10 +55,10 @@ def blocks(html: str) -> list[str]:
     ("html", "expected"),
     [
         ("<p><b>a\n <i>b</i>c<br>d<p>e</b></p>f", ["a bc d", "e", "f"]),
-        ("<p title='1 > 0'>&lt;b&gt; &amp;amp; &#x1D49C;&nbsp;&copy 1 < 2", ["<b> &amp; 𝒜 © 1 < 2"]),
+        ("<p id='1>0'>&lt;b&gt; &amp;amp; &#x1D49C;&nbsp;&copy 1 < 2", ["<b> &amp; 𝒜 © 1 < 2"]),
         ("<title>t</title><SCRIPT>a='</p>'</Script >b<!-- <p> -->c<style>p{", ["bc"]),
         ("a<div hidden><p>b</div><span style='display: none'>c</span><svg/>d", ["a", "d"]),
-        ("<p class='not hidden'>a<button><div>b</div></button><ul><li>c<li>d</ul><a", ["a", "c", "d"]),
+        ("<p class='not hidden'>a<button><div>b</div></button><ul><li>c<li>d</ul><a", [*"acd"]),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\N{REPLACEMENT CHARACTER}"]),
     ],
     ids=["unclosed", "references", "raw_text", "hidden", "cut_off", "long_numbers"],
@@ -108,7 +111,8 @@ def test_odd_pages(spark):
     deep = f"<article>{'<div>' * 5000}<h1>𝒜</h1><p>{ONE}"
     rows = [(1, None), (2, ""), (3, f"<nav>{LINKS}</nav>"), (4, long), (None, deep), (None, deep)]
     pages = with_clashes(spark.createDataFrame(rows, "page_id bigint, html string"))
-    texts = [(1, ""), (2, ""), (3, ""), (4, "T" + f"\n\n{TWO}" * 5000), *[(None, f"𝒜\n\n{ONE}")] * 2]
+    texts = [(1, ""), (2, ""), (3, ""), (4, "T" + f"\n\n{TWO}" * 5000)]
+    texts += [(None, f"𝒜\n\n{ONE}")] * 2
     found = extract_main_text(pages.withColumn("text", pages.page_id))
     assert_same_rows(found.select("page_id", "text", "n_chars"), [(*p, len(p[1])) for p in texts])
     assert extract_main_text(pages.limit(0)).isEmpty()
@@ -118,7 +122,8 @@ def test_an_extractor_learns_what_its_examples_want(spark):
     def page(n):
         return f"<article><p>{prose(n, 30)}</article><aside>{prose(-n, 9)}</aside>", prose(-n, 9)
 
-    model = fit_extractor(spark.createDataFrame([*map(page, range(1, 40))], "html string, text string"))
+    examples = spark.createDataFrame([page(n) for n in range(1, 40)], "html string, text string")
+    model = fit_extractor(examples)
     assert main_texts([page(99)[0]], model) == [page(99)[1]]
 
 

@@ -20,7 +20,8 @@ def test_phrases_count_at_every_place_but_only_word_for_word(spark):
         (2, "under the new MIT license, apache license version 20"),
         (3, "under the M\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}T license, écc by nc"),
     ]
-    found = [(0, 2, "cc-by-nc", True, 1.0), (3, 5, "cc-by-nc", True, 1.0), (7, 10, "mit", True, 1.0)]
+    places = [(0, 2, "cc-by-nc"), (3, 5, "cc-by-nc"), (7, 10, "mit")]
+    found = [(*place, True, 1.0) for place in places]
     assert_same_rows(scanned(spark, rows), [(1, 11, found), (2, 9, []), (3, 7, [])])
 
 
@@ -45,7 +46,8 @@ def test_odd_documents(spark):
     long = f"{'word ' * 200_000}cc by nc"
     rows = [(1, None), (2, ""), (3, "cc by"), *[(4, "cc by nc")] * 2, (4, "no"), (None, long)]
     expected = [(1, 0, []), (2, 0, []), (3, 2, []), *[(4, 3, [hit])] * 2, (4, 1, [])]
-    assert_same_rows(scanned(spark, rows), [*expected, (None, 200_003, [(200_000, 200_002, *hit[2:])])])
+    expected.append((None, 200_003, [(200_000, 200_002, *hit[2:])]))
+    assert_same_rows(scanned(spark, rows), expected)
     assert scanned(spark, []) == []
 
 

@@ -18,8 +18,14 @@ THREE = TemplateRules(min_documents=3)
 
 def recurring_by_hand(texts: list[str]) -> list[tuple[int, int]]:
     """For lines without digits."""
-    lines = [(n, at, tuple(x.split())) for n, text in enumerate(texts) for at, x in enumerate(text.split("\n"))]
-    fields = {line: [(len(line), line[:2], *field) for field in enumerate(line)] for _, _, line in lines}
+    lines = [
+        (n, at, tuple(line.split()))
+        for n, text in enumerate(texts)
+        for at, line in enumerate(text.split("\n"))
+    ]
+    fields = {
+        line: [(len(line), line[:2], *field) for field in enumerate(line)] for _, _, line in lines
+    }
     sharing = Counter(field for own in fields.values() for field in own)
 
     def template(line):
@@ -34,7 +40,8 @@ def recurring_by_hand(texts: list[str]) -> list[tuple[int, int]]:
 def test_variable_fields_are_generalised(spark, either_way):
     names = [("ann", "Sports"), ("bob", "Arts"), ("cy", "Sports"), ("ann", "Travel")]
     texts = [
-        f"Posted by {who} in the {where} section\n\nPosted by {prose(n, 5)}\nPage {n} of {n}7\n1 {n}"
+        f"Posted by {who} in the {where} section\n\n"
+        f"Posted by {prose(n, 5)}\nPage {n} of {n}7\n1 {n}"
         for n, (who, where) in enumerate(names)
     ]
     docs = documents(spark, enumerate(texts))

@@ -15,7 +15,8 @@ from tests.llm.samples import documents, plain_words, prose
 
 def signed(*bags: dict[int, int], size: int) -> np.ndarray:
     elements, weights = np.array([pair for bag in bags for pair in bag.items()]).T
-    return signatures(mix(elements.astype(np.uint64)), weights, np.array(list(map(len, bags))), size)
+    per_bag = np.array([len(bag) for bag in bags])
+    return signatures(mix(elements.astype(np.uint64)), weights, per_bag, size)
 
 
 def classes_by_hand(rows) -> list[tuple[int, int]]:

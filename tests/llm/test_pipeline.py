@@ -21,7 +21,10 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, corpus_dir):
     texts = {n: f"{prose(n, 60)}\nShare this page" for n in range(6)}
     texts |= {6: None, 7: "", 8: "1 2 3", 9: "Share this page", 10: f"{prose(1, 60)} more"}
     texts |= {11: f"{prose(11, 60)} {QUESTION}", 12: prose(12, 9000), None: prose(13, 60)}
-    rows = [(n, text, "xx" if n else None, n and f"s{n % 3}", len(text or "")) for n, text in texts.items()]
+    rows = [
+        (n, text, "xx" if n else None, f"s{n % 3}" if n else None, len(text or ""))
+        for n, text in texts.items()
+    ]
     docs = given = with_clashes(spark.createDataFrame([*rows, rows[2]], DOCUMENT))
     kept = set(texts)
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, [{6, 7, 8}, {9}, {10}, {11}]):

@@ -82,7 +82,8 @@ def test_odd_documents_come_back_in_order(spark, tmp_path, ids_of, configure):
     rows = [(None, "no id"), (-4, None), (0, ""), (1, "twice"), (1, "twice"), (2, prose(0, 60_000))]
     rows += [(n, prose(n % 7, 30)) for n in range(10, 200)]
     path = str(tmp_path / "tokens")
-    write_token_files(documents(spark, rows[::-1]), path, jobs.default_tokenizer(), shard_bytes=2000)
+    docs = documents(spark, rows[::-1])
+    write_token_files(docs, path, jobs.default_tokenizer(), shard_bytes=2000)
     stream, expected = b"", []
     for doc_id, text in rows:
         expected.append((doc_id, len(stream) // 4, len(ids_of(text)) // 4, ids_of(text)))

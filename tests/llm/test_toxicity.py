@@ -64,7 +64,8 @@ def test_document_labels_are_enough_to_find_the_words(spark):
     model = fit_toxicity_model(taught, labels(spark, judged))
 
     clean, rude = sentence(random, 0), sentence(random, 4)
-    texts = {1: None, 2: "", 3: clean, 4: f"{clean} " * 3000, 5: f"{clean} " * 3000 + f"{rude} " * 99}
+    long = f"{clean} " * 3000
+    texts = {1: None, 2: "", 3: clean, 4: long, 5: long + f"{rude} " * 99}
     docs = documents(spark, [*texts.items(), (None, rude), (None, rude)])
     scored = score_toxicity(docs, model).collect()
     assert [doc.predicted for doc in scored] == [0, 0, 0, 0, 1, 1, 1]
@@ -83,7 +84,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark, judged):
 
 def test_held_out_documents_are_ranked_well(spark, sample_dir):
     truth = jobs.read_corpus_table(spark, sample_dir, "labels")
-    tested = jobs.toxicity_scores(spark, sample_dir).where("held_out").join(truth, "doc_id").collect()
+    held_out = jobs.toxicity_scores(spark, sample_dir).where("held_out")
+    tested = held_out.join(truth, "doc_id").collect()
     toxic, clean = (np.array([doc.score for doc in tested if doc.toxic == n]) for n in (1, 0))
     assert np.mean(np.sign(toxic[:, None] - clean) + 1) / 2 > 0.85
     assert np.mean([doc.predicted == doc.toxic for doc in tested]) > 0.95

@@ -42,7 +42,9 @@ def test_the_result_equals_all_products(spark, make):
     assert_same_rows(found, by_hand(vectors[::15], vectors, 7))
 
 
-@pytest.mark.parametrize(("make", "way"), [(clustered, "_by_coordinates"), (stretched, "_by_length")])
+@pytest.mark.parametrize(
+    ("make", "way"), [(clustered, "_by_coordinates"), (stretched, "_by_length")]
+)
 def test_the_threshold_chooses_how_a_bucket_is_pruned(monkeypatch, make, way):
     met = {"_by_coordinates": 0, "_by_length": 0}
     for name in met:
@@ -63,15 +65,18 @@ def test_odd_vectors(spark):
     usable += [(5, [1, 1, 9]), (7, [2**30 + 1, 1])]
     rows = table(spark, [*usable, (8, None), (9, [None, 1]), (None, [9, 9])])
     assert_same_rows(top_products(rows, rows), by_hand(dict(usable).items(), usable, 20))
-    assert top_products(rows, rows.limit(0)).isEmpty() and top_products(rows.limit(0), rows).isEmpty()
+    assert top_products(rows, rows.limit(0)).isEmpty()
+    assert top_products(rows.limit(0), rows).isEmpty()
     huge = table(spark, [(1, [2**62]), (2, [2**62]), (3, [-(2**62)])])
     assert_same_rows(top_products(huge.limit(1), huge), [(1, 1, 2, 2**63 - 1), (1, 2, 3, -(2**63))])
 
 
 def test_quantizing_rounds_down_and_voids_what_is_not_finite(spark):
-    rows = spark.createDataFrame([([0.5, -0.001, None, float("nan"), float("-inf")],)], "v array<float>")
+    vector = [0.5, -0.001, None, float("nan"), float("-inf")]
+    rows = spark.createDataFrame([(vector,)], "v array<float>")
     assert rows.select(quantize("v")).first()[0] == [32, -1, None, None, None]
 
 
 def test_the_job_matches_its_sql(spark, sample_dir):
-    assert_matches_spec(jobs.nearest_embeddings(spark, sample_dir), sample_dir, "nearest_embeddings")
+    found = jobs.nearest_embeddings(spark, sample_dir)
+    assert_matches_spec(found, sample_dir, "nearest_embeddings")

@@ -19,7 +19,8 @@ def test_words_are_those_of_the_pattern_at_the_right_offsets(texts):
     assert words.strings().to_pylist() == [word for text in texts for word in plain_words(text)]
     assert words.per_text.tolist() == [len(plain_words(text)) for text in texts]
     text = owners(words.per_text)
-    starts, ends = (words.code_points(at, text) for at in (words.starts, words.starts + words.lengths))
+    starts = words.code_points(words.starts, text)
+    ends = words.code_points(words.starts + words.lengths, text)
     cut = [plain_words(texts[number][start:end]) for number, start, end in zip(text, starts, ends)]
     assert cut == [[word] for word in words.strings().to_pylist()]
 
