@@ -1,6 +1,7 @@
 """Reading strict JSON out of a text column, and writing rows as strict JSON."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ STRICT_JSON = {
     "maxStringLen": str(2**31 - 1),
 }
 
+_SEAL = f"seal_{uuid4().hex}"
+
 
 def parsed_once(parse: Column) -> Column:
     """The value as a generator of exactly one row, for use at the top of a ``select``.
@@ -28,15 +31,18 @@ def json_object(text: Column, fields: str) -> Column:
     """Parse text that is exactly one well-formed JSON object; anything else gives null.
 
     ``fields`` is DDL such as ``id: bigint, tags: array<string>``; other fields are skipped.
-    ``from_json`` alone stops reading after the first value, so the text is parsed as the sole
-    item of a list, which also catches trailing rubbish. The result is ``parsed_once``.
+    ``from_json`` alone stops reading after the first value, so the text is parsed as the first of
+    two items of a list, which also catches trailing rubbish. The list and its second item go by a
+    name that no text can guess, so a text cannot pass by closing them itself. The result is
+    ``parsed_once``.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    schema = f"struct<items: array<struct<{fields}>>, complete: boolean, unreadable: string>"
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"struct<{_SEAL}: array<struct<{fields}, {_SEAL}: boolean>>, unreadable: string>"
 
     def sole_item(frame: Column) -> Column:
-        intact = frame["complete"] & frame["unreadable"].isNull()
-        return F.when(intact & (F.array_size(frame["items"]) == 1), F.get(frame["items"], 0))
+        items = frame[_SEAL]
+        is_sealed = (F.array_size(items) == 2) & F.get(items, 1)[_SEAL]
+        return F.when(is_sealed & frame["unreadable"].isNull(), F.get(items, 0).dropFields(_SEAL))
 
     frames = F.array(F.from_json(framed, schema, STRICT_JSON))
     return parsed_once(F.transform(frames, sole_item)[0])

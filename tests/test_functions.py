@@ -130,6 +130,8 @@ def test_only_one_whole_object_is_a_json_object(spark):
     # Deliberately corrupted bodies, made up for this test.
     broken = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}}', '{"a":1', "{'a':1}"]
     broken += ['[{"a":1}]', '{"a":1,}', '{"b":NaN}', '{"a":1}]}', "null", "5", "", "<html>", None]
+    broken += ['{"a":1}],"x":[1', '{"a":1}],"complete":true} junk', '{}],"items":[{"a":1}']
+    broken += ['{"a":1},{}]} ', '{"a":1},{}],"x":[{}']
     whole = {' {"a":1,"b":[{}]}\n': (1,), "{}": (None,)}
     check(spark, lambda body: json_text.json_object(body, "a: int"), whole | dict.fromkeys(broken))
 
