@@ -39,7 +39,8 @@ def merge_bills(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
 def merge_positions(warehouse: Warehouse, entries: DataFrame, known: DataFrame) -> DataFrame:
     """Merge a load of the position sheet into the table of positions, and return that table.
 
-    An entry on a bill that is not among the ``known`` bill keys is kept, but flagged.
+    An entry on a bill that is not among the ``known`` bill keys is kept, but flagged until a merge
+    finds that its bill has arrived.
     """
     flaw = F.when(empty_to_null("bill_key").isNull(), "no_bill_number").when(
         ~F.col("stance").isin(*STANCES), "unknown_stance"
@@ -54,7 +55,10 @@ def merge_positions(warehouse: Warehouse, entries: DataFrame, known: DataFrame)
         F.col("known_bill").isNotNull().alias("known_bill"),
         flaw.alias(REASON),
     )
-    return merge_newest(warehouse, POSITIONS, load, BILL, POSITION_ORDER)
+    stored = merge_newest(warehouse, POSITIONS, load, BILL, POSITION_ORDER)
+    arrived = stored.where(~F.col("known_bill")).join(known, list(BILL), "left_semi")
+    warehouse.patch(POSITIONS, arrived.withColumn("known_bill", F.lit(True)), BILL)
+    return warehouse.read(POSITIONS)
 
 
 def known_bill_keys(versions: DataFrame) -> DataFrame:

@@ -43,6 +43,15 @@ def test_an_invalid_or_older_position_changes_nothing(spark, warehouse):
     assert_same_rows(reasons, [("unknown_stance",), ("no_bill_number",)])
 
 
+def test_a_position_is_on_a_known_bill_once_the_bill_arrives(spark, warehouse):
+    entries = table(spark, "bill_positions", {"bill_number": "AB 1"}, {"bill_number": "AB 2"})
+    known = upserts.known_bill_keys(table(spark, "bill_versions", {"number": "AB1"}))
+    upserts.merge_positions(warehouse, entries, known.limit(0))
+    for load in (entries.limit(0), entries):
+        stored = upserts.merge_positions(warehouse, load, known)
+        assert_same_rows(stored.select("bill_key", "known_bill"), [("AB1", True), ("AB2", False)])
+
+
 def test_an_empty_list_removes_every_bill_and_a_failed_one_none(spark):
     bodies = [
         masterlist(climate_bill(1, "AB1", status=1)),
