@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotunda.keys import BILL, PERSON, SCOPE
-from rotunda.operators.joins import lookup
+from rotunda.operators.joins import lookup, probable_matches
 from rotunda.operators.pairs import closest_partners
-from rotunda.operators.ranking import latest, with_rank
+from rotunda.operators.ranking import latest, once_each, with_rank
 from rotunda.sinks.scratch import materialize
 from rotunda.sources.archive import (
     climate,
@@ -15,6 +15,7 @@ from rotunda.sources.archive import (
     distinct_roll_calls,
     explode_votes,
     on_bills,
+    with_bill_key,
     with_sides,
 )
 from rotunda.sources.committees import on_allowlist
@@ -30,10 +31,14 @@ def scorecard(roll_calls: DataFrame, positions: DataFrame) -> DataFrame:
     """
     wanted = F.when(F.col("stance") == "support", 1).when(F.col("stance") == "oppose", -1)
     stances = current_positions(positions).select(*BILL, wanted.alias("wanted")).na.drop()
-    passages = on_bills(roll_calls.where(F.col("motion") == "passage"), stances, "wanted")
-    deciding = latest(with_sides(passages), [*BILL, "chamber"], ["voted_at", "roll_call_id"])
+    passages, call = roll_calls.where(F.col("motion") == "passage"), ["roll_call_id"]
+    # The deciding roll calls are chosen on narrow columns, and only their votes are then fetched.
+    last = latest(with_bill_key(passages), [*BILL, "chamber"], ["voted_at", *call])
+    deciding = materialize(lookup(last, stances, BILL).select(*call, "wanted"))
+    likely = probable_matches(passages.select(*call, *SCOPE, "votes"), deciding, call)
+    votes = once_each(likely, call)
     tallies = (
-        explode_votes(deciding, *SCOPE, "wanted")
+        explode_votes(with_sides(votes.join(deciding, call)), *SCOPE, "wanted")
         .groupBy(*PERSON)
         .agg(
             F.count("*").alias("scored_votes"),

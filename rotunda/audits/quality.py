@@ -11,7 +11,9 @@ from rotunda.functions.bills import STATUSES, bill_key
 from rotunda.functions.json_text import json_record
 from rotunda.functions.times import calendar_date
 from rotunda.keys import BILL, PERSON, SCOPE
-from rotunda.operators.joins import lookup
+from rotunda.operators.joins import lookup, probable_matches
+from rotunda.operators.ranking import once_each
+from rotunda.sinks.scratch import materialize
 from rotunda.sources.archive import with_bill_key
 
 CHECKS = {
@@ -70,12 +72,15 @@ def _check_bills(archive: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _check_sponsorships(archive: Mapping[str, DataFrame]) -> DataFrame:
-    sponsorships = archive["sponsorships"]
-    rows = sponsorships.groupBy(*sponsorships.columns).count()
-    rows = rows.withColumn("bill_key", bill_key("bill_number"))
+    """The largest table is tested on its keys alone, and only failing rows are fetched whole."""
+    sponsorships, row_id = archive["sponsorships"], ["sponsorship_id"]
+    rows = sponsorships.groupBy(*row_id, *PERSON, bill_key("bill_number").alias("bill_key")).count()
     rows = _count_matches(rows, with_bill_key(archive["bill_versions"], "number"), BILL, "versions")
     rows = _count_matches(rows, archive["legislators"], PERSON, "roster_rows")
-    return rows.withColumns(
+    failing = rows.where("count > 1 OR versions = 0 OR roster_rows = 0")
+    failing = materialize(failing.select(*row_id, "count", "versions", "roster_rows"))
+    whole = once_each(probable_matches(sponsorships, failing, row_id), row_id)
+    return whole.join(failing, row_id).withColumns(
         {
             "sponsorship_copy": F.col("count") - 1,
             "sponsorship_without_bill": F.when(F.col("versions") == 0, F.col("count")),

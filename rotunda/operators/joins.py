@@ -9,6 +9,8 @@ from rotunda.sinks.scratch import materialize
 
 # This many rows of a few keys each make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
+# The 64-bit words of a Bloom filter. It lets one row in twelve through at ten million keys.
+FILTER_WORDS = 1 << 20
 
 
 def lookup(
@@ -28,10 +30,7 @@ def lookup(
 
     ``how`` is an inner or a left join of any kind. Key columns must have equal types.
     """
-    ours, theirs = dict(rows.dtypes), dict(table.dtypes)
-    unlike = [name for name in on if ours[name] != theirs[name]]
-    if unlike:
-        raise TypeError(f"the two sides differ in the type of {unlike}")
+    _check_same_types(rows, table, on)
     renamed = {name: f"_their_{name}" for name in on}
     conditions = [F.xxhash64(*renamed) == F.xxhash64(*renamed.values())]
     for left, right in renamed.items():
@@ -49,6 +48,23 @@ def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> Dat
     return F.broadcast(stored) if counted.get["rows"] <= max_rows else stored
 
 
+def probable_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All ``rows`` that match one of the ``keys``, and few others, without shuffling them.
+
+    What is broadcast is a Bloom filter of fixed size, so more keys only make it less selective.
+    Use it to thin out wide rows before the exact join. Key columns must have equal types.
+    """
+    _check_same_types(rows, keys, on)
+    hashed = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(hashed, 12), F.lit(FILTER_WORDS))
+    places = (F.shiftright(hashed, skipped).bitwiseAND(63) for skipped in (0, 6))
+    one, other = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = one.bitwiseOR(other)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits]
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+
+
 def attach_matches(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join in which it is ``table`` that may have the hot key.
 
@@ -75,3 +91,10 @@ def salted_join(
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return spread.join(repeated, [*on, "_salt"]).drop("_salt")
+
+
+def _check_same_types(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> None:
+    ours, theirs = dict(rows.dtypes), dict(table.dtypes)
+    unlike = [name for name in on if ours[name] != theirs[name]]
+    if unlike:
+        raise TypeError(f"the two sides differ in the type of {unlike}")

@@ -18,6 +18,11 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return top_rows(rows, key, [F.desc(name) for name in order], 1, "_newest").drop("_newest")
 
 
+def once_each(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    """Drop copies, which are rows with the same ``row_id``, in each task and then across them."""
+    return latest(rows, row_id, row_id)
+
+
 def top_rows(
     rows: DataFrame,
     key: Sequence[str],
