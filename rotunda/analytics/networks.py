@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotunda.keys import CHAMBER, SCOPE
@@ -22,14 +22,15 @@ def sponsor_pairs(
     bills: DataFrame, sponsorships: DataFrame, min_shared: int = MIN_SHARED_BILLS
 ) -> DataFrame:
     """The pairs of a session's legislators who repeatedly sponsor climate bills together."""
-    pairs = shared_items(_sponsor_links(climate(bills), sponsorships), SCOPE, min_shared)
-    return pairs.select(
+    links = materialize(_sponsor_links(climate(bills), sponsorships).drop("leads"))
+    of_either = F.col("items_a") + F.col("items_b") - F.col("shared")
+    return shared_items(links, SCOPE, min_shared).select(
         *SCOPE,
         F.col("member_a").alias("person_a"),
         F.col("member_b").alias("person_b"),
         F.col("shared").alias("shared_bills"),
         F.col("weighted").alias("shared_passed"),
-        (F.col("shared") / _bills_of_either()).alias("overlap"),
+        (F.col("shared") / of_either).alias("overlap"),
     )
 
 
@@ -41,9 +42,7 @@ def coalitions(
 ) -> DataFrame:
     """Each state's sponsors, grouped by chains of frequent joint sponsorship."""
     links = materialize(_sponsor_links(climate(bills), sponsorships))
-    shared = F.col("shared") * min_overlap.denominator
-    is_close = shared >= _bills_of_either() * min_overlap.numerator
-    close = shared_items(links, STATE, min_shared).where(is_close)
+    close = shared_items(links, STATE, min_shared, min_overlap=min_overlap)
     # Each close pair becomes an item with two members.
     numbered = close.withColumn("item", F.monotonically_increasing_id())
     member = F.explode(F.array("member_a", "member_b")).alias("member")
@@ -133,7 +132,3 @@ def _sponsor_links(bills: DataFrame, sponsorships: DataFrame) -> DataFrame:
         F.col("is_primary").alias("leads"),
         F.col("is_passed").cast("int").alias("weight"),
     )
-
-
-def _bills_of_either() -> Column:
-    return F.col("items_a") + F.col("items_b") - F.col("shared")

@@ -5,8 +5,8 @@ neighbours. The algorithms step through the items, so they never list the pairs
 are read more than once, so materialize them.
 
 An iteration across the cluster costs several shuffles, so a graph that is measured to fit one
-task is solved there in a single pass. Larger graphs iterate as joins and aggregations, with each
-step written to shared scratch space. Both ways run until they converge.
+task is solved there in a single pass. Larger graphs iterate as joins and aggregations, with their
+progress written to shared scratch space. Both ways run until they converge.
 """
 
 from collections.abc import Sequence
@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 
 from rotunda.operators.groups import by_group_size, within_groups
 from rotunda.operators.joins import lookup
-from rotunda.sinks.scratch import materialize
+from rotunda.sinks.scratch import materialize, scratch_folder
 
 # Following an item with up to this many leaders can be counted as following each of them.
 FEW_LEADERS = 4
+# Across the cluster, scores are written to shared scratch space after this many steps.
+STEPS_PER_CHECKPOINT = 12
+# A node with more edges than this shares them out among relays.
+EDGES_PER_NODE = 100_000
 
 
 def connected_components(links: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -112,16 +116,28 @@ def hops_from_sources(links: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _search_by_level(links: DataFrame, group: Sequence[str]) -> DataFrame:
-    member, item = [*group, "member"], [*group, "item"]
-    sources = links.where("is_source").select(*member).distinct()
-    reached = materialize(sources.withColumn("hops", F.lit(0)))
-    for step in count():
-        frontier = reached.where(F.col("hops") == step)
-        if frontier.isEmpty():
-            return reached
+    """Write only each level's new members, and shed their links once those are worth a rewrite.
+
+    A level's neighbours lie in the level before, in itself or in the next, so only two levels are
+    needed to tell who is new.
+    """
+    spark, member, item = links.sparkSession, [*group, "member"], [*group, "item"]
+    folder, met = scratch_folder(spark), links.where("is_source").select(*member).distinct()
+    before, waiting, passed = met.limit(0), links.select(*member).distinct().count(), 0
+    reached = spark.read.schema(met.withColumn("hops", F.lit(0)).schema)
+    for hops in count():
+        counted = Observation()
+        met.observe(counted, F.count("*").alias("rows")).write.parquet(f"{folder}/hops={hops}")
+        if not counted.get["rows"]:
+            return reached.parquet(folder)
+        frontier = spark.read.schema(met.schema).parquet(f"{folder}/hops={hops}")
         touched = lookup(links, frontier, member, "left_semi").select(*item).distinct()
-        met = lookup(links, touched, item, "left_semi").select(*member, F.lit(step + 1))
-        reached = materialize(reached.union(met).groupBy(*member).agg(F.min("hops").alias("hops")))
+        passed += counted.get["rows"]
+        if 4 * passed >= waiting:
+            links = materialize(lookup(links, reached.parquet(folder), member, "left_anti"))
+            waiting, passed = waiting - passed, 0
+        met = lookup(links, touched, item, "left_semi").select(*member).distinct()
+        met, before = met.join(frontier.union(before), member, "left_anti"), frontier
 
 
 def pagerank(
@@ -179,47 +195,111 @@ def _pool_by_leader(links: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _walk(links: DataFrame, group: Sequence[str], damping: float, tolerance: float) -> DataFrame:
-    member, item = [*group, "member"], [*group, "item"]
-    leading = links.where("leads").select(*member, "item")
-    following = lookup(links.where(~F.col("leads")), leading.groupBy(*item).count(), item)
+    """Pass scores along edges that stay cached where they are, so that a step is one shuffle."""
+    node = [*group, "node"]
+    stored = materialize(_edges(links, group, damping))
+    edges = stored.repartition(*node).sortWithinPartitions(*node).persist()
+    scores = stored.where(F.col("node") == F.col("target")).select(*node, F.lit(1.0).alias("score"))
+    passed_on = F.sum(F.col("share") * F.col("score") + F.col("base")).alias("score")
+    for stretch in count():
+        later = scores
+        for _ in range(STEPS_PER_CHECKPOINT):
+            arriving = edges.hint("merge").join(later, node)
+            later = arriving.groupBy(*group, F.col("target").alias("node")).agg(passed_on)
+        both = later.join(scores.withColumnRenamed("score", "earlier"), node)
+        # The slowest errors shrink by exactly the damping, so they can be cancelled once the others
+        # have faded. See Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003.
+        slowest = damping**STEPS_PER_CHECKPOINT if stretch in (2, 4) else 0
+        score = (F.col("score") - slowest * F.col("earlier")) / (1 - slowest)
+        moved, change = Observation(), F.abs(1 - F.try_divide("earlier", "score"))
+        both = both.observe(moved, F.max(change).alias("most"))
+        scores = materialize(both.select(*node, score.alias("score")))
+        if moved.get["most"] <= tolerance * STEPS_PER_CHECKPOINT:
+            break
+    edges.unpersist()
+    members = scores.where(F.col("node").startswith("m"))
+    totals = members.groupBy(*group).agg(F.sum("score").alias("total"))
+    member, rank = F.substr("node", F.lit(2)).alias("member"), F.col("score") / F.col("total")
+    return lookup(members, totals, group).select(*group, member, rank.alias("pagerank"))
+
+
+def _edges(links: DataFrame, group: Sequence[str], damping: float) -> DataFrame:
+    """The walk as edges on which a ``node`` gives a ``share`` of its score to a ``target``.
+
+    A node's name starts with its kind. Besides the members (m), an item with several leaders is a
+    node (i), and so is each relay (r) that takes over a bounded part of a busy node's edges. An
+    edge from every node to itself brings its ``base`` score.
+    """
+    member, item, node = [*group, "member"], [*group, "item"], [*group, "node"]
+    as_member, as_item = F.concat(F.lit("m"), "member"), F.concat(F.lit("i"), "item")
+    leading = links.where("leads")
+    heads = leading.groupBy(*item).agg(F.count("*").alias("count"), F.min(as_member).alias("sole"))
+    following = lookup(links.where(~F.col("leads")), heads, item)
     out_weight = F.sum(F.col("times") * F.col("count")).alias("out_weight")
-    share = (damping * F.col("times") / F.col("out_weight")).alias("share")
     following = lookup(following, following.groupBy(*member).agg(out_weight), member)
-    following = materialize(following.select(*member, "item", share))
-
-    scores, change = links.select(*member).distinct().withColumn("score", F.lit(1.0)), 1.0
-    while change > tolerance:
-        leaving = lookup(following, scores, member)
-        flows = leaving.groupBy(*item).agg(F.sum(F.col("share") * F.col("score")).alias("flow"))
-        arriving = lookup(leading, flows, item).select(*member, "flow")
-        step = arriving.unionByName(scores, allowMissingColumns=True).groupBy(*member)
-        score = 1 - damping + F.coalesce(F.sum("flow"), F.lit(0.0))
-        step = step.agg(score.alias("score"), F.abs(1 - F.max("score") / score).alias("change"))
-        moved = Observation()
-        scores = materialize(step.observe(moved, F.max("change").alias("most")).drop("change"))
-        change = moved.get["most"]
-    totals = scores.groupBy(*group).agg(F.sum("score").alias("total"))
-    rank = F.col("score") / F.col("total")
-    return lookup(scores, totals, group).select(*member, rank.alias("pagerank"))
-
-
-def distinct_followers(links: DataFrame, group: Sequence[str]) -> DataFrame:
+    target = F.when(F.col("count") == 1, F.col("sole")).otherwise(as_item)
+    handed_on = damping * F.col("times") / F.col("out_weight")
+    onward = following.select(*group, as_member, target, handed_on)
+    fanning = lookup(leading, heads.where(F.col("count") > 1), item, "left_semi")
+    edges = onward.union(fanning.select(*group, as_item, as_member, F.lit(1.0)))
+    edges = materialize(edges.toDF(*node, "target", "share"))
+
+    relays = edges.groupBy(*node).agg(F.ceil(F.count("*") / EDGES_PER_NODE).alias("relays"))
+    relay = F.concat_ws(" ", F.lit("r"), F.pmod(F.xxhash64("target"), "relays"), "node")
+    direct = F.array(F.struct("node", "target", "share"))
+    inbound = F.struct("node", relay.alias("target"), F.lit(1.0).alias("share"))
+    legs = F.array(inbound, F.struct(relay.alias("node"), "target", "share"))
+    legs = F.inline(F.when(F.col("relays") > 1, legs).otherwise(direct))
+    share = F.when(F.col("target").startswith("r"), 1.0).otherwise(F.sum("share")).alias("share")
+    edges = lookup(edges, relays, node).select(*group, legs).groupBy(*node, "target").agg(share)
+
+    nodes = edges.select(*node).union(links.select(*group, as_member)).distinct()
+    base = F.when(F.col("node").startswith("m"), 1 - damping).otherwise(0.0)
+    return edges.withColumn("base", F.lit(0.0)).union(nodes.select(*node, "node", F.lit(0.0), base))
+
+
+def distinct_followers(links: DataFrame, group: Sequence[str], crowd: int = 16) -> DataFrame:
     """Count, for each ``member`` who leads an item, the distinct ``followers`` of their items.
 
-    The followers of a member's most followed item are counted without being listed, so an item
-    with very many leaders and followers costs linear work.
+    Leaders and followers are paired only on items where one of the two are at most ``crowd``. The
+    followers of the other items are counted without being listed.
     """
     member, item = [*group, "member"], [*group, "item"]
-    following = links.where(~F.col("leads")).select(*item, F.col("member").alias("follower"))
-    leading = links.where("leads").select(*member, "item")
-    largest = (
-        lookup(leading, following.groupBy(*item).count(), item)
-        .groupBy(*member)
-        .agg(F.max(F.struct("count", "item")).alias("largest"))
-    )
-    largest = materialize(largest)
-    other_items = lookup(leading, largest, member).where(F.col("item") != F.col("largest.item"))
-    others = lookup(following, other_items, item).select(*member, "largest.item", "follower")
-    further = lookup(others.distinct(), following, [*item, "follower"], "left_anti")
-    counts = largest.select(*member, "largest.count").union(further.select(*member, F.lit(1)))
-    return counts.groupBy(*member).agg(F.sum("count").alias("followers"))
+    fewer = F.least(F.count_if("leads"), F.count_if(~F.col("leads"))).alias("fewer")
+    crowded = links.groupBy(*item).agg(fewer).where(F.col("fewer") > crowd)
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        following = rows.where(~F.col("leads")).select(*item, F.col("member").alias("follower"))
+        return rows.where("leads").select(*member, "item"), following
+
+    def paired(rows: DataFrame) -> DataFrame:
+        leading, following = sides(rows)
+        return lookup(following, leading, item).select(*member, "follower").distinct()
+
+    if crowded.isEmpty():
+        return paired(links).groupBy(*member).agg(F.count("*").alias("followers"))
+    crowded = materialize(crowded)
+    pairs = materialize(paired(lookup(links, crowded, item, "left_anti")))
+    leading, following = sides(materialize(lookup(links, crowded, item, "left_semi")))
+    twice = lookup(lookup(pairs, leading, member), following, [*item, "follower"], "left_semi")
+    further = lookup(pairs, twice, [*member, "follower"], "left_anti").select(*member, F.lit(1))
+    counts = _followers_in_crowds(leading, following, group).union(further)
+    return counts.groupBy(*member).agg(F.sum("followers").alias("followers"))
+
+
+def _followers_in_crowds(
+    leading: DataFrame, following: DataFrame, group: Sequence[str]
+) -> DataFrame:
+    """People with the same items form a class, and it is classes that are paired."""
+
+    def classes(rows: DataFrame, person: str, name: str) -> tuple[DataFrame, DataFrame]:
+        digest = F.concat_ws(" ", *(F.bit_xor(F.xxhash64("item", F.lit(salt))) for salt in (0, 1)))
+        people = materialize(rows.groupBy(*group, person).agg(digest.alias(name)))
+        items = lookup(rows, people, [*group, person]).groupBy(*group, name, "item")
+        return people, items.agg(F.count("*").alias(f"{name}_size"))
+
+    leaders, led = classes(leading, "member", "leaders")
+    _, followed = classes(following, "follower", "audience")
+    met = lookup(followed, led, [*group, "item"]).drop("item").distinct()
+    reach = met.groupBy(*group, "leaders").agg(F.sum("audience_size").alias("followers"))
+    return lookup(leaders, reach, [*group, "leaders"]).select(*group, "member", "followers")

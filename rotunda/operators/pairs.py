@@ -1,30 +1,48 @@
 """How much two members of a group have in common, as a blocked matrix product.
 
 A self-join on the item would make a row for every pair of members on every item. Instead the
-item-by-member matrix is cut into tiles of bounded size, each tile is multiplied inside a task,
-and only totals per pair leave it.
+members are cut into blocks, and the links of two blocks form a *tile*, which is multiplied inside a
+task. A tile with too many links is multiplied in parts whose matrices are added up. Only then are
+pairs listed, and only the wanted ones.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
+from functools import partial
+from math import ceil
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotunda.operators.groups import by_group_size, within_groups
+from rotunda.operators.groups import by_group_size
 from rotunda.operators.joins import lookup
 from rotunda.operators.ranking import top_rows
 from rotunda.operators.sequences import number_rows
 from rotunda.sinks.scratch import materialize
 
+# The task code below is sent along with the job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PAIR = """member_a string, member_b string, items_a bigint, items_b bigint,
+    shared bigint, weighted bigint"""
+_TALLY = "members array<struct<member: string, block: bigint, items: bigint>>, totals binary"
+
 
 @dataclass(frozen=True)
 class TileSize:
-    """A tile is one or two blocks of this many members, by a slab of about this many items."""
+    """What bounds a task: the ``members`` of a block, the ``links`` of a part of a tile, the
+    ``items`` multiplied at a time, and the ``parts`` added at a time."""
 
-    items: int = 4096
     members: int = 512
+    links: int = 1_000_000
+    items: int = 4096
+    parts: int = 8
 
 
 def shared_items(
@@ -33,6 +51,7 @@ def shared_items(
     at_least: int = 2,
     tile: TileSize = TileSize(),
     closest: int | None = None,
+    min_overlap: Fraction = Fraction(0),
 ) -> DataFrame:
     """Find the pairs of a group's members that share ``at_least`` items, two or more.
 
@@ -41,20 +60,26 @@ def shared_items(
     their own ``items_a`` and ``items_b``, the number of ``shared`` items, and ``weighted``: the
     sum over those of the two weights' product.
 
-    With ``closest``, a tile holds back the pairs that it can see are among neither member's
-    best that many, in the order of ``closest_partners``.
+    The shared items must also be ``min_overlap`` of those that either member has. With ``closest``,
+    a tile holds back the pairs that it can see are among neither member's best that many, in the
+    order of ``closest_partners``.
     """
     if at_least < 2:
         raise ValueError("pairs that share a single item are all pairs; ask for two or more")
+    choose = partial(_wanted_pairs, at_least=at_least, closest=closest, min_overlap=min_overlap)
+    one_block = {"block": F.lit(0).cast("bigint"), "items": F.lit(None).cast("bigint")}
+
+    def as_one_tile(part: DataFrame) -> DataFrame:
+        cells = part.withColumns(one_block)
+        return _per_key(cells, group, lambda rows: choose(_multiply(rows, tile)), _PAIR)
+
     too_wide = F.approx_count_distinct("member", 0.1) > tile.members
-    too_tall = F.approx_count_distinct("item", 0.1) > tile.items
-    one_tile = {"block": F.lit(0), "popular": F.lit(None).cast("int"), "is_whole": F.lit(True)}
     return by_group_size(
-        links,
+        links.select(*group, "member", "item", "weight"),
         group,
-        lambda part: _multiply(part.withColumns(one_tile), group, at_least, closest),
-        lambda part: _multiply_in_tiles(part, group, at_least, tile, closest),
-        also_large=too_wide | too_tall,
+        as_one_tile,
+        lambda part: _in_tiles(part, group, at_least, tile, choose).drop("low", "high"),
+        also_large=too_wide | (F.count("*") > tile.links),
     )
 
 
@@ -72,111 +97,150 @@ def closest_partners(
     return top_rows(pairs, [*group, "member"], order, limit)
 
 
-def _multiply(
-    cells: DataFrame, tile_key: Sequence[str], at_least: int, closest: int | None
-) -> DataFrame:
-    """Multiply each tile by its transpose. One with two blocks only pairs members across them.
-
-    A tile ``is_whole`` if its blocks have no other slab. With its members' weights on the
-    ``popular`` item it then knows every pair's totals, and lets only the wanted pairs out.
-    """
-
-    def solve(members, member, item, weight, block, popular, is_whole):
-        present, weights = np.zeros((2, item.max() + 1, len(members)), np.float32)
-        present[item, member], weights[item, member] = 1, weight
-        shared, weighted = ((matrix.T @ matrix).astype(np.int64) for matrix in (present, weights))
-        first_link = np.unique(member, return_index=True)[1]
-        # Members pair up across sides. In a tile of one block, everyone is a side of their own.
-        side = block[first_link] if np.ptp(block) else np.arange(len(members))
-        wanted = (shared > 0) & (side[:, None] != side)
-        if is_whole[0]:
-            on_popular = np.outer(popular[first_link], popular[first_link])
-            total = shared + ~np.isnan(on_popular)
-            wanted &= total >= at_least
-            if closest:
-                likeness = (weighted + np.nan_to_num(on_popular)) / np.maximum(total, 1)
-                is_close = np.lexsort((-total, -likeness, ~wanted)).argsort() < closest
-                wanted &= is_close | is_close.T
-        a, b = np.nonzero(np.triu(wanted))
-        return {
-            "member_a": members.take(a),
-            "member_b": members.take(b),
-            "items_a": shared[a, a],
-            "items_b": shared[b, b],
-            "shared": shared[a, b],
-            "weighted": weighted[a, b],
-        }
-
-    counts = "items_a bigint, items_b bigint, shared bigint, weighted bigint"
-    columns = f"member_a string, member_b string, {counts}"
-    values = ["weight", "block", "popular", "is_whole"]
-    return within_groups(cells, tile_key, values, solve, columns)
-
-
-def _multiply_in_tiles(
-    links: DataFrame, group: Sequence[str], at_least: int, tile: TileSize, closest: int | None
+def _in_tiles(
+    links: DataFrame, group: Sequence[str], at_least: int, tile: TileSize, choose: Callable
 ) -> DataFrame:
-    """Add up the products of many tiles.
-
-    Each group's most popular item stays out of the product and is added afterwards. Any pair
-    worth finding shares another item too, so nothing is lost, and one item that everybody has
-    costs linear work instead of quadratic.
-    """
-    item_sizes = links.groupBy(*group, "item").count()
-    popular = item_sizes.groupBy(*group).agg(F.max_by("item", "count").alias("popular_item"))
-    marked = lookup(links, materialize(popular), group)
-    marked = marked.withColumn("is_popular", F.col("item") == F.col("popular_item"))
-    members = materialize(_members_in_blocks(marked, group, at_least, tile))
-    cells = lookup(marked.where(~F.col("is_popular")), members, [*group, "member"])
-    tiles = _route_to_tiles(cells, group, tile)
-    pairs = (
-        _multiply(tiles, [*group, "low", "high", "slab"], at_least, closest)
-        .groupBy(*group, "member_a", "member_b")
-        .agg(F.sum("shared").alias("shared"), F.sum("weighted").alias("weighted"))
-        .where(F.col("shared") >= at_least - 1)
-    )
-    for side in "ab":
-        names = {name: f"{name}_{side}" for name in ("member", "items", "popular")}
-        totals = members.drop("block").withColumnsRenamed(names)
-        pairs = lookup(pairs, totals, [*group, names["member"]])
-    on_popular = F.col("popular_a") * F.col("popular_b")
-    completed = {
-        "shared": F.col("shared") + on_popular.isNotNull().cast("int"),
-        "weighted": F.col("weighted") + F.coalesce(on_popular, F.lit(0)),
-    }
-    whole = pairs.withColumns(completed).drop("popular_a", "popular_b")
-    return whole.where(F.col("shared") >= at_least)
-
-
-def _members_in_blocks(
-    marked: DataFrame, group: Sequence[str], at_least: int, tile: TileSize
+    blocks, place = [*group, "low", "high"], [*group, "item", "block"]
+    cells = materialize(_cells_in_blocks(links, group, at_least, tile))
+    routes = materialize(_routes(cells, group))
+    parts = F.ceil(F.sum("links") / tile.links).alias("parts")
+    sizes = materialize(routes.groupBy(*blocks).agg(parts))
+    routes = lookup(routes, sizes, blocks).withColumn("part", F.pmod(F.xxhash64("item"), "parts"))
+
+    whole = lookup(cells, routes.where(F.col("parts") == 1), place)
+    pairs = _per_key(whole, blocks, lambda rows: choose(_multiply(rows, tile)), _PAIR)
+    most_parts = sizes.agg(F.max("parts")).first()[0] or 1
+    if most_parts == 1:
+        return pairs
+    split = lookup(cells, routes.where(F.col("parts") > 1), place)
+    tallies = _per_key(split, [*blocks, "part"], lambda rows: _multiply(rows, tile).row(), _TALLY)
+    while most_parts > tile.parts:
+        fewer = tallies.withColumn("part", F.floor(F.col("part") / tile.parts))
+        tallies = _per_key(fewer, [*blocks, "part"], lambda rows: _add(rows).row(), _TALLY)
+        most_parts = ceil(most_parts / tile.parts)
+    return pairs.union(_per_key(tallies, blocks, lambda rows: choose(_add(rows)), _PAIR))
+
+
+def _cells_in_blocks(
+    links: DataFrame, group: Sequence[str], at_least: int, tile: TileSize
 ) -> DataFrame:
-    """The members with enough ``items``, their weight on the ``popular`` one, and their ``block``.
+    """The links that can be shared, with their member's ``block``, ``items`` and most popular item.
 
-    Members with items in common tend to have the same least item hash. Filling the blocks in that
-    order keeps each item within few blocks, and so each link within few tiles.
+    Members with items in common tend to have the same least hash among their rare items. Filling
+    the blocks in that order keeps each item within few blocks, and so each link within few tiles.
     """
-    members = marked.groupBy(*group, "member").agg(
+    item, member = [*group, "item"], [*group, "member"]
+    sized = materialize(lookup(links, links.groupBy(*item).count(), item))
+    is_shared = F.col("count") > 1
+    members = sized.groupBy(*member).agg(
         F.count("*").alias("items"),
-        F.max(F.when(F.col("is_popular"), F.col("weight"))).alias("popular"),
-        F.min(F.when(~F.col("is_popular"), F.hash("item"))).alias("least_hash"),
+        F.count_if(is_shared).alias("shareable"),
+        F.max(F.struct("count", "item"))["item"].alias("popular"),
+        F.min(F.when(is_shared, F.struct(F.floor(F.log2("count")), F.hash("item")))).alias("rare"),
     )
-    eligible = members.where(F.col("items") >= at_least)
-    ordered = number_rows(eligible, group, ["least_hash", "member"])
+    ordered = number_rows(members.where(F.col("shareable") >= at_least), group, ["rare", "member"])
     block = F.ceil(F.col("position") / tile.members).alias("block")
-    return ordered.select(*group, "member", "items", "popular", block)
+    placed = ordered.select(*member, "items", "popular", block)
+    return lookup(sized.where(is_shared).drop("count"), placed, member)
 
 
-def _route_to_tiles(cells: DataFrame, group: Sequence[str], tile: TileSize) -> DataFrame:
-    """Copy each link to the tiles that pair its block with a block that also has its item.
+def _routes(cells: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The tiles (``low``, ``high``) to which a ``block`` sends its ``links`` on an ``item``.
 
-    Two blocks get as many slabs as their common items need, which in a sparse group is one.
+    Of two shared items, the rarer is neither member's most popular one. So two blocks need a tile
+    only if they meet on such an item, and items that whole crowds have cost linear work.
     """
-    item, blocks, both = [*group, "item"], [*group, "low", "high"], ("block", "partner")
-    held = materialize(cells.select(*item, "block").distinct())
-    routes = lookup(held, held.withColumnRenamed("block", "partner"), item)
-    routes = routes.withColumns({"low": F.least(*both), "high": F.greatest(*both)})
-    common_items = F.count_if(F.col("block") == F.col("low"))
-    sizes = routes.groupBy(*blocks).agg(F.ceil(common_items / tile.items).alias("slabs"))
-    slab = {"slab": F.pmod(F.xxhash64("item"), "slabs"), "is_whole": F.col("slabs") == 1}
-    return lookup(cells, lookup(routes, sizes, blocks).withColumns(slab), [*item, "block"])
+    item, both = [*group, "item"], [*group, "block", "partner"]
+    is_rare = F.bool_or(F.col("item") != F.col("popular")).alias("is_rare")
+    held = materialize(cells.groupBy(*item, "block").agg(F.count("*").alias("links"), is_rare))
+    holders = held.drop("links").withColumnsRenamed({"block": "partner", "is_rare": "rare_too"})
+    meetings = lookup(held.where("is_rare"), holders.where("rare_too"), item)
+    tiles = materialize(meetings.select(*both).distinct())
+
+    # Go through an item's blocks or through a block's partners, whichever are fewer.
+    spread = lookup(held, held.groupBy(*item).agg(F.count("*").alias("n_blocks")), item)
+    spread = lookup(spread, tiles.groupBy(*group, "block").count(), [*group, "block"])
+    is_narrow, columns = F.col("n_blocks") <= F.col("count"), [*both, "item", "links"]
+    by_item = lookup(lookup(spread.where(is_narrow), holders, item), tiles, both, "left_semi")
+    by_partner = lookup(spread.where(~is_narrow), tiles, [*group, "block"])
+    by_partner = lookup(by_partner, holders, [*item, "partner"], "left_semi")
+    ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    return by_item.select(*columns).union(by_partner.select(*columns)).withColumns(ends)
+
+
+def _per_key(rows: DataFrame, key: Sequence[str], solve: Callable, columns: str) -> DataFrame:
+    def with_key(values, table):
+        result = solve(table)
+        for name, value in zip(key, values):
+            result = result.append_column(name, pa.repeat(value, len(result)))
+        return result
+
+    schema = f"{rows.select(*key).schema.toNullable().toDDL()}, {columns}"
+    needed = rows.drop("popular", "partner", "links", "parts")
+    return needed.groupBy(*key).applyInArrow(with_key, schema)
+
+
+@dataclass(frozen=True)
+class _Tally:
+    """``members`` in order, and as ``totals`` their matrices of shared items and of weights."""
+
+    members: pa.StructArray
+    totals: np.ndarray
+
+    def row(self) -> pa.Table:
+        listed = pa.ListArray.from_arrays([0, len(self.members)], self.members)
+        return pa.table({"members": listed, "totals": [self.totals.tobytes()]})
+
+
+def _distinct(members: pa.StructArray) -> tuple[pa.StructArray, np.ndarray]:
+    """The distinct members in order, and the place of each given one among them."""
+    names = members.field("member")
+    place = pc.index_in(names, pc.unique(names).sort()).to_numpy()
+    example = np.empty(place.max() + 1, np.int64)
+    example[place] = np.arange(len(place))
+    return members.take(example), place
+
+
+def _multiply(cells: pa.Table, tile: TileSize) -> _Tally:
+    described = cells.select(["member", "block", "items"]).to_struct_array().combine_chunks()
+    members, member = _distinct(described)
+    numbered = pc.index_in(cells["item"], pc.unique(cells["item"])).to_numpy()
+    slab, item = np.divmod(numbered, tile.items)
+    weight, totals = cells["weight"].to_numpy(), np.zeros((2, len(members), len(members)), np.int64)
+    for number in range(slab.max() + 1):
+        own = np.flatnonzero(slab == number)
+        for total, values in zip(totals, (1, weight[own])):
+            matrix = np.zeros((item[own].max() + 1, len(members)), np.float32)
+            matrix[item[own], member[own]] = values
+            total += (matrix.T @ matrix).astype(np.int64)
+    return _Tally(members, totals)
+
+
+def _add(tallies: pa.Table) -> _Tally:
+    listed = tallies["members"].combine_chunks()
+    members, place = _distinct(listed.flatten())
+    totals = np.zeros((2, len(members), len(members)), np.int64)
+    for own, added in zip(np.split(place, np.cumsum(listed.value_lengths())), tallies["totals"]):
+        matrices = np.frombuffer(added.as_buffer(), np.int64).reshape(2, len(own), len(own))
+        totals[:, own[:, None], own] += matrices
+    return _Tally(members, totals)
+
+
+def _wanted_pairs(
+    tally: _Tally, at_least: int, closest: int | None, min_overlap: Fraction
+) -> pa.Table:
+    (shared, weighted), (names, block, items) = tally.totals, tally.members.flatten()
+    items = shared.diagonal() if items.null_count else items.to_numpy()
+    # Members pair up across sides. In a tile of one block, everyone is a side of their own.
+    side = block.to_numpy() if len(block.unique()) > 1 else np.arange(len(names))
+    of_either = items[:, None] + items - shared
+    wanted = (side[:, None] != side) & (shared >= at_least)
+    wanted &= shared * min_overlap.denominator >= of_either * min_overlap.numerator
+    if closest:
+        likeness = weighted / np.maximum(shared, 1)
+        is_close = np.lexsort((-shared, -likeness, ~wanted)).argsort() < closest
+        wanted &= is_close | is_close.T
+    a, b = np.nonzero(np.triu(wanted))
+    pair = {"member_a": names.take(a), "member_b": names.take(b)}
+    counts = {"items_a": items[a], "items_b": items[b], "shared": shared[a, b]}
+    return pa.table({**pair, **counts, "weighted": weighted[a, b]})

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -12,10 +13,10 @@ from rotunda.operators.groups import by_group_size, within_groups
 from rotunda.operators.joins import lookup
 from rotunda.sinks.scratch import materialize
 
-# Lanczos' error shrinks with the square of its steps even where the top two axes nearly tie.
-LANCZOS_STEPS = 96
-# Across the cluster, a group is done once its axis is an eigenvector to this relative precision.
-RESIDUAL = 1e-4
+# After this many steps, Lanczos starts again from its best vector, which bounds its memory.
+STEPS_PER_START = 96
+# A group is done once its axis is an eigenvector to this relative precision.
+RESIDUAL = 1e-6
 
 
 def principal_axis(cells: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -26,32 +27,37 @@ def principal_axis(cells: DataFrame, group: Sequence[str]) -> DataFrame:
     square is 1, and the member who sorts first is on the positive side.
 
     This is the Lanczos method: inside one task for a matrix that is measured to fit there, and as
-    joins and aggregations for a larger one.
+    joins and aggregations for a larger one. Both start alike and go on until the same test holds.
     """
+    steps_per_start = STEPS_PER_START
 
-    def solve(members, member, item, value):
+    def solve(members, member, item, value, scatter):
         def times_gram(vector):
             return np.bincount(member, value * np.bincount(item, value * vector[member])[item])
 
-        fresh = times_gram(np.random.default_rng(0).standard_normal(len(members)))
-        basis, images = np.empty((0, len(members))), []
-        for _ in range(LANCZOS_STEPS):
-            basis = np.vstack([basis, fresh / np.linalg.norm(fresh)])
-            images.append(times_gram(basis[-1]))
-            # Projecting the basis out twice keeps rounding errors from bringing it back in.
-            fresh = images[-1] - basis @ images[-1] @ basis
-            fresh -= basis @ fresh @ basis
-            if np.linalg.norm(fresh) <= 1e-8 * np.linalg.norm(images[0]):
-                break
-        best = np.linalg.eigh(basis @ np.transpose(images)).eigenvectors[:, -1] @ basis
+        best, residual = times_gram(np.bincount(member, scatter) / np.bincount(member)), 1.0
+        while residual > RESIDUAL:
+            basis, fresh, alphas, betas = np.empty((0, len(members))), best, [], []
+            while residual > RESIDUAL and len(basis) < steps_per_start:
+                basis = np.vstack([basis, fresh / np.linalg.norm(fresh)])
+                image = times_gram(basis[-1])
+                # Projecting the basis out twice keeps rounding errors from bringing it back in.
+                fresh = image - basis @ image @ basis
+                fresh -= basis @ fresh @ basis
+                alphas.append(image @ basis[-1])
+                mix = np.linalg.eigh(np.diag(alphas) + np.diag(betas, -1)).eigenvectors[:, -1]
+                betas.append(np.linalg.norm(fresh))
+                residual = betas[-1] * abs(mix[-1]) / max(alphas)
+            best = mix @ basis
         scale = np.copysign(np.sqrt(len(members)), best[0])
         return {"member": members, "coordinate": best * scale}
 
     columns = "member string, coordinate double"
+    scatter = (F.hash("member") / 2**31).alias("scatter")
     return by_group_size(
-        cells.select(*group, "member", "item", "value"),
+        cells.select(*group, "member", "item", "value", scatter),
         group,
-        lambda part: within_groups(part, group, ["value"], solve, columns),
+        lambda part: within_groups(part, group, ["value", "scatter"], solve, columns),
         lambda part: _across_tasks(part, group),
     )
 
@@ -62,14 +68,17 @@ def _across_tasks(cells: DataFrame, group: Sequence[str]) -> DataFrame:
     image, newest = F.col("image"), F.element_at("basis", -1)
     older = F.coalesce(F.try_element_at("basis", F.lit(-2)), F.lit(0.0))
 
-    scattered = F.array(F.hash("member") / 2**31).alias("basis")
+    terms = F.zip_with("basis", "mix", lambda entry, weight: entry * weight)
+    best = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    scattered = F.array("scatter").alias("basis")
     start = _times_gram(cells, cells.select(*member, scattered).distinct(), group)
     vectors = _rescaled(start, group, image, F.sqrt(F.sum(image**2)))
     vectors = vectors.select(*member, F.array("coordinate").alias("basis"))
     none_yet = F.array().cast("array<struct<alpha: double, beta: double>>").alias("steps")
     unfinished, axes = start.select(*group, none_yet).distinct(), []
 
-    while not unfinished.isEmpty():
+    for step in count(1):
         stepped = _times_gram(cells, vectors, group)
         alpha, back = F.sum(image * newest), F.sum(image * older)
         beta = F.sqrt(F.greatest(F.sum(image**2) - alpha**2 - back**2, F.lit(0)))
@@ -84,9 +93,13 @@ def _across_tasks(cells: DataFrame, group: Sequence[str]) -> DataFrame:
         going_on = stepped.where(~F.col("is_done"))
         vectors = going_on.select(*member, F.array_append("basis", fresh).alias("basis"))
         unfinished = progress.where(~F.col("is_done")).select(*group, "steps")
+        if unfinished.isEmpty():
+            break
+        if step % STEPS_PER_START == 0:
+            vectors = _rescaled(going_on, group, best, F.sqrt(F.sum(best**2)))
+            vectors = vectors.select(*member, F.array("coordinate").alias("basis"))
+            unfinished = unfinished.select(*group, none_yet)
 
-    terms = F.zip_with("basis", "mix", lambda entry, weight: entry * weight)
-    best = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     side = F.when(F.min_by(best, "member") < 0, -1).otherwise(1)
     return _rescaled(reduce(DataFrame.union, axes), group, best, side * F.sqrt(F.avg(best**2)))
 
@@ -112,7 +125,7 @@ def _with_best_mix(coefficients: DataFrame) -> DataFrame:
     recorded = coefficients.withColumn("steps", F.array_append("steps", F.struct("alpha", "beta")))
     mixed = recorded.withColumn("mix", top_eigenvector("steps.alpha", "steps.beta"))
     residual = F.col("beta") * F.abs(F.element_at("mix", -1)) / F.array_max("steps.alpha")
-    return mixed.withColumn("is_done", (residual <= RESIDUAL) | (F.size("mix") >= LANCZOS_STEPS))
+    return mixed.withColumn("is_done", residual <= RESIDUAL)
 
 
 def _rescaled(rows: DataFrame, group: Sequence[str], value: Column, scale: Column) -> DataFrame:

@@ -1,14 +1,17 @@
+from fractions import Fraction
 from itertools import combinations, groupby, product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rotunda.operators import graphs
+from rotunda.operators import graphs, scaling
 from rotunda.operators.fuzzy import near_matches
 from rotunda.operators.groups import MAX_GROUP_ROWS, by_group_size
-from rotunda.operators.joins import lookup, salted_join
+from rotunda.operators.joins import broadcast_if_few, lookup, probable_matches, salted_join
 from rotunda.operators.pairs import TileSize, closest_partners, shared_items
 from rotunda.operators.ranking import latest, top_rows, with_rank
 from rotunda.operators.scaling import principal_axis
@@ -18,7 +21,11 @@ from tests import brute_force
 from tests.compare import assert_same_rows
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-TILES = {"whole": TileSize(), "blocks": TileSize(members=6), "slabs": TileSize(items=5, members=6)}
+TILES = {
+    "whole": TileSize(),
+    "blocks": TileSize(members=6),
+    "parts": TileSize(members=6, links=12, items=2, parts=2),
+}
 
 
 def test_latest_keeps_the_nulls_of_the_newest_row(spark):
@@ -52,6 +59,19 @@ def test_lookup_refuses_keys_that_would_hash_differently(spark):
         lookup(spark.range(1), spark.createDataFrame([(0,)], "id int"), ["id"])
 
 
+def test_probable_matches_lose_no_match_and_keep_few_others(spark):
+    keys = spark.range(0, 200_000, 10).union(spark.sql("SELECT bigint(NULL)"))
+    kept = probable_matches(spark.range(200_000).union(keys.where("id IS NULL")), keys, ["id"])
+    assert keys.subtract(kept).isEmpty() and kept.count() < 20_100
+
+
+def test_keys_are_broadcast_only_up_to_their_bound(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for n_keys in (5, 6):
+        lookup(spark.range(99), broadcast_if_few(spark.range(n_keys), 5), ["id"]).explain()
+        assert ("Broadcast" in capsys.readouterr().out) == (n_keys == 5)
+
+
 def test_salting_changes_no_result(spark):
     rows = spark.range(200).withColumn("key", F.least("id", F.lit(3)))
     table = spark.createDataFrame([(1, "x"), (3, "y"), (3, "z")], "key bigint, value string")
@@ -144,6 +164,35 @@ def test_a_unanimous_crowd_yields_few_candidates_for_the_closest(spark):
     assert shared_items(votes, ["g"], closest=3).count() <= 2000 * 3 * blocks
 
 
+def test_a_long_voting_record_yields_few_candidates_for_the_closest(spark, tmp_path):
+    votes = np.random.default_rng(0).choice([-1, 1], (300, 4200))
+    member, item = np.indices(votes.shape).reshape(2, -1)
+    links = {"member": (member + 100).astype(str), "item": item, "weight": votes.ravel()}
+    pq.write_table(pa.table(links), tmp_path / "links.parquet", row_group_size=100_000)
+    links = spark.read.parquet(str(tmp_path)).withColumn("g", F.lit(1))
+    candidates = shared_items(links, ["g"], closest=3).collect()
+    agreement = votes @ votes.T - 9000 * np.eye(300, dtype=int)
+    best = np.argsort(-agreement, kind="stable")[:, :3]
+    expected = {(*sorted((a + 100, b + 100)), agreement[a, b]) for a in range(300) for b in best[a]}
+    found = {(int(pair.member_a), int(pair.member_b), pair.weighted) for pair in candidates}
+    assert found == expected
+    assert len(candidates) <= 3 * 300
+
+
+def test_pairs_of_little_overlap_stay_in_their_tile(spark):
+    links, pairs = random_holdings(spark, 2)
+    expected = [pair for pair in pairs if 3 * pair[5] >= pair[3] + pair[4]]
+    found = shared_items(links, ["g"], 2, TILES["blocks"], min_overlap=Fraction(1, 2))
+    assert_same_rows(found, expected)
+
+
+def test_crowds_on_several_items_meet_only_where_they_share_another(spark):
+    people = spark.range(60_000).selectExpr("'g' AS g", "string(id) AS member", "id")
+    items = F.expr("explode(array(-1 - id div 2 % 3, id div 2)) AS item")
+    links = people.select("g", "member", items)
+    assert shared_items(links.withColumn("weight", F.lit(1)), ["g"]).count() == 30_000
+
+
 def test_an_item_that_everybody_has_makes_no_pairs(spark):
     crowd = spark.range(200_000).selectExpr("'g' AS g", "string(id) AS member", "0 AS item")
     links = crowd.union(spark.createDataFrame([("g", "1", 1), ("g", "2", 1)]))
@@ -197,8 +246,33 @@ def test_hops_leave_out_the_unreachable(spark, either_way):
     assert_same_rows(found, [("g", m, hops) for m, hops in zip("abcdef", [0, 1, 2, 1, 2, 3])])
 
 
+def test_hops_along_a_chain_with_a_crowd_at_its_end(spark, either_way):
+    links = [(f"m{n + step}", n) for n in range(7) for step in (0, 1)]
+    links += [(f"m{n}", 7) for n in range(7, 60)]
+    frame = spark.createDataFrame(links, "member string, item int")
+    found = graphs.hops_from_sources(frame.selectExpr("*", "1 g", "member = 'm0' is_source"), ["g"])
+    assert_same_rows(found.drop("g"), brute_force.hops(links, "m0").items())
+
+
+@pytest.mark.parametrize("crowd", [0, 2])
+def test_followers_of_crowded_items_count_once(spark, crowd):
+    random = Random(crowd)
+    signed = [(item, random.sample(range(25), random.randint(1, 12))) for item in range(15)]
+    links = [(f"m{n}", item, random.random() < 0.4) for item, members in signed for n in members]
+    frame = spark.createDataFrame(links, "member string, item int, leads boolean")
+    found = graphs.distinct_followers(frame.withColumn("g", F.lit(1)), ["g"], crowd)
+    assert_same_rows(found.drop("g"), [line[:2] for line in brute_force.pagerank(links) if line[1]])
+
+
+def test_two_crowded_items_pair_nobody(spark):
+    people = spark.range(200_000).selectExpr("1 g", "string(id) member", "id % 2 = 0 leads")
+    found = graphs.distinct_followers(people.withColumn("item", F.explode(F.lit([1, 2]))), ["g"])
+    assert_same_rows(found.groupBy("followers").count(), [(100_000, 100_000)])
+
+
 @pytest.mark.parametrize("max_rows", [1000, 50, 3], ids=["whole", "pooled", "across_tasks"])
-def test_pagerank_equals_the_solved_walk(spark, configure, max_rows):
+def test_pagerank_equals_the_solved_walk(spark, configure, monkeypatch, max_rows):
+    monkeypatch.setattr(graphs, "EDGES_PER_NODE", 3)
     configure({MAX_GROUP_ROWS: str(max_rows)})
     # Capitals lead an item. The graph has a cycle, dead ends and items without a leader.
     items = ["Abc", "BDEFGHa", "Abd", "CXa", "Ya", "ce", "Z", "DEFGHb", *["XYab"] * 10]
@@ -231,3 +305,14 @@ def test_principal_axis_reaches_the_best_fit(spark, either_way):
         assert np.mean(np.square(list(axis.values()))) == pytest.approx(1)
         assert brute_force.share_of_best_fit(cells[name], axis) > 0.9999
         assert axis["m0"] > 0
+
+
+def test_both_ways_restart_until_they_reach_the_same_axis(spark, configure, monkeypatch):
+    monkeypatch.setattr(scaling, "STEPS_PER_START", 3)
+    cells = [("g", f"m{n}", n, 2 / (n + 1)) for n in range(8)]
+    frame = spark.createDataFrame(cells, "g string, member string, item int, value double")
+    in_one_task = dict(principal_axis(frame, ["g"]).drop("g").collect())
+    assert in_one_task == pytest.approx({f"m{n}": 8**0.5 * (n == 0) for n in range(8)}, abs=1e-5)
+    configure({MAX_GROUP_ROWS: "3"})
+    across_tasks = dict(principal_axis(frame, ["g"]).drop("g").collect())
+    assert across_tasks == pytest.approx(in_one_task, abs=1e-8)
