@@ -54,6 +54,11 @@ def champions_introduced(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.most_introduced(*_bills_and(spark, data_dir, "sponsorships"))
 
 
+def sponsor_stance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the organization supports the passed bills that each sponsor is credited with."""
+    return leaderboards.stance_check(*_bills_and(spark, data_dir, "sponsorships", "bill_positions"))
+
+
 def champions_by_topic(
     spark: SparkSession, data_dir: str, topics: Mapping[str, Sequence[str]] = TOPICS
 ) -> DataFrame:

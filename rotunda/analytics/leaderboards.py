@@ -17,6 +17,7 @@ from rotunda.sources.archive import (
     bill_sponsors,
     climate,
     current_bills,
+    current_positions,
     on_bills,
     passed_climate,
 )
@@ -39,8 +40,20 @@ def session_champions(
 
 
 def session_influence(seats: DataFrame, allowlist: DataFrame, legislators: DataFrame) -> DataFrame:
-    """The dashboard's influence report for every archived session."""
-    scores = reports.influence_scores(on_allowlist(seats, allowlist))
+    """The dashboard's influence report for every archived session.
+
+    A seat may repeat any number of times here, so each committee is listed once, and
+    ``seats_per_committee`` says in the same order how often it counted.
+    """
+    listed = on_allowlist(seats, allowlist)
+    per_committee = listed.groupBy(*reports.MEMBER, "committee_name").count()
+    tallies = F.sort_array(F.collect_list(F.struct("committee_name", "count")))
+    tallies = F.when(F.col("member_name").isNotNull(), tallies)
+    scores = per_committee.groupBy(*reports.MEMBER).agg(
+        F.sum("count").alias("climate_influence_score"),
+        tallies["committee_name"].alias("climate_committees"),
+        tallies["count"].alias("seats_per_committee"),
+    )
     profiles = reports.profiles(legislators, "member_name", party="current_party")
     return attach_matches(scores, profiles, reports.MEMBER)
 
@@ -66,6 +79,22 @@ def most_introduced(
     )
 
 
+def stance_check(bills: DataFrame, sponsorships: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each sponsor's passed climate bills by our stance on them, ranked by number and balance."""
+    judged = passed_climate(bills).join(current_positions(positions), list(BILL), "left")
+    supported, opposed = (F.count_if(F.col("stance") == side) for side in ("support", "oppose"))
+    totals = bill_sponsors(judged, sponsorships, "stance").groupBy(*PERSON)
+    totals = totals.agg(
+        F.count("*").alias("passed_bills"),
+        supported.alias("supported_bills"),
+        opposed.alias("opposed_bills"),
+        (F.count("*") - supported - opposed).alias("unrated_bills"),
+        (supported - opposed).alias("net_bills"),
+    )
+    by_count = with_rank(totals, SCOPE, "passed_bills", "count_rank")
+    return with_rank(by_count, SCOPE, "net_bills", "net_rank")
+
+
 def topic_champions(
     versions: DataFrame,
     sponsorships: DataFrame,
