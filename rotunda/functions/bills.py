@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rotunda.functions.text import contains_any
+from rotunda.functions.text import any_of, contains_any
 
 # Status codes: introduced, through one chamber, through both, passed, vetoed, failed.
 STATUSES = (1, 2, 3, 4, 5, 6)
@@ -30,6 +30,11 @@ def is_on_topic(keywords: Sequence[str]) -> Column:
     return contains_any("title", keywords) | contains_any("description", keywords)
 
 
+def matches_pattern(pattern: str) -> Column:
+    """Whether a Java regular expression matches anywhere in ``title`` or ``description``."""
+    return any_of(F.col(name).rlike(pattern) for name in ("title", "description"))
+
+
 def is_passed() -> Column:
     """Whether ``status`` says that the bill passed; never null."""
     return F.col("status").eqNullSafe(float(PASSED))

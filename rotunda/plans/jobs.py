@@ -4,19 +4,26 @@ A job stores what it builds in ``warehouse_dir``, or in a new scratch folder wit
 for one table of the refresh also rebuilds the tables that this one is made from.
 """
 
-from functools import reduce
+from datetime import datetime
+from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotunda.keys import SCOPE
 from rotunda.operators.screening import REASON, is_rejected, quarantine_of
-from rotunda.plans import adhoc, dashboard, manifests, salvage
+from rotunda.plans import adhoc, dashboard, manifests, provenance, retention, salvage
 from rotunda.plans.refresh import TABLES, Refresh, lineage, reject_counts
+from rotunda.settings import CLIMATE_PATTERN, RefreshSettings
 from rotunda.sinks.exports import export_json, read_json_export
 from rotunda.sinks.warehouse import Warehouse
+from rotunda.sources import passthrough
 from rotunda.sources.tables import LANDED, read_landed, read_table, read_tables
 
+PRUNING_REPORT = "pruned_responses"
+RETENTION_CUTOFF = datetime(2026, 9, 21)
+
 SPONSORSHIPS_PER_STATE = "SELECT state, count(*) AS n FROM sponsorships GROUP BY state"
 SPONSOR_TOTALS = """
     WITH sponsors AS (
@@ -43,6 +50,22 @@ def full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return refresh.row_counts().unpivot(list(SCOPE), list(TABLES), "table_name", "row_count")
 
 
+def refresh_topic_pattern(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    pattern: str = CLIMATE_PATTERN,
+) -> DataFrame:
+    """The daily job for a topic given as a regular expression, and the two reports it shapes."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    Refresh(read_landed(spark, data_dir), warehouse, RefreshSettings(pattern=pattern)).rebuild()
+    reports = [
+        warehouse.read(table).select(F.lit(table).alias("table_name"), "*")
+        for table in ("report_passed_bills", "report_champions")
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports)
+
+
 def refresh_rejects(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -63,6 +86,21 @@ def src_legislators(
     return _rebuilt(spark, data_dir, warehouse_dir, "src_legislators").drop("other_columns")
 
 
+def load_typed_sources(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store bills and members with a typed column per pass-through field, and profile those."""
+    lists, rosters = read_tables(spark, data_dir, "masterlist_responses", "roster_files")
+    warehouse, profiles = Warehouse(spark, warehouse_dir), []
+    for table, rows in (
+        ("src_bills", passthrough.typed_bills(lists)),
+        ("src_legislators", passthrough.typed_legislators(rosters)),
+    ):
+        profile = passthrough.field_profile(warehouse.replace(f"{table}_typed", rows))
+        profiles.append(profile.select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.union, profiles)
+
+
 def stg_passed_bills(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -134,6 +172,17 @@ def view_top_influencers(
     return dashboard.view(report, dashboard.FEEDS["influencers"])
 
 
+def session_dashboard(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the reports, and serve all three tabs of the session that passed the most bills."""
+    needed = [feed.report for feed in dashboard.FEEDS.values()]
+    warehouse = _refreshed(spark, data_dir, warehouse_dir, *needed)
+    sizes = warehouse.read("report_passed_bills").groupBy(*SCOPE).count()
+    state, session, _ = sizes.orderBy(F.desc("count"), *SCOPE).first() or (None, None, 0)
+    return dashboard.session_tabs(warehouse, state, session)
+
+
 def display_bill_cards(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -199,6 +248,37 @@ def ingest_rejects(
     return Warehouse(spark, warehouse_dir).replace("ingest_rejects", rejects).drop("body")
 
 
+def prune_landed_responses(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cutoff: datetime = RETENTION_CUTOFF,
+    pruned_dir: str | None = None,
+) -> DataFrame:
+    """Copy the landed tables without repeats and old superseded responses, and list what stays.
+
+    ``pruned_dir`` is a new folder that a refresh can take in place of ``data_dir``.
+    """
+    warehouse, landed = Warehouse(spark, warehouse_dir), read_landed(spark, data_dir)
+    pruned_dir = pruned_dir or (warehouse.root / f"landed-{uuid4().hex}").uri
+    for name, rows in landed.items():
+        kept = retention.retained(rows, name, cutoff) if name in LANDED else rows
+        kept.write.parquet(f"{pruned_dir}/{name}.parquet")
+    pruned = read_landed(spark, pruned_dir, LANDED)
+    report = retention.pruning_counts(landed, pruned).withColumn("folder", F.lit(pruned_dir))
+    warehouse.replace(PRUNING_REPORT, report)
+    return retention.inventory(pruned)
+
+
+def champion_lineage(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the bills, keywords and landed responses behind every top sponsor's count."""
+    inputs = read_tables(spark, data_dir, "masterlist_responses", "bill_batches", "roster_files")
+    traced = provenance.champion_lineage(*inputs)
+    return Warehouse(spark, warehouse_dir).replace("champion_lineage", traced)
+
+
 def salvage_sponsorships(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

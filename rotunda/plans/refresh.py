@@ -64,7 +64,8 @@ def recipes(settings: RefreshSettings) -> dict[str, Recipe]:
             FETCH_ORDER,
         ),
         "stg_passed_bills": Recipe(
-            partial(staging.passed_bills, keywords=settings.keywords), ["src_bills"]
+            partial(staging.passed_bills, keywords=settings.keywords, pattern=settings.pattern),
+            ["src_bills"],
         ),
         "stg_committee_members": Recipe(
             partial(staging.committee_members, **on_flaw),
@@ -100,6 +101,7 @@ class Refresh:
 
     Each table reads the stored tables before it and is published on its own, so a failure leaves
     all of them readable and whole. Bad input goes to ``<table>_rejects`` and stops nothing.
+    Tables are bucketed by scope, so that ``Warehouse.read_key`` finds one session without the rest.
 
     A ``rebuild`` with a ``run_id`` stamps it on each table it finishes. Started again with the
     same id, it builds only the tables that lack the stamp. A partial refresh is simply run again.
@@ -117,6 +119,9 @@ class Refresh:
         self.settings = settings or RefreshSettings()
         self.recipes = recipes(self.settings)
         self.run_id = run_id
+        if self.settings.pattern is not None:
+            # A pattern that Spark cannot compile fails here, before any table has changed.
+            warehouse.spark.range(1).select(F.lit("").rlike(self.settings.pattern)).collect()
 
     def rebuild(self, tables: Collection[str] = TABLES) -> list[str]:
         """Replace the tables and those that they are built from. Returns the ones it built."""
@@ -171,7 +176,7 @@ class Refresh:
             return self.landed[name]
 
         def patch(table: str, files: Files, label: str | None) -> None:
-            self.warehouse.patch(table, files, SCOPE, label, covering=written)
+            self.warehouse.patch(table, files, SCOPE, label, covering=written, compact=False)
             patches[table] = files
 
         if written.row_count:
@@ -216,10 +221,11 @@ class Refresh:
                     builds[name].result()
             rows = recipe.build(*map(read, recipe.inputs))
             if REASON in rows.columns:
-                files, rejects = self.warehouse.write_screened(table, rows, recipe.trace)
+                screen = partial(self.warehouse.write_screened, bucket_by=SCOPE)
+                files, rejects = screen(table, rows, recipe.trace)
                 publish(quarantine_of(table), rejects, None)
             else:
-                files = self.warehouse.write(table, rows)
+                files = self.warehouse.write(table, rows, bucket_by=SCOPE)
             publish(table, files, label)
 
         log.info("building %s", ", ".join(tables) or "nothing")

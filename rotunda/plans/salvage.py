@@ -20,7 +20,8 @@ from rotunda.settings import TOP_SPONSORS
 from rotunda.sources import batches, committees, masterlists, rosters, searches
 from rotunda.sources.responses import latest_responses, stack_responses
 
-_SCREENS = {
+# How each source tells its good responses from those that failed or found nothing.
+SCREENS = {
     masterlists.SOURCE: masterlists.parse_masterlists,
     rosters.SOURCE: rosters.screen_rosters,
     committees.SOURCE: committees.parse_pages,
@@ -129,7 +130,7 @@ def rejected_responses(landed: Mapping[str, DataFrame]) -> DataFrame:
 
     failures = {
         source: rejected(screen(landed[source])).select(*landed[source].columns, REASON)
-        for source, screen in _SCREENS.items()
+        for source, screen in SCREENS.items()
     }
     keyed = stack_responses(failures).withColumn("request_key", request_key)
     once = keyed.dropDuplicates(["source", "response_id"])

@@ -1,6 +1,13 @@
 -- uses: ingest_rejects, stg_passed_bills, batched_sponsorships, passed_bills_in_batches
--- uses: committee_page_audit, parsed_seats
-WITH cut_batches AS (
+-- uses: committee_page_audit, parsed_seats, usable_masterlists
+-- Where a session's newest successful master list is usable, its earlier bodies are not read.
+WITH settled_at_once AS (
+    SELECT state, session FROM usable_masterlists
+    WHERE response_id IN (
+        SELECT arg_max(response_id, (fetched_at, response_id))
+        FROM masterlist_responses WHERE http_status < 400 GROUP BY state, session)
+),
+cut_batches AS (
     SELECT state, session, arg_min(reject_reason, (bill_position, sponsor_position)) AS reason
     FROM batched_sponsorships
     SEMI JOIN passed_bills_in_batches USING (state, session, batch_id, bill_position)
@@ -17,7 +24,10 @@ chamber_ends AS (
 everything AS (
     SELECT state, session, if(source = 'roster_files', 'src_legislators', 'src_bills') AS table_name,
            reason
-    FROM ingest_rejects WHERE source IN ('masterlist_responses', 'roster_files')
+    FROM ingest_rejects r
+    ANTI JOIN settled_at_once s ON s.state = r.state AND s.session = r.session
+        AND source = 'masterlist_responses' AND reason = 'bad_body'
+    WHERE source IN ('masterlist_responses', 'roster_files')
     UNION ALL
     SELECT state, session, 'stg_sponsors', reason
     FROM ingest_rejects WHERE source = 'bill_batches' AND NOT superseded

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotunda.functions.bills import PASSED, bill_key, is_on_topic
+from rotunda.functions.bills import PASSED, bill_key, is_on_topic, matches_pattern
 from rotunda.keys import BILL, CHAMBER, SCOPE
-from rotunda.operators.joins import lookup
+from rotunda.operators.joins import lookup, probable_matches
 from rotunda.operators.screening import REASON, is_rejected, until_first_reject
 from rotunda.settings import CLIMATE_KEYWORDS
 from rotunda.sinks.scratch import materialize
@@ -15,9 +15,15 @@ from rotunda.sources import batches, committees, searches
 from rotunda.sources.responses import latest_responses
 
 
-def passed_bills(bills: DataFrame, keywords: Sequence[str] = CLIMATE_KEYWORDS) -> DataFrame:
-    """The source bills that passed and mention a keyword. Repeated bills stay repeated."""
-    return staged_bill_columns(bills.where((F.col("status") == PASSED) & is_on_topic(keywords)))
+def passed_bills(
+    bills: DataFrame, keywords: Sequence[str] = CLIMATE_KEYWORDS, pattern: str | None = None
+) -> DataFrame:
+    """The source bills that passed and mention a keyword, or else match the given ``pattern``.
+
+    Repeated bills stay repeated.
+    """
+    on_topic = is_on_topic(keywords) if pattern is None else matches_pattern(pattern)
+    return staged_bill_columns(bills.where((F.col("status") == PASSED) & on_topic))
 
 
 def staged_bill_columns(bills: DataFrame) -> DataFrame:
@@ -55,9 +61,10 @@ def newest_searches(responses: DataFrame, passed: DataFrame) -> DataFrame:
     """Pair each row of the passed bills with the newest search for its number, spelt exactly so."""
     request = [*SCOPE, "search_text"]
     asked = passed.select(*SCOPE, "bill_number", F.col("bill_number").alias("search_text"))
+    newest = latest_responses(probable_matches(responses, asked, request), searches.SOURCE)
     # A number repeats only within one master list, so a plain join is safe. It shuffles the
     # bodies once, for finding the newest and for joining.
-    return asked.join(latest_responses(responses, searches.SOURCE), request).drop("search_text")
+    return asked.join(newest, request).drop("search_text")
 
 
 def committee_members(

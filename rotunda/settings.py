@@ -15,6 +15,12 @@ CLIMATE_KEYWORDS = (
     "sustainability",
 )
 
+# The same topic as a pattern, which ignores case and matches only at the start of a word.
+CLIMATE_PATTERN = (
+    "(?i)(^|[^a-z])(climate|environment|emission|energy|pollution|greenhouse[ -]gas|(de)?carbon"
+    "|sustainab(le|ility)|solar)"
+)
+
 # The policy topics that are reported side by side, with their keywords.
 TOPICS = {
     "climate": CLIMATE_KEYWORDS,
@@ -34,10 +40,12 @@ class RefreshSettings:
     """Parameters of the daily refresh.
 
     By default a malformed sponsorship ends its batch and a malformed seat ends its chamber.
-    With ``skip_malformed`` only the malformed row itself is set aside.
+    With ``skip_malformed`` only the malformed row itself is set aside. A ``pattern``, which is a
+    Java regular expression, takes the place of the ``keywords``.
     """
 
     keywords: tuple[str, ...] = CLIMATE_KEYWORDS
     image_host: str = IMAGE_HOST
     top_sponsors: int = TOP_SPONSORS
     skip_malformed: bool = False
+    pattern: str | None = None

@@ -1,5 +1,7 @@
 """Files for readers outside Spark. Each export replaces the previous one whole."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -17,9 +19,11 @@ _CSV = {
 }
 
 
-def export_lines(warehouse: Warehouse, name: str, lines: DataFrame) -> str:
-    """Export a single text column as lines, and return the folder."""
-    warehouse.replace(name, warehouse.write(name, lines, format="text"))
+def export_lines(
+    warehouse: Warehouse, name: str, lines: DataFrame, partition_by: Sequence[str] = ()
+) -> str:
+    """Export a text column as lines, in subfolders by the other columns, and return the folder."""
+    warehouse.replace(name, warehouse.write(name, lines, format="text", partition_by=partition_by))
     return warehouse.folders(name)[0]
 
 

@@ -24,6 +24,11 @@ class Location:
         system, path = self.hadoop()
         return system.exists(path)
 
+    def children(self) -> list[str]:
+        """The names of what a folder holds."""
+        system, path = self.hadoop()
+        return [entry.getPath().getName() for entry in system.listStatus(path)]
+
     def read_text(self) -> str:
         system, path = self.hadoop()
         stream = system.open(path)

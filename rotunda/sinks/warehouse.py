@@ -7,19 +7,20 @@ the table::
     <root>/<table>/<random name>/part-*.parquet
     <root>/<table>/_versions/00000001.json
 
-Nothing is ever deleted, so a query that started on an older version runs to its end. Each table
-takes one writer at a time.
+Nothing is deleted here, so a query that started on an older version runs to its end;
+``expired_folders`` lists what a retention job may remove. Each table takes one writer at a time.
 """
 
 import json
 import logging
+import operator
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,11 +38,16 @@ MAX_LAYERS = 16
 SIZE_STEP = 4
 
 _VERDICTS = ("accepted", "rejected")
+_BUCKET = "key_bucket"
+_TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 
 
 @dataclass(frozen=True)
 class Files:
-    """Written rows: their folders below the warehouse root, and how to read them."""
+    """Written rows: their folders below the warehouse root, and how to read them.
+
+    With ``bucket_by``, the hash of those columns sorts the rows into ``buckets`` subfolders.
+    """
 
     folders: list[str]
     schema: dict
@@ -49,6 +55,8 @@ class Files:
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -74,6 +82,10 @@ class Version:
         layers = [Layer(Files(**one["rows"]), Files(**one["keys"])) for one in saved["layers"]]
         return cls(saved["number"], layers, saved["label"], tuple(saved["key"]))
 
+    def folders(self) -> list[str]:
+        written = (files for layer in self.layers for files in (layer.rows, layer.keys))
+        return list(dict.fromkeys(folder for files in written for folder in files.folders))
+
 
 class Warehouse:
     """The tables below ``root``; without one, below a new folder in shared scratch space.
@@ -95,15 +107,41 @@ class Warehouse:
         return label is not None and self._current(table).label == label
 
     def read(self, table: str) -> DataFrame:
-        version = self._current(table)
-        if not version.layers:
-            raise LookupError(f"there is no table {table} in {self.root.uri}")
+        version = self._existing(table)
         return self._visible_rows(version.layers, version.key)
 
+    def read_key(self, table: str, key: Mapping[str, str]) -> DataFrame:
+        """The rows of one value of the key that a table is bucketed and patched by.
+
+        Only one bucket of one layer is scanned, and nothing is joined.
+        """
+        version, newest = self._existing(table), 0
+        if len(version.layers) > 1:
+            if set(key) != set(version.key):
+                raise ValueError(f"{table} is kept by the key {version.key}, not by {tuple(key)}")
+            covered = self._numbered([layer.keys for layer in version.layers[1:]], version.key, 1)
+            newest = covered.where(_has_key(key)).agg(F.max("_layer")).first()[0] or 0
+        return self.load(version.layers[newest].rows, key)
+
     def folders(self, table: str) -> list[str]:
         """The folders in use by the current version. The table's other folders are history."""
-        in_use = [files for one in self._current(table).layers for files in (one.rows, one.keys)]
-        return list(dict.fromkeys(uri for files in in_use for uri in self._uris(files)))
+        return [(self.root / folder).uri for folder in self._current(table).folders()]
+
+    def expired_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that only versions before each table's last ``keep_versions`` use.
+
+        A folder that no version names may belong to a running job, and is never listed.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        old, kept = set(), set()
+        for table in filter(_TABLE_NAME.fullmatch, self.root.children()):
+            last = self._current(table).number
+            for number in range(1, last + 1):
+                version = Version.from_json(self._version_file(table, number).read_text())
+                (kept if number > last - keep_versions else old).update(version.folders())
+        expired = (self.root / folder for folder in sorted(old - kept))
+        return [folder.uri for folder in expired if folder.exists()]
 
     def replace(self, table: str, rows: DataFrame | Files, label: str | None = None) -> DataFrame:
         """Replace the table's rows and schema, and return the table as stored."""
@@ -126,11 +164,13 @@ class Warehouse:
         label: str | None = None,
         *,
         covering: Files | None = None,
+        compact: bool = True,
     ) -> None:
         """Swap the stored rows of some keys for new ones, without rewriting the other keys.
 
         The keys are those of ``rows``. To also empty keys that have no new rows, list all the
         keys in ``covering``. Without key columns nothing is swapped, and the rows are only added.
+        Unless ``compact``, layers are never merged, only dropped once all their keys are swapped.
         """
         current, key = self._current(table), tuple(key)
         if label is not None and current.label == label:
@@ -141,8 +181,10 @@ class Warehouse:
         layers = [*current.layers, Layer(files, covering or files)]
         _check_same_columns(table, layers[0].rows, files)
         if layers[-1].keys.row_count or not current.layers:
-            if len(layers) >= MAX_LAYERS:
+            if len(layers) >= MAX_LAYERS and compact:
                 layers = self._merge_newest(table, layers, key)
+            elif len(layers) >= MAX_LAYERS:
+                layers = self._live(layers, key)
             self._publish(table, Version(current.number + 1, layers, label, key))
 
     def write(
@@ -151,16 +193,18 @@ class Warehouse:
         rows: DataFrame,
         *,
         partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
         format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ) -> Files:
         """Write rows to a new folder of the table, without showing them to its readers yet."""
         folder, counted, options = self._new_folder(table), Observation(), dict(options or {})
-        writer = rows.observe(counted, F.count("*").alias("rows")).write.options(**options)
-        writer.save((self.root / folder).uri, format, partitionBy=list(partition_by) or None)
+        laid_out, subfolders, layout = self._lay_out(rows, [], partition_by, bucket_by)
+        writer = laid_out.observe(counted, F.count("*").alias("rows")).write.options(**options)
+        writer.save((self.root / folder).uri, format, partitionBy=subfolders or None)
         row_count = counted.get["rows"]
         log.info("%s: wrote %d rows", table, row_count)
-        return Files([folder], rows.schema.jsonValue(), row_count, format, options, partition_by)
+        return Files([folder], rows.schema.jsonValue(), row_count, format, options, **layout)
 
     def write_screened(
         self,
@@ -168,31 +212,58 @@ class Warehouse:
         rows: DataFrame,
         only_in_rejects: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ) -> tuple[Files, Files]:
         """Write screened rows in one pass, and return the accepted and the rejected ones."""
         folder, counted = self._new_folder(table), Observation()
         verdict = F.when(is_rejected(), "rejected").otherwise("accepted")
         counts = [F.count_if(verdict == name).alias(name) for name in _VERDICTS]
-        writer = rows.observe(counted, *counts).withColumn("verdict", verdict).write
-        writer.partitionBy("verdict", *partition_by).parquet((self.root / folder).uri)
+        judged = rows.withColumn("verdict", verdict)
+        laid_out, subfolders, layout = self._lay_out(judged, ["verdict"], partition_by, bucket_by)
+        writer = laid_out.observe(counted, *counts).write.partitionBy(*subfolders)
+        writer.parquet((self.root / folder).uri)
         found = counted.get
         level = logging.WARNING if found["rejected"] else logging.INFO
         log.log(level, "%s: wrote %d rows, rejected %d", table, *map(found.get, _VERDICTS))
 
         def side(name: str, schema: StructType) -> Files:
             folders = [f"{folder}/verdict={name}"] if found[name] else []
-            return Files(folders, schema.jsonValue(), found[name], partition_by=partition_by)
+            return Files(folders, schema.jsonValue(), found[name], **layout)
 
         accepted = side("accepted", rows.drop(REASON, *only_in_rejects).schema)
         return accepted, side("rejected", rows.schema)
 
-    def load(self, files: Files) -> DataFrame:
-        """Read written rows, published or not."""
+    def load(self, files: Files, key: Mapping[str, str] | None = None) -> DataFrame:
+        """Read written rows, published or not; with a ``key``, only those that have its values."""
         schema = StructType.fromJson(files.schema)
         reader = self.spark.read.format(files.format).options(**files.options).schema(schema)
         rows = reader.load(self._uris(files))
-        # Spark moves partition columns to the end.
-        return rows.select(*schema.names) if files.partition_by else rows
+        if key and _BUCKET in rows.columns and set(files.bucket_by) <= set(key):
+            values = [F.lit(key[name]).cast(schema[name].dataType) for name in files.bucket_by]
+            rows = rows.where(F.col(_BUCKET) == _bucket_of(values, files.buckets))
+        rows = rows.where(_has_key(key)) if key else rows
+        # Spark adds partition columns at the end.
+        return rows.select(*schema.names) if files.partition_by or files.bucket_by else rows
+
+    def _lay_out(
+        self,
+        rows: DataFrame,
+        first: list[str],
+        partition_by: Sequence[str],
+        bucket_by: Sequence[str],
+    ) -> tuple[DataFrame, list[str], dict]:
+        """The rows ready for writing, the columns that name subfolders, and what to record of it.
+
+        A folder for each of very many small keys would cost more than it saves, so keys share as
+        many buckets as there are shuffle partitions, and are sorted within them.
+        """
+        subfolders, layout = [*first, *partition_by], {"partition_by": partition_by}
+        if not bucket_by:
+            return rows, subfolders, layout
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.withColumn(_BUCKET, _bucket_of(bucket_by, buckets)).hint("rebalance", _BUCKET)
+        rows = rows.sortWithinPartitions(*subfolders, _BUCKET, *bucket_by)
+        return rows, [*subfolders, _BUCKET], layout | {"bucket_by": bucket_by, "buckets": buckets}
 
     def _visible_rows(self, layers: Sequence[Layer], key: Sequence[str]) -> DataFrame:
         """The rows of each layer, unless a later layer covers their key."""
@@ -213,6 +284,11 @@ class Warehouse:
         ]
         return reduce(DataFrame.unionByName, numbered)
 
+    def _live(self, layers: list[Layer], key: Sequence[str]) -> list[Layer]:
+        covered = self._numbered([layer.keys for layer in layers[1:]], key, start=1)
+        newest = covered.groupBy(*key).agg(F.max("_layer").alias("top")).select("top").distinct()
+        return [layers[0], *(layers[number] for (number,) in sorted(newest.collect()))]
+
     def _merge_newest(self, table: str, layers: list[Layer], key: Sequence[str]) -> list[Layer]:
         sizes = [max(layer.rows.row_count, layer.keys.row_count) for layer in layers]
         first = len(layers) - 2
@@ -237,6 +313,12 @@ class Warehouse:
     def _version_file(self, table: str, number: int) -> Location:
         return self.root / f"{_checked(table)}/_versions/{number:08d}.json"
 
+    def _existing(self, table: str) -> Version:
+        version = self._current(table)
+        if not version.layers:
+            raise LookupError(f"there is no table {table} in {self.root.uri}")
+        return version
+
     def _current(self, table: str) -> Version:
         """Versions are numbered without gaps, so bisection finds the last without a listing."""
         found, beyond = 0, 1
@@ -256,8 +338,16 @@ class Warehouse:
         self._version_file(table, version.number).create_text(json.dumps(asdict(version)))
 
 
+def _bucket_of(key: Sequence[Column | str], buckets: int) -> Column:
+    return F.pmod(F.hash(*key), F.lit(buckets))
+
+
+def _has_key(key: Mapping[str, str]) -> Column:
+    return reduce(operator.and_, (F.col(name) == value for name, value in key.items()))
+
+
 def _checked(table: str) -> str:
-    if not re.fullmatch(r"[A-Za-z]\w*", table, re.ASCII):
+    if not _TABLE_NAME.fullmatch(table):
         raise ValueError(f"{table!r} is not a table name")
     return table
 

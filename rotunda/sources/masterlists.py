@@ -3,14 +3,18 @@
 ``{"masterlist": {"session": {metadata}, "0": {bill}, "1": {bill}, ...}}``
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotunda.functions.bills import status_code
 from rotunda.functions.json_text import STRICT_JSON, parsed_once
 from rotunda.keys import FETCH_ORDER, SCOPE
+from rotunda.operators.joins import lookup, probable_matches
 from rotunda.operators.screening import REASON, is_rejected
-from rotunda.sources.responses import failure_reason, in_force_or_failed, with_payload
+from rotunda.sinks.warehouse import Warehouse
+from rotunda.sources.responses import failure_reason, in_force_or_failed, status_ok, with_payload
 
 SOURCE = "masterlist_responses"
 
@@ -38,8 +42,13 @@ SESSION_FIELDS = (
     "session_name",
 )
 
+# A longer list is unpacked by several tasks.
+ENTRIES_TOGETHER = 1000
+
 _RESPONSE = (*SCOPE, *FETCH_ORDER, REASON)
 
+Decode = Callable[[Column], Column]
+
 
 def parse_masterlists(responses: DataFrame) -> DataFrame:
     """Screen the responses and add ``entries``, a map from each entry's key to its JSON text.
@@ -52,6 +61,26 @@ def parse_masterlists(responses: DataFrame) -> DataFrame:
     return parsed.withColumns(screened).drop("payload")
 
 
+def lists_in_force(responses: DataFrame, carried: str = "entries") -> DataFrame:
+    """Each session's newest usable list with its ``entries`` or ``body``, and each failure once.
+
+    Only a session's newest successful response is parsed. Its earlier ones are parsed, and their
+    bad bodies reported, only if that one turns out to be unusable.
+    """
+    by_status = {REASON: failure_reason(SOURCE, F.lit(True))}
+    by_status["body"] = F.when(status_ok(SOURCE), F.col("body"))
+    newest = parse_masterlists(in_force_or_failed(responses.withColumns(by_status)))
+    scratch, columns = Warehouse(responses.sparkSession), [*_RESPONSE, carried]
+    usable, failed = map(scratch.load, scratch.write_screened("lists", newest.select(*columns)))
+
+    unusable = failed.where(F.col(REASON) == "bad_body")
+    unusable = unusable.select(*SCOPE, F.col("response_id").alias("tried"))
+    earlier = probable_matches(responses.where(status_ok(SOURCE)), unusable, SCOPE)
+    earlier = lookup(earlier, unusable, SCOPE).where(F.col("response_id") != F.col("tried"))
+    fallen_back = in_force_or_failed(parse_masterlists(earlier)).select(*columns)
+    return fallen_back.union(failed).unionByName(usable, allowMissingColumns=True)
+
+
 def entry_fields(entry: Column) -> Column:
     """An entry's fields as a map of text, so that unknown ones survive."""
     return F.from_json(entry, "map<string, string>", STRICT_JSON)
@@ -63,9 +92,12 @@ def bill_count() -> Column:
     return F.coalesce(F.array_size(F.map_keys(bills)), F.lit(0)).cast("bigint")
 
 
-def bill_columns(fields: Column) -> list[Column]:
-    """A bill's known fields as typed columns, and the unknown ones as the map ``other_fields``."""
-    known = {name: fields[name] for name in BILL_FIELDS}
+def bill_columns(fields: Column, decode: Decode = lambda text: text) -> list[Column]:
+    """A bill's known fields as typed columns, and the unknown ones as the map ``other_fields``.
+
+    ``decode`` is applied to the text of each known field first.
+    """
+    known = {name: decode(fields[name]) for name in BILL_FIELDS}
     known["bill_id"] = known["bill_id"].try_cast("bigint")
     known["status"] = status_code(known["status"])
     others = F.map_filter(fields, lambda name, _: ~name.isin(*BILL_FIELDS, *SESSION_FIELDS))
@@ -75,9 +107,13 @@ def bill_columns(fields: Column) -> list[Column]:
 def explode_entries(lists: DataFrame) -> DataFrame:
     """A row per entry of each parsed list, with its ``fields``. A list without any keeps one row.
 
-    Entries are unpacked one at a time, so a long list takes little more memory than its text.
+    Entries are spread over the tasks first and then unpacked one at a time, so a long list holds
+    up no task and takes little more memory than its text.
     """
-    entries = lists.select(*_RESPONSE, F.explode_outer(F.map_values("entries")).alias("entry"))
+    placed = F.posexplode_outer(F.map_values("entries")).alias("place", "entry")
+    entries = lists.select(*_RESPONSE, placed)
+    entries = entries.withColumn("place", F.floor(F.col("place") / ENTRIES_TOGETHER))
+    entries = entries.hint("rebalance", "response_id", "place").drop("place")
     return entries.withColumn("fields", parsed_once(entry_fields(F.col("entry"))))
 
 
@@ -93,4 +129,4 @@ def screened_bills(lists: DataFrame) -> DataFrame:
 
 def source_bills(responses: DataFrame) -> DataFrame:
     """The screened bills of each session's newest usable list. A failed fetch changes nothing."""
-    return screened_bills(in_force_or_failed(parse_masterlists(responses)))
+    return screened_bills(lists_in_force(responses))

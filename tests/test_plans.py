@@ -64,6 +64,14 @@ def test_a_master_list_and_each_of_its_entries_are_parsed_once(spark, sample_dir
     assert plan_of(staging.passed_bills(rows)).count("from_json") == 2
 
 
+def test_searches_for_other_bills_stay_out_of_the_shuffle(spark, sample_dir, plan_of):
+    passed = staging.passed_bills(read_table(spark, sample_dir, "bill_versions"))
+    plan = plan_of(staging.summaries(read_table(spark, sample_dir, "summary_searches"), passed))
+    steps = r"Exchange hashpartitioning.*search_text", r"Join .*LeftSemi", r"FileScan.*body"
+    shuffle, thinning, scan = (re.search(step, plan).start() for step in steps)
+    assert shuffle < thinning < scan
+
+
 def test_top_sponsors_are_trimmed_before_the_shuffle(spark, sample_dir, plan_of):
     counts = reports.sponsor_counts(read_table(spark, sample_dir, "sponsorships"))
     plan = plan_of(reports.leading_sponsors(counts))

@@ -3,6 +3,7 @@
 import json
 import os
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,13 +11,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rotunda.keys import SCOPE
-from rotunda.plans import dashboard
+from rotunda.plans import dashboard, jobs
 from rotunda.plans.refresh import TABLES, Refresh
-from rotunda.settings import RefreshSettings
+from rotunda.settings import CLIMATE_KEYWORDS, CLIMATE_PATTERN, RefreshSettings
+from rotunda.sinks import warehouse as storage
 from rotunda.sinks.warehouse import Warehouse
 from rotunda.sources.landing import landed_from_log, load_landing
 from rotunda.sources.tables import read_landed
-from tests.compare import assert_same_rows
+from rotunda.specs import spec_sql
+from rotunda.steps.reporting import members_by_score
+from tests.compare import assert_same_rows, connect
 from tests.rows import climate_bill, masterlist, row, table
 
 LATER = datetime(2027, 1, 1)
@@ -61,7 +65,8 @@ def test_a_second_run_on_reshuffled_input_changes_nothing(landed, complete):
         assert_same_rows(complete.read(name), before[name])
 
 
-def test_only_changed_sessions_are_rebuilt(spark, landed, warehouse):
+def test_only_changed_sessions_are_rebuilt(spark, landed, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_LAYERS", 3)
     Refresh(landed, warehouse).rebuild()
     untouched = warehouse.folders("src_bills")
     news = table(
@@ -134,6 +139,64 @@ def test_a_partial_refresh_needs_a_full_one_first(landed, warehouse):
         Refresh(landed, warehouse).rebuild_changed(LATER)
 
 
+def test_the_keywords_as_a_pattern_give_the_same_tables(landed, complete, warehouse):
+    Refresh(landed, warehouse, RefreshSettings(pattern="|".join(CLIMATE_KEYWORDS))).rebuild()
+    with pytest.raises(PySparkException):
+        Refresh(landed, warehouse, RefreshSettings(pattern="(unclosed")).rebuild()
+    assert_same_tables(warehouse, complete)
+
+
+def test_a_pattern_shapes_both_reports(spark, sample_dir):
+    rows = jobs.refresh_topic_pattern(spark, sample_dir)
+    keywords = "|".join(word for word in CLIMATE_KEYWORDS if word != "zero-emission")
+    for name in ("report_champions", "report_passed_bills"):
+        assert keywords in spec_sql(name)
+        expected = connect(sample_dir).sql(spec_sql(name).replace(keywords, CLIMATE_PATTERN))
+        found = rows.where(F.col("table_name") == name).select(*expected.columns)
+        assert_same_rows(found, expected.fetchall())
+
+
+def test_pruned_responses_build_the_same_tables(spark, messy_dir, complete, warehouse, tmp_path):
+    options = {"warehouse_dir": warehouse.root.uri, "cutoff": LATER}
+    prune = partial(jobs.prune_landed_responses, spark, **options)
+
+    def dropped() -> int:
+        return warehouse.read(jobs.PRUNING_REPORT).agg(F.sum("dropped_rows")).first()[0]
+
+    prune(messy_dir, pruned_dir=str(tmp_path / "pruned"))
+    assert dropped() > 0
+    prune(str(tmp_path / "pruned"))
+    assert dropped() == 0
+    Refresh(read_landed(spark, str(tmp_path / "pruned")), warehouse).rebuild()
+    assert_same_tables(warehouse, complete)
+
+
+@pytest.mark.parametrize(
+    ("tab", "limit"), [("champions", 500), ("passed_bills", 1000), ("influencers", 10)]
+)
+def test_a_tab_ends_at_its_limit(spark, warehouse, tab, limit):
+    feed = dashboard.FEEDS[tab]
+    report = spark.range(2400).selectExpr(
+        "'XA' state", "string(id % 2) session", f"id {feed.ranked_by}", f"'' {feed.label}"
+    )
+    report = warehouse.replace(feed.report, warehouse.write(feed.report, report, bucket_by=SCOPE))
+    overall = dashboard.view(report, feed).select("position", feed.ranked_by)
+    assert_same_rows(overall, [(n, 2400 - n) for n in range(1, limit + 1)])
+    served = dashboard.session_tab(warehouse, tab, "XA", "0").select("position", feed.ranked_by)
+    assert_same_rows(served, [(n, 2400 - 2 * n) for n in range(1, limit + 1)])
+    assert dashboard.feed_lines(report, tab).count() == 2 * limit
+
+
+def test_an_unknown_session_has_an_empty_dashboard(complete):
+    assert dashboard.session_tabs(complete, "XA", "1900").isEmpty()
+
+
+def test_members_come_in_the_order_of_their_influence(spark, sample_dir):
+    members = members_by_score(spark, sample_dir).collect()
+    scores = [member.climate_influence_score for member in members]
+    assert len(set(scores)) > 2 and scores == sorted(scores, reverse=True)
+
+
 def test_feeds_parse_back_into_the_reports_in_order(complete):
     exported = dashboard.export_feeds(complete).collect()
     for name, feed in dashboard.FEEDS.items():

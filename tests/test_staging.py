@@ -1,9 +1,12 @@
 """Worked examples of how landed responses become staged rows and reports."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rotunda.operators.screening import accepted, rejected
-from rotunda.plans import reports, staging
+from rotunda.plans import reports, salvage, staging
+from rotunda.settings import CLIMATE_PATTERN
+from rotunda.sources import passthrough
 from rotunda.sources.masterlists import source_bills
 from rotunda.sources.rosters import repair_images, source_legislators
 from tests.compare import assert_same_rows
@@ -39,6 +42,79 @@ def test_the_newest_usable_list_is_in_force(spark):
     assert_same_rows(reasons, [("http_error",), ("bad_body",), ("no_connection",)])
 
 
+def test_lists_older_than_a_usable_newest_one_are_not_parsed(spark):
+    responses = table(
+        spark,
+        "masterlist_responses",
+        {"fetched_at": day(1), "body": "a made-up bad body, which parsing would report"},
+        {"fetched_at": day(2), "http_status": 503},
+        {"fetched_at": day(3), "body": masterlist(climate_bill(1, "AB1"))},
+    )
+    found = source_bills(responses).select("bill_id", "reject_reason")
+    assert_same_rows(found, [(1, None), (None, "http_error")])
+
+
+def test_one_long_list_is_unpacked_by_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    listed = masterlist(*(climate_bill(n, f"AB{n}") for n in range(20_000)))
+    bills = source_bills(table(spark, "masterlist_responses", {"response_id": 1, "body": listed}))
+    per_task = [count for _, count in bills.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20_000 and max(per_task) < 8_000
+
+
+@pytest.mark.parametrize("source", sorted(salvage.SCREENS.keys() - {"roster_files"}))
+def test_a_body_cannot_close_its_own_frame(spark, source):
+    # Deliberately corrupted bodies, made up for this test.
+    whole = '{"masterlist":{"0":{"bill_id":1}},"results":[],"bills":[{}]}'
+    bodies = [whole, whole + '],"x":[1', whole + '],"complete":true} junk']
+    screened = salvage.SCREENS[source](table(spark, source, *({"body": body} for body in bodies)))
+    assert_same_rows(screened.select("reject_reason"), [(None,), ("bad_body",), ("bad_body",)])
+
+
+def test_pass_through_fields_are_typed_by_all_their_values(spark):
+    body = r"""{"masterlist": {
+        "0": {"bill_id": 1, "status": 4, "title": "a \" 1, true", "flag": true, "n": 1, "x": 1,
+              "big": 9223372036854775808, "quoted": "7", "mixed": 1.50e3,
+              "Title": [1, {"b": false}]},
+        "1": {"bill_id": 2, "prior": 1, "flag": null, "n": -2, "x": 1e0, "mixed": "é",
+              "a b": 0}}}"""
+    typed = passthrough.typed_bills(table(spark, "masterlist_responses", {"body": body}))
+    names = [field.metadata["field_name"] for field in typed.schema[9:]]
+    assert names == ["Title", "a b", "big", "flag", "mixed", "n", "quoted", "x"]
+    kinds = "string bigint double boolean string bigint string double".split()
+    assert typed.dtypes[9:] == list(zip(["Title_2", "a_b", *names[2:]], kinds))
+    assert_same_rows(
+        typed.select("bill_id", "status", "title", *typed.columns[9:]),
+        [
+            (1, 4.0, 'a " 1, true', '[1,{"b":false}]', None, 2.0**63, True, "1.50e3", 1, "7", 1.0),
+            (2, None, None, None, 0, None, None, "é", -2, None, 1.0),
+        ],
+    )
+
+
+def test_roster_cells_are_typed_only_if_spelt_as_in_json(spark):
+    body = "name,terms,zip,active,share\nA,2,007,true,-0.0\nB,2,12,N/A,0\nC,,+1,false,2.5"
+    typed = passthrough.typed_legislators(table(spark, "roster_files", {"body": body}))
+    assert_same_rows(
+        passthrough.field_profile(typed).drop("state", "session"),
+        [
+            ("terms", "bigint", 2, 1, 4.0),
+            ("zip", "string", 3, 3, 7.0),
+            ("active", "boolean", 2, 2, 1.0),
+            ("share", "double", 3, 2, 2.5),
+        ],
+    )
+    nobody = passthrough.typed_legislators(table(spark, "roster_files"))
+    assert passthrough.field_profile(nobody).isEmpty()
+
+
+def test_a_topic_may_be_a_pattern(spark):
+    titles = ["CLIMATE", "low-carbon", "remission", "greenhouse tomatoes", "A greenhouse", None]
+    bills = (climate_bill(1, "AB1", title=title, description="gas") for title in titles)
+    found = staging.passed_bills(table(spark, "bill_versions", *bills), pattern=CLIMATE_PATTERN)
+    assert_same_rows(found.select("title"), zip(titles[:2]))
+
+
 def test_the_bill_filter(spark):
     listed = masterlist(
         climate_bill(1, "AB1", status="4"),

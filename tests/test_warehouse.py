@@ -89,6 +89,40 @@ def test_small_appends_are_merged_without_rewriting_a_large_table(warehouse, pai
     assert_same_rows(warehouse.read("t"), bulk + bulk[:3])
 
 
+def test_one_key_is_read_from_one_bucket_of_one_layer(warehouse, pairs, capsys):
+    rows = pairs(*zip("abcdefgh", range(8)))
+    warehouse.replace("t", warehouse.write("t", rows, bucket_by=["key"]))
+    swapped = warehouse.write("keys", pairs(("a", 0), ("b", 0)))
+    patch = warehouse.write("t", pairs(("a", 9)), bucket_by=["key"])
+    warehouse.patch("t", patch, ["key"], covering=swapped)
+    for key, expected in {"a": [("a", 9)], "b": [], "c": [("c", 2)], "z": []}.items():
+        assert_same_rows(warehouse.read_key("t", {"key": key}), expected)
+    warehouse.read_key("t", {"key": "c"}).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(key_bucket" in plan and "Join" not in plan
+
+
+def test_uncompacted_patches_never_rewrite_other_keys(warehouse, pairs):
+    warehouse.replace("t", pairs(("base", 0)))
+    folders = {"base": warehouse.folders("t")[0]}
+    for n, key in enumerate("abcdefghijklmnopqaaa"):
+        warehouse.patch("t", pairs((key, n)), ["key"], compact=False)
+        folders[key] = warehouse.folders("t")[-1]
+    assert sorted(warehouse.folders("t")) == sorted(folders.values())
+    assert_same_rows(warehouse.read("t").where("key < 'c'"), [("a", 19), ("b", 1), ("base", 0)])
+
+
+def test_only_folders_of_old_versions_expire(warehouse, pairs):
+    shared = warehouse.write("t", pairs(("a", 1)))
+    for name in ("t", "other"):
+        warehouse.replace(name, shared)
+    warehouse.replace("t", pairs(("a", 2)))
+    second = warehouse.folders("t")
+    warehouse.replace("t", pairs(("a", 3)))
+    warehouse.write("t", pairs(("unpublished", 4)))
+    assert (warehouse.expired_folders(1), warehouse.expired_folders(2)) == (second, [])
+
+
 def test_a_writer_who_was_overtaken_publishes_nothing(spark, warehouse, pairs, monkeypatch):
     rival = storage.Warehouse(spark, warehouse.root.uri)
 
