@@ -13,6 +13,7 @@ from rotunda.analytics import jobs as analytics
 from rotunda.audits import jobs as audits
 from rotunda.history import jobs as history
 from rotunda.learning import jobs as learning
+from rotunda.learning.reviews import PRECEDENTS_PER_SIDE
 from rotunda.plans import adhoc, dashboard
 from rotunda.plans import jobs as plans
 from rotunda.plans.refresh import Refresh, table_sizes
@@ -73,7 +74,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     else:
         landed = read_landed(spark, args.data)
     settings = RefreshSettings(
-        tuple(args.keywords), args.image_host, args.top_sponsors, args.skip_malformed
+        tuple(args.keywords), args.image_host, args.top_sponsors, args.skip_malformed, args.pattern
     )
     refresh = Refresh(landed, warehouse, settings, args.run_id)
     if args.incremental:
@@ -86,9 +87,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _view(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Show a dashboard tab from its stored report."""
-    feed = dashboard.FEEDS[args.feed]
-    return dashboard.view(Warehouse(spark, args.warehouse).read(feed.report), feed)
+    """Show a dashboard tab from its stored report, for one session or over all of them."""
+    warehouse, feed = Warehouse(spark, args.warehouse), dashboard.FEEDS[args.feed]
+    if (args.state is None) != (args.session is None):
+        raise SystemExit("--state and --session go together")
+    if args.state is not None:
+        return dashboard.session_tab(warehouse, args.feed, args.state, args.session)
+    return dashboard.view(warehouse.read(feed.report), feed)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,6 +104,18 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
         print(*warehouse.folders(f"feed_{feed}"))
 
 
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that only old versions of the tables use, for a retention job to remove."""
+    for folder in Warehouse(spark, args.warehouse).expired_folders(args.keep_versions):
+        print(folder)
+
+
+def _prune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy the landed tables without repeats and old superseded responses, and count what went."""
+    plans.prune_landed_responses(spark, args.data, args.warehouse, args.cutoff, args.into)
+    return Warehouse(spark, args.warehouse).read(plans.PRUNING_REPORT)
+
+
 def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a stored table."""
     order = [F.desc_nulls_last(name) if args.descending else name for name in args.order_by]
@@ -126,7 +143,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Have a generative language model review the climate bills that it has not read yet."""
-    return learning.language_model_bill_review(spark, args.data, args.warehouse, args.model)
+    options = args.model, args.tasks, args.precedents
+    return learning.language_model_bill_review(spark, args.data, args.warehouse, *options)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,13 +179,26 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument(
         "--changed-since", type=datetime.fromisoformat, help="only sessions fetched since (UTC)"
     )
-    refresh.add_argument("--keywords", nargs="+", default=defaults.keywords)
+    topic = refresh.add_mutually_exclusive_group()
+    topic.add_argument("--keywords", nargs="+", default=defaults.keywords)
+    topic.add_argument("--pattern", help="the topic as a Java regular expression")
     refresh.add_argument("--image-host", default=defaults.image_host)
     refresh.add_argument("--top-sponsors", type=int, default=defaults.top_sponsors)
     refresh.add_argument("--skip-malformed", action="store_true", help="read on past bad rows")
 
-    command("view", _view).add_argument("feed", choices=dashboard.FEEDS)
+    view = command("view", _view)
+    view.add_argument("feed", choices=dashboard.FEEDS)
+    view.add_argument("--state")
+    view.add_argument("--session")
+
     command("export", _export)
+    command("expired", _expired).add_argument("--keep-versions", type=int, default=7)
+
+    prune = command("prune", _prune, reads_data=True)
+    prune.add_argument(
+        "--cutoff", required=True, type=datetime.fromisoformat, help="keep all since then (UTC)"
+    )
+    prune.add_argument("--into", required=True, help="a new folder for the pruned tables")
 
     read = command("read", _read)
     read.add_argument("table")
@@ -184,6 +215,10 @@ def _parser() -> argparse.ArgumentParser:
 
     review = command("review", _review, reads_data=True)
     review.add_argument("--model", required=True, help="its loader, as package.module:function")
+    review.add_argument("--tasks", type=int, help="how many call it at once; default: every core")
+    review.add_argument(
+        "--precedents", type=int, default=PRECEDENTS_PER_SIDE, help="past bills shown per side"
+    )
 
     stream = command("stream", _stream, reads_data=True)
     stream.add_argument("table", choices=STREAMS)

@@ -9,9 +9,11 @@ from rotunda.learning import predictors, reviews
 from rotunda.learning.ideal_points import ideal_points
 from rotunda.learning.themes import bill_themes
 from rotunda.learning.training import report_quality
+from rotunda.operators.screening import accepted
 from rotunda.sinks.scratch import materialize
 from rotunda.sinks.warehouse import Warehouse
 from rotunda.sources.archive import read_bills
+from rotunda.sources.masterlists import source_bills
 from rotunda.sources.tables import read_table, read_tables
 
 
@@ -25,6 +27,25 @@ def climate_bill_classifier(
     return scores.withColumn("predicted", F.col("probability") >= 0.5)
 
 
+def classify_open_bills(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Store the saved climate classifier's verdict on each bill of the open sessions.
+
+    Without a ``model_path``, the warehouse's classifier is used; if it has none, one is trained.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if model_path is None:
+        if not warehouse.exists("topic_scores_quality"):
+            climate_bill_classifier(spark, data_dir, warehouse.root.uri)
+        model_path = warehouse.read("topic_scores_quality").first().model_path
+    bills = accepted(source_bills(read_table(spark, data_dir, "masterlist_responses")))
+    return warehouse.replace("open_bill_scores", predictors.classify_bills(model_path, bills))
+
+
 def stance_predictor(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -56,17 +77,24 @@ def climate_bill_themes(
 
 
 def language_model_bill_review(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    model: str | None = None,
+    tasks: int | None = None,
+    precedents: int = reviews.PRECEDENTS_PER_SIDE,
 ) -> DataFrame:
     """Store a language model's verdict on each climate bill, and its reason.
 
     ``model`` names the function that loads a generative model, as ``package.module:function``.
+    It is called from ``tasks`` tasks at once and shown that many ``precedents`` of each side.
     Without one, bigram models are trained on the organization's past stances.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     examples = materialize(_stance_examples(spark, data_dir))
     if model:
-        answered = reviews.review_with_model(warehouse, examples, resolve_name(model), model)
+        load = resolve_name(model)
+        answered = reviews.review_with_model(warehouse, examples, load, model, tasks, precedents)
         return warehouse.replace("bill_reviews", answered)
     bigrams = warehouse.replace("bill_reviews_model", reviews.train_bigrams(examples))
     verdicts = warehouse.replace("bill_reviews", reviews.review_with_bigrams(examples, bigrams))

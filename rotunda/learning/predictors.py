@@ -2,14 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.ml.feature import CountVectorizer, FeatureHasher
+from pyspark.ml.feature import FeatureHasher, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotunda.functions.bills import bill_text, is_passed
+from rotunda.functions.bills import bill_text, is_on_topic, is_passed
 from rotunda.functions.text import words
-from rotunda.keys import BILL, VERSION_ORDER
-from rotunda.learning.training import train_and_score, with_split
+from rotunda.keys import BILL, SCOPE, VERSION_ORDER
+from rotunda.learning.training import score, train_and_score, with_split
+from rotunda.settings import CLIMATE_KEYWORDS
 from rotunda.sinks.scratch import materialize
 from rotunda.sinks.warehouse import Warehouse
 from rotunda.sources.archive import climate, current_positions, on_bills, with_bill_key
@@ -30,14 +31,27 @@ def stance_examples(bills: DataFrame, positions: DataFrame) -> DataFrame:
     return _text_examples(with_split(judged, supports))
 
 
-def learn_from_text(warehouse: Warehouse, name: str, examples: DataFrame) -> DataFrame:
-    """Score text examples by which words they contain."""
-    encoder = CountVectorizer(inputCol="words", outputCol="features", minDF=2, binary=True)
+def learn_from_text(
+    warehouse: Warehouse, name: str, examples: DataFrame, weights: int = 1 << 15
+) -> DataFrame:
+    """Score text examples by which words they contain.
+
+    Words are hashed onto the model's ``weights``, so all of them count, however many there are.
+    """
+    encoder = HashingTF(inputCol="words", outputCol="features", numFeatures=weights, binary=True)
     tokenized = examples.withColumn("words", F.array_distinct(words("text"))).drop("text")
-    # The blank bill has one word that no text has, so the vocabulary is never empty.
+    # The blank bill has one word that no text has.
     return train_and_score(warehouse, name, tokenized, [encoder], {"words": F.array(F.lit(""))})
 
 
+def classify_bills(model_path: str, bills: DataFrame) -> DataFrame:
+    """Judge source bills by a saved topic model, beside the keyword rule. Nothing is learned."""
+    known = bills.select(*SCOPE, "bill_id", "number", "title", "description", "status")
+    added = {"keyword_match": is_on_topic(CLIMATE_KEYWORDS), "words": words(bill_text())}
+    scored = score(model_path, known.withColumns(added)).drop("words")
+    return scored.withColumn("predicted", F.col("probability") >= 0.5)
+
+
 def passage_examples(versions: DataFrame, sponsorships: DataFrame) -> DataFrame:
     """Every bill, labelled by whether it passed and described only by its first sponsorships."""
     bills = materialize(

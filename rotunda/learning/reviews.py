@@ -7,6 +7,7 @@
 import math
 import time
 from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +16,14 @@ from rotunda.functions.json_text import json_object
 from rotunda.functions.text import words
 from rotunda.keys import BILL
 from rotunda.operators.joins import lookup
-from rotunda.operators.ranking import top_rows
+from rotunda.operators.ranking import once_each, top_rows
 from rotunda.operators.screening import REASON, quarantine_of
+from rotunda.sinks.scratch import materialize
 from rotunda.sinks.warehouse import Warehouse
 
-# Each side's model starts out as the pooled model, with the weight of this many words.
-SMOOTHING = 200.0
-# The two models differ on a word pair only if its counts differ by this many standard errors.
-MIN_Z_SCORE = 2.5
+# The priors that smoothing chooses from: the share of words on which the two sides differ at all,
+# and how much, as the variance of a word's share of supported uses over the most that it could be.
+PRIORS = list(product((0.001, 0.003, 0.01, 0.03, 0.1, 0.3, 0.9), (0.01, 0.03, 0.1, 0.3, 1.0)))
 
 ANSWERS = "model_answers"
 PRECEDENTS_PER_SIDE = 3
@@ -41,40 +42,69 @@ def train_bigrams(examples: DataFrame) -> DataFrame:
     """Two bigram language models, one of supported bills and one of opposed ones.
 
     They are returned as each word pair's ``evidence``: the log of how much likelier the word is
-    after the ``previous`` one in a supported bill. Pairs on which the models agree are left out.
+    after the ``previous`` one in a supported bill. A pair is smoothed towards its word alone, whose
+    row has a null ``previous``, and a word towards no difference. Nothing is left out.
     """
-    sides = {"supported": F.col("label"), "opposed": ~F.col("label")}
-    pairs = (
-        _word_pairs(examples.where(F.col("split") == "train"), "label")
-        .groupBy("previous", "word")
-        .agg(*(F.count_if(is_side).alias(side) for side, is_side in sides.items()))
-    )
-    contexts = pairs.groupBy("previous").agg(*(F.sum(s).alias(f"{s}_context") for s in sides))
-    pooled = sum(map(F.col, sides)) / sum(F.col(f"{side}_context") for side in sides)
-    supported, opposed = (
-        (F.col(side) + SMOOTHING * pooled) / (F.col(f"{side}_context") + SMOOTHING)
-        for side in sides
-    )
-    evidence = F.log(supported / opposed).alias("evidence")
-    ours, theirs = F.col("supported_context"), F.col("opposed_context")
-    error = F.sqrt(pooled * (1 - pooled) * ours * theirs / (ours + theirs))
-    differs = F.abs(F.col("supported") - pooled * ours) > MIN_Z_SCORE * error
-    return lookup(pairs, contexts, ["previous"]).where(differs).select("previous", "word", evidence)
+    sides = F.count_if("label").alias("supported"), F.count("*").alias("uses")
+    uses = _word_pairs(examples.where(F.col("split") == "train"), *BILL, "label")
+    # A bill that repeats itself is still only one decision.
+    uses = materialize(uses.drop("sentence").distinct())
+    singles = materialize(uses.drop("previous").distinct().groupBy("word").agg(*sides))
+    usual = singles.agg((F.sum("supported") + 1) / (F.sum("uses") + 2)).first()[0] or 0.5
+    singles = _smoothed(singles.withColumn("expected", F.lit(usual)))
+    backed_off = singles.select("word", F.col("share").alias("expected"))
+    pairs = materialize(lookup(uses.groupBy("previous", "word").agg(*sides), backed_off, ["word"]))
+    evidence = F.log(F.col("share") / (1 - F.col("share"))) - math.log(usual / (1 - usual))
+    both = _smoothed(pairs).unionByName(singles, allowMissingColumns=True)
+    return both.select("previous", "word", evidence.alias("evidence"))
+
+
+def _smoothed(counts: DataFrame) -> DataFrame:
+    """Add the posterior ``share`` of ``supported`` among ``uses``, given an ``expected`` one.
+
+    This is empirical Bayes: it takes the prior under which these very counts are likeliest.
+    """
+    expected, surplus = F.col("expected"), F.col("supported") / F.col("uses") - F.col("expected")
+
+    def trust(spread: float) -> Column:
+        return 1 - 1 / (1 + spread * F.col("uses"))
+
+    def log_odds_of_differing(differing: float, spread: float) -> Column:
+        squared_errors = F.col("uses") * surplus**2 / (expected * (1 - expected))
+        ratio = (squared_errors * trust(spread) + F.log1p(-trust(spread))) / 2
+        return math.log(differing / (1 - differing)) + ratio
+
+    def log_likelihood(differing: float, spread: float) -> Column:
+        odds = log_odds_of_differing(differing, spread)
+        return math.log1p(-differing) + F.greatest(odds, F.lit(0)) + F.log1p(F.exp(-F.abs(odds)))
+
+    fits = counts.agg(*(F.sum(log_likelihood(*prior)) for prior in PRIORS)).na.fill(0).first()
+    _, (differing, spread) = max(zip(fits, PRIORS))
+    differs = 1 / (1 + F.exp(-log_odds_of_differing(differing, spread)))
+    return counts.withColumn("share", expected + differs * trust(spread) * surplus)
 
 
 def review_with_bigrams(examples: DataFrame, bigrams: DataFrame) -> DataFrame:
     """Judge each bill by which model finds it likelier, and quote the sentence that tells most."""
     evidence = F.col("evidence")
+    alone = bigrams.where(F.col("previous").isNull()).select("word", evidence.alias("alone"))
+    known = lookup(_word_pairs(examples, *BILL), alone, ["word"])
     per_sentence = (
-        lookup(_word_pairs(examples, *BILL), bigrams, ["previous", "word"])
+        lookup(known, bigrams, ["previous", "word"], "left")
+        .withColumn("evidence", F.coalesce("evidence", "alone"))
         .groupBy(*BILL, "sentence")
-        .agg(F.round(F.sum(evidence), 9).alias("evidence"))
+        .agg(
+            F.round(F.sum(evidence), 9).alias("evidence"),
+            F.max(F.struct("evidence", "word"))["word"].alias("best_word"),
+            F.min(F.struct("evidence", "word"))["word"].alias("worst_word"),
+        )
     )
-    weighed = F.struct("evidence", "sentence")
+    word = F.when(evidence >= 0, F.col("best_word")).otherwise(F.col("worst_word"))
+    weighed = F.struct("evidence", "sentence", word.alias("word"))
     per_bill = per_sentence.groupBy(*BILL).agg(
         F.sum(evidence).alias("evidence"),
-        F.max(F.when(evidence > 0, weighed)).alias("best"),
-        F.min(F.when(evidence < 0, weighed)).alias("worst"),
+        F.max(weighed).alias("best"),
+        F.min(weighed).alias("worst"),
     )
     training = examples.where(F.col("split") == "train")
     supported, opposed = training.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
@@ -96,17 +126,18 @@ def review_with_model(
     examples: DataFrame,
     load_model: Callable[[], Model],
     model_name: str,
-    tasks: int = 8,
+    tasks: int | None = None,
+    precedents: int = PRECEDENTS_PER_SIDE,
     prompts_per_call: int = 16,
 ) -> DataFrame:
-    """Have a generative model review each bill's whole text, shown some past decisions.
+    """Have a generative model review each bill's whole text, shown the likest past decisions.
 
-    ``load_model`` runs once in each of ``tasks`` tasks and returns a function from prompts to
-    answers. Answers are stored by model and text, so equal texts and later runs cost nothing.
+    ``load_model`` runs once in each of ``tasks`` tasks, by default one per core, and returns a
+    function from prompts to answers. Answers are stored by model and whole prompt, so equal texts
+    and later runs cost nothing until the instructions or a bill's precedents change.
     An answer that is not the JSON asked for is quarantined, and asked for again next time. So is
     a call that keeps failing with an ``OSError``, so that an outage loses no answers paid for.
     """
-    preamble = f"{INSTRUCTIONS}\n\n{_precedents(examples)}"
 
     def ask_patiently(model, prompts):
         for delay in ATTEMPT_DELAYS:
@@ -122,12 +153,13 @@ def review_with_model(
         for frame in frames:
             for start in range(0, len(frame), prompts_per_call):
                 chunk = frame.iloc[start : start + prompts_per_call]
-                prompts = [f"{preamble}<bill>\n{text}\n</bill>" for text in chunk["text"]]
-                yield chunk[["request"]].assign(**ask_patiently(model, prompts))
+                yield chunk[["request"]].assign(**ask_patiently(model, list(chunk["prompt"])))
 
-    request = F.sha2(F.concat_ws("\n", F.lit(model_name), "text"), 256)
-    keyed = examples.withColumn("request", request)
-    unanswered = keyed.select("request", "text").dropDuplicates(["request"])
+    request = F.sha2(F.concat_ws("\n", F.lit(model_name), "prompt"), 256)
+    prompts = _prompts(examples, precedents)
+    unanswered = requests = materialize(prompts.withColumn("request", request))
+    keyed = lookup(examples.withColumn("digest", F.sha2("text", 256)), requests, ["digest"])
+    tasks = tasks or warehouse.spark.sparkContext.defaultParallelism
     if warehouse.exists(ANSWERS):
         unanswered = unanswered.join(warehouse.read(ANSWERS), "request", "left_anti")
     columns = "request string, answer string, error string"
@@ -159,22 +191,50 @@ def _word_pairs(examples: DataFrame, *kept: str) -> DataFrame:
 
 
 def _explanation(approves: Column, reason: Column) -> Column:
-    side = F.when(approves, "supported").otherwise("opposed")
+    """Quote the sentence that comes closest to the verdict, even if all point the other way."""
+    leans_for = reason["evidence"] >= 0
+    verdict = F.when(approves, "supported").otherwise("opposed")
+    leaning = F.when(leans_for, "supported").otherwise("opposed")
+    outweighed = F.format_string(", which is too little against how often it %s bills", verdict)
     quoted = F.format_string(
-        'The sentence "%s" is %.1f times as likely in a bill that the organization %s.',
+        'The sentence "%s" is %.2f times as likely in a bill that the organization %s, '
+        'above all for the word "%s"%s.',
         F.get(_sentences(), reason["sentence"]),
         F.exp(F.abs(reason["evidence"])),
-        side,
+        leaning,
+        reason["word"],
+        F.when(approves == leans_for, "").otherwise(outweighed),
     )
-    by_default = F.format_string("Nothing in the text outweighs how often bills were %s.", side)
+    by_default = F.format_string("None of its words is known, and most bills were %s.", verdict)
     return F.when(reason.isNotNull(), quoted).otherwise(by_default)
 
 
-def _precedents(examples: DataFrame) -> str:
-    """The most recent training bills on each side, written out as worked examples."""
-    training = examples.where(F.col("split") == "train")
-    recent = top_rows(training, ["label"], [F.desc("session"), *BILL], PRECEDENTS_PER_SIDE)
-    return "".join(
-        f"<bill>\n{bill.text}\n</bill>\nDecision: {'approved' if bill.label else 'opposed'}\n\n"
-        for bill in recent.orderBy("position", "label").collect()
+def _prompts(examples: DataFrame, per_side: int) -> DataFrame:
+    """The whole ``prompt`` for each distinct text, by its ``digest``.
+
+    Any training bill can serve as a precedent. Each word nominates the newest one of each side that
+    has it, and counts for more the rarer it is. The empty word, which every text is given, makes
+    sure of one precedent per side.
+    """
+    texts = examples.withColumn("digest", F.sha2("text", 256))
+    distinct_texts = materialize(once_each(texts.select("digest", "text"), ["digest"]))
+    word = F.explode(F.array_append(F.array_distinct(words("text")), "")).alias("word")
+    decided = texts.where(F.col("split") == "train").select("session", "digest", "label", word)
+    nominees = decided.groupBy("word", "label").agg(
+        F.max(F.struct("session", "digest"))["digest"].alias("precedent"),
+        F.ceil(1e6 / F.count("*")).alias("rarity"),
+    )
+    votes = lookup(distinct_texts.select("digest", word), nominees, ["word"])
+    votes = votes.groupBy("digest", "label", "precedent").agg(F.sum("rarity").alias("likeness"))
+    chosen = top_rows(votes, ["digest", "label"], [F.desc("likeness"), "precedent"], per_side)
+    decision = F.when(F.col("label"), "approved").otherwise("opposed")
+    shown = F.format_string("<bill>\n%s\n</bill>\nDecision: %s\n\n", "text", decision)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "label", shown.alias("shown"))))
+    worked = (
+        lookup(chosen, distinct_texts.toDF("precedent", "text"), ["precedent"])
+        .groupBy("digest")
+        .agg(F.array_join(in_order["shown"], "").alias("worked"))
     )
+    bill = F.format_string("<bill>\n%s\n</bill>", "text")
+    prompt = F.concat_ws("", F.lit(f"{INSTRUCTIONS}\n\n"), "worked", bill)
+    return distinct_texts.join(worked, "digest", "left").select("digest", prompt.alias("prompt"))

@@ -1,117 +1,74 @@
 """Finding and naming the themes among climate bills, without labels.
 
-Bills become TF-IDF vectors over the words that set climate bills apart from the others, which
-leaves out legal boilerplate without a stop list. The vectors are reduced to their leading
-principal components and clustered by k-means.
+Bills and words form a graph, in which a link weighs more the more the word sets climate bills apart
+from other bills and from each other. That leaves out legal boilerplate without a stop list. A theme
+is a community of bills and words in this graph, so neither the vocabulary nor the number of themes
+is fixed beforehand.
 """
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    PCA,
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    VectorSlicer,
-)
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotunda.functions.bills import bill_text
 from rotunda.functions.text import words
 from rotunda.keys import BILL
+from rotunda.operators.communities import bipartite_communities
+from rotunda.operators.joins import lookup
+from rotunda.operators.ranking import top_rows
+from rotunda.operators.sequences import number_rows
 from rotunda.sinks.scratch import materialize
 
-MAX_THEMES = 20
-# The covariance matrix of the vocabulary is solved on one machine: 8 MB at this size.
-VOCABULARY_SIZE = 1000
-# A word is telling if chance would explain its surplus among climate bills only at this z-score.
-MIN_SURPRISE = 3.0
-# One run of k-means can split a theme and merge two others, so the best of several is kept.
-K_MEANS_ATTEMPTS = 4
+# A word's surplus among climate bills counts only beyond this many standard errors.
+CHANCE_ERRORS = 1.0
 WORDS_IN_NAME = 3
 WORDS_PER_THEME = 8
 NO_THEME = "other"
 
 
-def bill_themes(bills: DataFrame, themes: int | None = None, seed: int = 0) -> DataFrame:
+def bill_themes(bills: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Assign each climate bill to a theme, which is numbered from 1 by size and named by its words.
 
-    Without a number of ``themes``, the data decides. A bill without any telling word gets theme 0.
+    A higher ``resolution`` gives more and narrower themes. A bill that shares no telling word with
+    any other gets theme 0.
     """
-    texts = materialize(bills.select(*BILL, "is_climate", words(bill_text()).alias("words")))
-    weights = _telling_words(texts)
-    vocabulary = list(weights)
-    has_words = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
-    unthemed = texts.where("is_climate").select(*BILL, "words", *_theme_columns(0, NO_THEME, []))
-    if len(vocabulary) < 2:
-        return unthemed.drop("words")
-
-    vectors = materialize(_tf_idf(texts.where(F.col("is_climate") & has_words), weights))
-    clustered = _cluster(vectors, themes, seed)
-    centre = vector_to_array(Summarizer.mean(F.col("tf_idf"))).alias("centre")
-    clusters = clustered.groupBy("cluster").agg(F.count("*").alias("size"), centre).collect()
-    described = {}
-    for number, found in enumerate(sorted(clusters, key=lambda c: (-c.size, c.centre)), start=1):
-        best = np.argsort(np.negative(found.centre), kind="stable")[:WORDS_PER_THEME]
-        typical = [vocabulary[index] for index in best if found.centre[index] > 0]
-        name = ", ".join(typical[:WORDS_IN_NAME])
-        described[found.cluster] = F.struct(*_theme_columns(number, name, typical))
-    theme = F.map_from_arrays(F.lit(list(described)), F.array(*described.values()))
-    themed = clustered.withColumn("theme", theme[F.col("cluster")]).select(*BILL, "theme.*")
-    return themed.unionByName(unthemed.where(~has_words).drop("words"))
-
-
-def _telling_words(texts: DataFrame) -> dict[str, float]:
-    """The words most over-represented among climate bills, with their inverse frequency there."""
+    texts = bills.select(*BILL, "is_climate", F.array_distinct(words(bill_text())).alias("words"))
+    texts = materialize(texts.withColumn("member", F.xxhash64(*BILL)))
+    links = materialize(_weighted_words(texts))
+    found = bipartite_communities(links, resolution)
+    themed = lookup(found, _described(found, links), ["community"])
+    assigned = texts.where("is_climate").join(themed, "member", "left")
+    name = F.array_join(F.slice("typical", 1, WORDS_IN_NAME), ", ")
+    return assigned.select(
+        *BILL,
+        F.coalesce("theme_id", F.lit(0)).cast("int").alias("theme_id"),
+        F.coalesce(name, F.lit(NO_THEME)).alias("theme_name"),
+        F.coalesce("typical", F.array()).alias("theme_words"),
+    )
+
+
+def _weighted_words(texts: DataFrame) -> DataFrame:
+    """A link from each climate bill to each of its words that has any ``weight``."""
     sizes = F.count_if("is_climate").alias("on_topic"), F.count("*").alias("bills")
     corpus = texts.agg(*sizes).first()
-    if not corpus.on_topic:
-        return {}
-    share = corpus.on_topic / corpus.bills
-    occurrences = texts.withColumn("word", F.explode(F.array_distinct("words")))
-    counts = occurrences.groupBy("word").agg(*sizes)
+    share = corpus.on_topic / max(corpus.bills, 1)
+    uses = texts.select("member", "is_climate", F.explode("words").alias("item"))
     on_topic, expected = F.col("on_topic"), F.col("bills") * share
-    # With no other bills to compare with, the commonest words have to do.
-    surprise = (on_topic - expected) / F.sqrt(expected * (1 - share)) if share < 1 else on_topic
-    telling = counts.where(surprise >= MIN_SURPRISE).orderBy(surprise.desc(), "word")
-    rarity = F.log((corpus.on_topic + 1) / on_topic)
-    return dict(telling.select("word", rarity).limit(VOCABULARY_SIZE).collect())
-
-
-def _tf_idf(texts: DataFrame, weights: dict[str, float]) -> DataFrame:
-    for stage in (
-        CountVectorizerModel.from_vocabulary(list(weights), "words", "counts"),
-        ElementwiseProduct(scalingVec=[*weights.values()], inputCol="counts", outputCol="scaled"),
-        Normalizer(inputCol="scaled", outputCol="tf_idf"),
-    ):
-        texts = stage.transform(texts)
-    return texts.select(*BILL, "tf_idf")
-
-
-def _cluster(vectors: DataFrame, themes: int | None, seed: int) -> DataFrame:
-    """Add ``cluster``. k themes span k - 1 components, after which the variance drops sharply."""
-    sample = vectors.select("tf_idf").head(2)
-    if len(sample) < 2:
-        return vectors.withColumn("cluster", F.lit(0))
-    width = min(max(themes or 0, MAX_THEMES), sample[0].tf_idf.size)
-    pca = PCA(k=width, inputCol="tf_idf", outputCol="components").fit(vectors)
-    if themes is None:
-        spread = np.sqrt(np.nan_to_num(pca.explainedVariance.toArray()))
-        themes = int(np.argmax(spread[:-1] - spread[1:])) + 2
-    kept = list(range(min(themes - 1, width)))
-    slicer = VectorSlicer(inputCol="components", outputCol="features", indices=kept)
-    points = slicer.transform(pca.transform(vectors))
-    k_means = KMeans(k=themes, predictionCol="cluster")
-    attempts = k_means.fit(points, [{k_means.seed: seed + n} for n in range(K_MEANS_ATTEMPTS)])
-    return min(attempts, key=lambda model: model.summary.trainingCost).transform(points)
-
-
-def _theme_columns(number: int, name: str, typical: list[str]) -> list[Column]:
-    return [
-        F.lit(number).alias("theme_id"),
-        F.lit(name).alias("theme_name"),
-        F.lit(typical).cast("array<string>").alias("theme_words"),
-    ]
+    surplus = on_topic - expected - CHANCE_ERRORS * F.sqrt(expected * (1 - share))
+    # Without a majority of other bills to compare with, every word has to count.
+    is_telling = surplus / (F.col("bills") - expected) if share < 0.8 else F.lit(1.0)
+    weight = is_telling * F.log((corpus.on_topic + 1) / on_topic)
+    counted = uses.groupBy("item").agg(*sizes).where(on_topic > 1)
+    weights = counted.select("item", F.round(weight * 1000).cast("bigint").alias("weight"))
+    on_topic_uses = uses.where("is_climate").drop("is_climate")
+    return lookup(on_topic_uses, weights.where("weight > 0"), ["item"])
+
+
+def _described(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``community``'s ``theme_id`` and its most ``typical`` words."""
+    total = F.sum("weight").alias("total")
+    totals = links.join(found, "member").groupBy("community", "item").agg(total)
+    best = top_rows(totals, ["community"], [F.desc("total"), "item"], WORDS_PER_THEME)
+    typical = F.sort_array(F.collect_list(F.struct("position", "item")))["item"].alias("typical")
+    sizes = found.groupBy("community").count()
+    themes = materialize(best.groupBy("community").agg(typical).join(sizes, "community"))
+    return number_rows(themes, [], [F.desc("count"), "typical", "community"], "theme_id")

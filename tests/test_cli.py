@@ -25,6 +25,8 @@ def run(spark, warehouse, capsys, monkeypatch):
 def test_refresh_then_view_query_and_export(run, messy_dir, warehouse):
     assert "report_champions" in run("refresh", "--data", messy_dir, "--top-sponsors", "1")
     assert "climate_bills_passed" in run("view", "champions")
+    one_session = run("view", "passed_bills", "--state", "XA", "--session", "20232024")
+    assert " XA|" in one_session and " XB|" not in one_session
 
     query = "SELECT DISTINCT state, session, sponsor_name, party FROM report_champions"
     run("sql", query, "--tables", "report_champions", "--into", "leaders")
@@ -33,7 +35,15 @@ def test_refresh_then_view_query_and_export(run, messy_dir, warehouse):
     assert "XB" in run("read", "leaders", "--order-by", "state", "--descending", "--limit", "1")
 
     folders = run("export").split()
-    assert len(folders) == 3 and all(any(Path(folder).glob("part-*")) for folder in folders)
+    assert len(folders) == 3 and all(any(Path(folder).glob("*/*/part-*")) for folder in folders)
+
+
+def test_pruning_twice_lets_the_first_report_expire(run, messy_dir, warehouse, tmp_path):
+    options = ["--data", messy_dir, "--cutoff", "2030-01-01"]
+    assert "dropped_rows" in run("prune", *options, "--into", str(tmp_path / "first"))
+    first_report = warehouse.folders("pruned_responses")
+    run("prune", *options, "--into", str(tmp_path / "second"))
+    assert run("expired", "--keep-versions", "1").split() == first_report
 
 
 def test_refresh_from_landed_files(run, messy_dir, warehouse, tmp_path):

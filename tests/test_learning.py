@@ -5,12 +5,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rotunda.keys import BILL
 from rotunda.learning import jobs, predictors, reviews, themes, training
-from rotunda.sources.archive import current_bills
+from rotunda.settings import CLIMATE_KEYWORDS
+from rotunda.sources.archive import current_bills, read_bills
 from rotunda.specs import spec_sql
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, connect
-from tests.rows import climate_bill, table
+from tests.rows import climate_bill, land, masterlist, table
 
 EXAMPLE = "state string, session string, bill_key string, split string, label boolean, text string"
 
@@ -41,6 +43,26 @@ def test_models_rank_held_out_bills(spark, sample_dir, warehouse, job, name, lab
     assert reported == pytest.approx(area, abs=0.005)
 
 
+def test_open_bills_are_scored_by_the_saved_model_alone(spark, sample_dir, warehouse, tmp_path):
+    scores = jobs.classify_open_bills(spark, sample_dir, warehouse.root.uri)
+    assert_matches_sql(
+        scores.drop("probability", "predicted"),
+        sample_dir,
+        f"""SELECT * EXCLUDE (last_action, last_action_date),
+                   regexp_matches(concat(title, ' ', description), '{"|".join(CLIMATE_KEYWORDS)}')
+                       AS keyword_match
+            FROM ({spec_sql("src_bills")})""",
+    )
+    archived = warehouse.read("topic_scores").join(read_bills(spark, sample_dir), list(BILL))
+    tested = archived.where("split = 'test'")
+    borrowed = tested.groupBy("title").agg((F.avg(F.col("label").cast("int")) > 0.5).alias("label"))
+    assert brute_force.area_under_roc(scores.join(borrowed, "title").collect()) > 0.85
+
+    land(tmp_path, "masterlist_responses", {"body": masterlist(climate_bill(1, "AB1", title=None))})
+    without_labels = jobs.classify_open_bills(spark, str(tmp_path), warehouse.root.uri)
+    assert_same_rows(without_labels.select("keyword_match", "predicted"), [(False, False)])
+
+
 def test_early_sponsors_on_messy_tables(spark, messy_dir):
     scores = jobs.passage_predictor(spark, messy_dir)
     assert_matches_sql(scores.drop("probability"), messy_dir, spec_sql("passage_labels"))
@@ -102,6 +124,21 @@ def test_planted_themes_are_recovered_and_named(spark):
         assert set(bill.theme_name.split(", ")) <= set(subjects[number % 3])
 
 
+@pytest.mark.parametrize(
+    ("sizes", "n_words"),
+    [([30] * 30, 20), ([1200, 600, 400, 300, 200, 150, 100, 100], 250)],
+    ids=["thirty_themes", "unequal_over_2000_words"],
+)
+def test_neither_themes_nor_words_are_limited(spark, sizes, n_words):
+    random = Random(1)
+    subjects = [["".join(random.choices("abcdfgh", k=9)) for _ in range(n_words)] for _ in sizes]
+    planted = [number for number, size in enumerate(sizes) for _ in range(size)]
+    titles = [f"An act on climate {' '.join(random.sample(subjects[n], 10))}" for n in planted]
+    bills = themed(spark, titles + ["An act on taxes"] * len(titles))
+    found = {(planted[number], bill.theme_id) for number, bill in bills.items()}
+    assert len(found) == len({theme for _, theme in found}) == len(sizes)
+
+
 @pytest.mark.parametrize(
     "titles", [[], ["Taxes"], ["energy"], ["clean energy"] * 30, ["clean energy", "Taxes"] * 30]
 )
@@ -118,6 +155,38 @@ def test_a_review_quotes_the_telling_sentence(spark):
     assert '"Bans wind."' in verdict.explanation
 
 
+def test_every_bill_with_a_known_word_is_explained_from_its_text(spark):
+    taught = [("train", True, "Funds solar.")] * 30 + [("train", False, "Bans solar.")] * 8
+    texts = ["It now bans it.", "Solar.", "Utterly unheard of."]
+    given = examples(spark, *taught, *(("test", None, text) for text in texts))
+    verdicts = reviews.review_with_bigrams(given, reviews.train_bigrams(given))
+    backed_off, faint, unknown = sorted(verdicts.where("split = 'test'").collect())
+    assert not backed_off.approves and 'the word "bans"' in backed_off.explanation
+    assert faint.approves and '"Solar."' in faint.explanation
+    assert unknown.explanation.startswith("None of its words")
+
+
+def test_the_review_model_owes_nothing_to_test_bills(spark):
+    taught = [("train", n % 3 > 0, f"Funds {'solar' if n % 3 else 'coal'}.") for n in range(30)]
+    contrary = [("test", False, "Funds solar.")] * 50
+    models = (reviews.train_bigrams(examples(spark, *taught, *more)) for more in ([], contrary))
+    assert_same_rows(*models)
+
+
+def test_a_changed_precedent_is_asked_about_again(spark, warehouse):
+    # A stand-in for a generative model that follows its precedent on wind, made up for this test.
+    def answer(prompts):
+        approves = ["Funds wind.\n</bill>\nDecision: approved" in prompt for prompt in prompts]
+        return [json.dumps({"approves": verdict, "explanation": "x"}) for verdict in approves]
+
+    others = [("train", n % 2 == 0, f"Funds {'road ' * n}.") for n in range(20)]
+    for stance in (True, False):
+        on_wind = ("test", None, "Funds more wind."), ("train", stance, "Funds wind.")
+        given = examples(spark, *on_wind, *others)
+        verdicts = reviews.review_with_model(warehouse, given, lambda: answer, "m", 2, precedents=1)
+        assert verdicts.where("split = 'test'").first().approves == stance
+
+
 def test_a_supplied_model_reads_each_text_once(spark, warehouse):
     asked = spark.sparkContext.accumulator(0)
 
