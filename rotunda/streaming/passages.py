@@ -73,8 +73,12 @@ def send_notices(
     warehouse: Warehouse,
     every: str | None = None,
     keywords: Sequence[str] = CLIMATE_KEYWORDS,
+    salts: int = 16,
 ) -> StreamingQuery:
-    """Append a notice per passage and sponsorship seen near it, whichever of them arrives first."""
+    """Append a notice per passage and sponsorship seen near it, whichever of them arrives first.
+
+    A bill's sponsorships spread over ``salts`` tasks. That number must stay as it was first set.
+    """
     passages = with_bill_key(versions.where(is_passed() & is_on_topic(keywords)), "number").select(
         "version_id", *BILL, F.col("seen_at").alias("passed_at")
     )
@@ -87,6 +91,7 @@ def send_notices(
         drop_copies(passages, "version_id"),
         BILL,
         spread_by="sponsorship_id",
+        salts=salts,
     )
     is_near = (F.col("signed_at") - F.col("passed_at")).between(-SIGNED_BEFORE, SIGNED_AFTER)
     notices = matched.where(is_near).select(

@@ -7,48 +7,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rotunda.keys import BILL
-from rotunda.operators.joins import lookup, salted_join
+from rotunda.operators.joins import lookup, probable_matches
 from rotunda.plans.reports import SPONSOR
 from rotunda.sinks.scratch import materialize
 from rotunda.sinks.warehouse import Warehouse
 from rotunda.sources.archive import passed_climate, with_bill_key
-from rotunda.streaming.runner import drop_copies, start, start_upserting
+from rotunda.streaming.runner import drop_copies, start
 
 SPONSOR_COUNTS = "live_sponsor_counts"
 SIGNING_BURSTS = "signing_bursts"
 SIGNING_WAVES = "signing_waves"
 
-# Up to this many bill keys, some tens of megabytes, are sent to every executor.
-MAX_BROADCAST_BILLS = 500_000
-
 WAVE_GAP = timedelta(days=7)
 MIN_WAVE_SIGNINGS = 3
 
 
 def keep_sponsor_counts(
-    sponsorships: DataFrame,
-    bills: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    max_broadcast_bills: int = MAX_BROADCAST_BILLS,
+    sponsorships: DataFrame, bills: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each sponsor's count of passed climate bills, going by ``bills`` as they are now."""
-    passed, keyed = materialize(passed_climate(bills).select(*BILL)), with_bill_key(sponsorships)
-    if passed.count() <= max_broadcast_bills:
-        relevant = keyed.join(F.broadcast(passed), list(BILL))
-    else:
-        relevant = salted_join(keyed, passed.hint("merge"), BILL, spread_by=F.spark_partition_id())
-    signings = relevant.select("sponsorship_id", *SPONSOR, "is_primary", "seen_at")
-    counts = (
-        drop_copies(signings, "sponsorship_id")
-        .groupBy(*SPONSOR)
-        .agg(
+    """Keep each sponsor's count of passed climate bills, going by ``bills`` as they are now.
+
+    A stream cannot split a hot key, so it only thins out the rows and drops their copies. Each
+    batch is then tallied, joined to just those of the bills that it names, and added to the table.
+    """
+    passed = materialize(passed_climate(bills).select(*BILL))
+    totals = [F.sum(name).alias(name) for name in ("climate_bills_passed", "primary_sponsorships")]
+    totals.append(F.max("last_seen_at").alias("last_seen_at"))
+
+    def add_to_counts(batch: DataFrame, label: str) -> None:
+        per_bill = batch.groupBy(*SPONSOR, "bill_key").agg(
             F.count("*").alias("climate_bills_passed"),
             F.count_if("is_primary").alias("primary_sponsorships"),
             F.max("seen_at").alias("last_seen_at"),
         )
-    )
-    return start_upserting(counts, warehouse, SPONSOR_COUNTS, SPONSOR, every)
+        # Reading the tallies back in the warehouse's own session turns adaptive execution on.
+        scratch = Warehouse(warehouse.spark)
+        per_bill = scratch.load(scratch.write("tallies", per_bill))
+        relevant = lookup(per_bill, probable_matches(passed, per_bill, BILL), BILL, "left_semi")
+        counts = relevant.drop("bill_key")
+        if warehouse.exists(SPONSOR_COUNTS):
+            so_far = probable_matches(warehouse.read(SPONSOR_COUNTS), per_bill, SPONSOR)
+            counts = counts.union(so_far)
+        warehouse.patch(SPONSOR_COUNTS, counts.groupBy(*SPONSOR).agg(*totals), SPONSOR, label)
+
+    likely = probable_matches(with_bill_key(sponsorships), passed, BILL)
+    signings = likely.select("sponsorship_id", *SPONSOR, "bill_key", "is_primary", "seen_at")
+    once = drop_copies(signings, "sponsorship_id")
+    return start(once, warehouse, SPONSOR_COUNTS, add_to_counts, every)
 
 
 def keep_signing_waves(

@@ -1,10 +1,13 @@
 """Each stream is stopped after every delivery, and resumes from its saved progress."""
 
+from collections import Counter
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rotunda.operators import joins
 from rotunda.session import DEFAULTS
 from rotunda.sources.archive import current_bills
 from rotunda.streaming import passages, responses, sponsors
@@ -131,21 +134,33 @@ def test_either_side_of_a_notice_may_come_first(deliver, warehouse, crash_after)
     assert_same_rows(warehouse.read(passages.NOTICES).select("sponsorship_id"), [(-365,), (30,)])
 
 
-@pytest.mark.parametrize("max_broadcast_bills", [10, 0], ids=["broadcast", "salted"])
-def test_copies_count_once_however_far_apart(spark, deliver, warehouse, max_broadcast_bills):
+def test_copies_count_once_however_far_apart(spark, deliver, warehouse, crash_after):
     versions = [climate_bill(1, "AB1"), climate_bill(2, "AB2", status=1)]
     bills = current_bills(table(spark, "bill_versions", *versions))
-
-    def start(stream, warehouse):
-        return sponsors.keep_sponsor_counts(stream, bills, warehouse, None, max_broadcast_bills)
-
+    start = partial(sponsors.keep_sponsor_counts, bills=bills)
     copied = row("sponsorships", bill_number="AB 1", is_primary=True, seen_at=day(5))
-    deliver(start, sponsorships=[copied, {"bill_number": "AB 2"}])
+    with crash_after("patch", sponsors.SPONSOR_COUNTS):
+        deliver(start, sponsorships=[copied, {"bill_number": "AB 2"}])
     deliver(start, sponsorships=[copied, {"bill_number": "AB 1", "seen_at": day(-900)}])
     counts = warehouse.read(sponsors.SPONSOR_COUNTS).drop("state", "session")
     assert_same_rows(counts, [(None, None, 2, 1, day(5))])
 
 
+def test_a_bill_with_a_third_of_the_signings(spark, deliver, warehouse, monkeypatch):
+    # A filter this small lets everything through, as it would with billions of bills.
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    versions = [climate_bill(n, f"AB{n}", status=4 - n % 2) for n in range(400)]
+    bills = current_bills(table(spark, "bill_versions", *versions))
+    signed = [(n % 400 if n % 3 else 0, f"name {n % 700}") for n in range(6000)]
+    for half in (signed[:3000], signed[3000:]):
+        rows = [{"bill_number": f"AB {number}", "sponsor_name": name} for number, name in half]
+        deliver(partial(sponsors.keep_sponsor_counts, bills=bills), sponsorships=rows)
+    assert_same_rows(
+        warehouse.read(sponsors.SPONSOR_COUNTS).select("sponsor_name", "climate_bills_passed"),
+        Counter(name for number, name in signed if number % 2 == 0).items(),
+    )
+
+
 @pytest.mark.parametrize("doomed", [sponsors.SIGNING_WAVES, sponsors.SIGNING_BURSTS])
 def test_a_late_signing_merges_two_waves(deliver, warehouse, crash_after, doomed):
     def signings(*days):
