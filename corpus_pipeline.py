@@ -2,9 +2,11 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
 of input tables. All but the last return documents with the columns that they were given.
-"""
 
-from functools import partial
+Texts of any length are processed whole. Null and empty texts go in the first stage; a null in any
+other column drops nothing. Of repeated rows, and of equally good copies, the third stage keeps the
+one with the least id. Extra columns pass through under any name, and no rows give no rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +62,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet for the next to read."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keep_only_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each result is stored as Parquet for the next stage to read, and removed once that is done.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return keep_only_result(spark, lambda: last(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)

@@ -57,7 +57,8 @@ def build_index(
     """Store the postings of every word of ``docs`` (``doc_id``, ``text``) and return the index.
 
     ``path`` must not exist yet; without one, the index goes to shared scratch space. Read it again
-    later as plain Parquet. Null and empty texts are indexed as documents without words.
+    later as plain Parquet. Null and empty texts are indexed as documents without words, and a text
+    longer than a segment is one of its own. Other columns are ignored; no rows make an empty index.
     """
     spark = docs.sparkSession
     path = path or scratch_folder(spark)

@@ -32,7 +32,7 @@ def doc_key() -> Column:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    return docs.select(doc_key().alias("doc_key"), "text")
+    return docs.select(doc_key().alias("doc_key"), _as_text("text").alias("text"))
 
 
 def unused_name() -> str:
@@ -89,7 +89,7 @@ def annotate(
 
     result = unused_name()
     # Marked so that a filter on the new columns does not make Spark call the function twice.
-    rows = rows.withColumn(result, described.asNondeterministic()(F.col(source).cast("string")))
+    rows = rows.withColumn(result, described.asNondeterministic()(_as_text(source)))
     return rows.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
@@ -145,3 +145,8 @@ def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> D
         result = compute()
         result.write.parquet(folder)
     return spark.read.schema(result.schema).parquet(folder)
+
+
+def _as_text(column: str) -> Column:
+    """Spark lets broken UTF-8 through, which Arrow does not, so such bytes become U+FFFD."""
+    return F.make_valid_utf8(F.col(column).cast("string"))

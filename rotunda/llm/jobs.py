@@ -70,7 +70,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one to keep."""
     classes = near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
-    return classes.select("doc_id", "class_id", "class_size", F.col("is_first").alias("keep"))
+    return classes.select("doc_id", "class_id", F.col("is_first").alias("keep"))
 
 
 def stored_token_digests(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -61,7 +61,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     ``class_id`` is the least ``doc_id`` of the class, and ``is_first`` marks that document; equal
     ids go by a hash of the text, and null ids come last. A text of fewer words than a shingle is
     one shingle. Texts without words match only their exact copies, with null counting as empty.
-    Repeated rows get equal results and each counts in the size. Other columns are ignored.
+    Texts of any length are compared whole. Repeated rows get equal results and each counts in the
+    size. Other columns are ignored, and no rows give none.
     """
     return keep_only_result(docs.sparkSession, partial(_classes, keyed_texts(docs), similarity))
 

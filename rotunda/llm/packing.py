@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotunda.operators.joins import lookup
+from rotunda.operators.ranking import once_each
 from rotunda.operators.sequences import number_rows
 from rotunda.sinks.scratch import materialize
 
@@ -75,6 +77,24 @@ def pack_documents(
     return dealt.groupBy("first_bin").applyInArrow(pack, schema)
 
 
+def assemble_sequences(pieces: DataFrame, encoded: DataFrame) -> DataFrame:
+    """The training sequences themselves: each ``bin_id`` with its ``ids`` in order.
+
+    ``encoded`` has each ``doc_id``'s ``ids`` as 32-bit integers, as token files give them, and here
+    an id must stand for one text. ``doc_ids`` and ``offsets`` say where each piece starts, so that
+    attention can be kept within it.
+    """
+    documents = once_each(encoded.select("doc_id", "ids"), ["doc_id"])
+    placed = lookup(pieces.where("bin_id IS NOT NULL"), documents, ["doc_id"], match_nulls=True)
+    ids = F.substring("ids", 4 * F.col("token_start") + 1, 4 * F.col("n_tokens")).alias("ids")
+    contents = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", ids)))
+    return placed.groupBy("bin_id").agg(
+        contents["doc_id"].alias("doc_ids"),
+        contents["bin_offset"].alias("offsets"),
+        F.aggregate(contents["ids"], F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
+    )
+
+
 def best_fit(
     sizes: list[int],
     sources: list[int | None],

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rotunda.llm import jobs
-from rotunda.llm.packing import best_fit, pack_documents
+from rotunda.llm.packing import assemble_sequences, best_fit, pack_documents
 from tests.brute_force import by_group
 from tests.compare import assert_same_rows
 from tests.llm.samples import with_clashes
@@ -78,6 +78,15 @@ def test_a_hot_row_spreads_over_groups_however_the_input_is_split(spark):
     assert_same_rows(pack_documents(distinct.repartition(5), **options), pieces)
 
 
+def test_sequences_hold_their_pieces_in_order(spark):
+    docs = spark.createDataFrame([(1, "a", 1, 5), (2, "b", 2, 1)], ITEM)
+    encoded = spark.createDataFrame([(1, b"aaaabbbbccccddddeeee"), (2, b"zzzz")], ["doc_id", "ids"])
+    assert_same_rows(
+        assemble_sequences(pack_documents(docs, capacity=3), encoded),
+        [(0, [1], [0], b"aaaabbbbcccc"), (1, [1, 2], [0, 2], b"ddddeeeezzzz")],
+    )
+
+
 def test_the_job_packs_every_document_tightly(spark, sample_dir):
     pieces = jobs.packed_documents(spark, sample_dir).collect()
     assert_sound_bins(pieces, 2048)

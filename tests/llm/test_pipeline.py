@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from rotunda.llm import __main__ as command_line
 from rotunda.sinks.scratch import materialize
 from tests.llm.samples import prose, with_clashes
 
@@ -41,3 +42,9 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, corpus_dir):
 
 def test_an_empty_corpus(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir).isEmpty()
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "get_session", lambda: spark)
+    command_line.main(["benchmark_overlap", "--data", sample_dir, "--out", str(tmp_path / "out")])
+    assert not spark.read.parquet(str(tmp_path / "out")).where("contaminated").isEmpty()

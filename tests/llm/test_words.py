@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rotunda.llm.arrays import bounded_slices, from_planes, owners, row_sums, sort_pairs, to_planes
-from rotunda.llm.frames import sample_per_label
+from rotunda.llm.frames import annotate, sample_per_label
 from rotunda.llm.words import SPACED_TOKENS, scan_words
 from tests.llm.samples import plain_words
 
@@ -49,6 +49,13 @@ def test_ragged_helpers():
     assert from_planes(to_planes(np.array([-5, 70_000]))).tolist() == [-5, 70_000]
 
 
+def test_broken_utf8_reaches_python_as_replacement_characters(spark):
+    # Deliberately corrupted bytes, made up for this test.
+    rows = spark.sql("SELECT string(X'61FF62') AS text")
+    seen = annotate(rows, "text", lambda texts: {"seen": texts}, "seen string")
+    assert seen.select(F.hex("seen")).first() == ("61EFBFBD62",)
+
+
 def test_a_sample_is_bounded_and_spares_rare_labels(spark):
     labels = spark.range(5000).select(F.col("id").alias("doc_id"), (F.col("id") < 7).alias("label"))
     sample = sample_per_label(labels.union(labels), 100).groupBy("label", "weight").count()
