@@ -2,7 +2,9 @@ from collections import Counter
 from math import ceil
 from random import Random
 
-from rotunda.llm import jobs
+import pytest
+
+from rotunda.llm import jobs, line_templates
 from rotunda.llm.line_templates import (
     TemplateRules,
     drop_recurring_lines,
@@ -16,6 +18,11 @@ from tests.llm.samples import documents, prose
 THREE = TemplateRules(min_documents=3)
 
 
+@pytest.fixture(params=[10_000, 15], ids=["whole_leaves", "split_leaves"])
+def any_batch_size(request, monkeypatch):
+    monkeypatch.setattr(line_templates, "BATCH_TOKENS", (request.param, request.param))
+
+
 def recurring_by_hand(texts: list[str]) -> list[tuple[int, int]]:
     """For lines without digits."""
     lines = [
@@ -37,7 +44,7 @@ def recurring_by_hand(texts: list[str]) -> list[tuple[int, int]]:
     return [place for places in groups if len({n for n, _ in places}) >= 3 for place in places]
 
 
-def test_variable_fields_are_generalised(spark, either_way):
+def test_variable_fields_are_generalised(spark, any_batch_size):
     names = [("ann", "Sports"), ("bob", "Arts"), ("cy", "Sports"), ("ann", "Travel")]
     texts = [
         f"Posted by {who} in the {where} section\n\n"
@@ -53,7 +60,7 @@ def test_variable_fields_are_generalised(spark, either_way):
     assert_same_rows(cleaned, [(f"\nPosted by {prose(n, 5)}\n1 {n}", [0, 3]) for n in range(4)])
 
 
-def test_templates_equal_a_count_by_hand(spark, either_way):
+def test_templates_equal_a_count_by_hand(spark, any_batch_size):
     random = Random(1)
 
     def line():
