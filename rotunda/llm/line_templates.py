@@ -85,16 +85,21 @@ def drop_recurring_lines(
     of the text. All rows and other columns stay, but for one named ``report_as``. A null text
     stays null, one that loses every line becomes empty, and repeated rows are treated alike.
     """
-    key, dropped, lines = unused_name(), unused_name(), unused_name()
+    key, dropped = unused_name(), unused_name()
     recurring = find_recurring_lines(docs, rules).where(~(F.col("is_first") & keep_first))
     per_doc = recurring.groupBy(F.col("doc_key").alias(key))
     per_doc = per_doc.agg(F.sort_array(F.collect_set("line")).alias(dropped))
     marked = lookup(docs.withColumn(key, doc_key()), per_doc, [key], "left")
-    marked = marked.withColumn(lines, F.when(F.col(dropped).isNotNull(), F.split("text", "\n")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(dropped))
-    cleaned = F.array_join(F.transform(kept, lambda number: F.col(lines)[number]), "\n")
-    changes = {"text": F.coalesce(cleaned, "text"), report_as: F.coalesce(dropped, F.array())}
-    return marked.withColumns(changes).drop(key, dropped, lines)
+
+    def without_dropped(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(dropped))
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    # As a lambda's argument the text is split once, not per line, wherever Spark inlines this.
+    cleaned = F.transform(F.array(F.split("text", "\n")), without_dropped)[0]
+    text = F.when(F.col(dropped).isNotNull(), cleaned).otherwise(F.col("text"))
+    changes = {"text": text, report_as: F.coalesce(dropped, F.array())}
+    return marked.withColumns(changes).drop(key, dropped)
 
 
 def list_templates(docs: DataFrame, recurring: DataFrame) -> DataFrame:
