@@ -23,7 +23,6 @@ from rotunda.llm.arrays import (
     owners,
     ranges,
     row_sums,
-    runs,
     sort_pairs,
 )
 from rotunda.llm.frames import (
@@ -34,18 +33,15 @@ from rotunda.llm.frames import (
     map_texts,
     unused_name,
 )
+from rotunda.llm.tallies import Entries, apply_with_totals, even_batches
 from rotunda.llm.words import SPACED_TOKENS, scan_words
 from rotunda.operators.joins import lookup
 from rotunda.sinks.scratch import materialize
 
 WILDCARD = "<*>"
 
-# Leaves are generalised in batches of a task's fair share of tokens, within these bounds.
-BATCH_TOKENS = (2_000, 250_000)
-
 _VARIABLE = 0
 _PARTS_PER_COUNTER = 4
-_COUNTS = "batch bigint, fields array<bigint>, counts array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -175,17 +171,9 @@ def _generalised_shapes(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     mixed = lines.groupBy("leaf").agg(is_mixed.alias("is_mixed")).where("is_mixed").select("leaf")
     shapes = lookup(lines, materialize(mixed), ["leaf"]).select("leaf", "shape", "tokens")
     dealt = _in_batches(materialize(shapes.distinct().withColumn("size", F.size("tokens"))))
-
-    # The batches that share a leaf first add up their counts, each field at one of many counters.
-    split = dealt.where(F.col("n_parts") > 1).groupBy("batch")
-    counted = split.applyInArrow(_count_fields, f"{_COUNTS}, counter bigint")
-    totals = counted.groupBy("counter").applyInArrow(_add_counts, _COUNTS)
-
-    def generalise(batch: pa.Table, its_totals: pa.Table) -> pa.Table:
-        return _generalise(rules, batch, its_totals)
-
-    both = dealt.toDF(*dealt.columns).groupBy("batch").cogroup(totals.groupBy("batch"))
-    templates = both.applyInArrow(generalise, "leaf bigint, shape bigint, tokens array<int>")
+    columns = "leaf bigint, shape bigint, tokens array<int>"
+    generalise = partial(_generalise, rules)
+    templates = apply_with_totals(dealt, _fields, generalise, columns, F.col("n_parts") > 1)
     variable_at = F.transform("tokens", lambda token, at: F.when(token == _VARIABLE, at))
     described = templates.select(
         "shape",
@@ -197,53 +185,28 @@ def _generalised_shapes(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 
 def _in_batches(shapes: DataFrame) -> DataFrame:
     """Deal the leaves into even batches. One that is larger than a batch is cut in ``n_parts``."""
-    n_tokens = shapes.agg(F.sum("size")).first()[0] or 0
-    n_tasks = int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    batch_tokens = int(np.clip(n_tokens // n_tasks, *BATCH_TOKENS))
+    n_batches, batch_tokens = even_batches(shapes)
     parts = shapes.groupBy("leaf").agg(F.ceil(F.sum("size") / batch_tokens).alias("n_parts"))
     part = F.xxhash64("leaf", F.pmod("shape", "n_parts"))
-    batch = F.pmod(part, F.lit(n_tokens // batch_tokens + 1))
+    batch = F.pmod(part, F.lit(n_batches))
     return lookup(shapes, materialize(parts), ["leaf"]).withColumn("batch", batch)
 
 
-def _fields(shapes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """For every token, a hash of it, its position and its leaf, and the number of its line."""
+def _fields(shapes: pa.Table) -> Entries:
+    """Every token counts once, under a hash of it, its position and its leaf."""
     tokens, sizes = from_lists(shapes["tokens"])
-    line, placed = owners(sizes), ranges(0, sizes) << 32 | tokens.view(np.uint32)
-    return shapes["leaf"].to_numpy()[line] + mix(placed.view(np.uint64)).view(np.int64), line
-
-
-def _count_fields(batch: pa.Table) -> pa.Table:
-    fields, line = _fields(batch)
-    fields, first, counts = np.unique(fields, return_index=True, return_counts=True)
-    leaf, n_parts = (batch[name].to_numpy()[line[first]] for name in ("leaf", "n_parts"))
-    counter = leaf + fields % (n_parts // _PARTS_PER_COUNTER + 1)
-    order = np.argsort(counter)
-    starts, sizes = runs(counter[order])
-    listed = {"fields": as_lists(fields[order], sizes), "counts": as_lists(counts[order], sizes)}
-    sender = pa.repeat(batch["batch"][0], len(sizes))
-    return pa.table({"batch": sender, **listed, "counter": counter[order[starts]]})
-
-
-def _add_counts(counted: pa.Table) -> pa.Table:
-    """Answer each batch with the totals of its fields, where other batches have added to them."""
-    (fields, sizes), (counts, _) = from_lists(counted["fields"]), from_lists(counted["counts"])
-    _, field = np.unique(fields, return_inverse=True)
-    totals = np.bincount(field, counts).astype(np.int64)[field]
-    grew = totals > counts
-    sizes = row_sums(grew, sizes)
-    listed = {"fields": as_lists(fields[grew], sizes), "counts": as_lists(totals[grew], sizes)}
-    return pa.table({"batch": counted["batch"], **listed})
-
-
-def _generalise(rules: TemplateRules, batch: pa.Table, totals: pa.Table) -> pa.Table:
+    leaf, n_parts = (np.repeat(shapes[name].to_numpy(), sizes) for name in ("leaf", "n_parts"))
+    placed = ranges(0, sizes) << 32 | tokens.view(np.uint32)
+    fields = leaf + mix(placed.view(np.uint64)).view(np.int64)
+    counters = leaf + fields % (n_parts // _PARTS_PER_COUNTER + 1)
+    return Entries(fields, np.ones((len(fields), 1), np.int64), counters)
+
+
+def _generalise(rules: TemplateRules, shapes: pa.Table, totals: np.ndarray) -> pa.Table:
     """Keep as many of a line's most shared tokens as must agree, and all that tie with those."""
-    (tokens, sizes), (fields, line) = from_lists(batch["tokens"]), _fields(batch)
-    fields, field, counts = np.unique(fields, return_inverse=True, return_counts=True)
-    in_other_batches = np.searchsorted(fields, from_lists(totals["fields"])[0])
-    counts[in_other_batches] = from_lists(totals["counts"])[0]
-    sharing = counts[field]
+    tokens, sizes = from_lists(shapes["tokens"])
+    line, sharing = owners(sizes), totals[:, 0]
     needed = np.maximum(-(-sizes.astype(int) * rules.min_percent // 100), rules.min_tokens)
     bar = sort_pairs(line, sharing)[1][np.cumsum(sizes) - np.clip(needed, 1, sizes)]
     kept = as_lists(np.where(sharing >= bar[line], tokens, _VARIABLE), sizes)
-    return pa.table({"leaf": batch["leaf"], "shape": batch["shape"], "tokens": kept})
+    return pa.table({"leaf": shapes["leaf"], "shape": shapes["shape"], "tokens": kept})

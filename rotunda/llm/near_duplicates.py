@@ -1,13 +1,14 @@
 """Near-duplicate classes by the weighted Jaccard similarity of word shingles.
 
-A text is the bag of its shingles, and equal bags are one *node*. Nodes whose BagMinHash signatures
-agree in a band share a bucket. Two nodes of a bucket are linked if their exact multiset overlap is
-large enough, and a class is whatever is connected by links. The classes are exactly those that
-checking all pairs of every bucket would give, but no bucket's pairs are ever listed:
+A text is the bag of its shingles, and equal bags are one *node*. Two nodes are linked if their
+exact multiset overlap is large enough, and a class is whatever is connected by links. Nodes whose
+BagMinHash signatures agree in a band share a bucket, and the most central of them is its *pivot*.
+The buckets of one pivot form its *crowd*. The classes are exactly those that checking all pairs of
+every crowd would give, but no crowd's pairs are ever listed:
 
-1. Every node is verified against its bucket's most central node, which settles most buckets.
+1. Every node is verified against the pivot, which settles most crowds.
 2. Where several classes remain, nodes that share too little with other classes are ruled out.
-3. The rest are compared in tiles of bounded size, except within the bucket's largest class, and a
+3. The rest are compared in tiles of bounded size, except within the crowd's largest class, and a
    tile returns only the classes that merge.
 """
 
@@ -29,6 +30,7 @@ from rotunda.llm.frames import (
     map_texts,
     unused_name,
 )
+from rotunda.llm.tallies import Entries, apply_with_totals, even_batches
 from rotunda.llm.words import scan_words
 from rotunda.operators.graphs import least_reachable
 from rotunda.operators.joins import broadcast_if_few, lookup
@@ -84,14 +86,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     columns = f"doc_key {DOC_KEY}, node bigint, buckets array<bigint>"
     sketches = materialize(map_texts(texts, partial(_sketch, similarity), columns))
-    members = _with_pivots(sketches)
-    bags = _bags_of(members, sketches, texts, similarity)
+    crowds = _crowds(sketches)
+    bags = _bags_of(crowds, sketches, texts, similarity)
 
-    pairs = members.where(F.col("node") != F.col("pivot"))
-    stars = least_reachable(_verified(pairs, bags, similarity.threshold))
-    unsettled = materialize(_in_mixed_buckets(_with_class(pairs.select("bucket", "node"), stars)))
+    stars = least_reachable(_verified(crowds, bags, similarity.threshold))
+    unsettled = materialize(_in_mixed_crowds(_with_class(crowds, stars)))
     if not unsettled.isEmpty():
-        hopeful = _in_mixed_buckets(_able_to_link(unsettled, bags, similarity.threshold))
+        hopeful = _in_mixed_crowds(_able_to_link(unsettled, bags, similarity.threshold))
         merges = materialize(_compare_in_tiles(materialize(hopeful), bags, similarity))
         stars = stars if merges.isEmpty() else least_reachable(stars.union(merges))
 
@@ -131,8 +132,8 @@ def _sketch(similarity: Similarity, docs: pa.RecordBatch) -> dict:
     }
 
 
-def _with_pivots(sketches: DataFrame) -> DataFrame:
-    """Each ``node`` of each shared ``bucket``, and as ``pivot`` the one that collides the most."""
+def _crowds(sketches: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``pivot`` of each of its buckets: the node that collides the most."""
     nodes = sketches.select("node", "buckets").distinct()
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
@@ -144,11 +145,11 @@ def _with_pivots(sketches: DataFrame) -> DataFrame:
     members = materialize(per_node).select("node", "collisions", F.explode("own").alias("bucket"))
     pivot = F.max(F.struct("collisions", "node"))["node"].alias("pivot")
     pivots = lookup(members, members.groupBy("bucket").agg(pivot), ["bucket"])
-    return materialize(pivots.drop("collisions"))
+    return materialize(pivots.select("node", "pivot").where("node != pivot").distinct())
 
 
 def _bags_of(
-    members: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
+    crowds: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The ``bag`` of each node that shares a bucket, as a set in which repeats are numbered."""
 
@@ -158,14 +159,15 @@ def _bags_of(
         sizes = row_sums(weights, per_text)
         return {"node": docs["node"], "size": sizes, "bag": as_lists(numbered, sizes)}
 
-    wanted = lookup(sketches, members.select("node").distinct(), ["node"], "left_semi")
+    nodes = crowds.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    wanted = lookup(sketches, nodes, ["node"], "left_semi")
     examples = broadcast_if_few(wanted.groupBy("node").agg(F.min("doc_key").alias("doc_key")))
     own_texts = lookup(texts, examples, ["doc_key"]).select("node", "text").distinct()
     return materialize(map_texts(own_texts, to_bags, "node bigint, size bigint, bag array<bigint>"))
 
 
-def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    both = lookup(bags, broadcast_if_few(pairs.select("node", "pivot").distinct()), ["node"])
+def _verified(crowds: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    both = lookup(bags, broadcast_if_few(crowds), ["node"])
     both = lookup(both, bags.toDF("pivot", "pivot_size", "pivot_bag"), ["pivot"])
     overlap = F.size(F.array_intersect("bag", "pivot_bag"))
     # Rearranged from overlap / union, to intersect once; the margin keeps an exact tie.
@@ -178,43 +180,56 @@ def _with_class(rows: DataFrame, stars: DataFrame) -> DataFrame:
     return labelled.withColumn("class", F.coalesce("class", "node"))
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    buckets = members.groupBy("bucket").agg((F.min("class") != F.max("class")).alias("is_mixed"))
-    return lookup(members, buckets.where("is_mixed"), ["bucket"], "left_semi")
+def _in_mixed_crowds(members: DataFrame) -> DataFrame:
+    crowds = members.groupBy("pivot").agg((F.min("class") != F.max("class")).alias("is_mixed"))
+    return lookup(members, crowds.where("is_mixed"), ["pivot"], "left_semi")
 
 
 def _able_to_link(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """Leave out the members that cannot be similar to a node of another class in their bucket.
+    """Leave out the members that cannot be similar to a node of another class in their crowd.
 
-    Two such nodes overlap only in shingles that several classes have. Their union is one node's
-    ``size`` plus at least the other's private shingles, or what the other has beyond the overlap.
+    Two such nodes overlap only in *public* shingles, which several classes have. Their union is one
+    node's ``size`` plus at least the other's private shingles, or what it has beyond the overlap.
     """
     nodes = lookup(bags, broadcast_if_few(members.select("node", "class").distinct()), ["node"])
-    shingles = nodes.select("node", "class", "size", F.explode("bag").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("class") != F.max("class")).alias("is_mixed"))
-    public = lookup(shingles, spread.where("is_mixed"), ["shingle"], "left_semi")
-    public = materialize(public.groupBy("node", "size").agg(F.count("*").alias("public")))
-    members = lookup(members, public, ["node"])
+    members = lookup(members, materialize(_count_public(nodes)), ["node"])
     size, overlap = F.col("size"), F.col("public")
     least = F.min(size).alias("least_size"), F.min(size - overlap).alias("least_private")
     union = size + F.greatest("least_private", F.col("least_size") - overlap)
-    bounded = lookup(members, members.groupBy("bucket").agg(*least), ["bucket"])
-    return bounded.where(overlap / union >= threshold).select("bucket", "node", "class", "size")
+    bounded = lookup(members, members.groupBy("pivot").agg(*least), ["pivot"])
+    return bounded.where(overlap / union >= threshold).select("pivot", "node", "class", "size")
+
+
+def _count_public(nodes: DataFrame) -> DataFrame:
+    """A shingle is private if the ids of its holders' classes add up as though all were alike."""
+    n_batches, _ = even_batches(nodes)
+
+    def holdings(batch: pa.Table) -> Entries:
+        shingles, sizes = from_lists(batch["bag"])
+        holder = np.repeat(batch["class"].to_numpy(), sizes)
+        return Entries(shingles, np.stack([np.ones_like(holder), holder], 1), shingles % n_batches)
+
+    def count(batch: pa.Table, totals: np.ndarray) -> pa.Table:
+        sizes, (n_holders, class_sum) = batch["size"].to_numpy(), totals.T
+        is_public = class_sum != n_holders * np.repeat(batch["class"].to_numpy(), sizes)
+        return batch.select(["node", "size"]).append_column("public", [row_sums(is_public, sizes)])
+
+    dealt = nodes.withColumn("batch", F.pmod("node", F.lit(n_batches)))
+    return apply_with_totals(dealt, holdings, count, "node bigint, size bigint, public bigint")
 
 
 def _compare_in_tiles(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of classes that merge, as ``member`` and ``other``.
 
-    A bucket is cut into blocks, first of its minor classes and then of its major one. A tile is a
-    minor block and any block. Buckets with the same nodes share their tiles.
+    A crowd is cut into blocks, first of its minor classes and then of its major one. A tile is a
+    minor block and any block.
     """
     load = (F.sum(F.col("size") + _NODE_COST) / similarity.tile_shingles).alias("load")
-    classes = members.groupBy("bucket", "class").agg(load, F.bit_xor("node").alias("crowd"))
     minor_load = F.sum("load") - F.max("load")
     # A small minority is cheap to copy, so the major class is then spread more finely.
     major_block_load = F.least(F.greatest(minor_load, F.lit(1 / 16)), F.lit(1))
-    buckets = classes.groupBy("bucket").agg(
-        F.bit_xor("crowd").alias("crowd"),
+    classes = members.groupBy("pivot", "class").agg(load)
+    crowds = classes.groupBy("pivot").agg(
         F.max(F.struct("load", "class"))["class"].alias("major"),
         F.ceil(minor_load).alias("n_minor"),
         F.ceil(F.max("load") / major_block_load).alias("n_major"),
@@ -222,12 +237,12 @@ def _compare_in_tiles(members: DataFrame, bags: DataFrame, similarity: Similarit
     is_major, n_minor = F.col("class") == F.col("major"), F.col("n_minor")
     block = F.when(is_major, n_minor + F.pmod("node", "n_major")).otherwise(F.pmod("node", n_minor))
     n_partners = F.when(is_major, n_minor).otherwise(n_minor + F.col("n_major"))
-    placed = lookup(members, buckets, ["bucket"]).select(
-        "crowd", "node", "class", block.alias("block"), n_partners.alias("n_partners")
+    placed = lookup(members, crowds, ["pivot"]).select(
+        "pivot", "node", "class", block.alias("block"), n_partners.alias("n_partners")
     )
-    placed = lookup(bags, broadcast_if_few(placed.distinct()), ["node"])
+    placed = lookup(bags, broadcast_if_few(placed), ["node"])
     placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
-    tiles = placed.groupBy("crowd", F.least("block", "partner"), F.greatest("block", "partner"))
+    tiles = placed.groupBy("pivot", F.least("block", "partner"), F.greatest("block", "partner"))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _merging_classes(tile, similarity.threshold)

@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from rotunda.llm import jobs, line_templates
+from rotunda.llm import jobs, tallies
 from rotunda.llm.line_templates import (
     TemplateRules,
     drop_recurring_lines,
@@ -20,7 +20,7 @@ THREE = TemplateRules(min_documents=3)
 
 @pytest.fixture(params=[10_000, 15], ids=["whole_leaves", "split_leaves"])
 def any_batch_size(request, monkeypatch):
-    monkeypatch.setattr(line_templates, "BATCH_TOKENS", (request.param, request.param))
+    monkeypatch.setattr(tallies, "BATCH_ENTRIES", (request.param, request.param))
 
 
 def recurring_by_hand(texts: list[str]) -> list[tuple[int, int]]:
@@ -86,6 +86,7 @@ def test_odd_documents(spark):
             *[(None, "twice\n \ntwice", 0)] * 3,
         ],
     )
+    assert cleaned.where("text LIKE 'own%'").count() == 1
     assert drop_recurring_lines(documents(spark, [])).isEmpty()
 
 
