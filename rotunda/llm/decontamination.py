@@ -205,8 +205,11 @@ def _search(block, window: int, slop: int, batches: Iterator[pa.RecordBatch]) ->
     item_ids = pa.array([item_id for item_id, _ in block.value], pa.string())
     words = scan_words(pa.array([text for _, text in block.value], pa.string()))
     wanted = words.strings().dictionary_encode()
-    n_windows = np.maximum(words.per_text - window + 1, words.per_text > 0)
+    hashes, n_windows = words.shingles(window)
     item, start = owners(n_windows), ranges(offsets_of(words.per_text)[:-1], n_windows)
+    # An item that repeats itself needs each of its windows searched for only once.
+    _, distinct = np.unique(hashes.view(np.int64) + item, return_index=True)
+    item, start = item[distinct], start[distinct]
     length = np.minimum(words.per_text, window)[item]
 
     for segment in (row for batch in batches for row in batch.to_struct_array()):

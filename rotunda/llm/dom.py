@@ -5,9 +5,10 @@ page is too broken, too long or too deeply nested.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 
@@ -58,6 +59,7 @@ _CONTROLS = frozenset("input button select textarea label".split())
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr")}
 _ENDS |= dict.fromkeys(("td", "th"), ("td", "th"))
 
+_PAGE, _TEXT = 0, 1
 _KIND = {tag: number for number, tags in enumerate(KINDS.values()) for tag in tags.split()}
 _HINT = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.I) for tag in _RAW}
@@ -67,6 +69,7 @@ _MARKUP = re.compile(
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+_MERE_ANCHOR = re.compile(r"\s+(?:name|id)\s*=[^=]*", re.I)
 _NAMING = frozenset(("class", "id", "role", "itemprop", "aria-label"))
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -103,22 +106,42 @@ def parse_pages(pages: list[str | None]) -> Nodes:
     builder = _Builder()
     for html in pages:
         builder.add_page(html or "")
-    return Nodes(builder.texts, *np.array(builder.nodes).T.copy())
+    counts = np.array([list(vars(node).values()) for node in builder.nodes])
+    return Nodes(builder.texts, *counts.T.copy())
 
 
-class _Builder:
-    _END, _CONTROLS = 1, 6
+@dataclass
+class _Node:
+    parent: int
+    end: int
+    kind: int
+    hints: int = 0
+    link_chars: int = 0
+    inline_tags: int = 0
+    controls: int = 0
+
+
+class _OpenElement(NamedTuple):
+    """An element, the block that it is or stands in, and what it passes on to its text."""
+
+    tag: str
+    block: int
+    block_tag: str
+    hints: int = 0
+    is_unshown: bool = False
+
 
+class _Builder:
     def __init__(self):
-        self.nodes: list[list[int]] = []
+        self.nodes: list[_Node] = []
         self.texts: list[str] = []
 
     def add_page(self, html: str) -> None:
-        # Each open element has its tag, its block's node, and the hints and invisibility in force.
-        root = self._add(len(self.nodes), kind=0)
-        self._open, self._blocks, self._n_open = [("", root, 0, False)], [""], Counter()
-        self._start_block()
-        at = 0
+        self._open: list[_OpenElement] = []
+        self._open_by_tag: dict[str, list[_OpenElement]] = defaultdict(list)
+        self._push(_OpenElement("", self._add(len(self.nodes), _PAGE), ""))
+        self._in_link, at = False, 0
+        self._start_text()
         while markup := _MARKUP.search(html, at):
             if markup.start() > at:
                 self._text(html[at : markup.start()])
@@ -131,74 +154,83 @@ class _Builder:
             elif tag not in ("", "html", "head", "body"):
                 self._start(tag, attributes)
         self._text(html[at:])
-        self._end_block()
+        self._end_text()
         while self._open:
             self._pop()
 
     def _start(self, tag: str, attributes: str) -> None:
-        is_block = tag in _KIND
-        if is_block:
-            self._end_block()
-            while self._blocks[-1] in ("p", *_ENDS.get(tag, ())) and not self._n_open["button"]:
-                self._close(self._blocks[-1])
-        elif tag == "a":
+        if tag in _KIND:
+            self._end_text()
+            ended = () if self._open_by_tag["button"] else ("p", *_ENDS.get(tag, ()))
+            while self._open[-1].block_tag in ended:
+                self._close(self._open[-1].block_tag)
+        else:
+            self._inline_tags += 1
+        if tag == "a":
             self._close("a")
-        _, node, inherited, unshown = self._open[-1]
-        self._inline_tags += not is_block
-        self.nodes[node][self._CONTROLS] += tag in _CONTROLS
+            self._in_link = not _MERE_ANCHOR.fullmatch(attributes)
+        outer = self._open[-1]
+        self.nodes[outer.block].controls += tag in _CONTROLS
         if tag in _VOID or tag in _UNSHOWN and attributes.endswith("/"):
             self._pieces.append(" " if tag == "br" else "")
             return
-        hints, hidden = _read_attributes(attributes) if attributes else (0, False)
-        if is_block:
-            node, hints, inherited = self._add(node, _KIND[tag], hints), 0, 0
-            self._blocks.append(tag)
-        self._open.append((tag, node, hints | inherited, unshown or hidden or tag in _UNSHOWN))
-        self._n_open[tag] += 1
+        hints, is_hidden = _read_attributes(attributes) if attributes else (0, False)
+        is_unshown = outer.is_unshown or is_hidden or tag in _UNSHOWN
+        if tag in _KIND:
+            block = self._add(outer.block, _KIND[tag], hints)
+            self._push(_OpenElement(tag, block, tag, 0, is_unshown))
+        else:
+            self._push(outer._replace(tag=tag, hints=hints | outer.hints, is_unshown=is_unshown))
 
     def _close(self, tag: str) -> None:
         if tag in _KIND:
-            self._end_block()
-        # An end tag of an inline element never ends the block that it stands in.
-        elif tag not in _UNSHOWN and self._open[-1][0] in _KIND:
+            self._end_text()
+        self._in_link &= tag != "a"
+        if not self._open_by_tag[tag]:
             return
-        while self._n_open[tag] and self._pop() != tag:
-            pass
+        # The end tag of an ordinary inline element never ends a block.
+        is_in_this_block = self._open_by_tag[tag][-1].block == self._open[-1].block
+        if is_in_this_block or tag in _KIND or tag in _UNSHOWN:
+            while self._pop() != tag:
+                pass
+
+    def _push(self, element: _OpenElement) -> None:
+        self._open.append(element)
+        self._open_by_tag[element.tag].append(element)
 
     def _pop(self) -> str:
-        if self._open[-1][0] in _KIND:
-            self._end_block()
-            self._blocks.pop()
-        tag, node, _, _ = self._open.pop()
-        self._n_open[tag] -= 1
-        if tag in _KIND and node == len(self.nodes) - 1:
+        tag, block = self._open[-1][:2]
+        if tag in _KIND:
+            self._end_text()
+        self._open.pop()
+        self._open_by_tag[tag].pop()
+        self._in_link &= tag != "a"
+        self.nodes[block].end = len(self.nodes)
+        if tag in _KIND and block == len(self.nodes) - 1:
             self.texts.pop()
             empty = self.nodes.pop()
-            self.nodes[empty[0]][self._CONTROLS] += empty[self._CONTROLS]
-        else:
-            self.nodes[node][self._END] = len(self.nodes)
+            self.nodes[empty.parent].controls += empty.controls
         return tag
 
+    def _start_text(self) -> None:
+        # A block of text takes the hints of inline elements only where they cover all of it.
+        self._pieces, self._hints, self._link_chars, self._inline_tags = [], -1, 0, 0
+
     def _text(self, text: str) -> None:
-        _, _, hints, unshown = self._open[-1]
-        if not unshown:
+        if not self._open[-1].is_unshown:
             self._pieces.append(_decode(text) if "&" in text else text)
             if not text.isspace():
-                self._link_chars += len(text) if self._n_open["a"] else 0
-                self._hints &= hints
-
-    def _start_block(self) -> None:
-        # A block takes the hints of inline elements only where they cover all of its text.
-        self._pieces, self._hints, self._link_chars, self._inline_tags = [], -1, 0, 0
+                self._link_chars += len(text) * self._in_link
+                self._hints &= self._open[-1].hints
 
-    def _end_block(self) -> None:
+    def _end_text(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             counts = min(self._link_chars, len(text)), self._inline_tags
-            self._add(self._open[-1][1], 1, self._hints, *counts, text)
-        self._start_block()
+            self._add(self._open[-1].block, _TEXT, self._hints, *counts, text=text)
+        self._start_text()
 
-    def _add(self, parent, kind, hints=0, link_chars=0, inline_tags=0, text="") -> int:
-        self.nodes.append([parent, len(self.nodes) + 1, kind, hints, link_chars, inline_tags, 0])
+    def _add(self, parent: int, kind: int, *details: int, text: str = "") -> int:
+        self.nodes.append(_Node(parent, len(self.nodes) + 1, kind, *details))
         self.texts.append(text)
         return len(self.nodes) - 1
 

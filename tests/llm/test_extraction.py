@@ -42,6 +42,8 @@ LAYOUTS = {
     "in_a_form": f"""<form><nav>{LINKS}</nav><article>{STORY}
         <form><p>Sign up for our letter</p><input></form></article></form>""",
     "nothing_else": STORY,
+    "unclosed_inline": f"""<a name=top><font><nav>{LINKS}</nav><article><p><i><a href=/></a></font>
+        {STORY}</article><footer>{OTHER}</footer>""",
 }
 FRAGMENTS = "<p> </p> <div> </div> <a> </a> <b <li> <td> <svg> <script> <!-- -->".split()
 FRAGMENTS += ["<button>", "</button>", ">", "<", '"', "=", "&am", "é"]
