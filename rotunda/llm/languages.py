@@ -6,6 +6,8 @@ by how reliable it is for that language (Escalera, Pujol and Radeva, "Loss-Weigh
 Error-Correcting Output Coding", 2008). Codewords lie far apart, so a few wrong bits do no harm.
 """
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotunda.llm.arrays import as_lists, from_lists, offsets_of, row_sums, runs
-from rotunda.llm.frames import annotate, map_texts, sample_per_label, share_model, unused_name
+from rotunda.llm.arrays import offsets_of, row_sums, runs
+from rotunda.llm.frames import (
+    annotate,
+    map_batches,
+    pieces,
+    sample_per_label,
+    share_model,
+    unused_name,
+)
 from rotunda.llm.words import PLAIN_WORDS, SPACE, scan_words
 from rotunda.operators.ranking import top_rows
 
@@ -27,6 +36,10 @@ _GRAM_BYTES = (2, 3, 4)
 _FEATURE_BITS = 18
 _KNUTH_MULTIPLIER = np.uint32(2654435761)
 _LOSS_SLOPE = 4.0
+_EXAMPLE = pa.schema({"label": pa.string(), "text": pa.string()})
+
+# A sparse vector: its features and their values.
+_Vector = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -48,7 +61,7 @@ class LanguageModel:
     def predict(self, texts: pa.Array, min_lead: float) -> dict:
         shares = np.zeros((len(texts), len(self.languages) + 2))
         if self.languages:
-            shares[:, 2:] = self.decode(_margins(_rows(*_features(texts)), self.weights))
+            shares[:, 2:] = self.decode(_margins(_features(texts), self.weights))
         has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
         shares *= has_letter.to_numpy(zero_copy_only=False)[:, None]
         second, best = np.sort(shares, axis=1)[:, -2:].T
@@ -71,26 +84,14 @@ def fit_language_model(docs: DataFrame, max_rows: int = 3000) -> LanguageModel:
     sample = labelled.join(F.broadcast(sample_per_label(labelled, max_rows)), key, "left_semi")
     sample = top_rows(sample.where(F.col("text").rlike(_LETTER)), key, ["text"], 1)
 
-    def featurize(batch):
-        features, values, lengths = _features(batch["text"])
-        described = {"features": as_lists(features, lengths), "values": as_lists(values, lengths)}
-        return {"doc_id": batch["doc_id"], "label": batch["label"], **described}
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        examples = pa.Table.from_batches(batches, _EXAMPLE)
+        model = _train(examples.sort_by([("label", "ascending"), ("text", "ascending")]))
+        yield {"fields": [pickle.dumps(vars(model))]}
 
-    columns = "doc_id bigint, label string, features array<int>, values array<float>"
-    examples = []
-    for batch in map_texts(sample, featurize, columns).toArrow().to_batches():
-        rows = _rows(from_lists(batch["features"])[0], *from_lists(batch["values"]))
-        examples += zip(batch["doc_id"].to_pylist(), batch["label"].to_pylist(), rows)
-    examples.sort(key=lambda example: example[:2])
-    rows = [row for _, _, row in examples]
-    languages, language = np.unique([label for _, label, _ in examples], return_inverse=True)
-
-    codewords = make_codewords(len(languages))
-    weights = _fit_bits(rows, codewords[language])
-    right = np.ones(codewords.shape)
-    np.add.at(right, language, _margins(rows, weights) * codewords[language] > 0)
-    reliability = right / right.sum(axis=1, keepdims=True)
-    return LanguageModel(tuple(languages.tolist()), codewords, reliability, weights)
+    # The sample's n-grams take several times its size, so a task holds them and not the caller.
+    gathered = sample.select(*_EXAMPLE.names).repartition(1)
+    return LanguageModel(**pickle.loads(map_batches(gathered, train, "fields binary").first()[0]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.05) -> DataFrame:
@@ -124,8 +125,20 @@ def make_codewords(n_languages: int) -> np.ndarray:
     return min(drawn, key=lambda code: np.triu(code @ code.T, 1).max())
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse unit vectors of the roots of n-gram frequencies: features, values and row lengths."""
+def _train(examples: pa.Table) -> LanguageModel:
+    texts = examples["text"].combine_chunks()
+    rows = [row for piece in pieces(texts) for row in _features(texts[piece])]
+    languages, language = np.unique(examples["label"].to_pylist(), return_inverse=True)
+    codewords = make_codewords(len(languages))
+    weights = _fit_bits(rows, codewords[language])
+    right = np.ones(codewords.shape)
+    np.add.at(right, language, _margins(rows, weights) * codewords[language] > 0)
+    reliability = right / right.sum(axis=1, keepdims=True)
+    return LanguageModel(tuple(languages.tolist()), codewords, reliability, weights)
+
+
+def _features(texts: pa.Array) -> list[_Vector]:
+    """Each text as the unit vector of the square roots of its n-grams' frequencies."""
     words = scan_words(pc.utf8_lower(texts), _WITHOUT_DIGITS)
     is_letter = words.folded != SPACE
     single_spaced = words.folded[is_letter | np.roll(is_letter, 1)]
@@ -142,20 +155,18 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts, counts = runs(keys)
     text, features = np.divmod(keys[starts], 1 << _FEATURE_BITS)
     values = np.sqrt(counts / (len(_GRAM_BYTES) * sizes[text]), dtype=np.float32)
-    return features.astype(np.int32), values, np.bincount(text.astype(int), minlength=len(texts))
-
-
-def _rows(features: np.ndarray, values: np.ndarray, lengths: np.ndarray) -> list[tuple]:
-    ends = np.cumsum(lengths)
-    return list(zip(np.split(features, ends), np.split(values, ends)))[:-1]
+    cuts = np.searchsorted(text, np.arange(1, len(texts), dtype=key_type))
+    return list(zip(np.split(features, cuts), np.split(values, cuts)))
 
 
-def _margins(rows: list[tuple], weights: np.ndarray) -> np.ndarray:
+def _margins(rows: list[_Vector], weights: np.ndarray) -> np.ndarray:
     margins = [values @ weights.take(features, axis=0) for features, values in rows]
     return np.array(margins, np.float64).reshape(len(rows), weights.shape[1])
 
 
-def _fit_bits(rows: list[tuple], bits: np.ndarray, cost: float = 1, epochs: int = 6) -> np.ndarray:
+def _fit_bits(
+    rows: list[_Vector], bits: np.ndarray, cost: float = 1.0, epochs: int = 6
+) -> np.ndarray:
     """One linear support vector machine per column of ``bits``, by dual coordinate descent."""
     weights = np.zeros((1 << _FEATURE_BITS, bits.shape[1]), np.float32)
     duals, random = np.zeros(bits.shape), np.random.default_rng(0)
