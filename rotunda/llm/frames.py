@@ -20,6 +20,8 @@ DOC_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 # Texts are worked on in pieces of about this many bytes, so that the arrays stay in the CPU cache.
 PIECE_BYTES = 1 << 19
 _ROW_BYTES = 64
+# Spark's own default, 64 MB, is held several times over outside the heap by every running task.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 Columns = dict[str, object]
 Model = TypeVar("Model")
@@ -49,6 +51,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], columns: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields dicts of arrays, typed by ``columns`` (DDL)."""
+    _use_small_batches(rows.sparkSession)
     schema = arrow_schema(columns)
 
     def typed(batches):
@@ -80,6 +83,7 @@ def annotate(
 
     Only the texts go to Python. Columns that already have one of the new names are replaced.
     """
+    _use_small_batches(rows.sparkSession)
     schema = arrow_schema(columns)
 
     @F.arrow_udf(StructType.fromDDL(columns))
@@ -147,6 +151,12 @@ def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> D
     return spark.read.schema(result.schema).parquet(folder)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the session says otherwise."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _as_text(column: str) -> Column:
     """Spark lets broken UTF-8 through, which Arrow does not, so such bytes become U+FFFD."""
     return F.make_valid_utf8(F.col(column).cast("string"))
