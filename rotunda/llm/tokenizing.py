@@ -8,6 +8,7 @@ the same ids. If they also ignore case and split off punctuation, the worker nee
 
 import os
 from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from rotunda.llm.arrays import GOLDEN, mix, offsets_of, ranges, row_sums
+from rotunda.llm.arrays import GOLDEN, as_lists, mix, offsets_of, ranges, row_sums
 from rotunda.llm.frames import annotate, pieces
 from rotunda.llm.words import SPACED_TOKENS, scan_words
 
@@ -42,6 +43,10 @@ class Encoder:
         self._by_word = np.array_equal(whole, self._ask(probe.split())[0])
         self._by_plain_word = np.array_equal(whole, self._ask(plainer)[0])
         self._separator = self._ask([_SEPARATOR])[0]
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,9 +75,10 @@ class Encoder:
         missing = np.flatnonzero(differs | (words.lengths > _KEY_BYTES))
 
         new = words.strings().take(missing).dictionary_encode()
-        unknown = new.dictionary
-        learned = self._recall(_plainer(unknown)) if simplify else self._ask_words(unknown)
-        places = self._store(*learned)[new.indices.to_numpy()]
+        if simplify:
+            places = self._store(*self._recall(_plainer(new.dictionary)))[new.indices.to_numpy()]
+        else:
+            places = self._learn(new.dictionary)[new.indices.to_numpy()]
         entries[missing] = np.stack([*(part[missing] for part in key), places], axis=1)
         fitting = missing[words.lengths[missing] <= _KEY_BYTES]
         taken, first = np.unique(slot[fitting], return_index=True)
@@ -89,19 +95,36 @@ class Encoder:
         self._pool[start : self._pooled] = ids
         return (start + offsets_of(counts)[:-1] << 32 | counts).astype(np.uint64)
 
-    def _ask_words(self, unknown: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The library is fastest on texts of a hundred words, if they can be cut up again."""
-        words, gap = unknown.to_pylist(), f" {_SEPARATOR} "
-        hundreds = [gap.join(words[at : at + 100]) + gap for at in range(0, len(words), 100)]
-        ids, _ = self._ask(hundreds)
-        ends = np.flatnonzero(np.isin(ids, self._separator))
+    def _learn(self, unknown: pa.Array) -> np.ndarray:
+        places = np.empty(len(unknown), np.uint64)
+        # A word of letters needs no separator if the tokenizer marks the ends of words itself.
+        is_marked = pc.utf8_is_alpha(unknown).to_numpy(False) & self._ends_word.any()
+        for some, ask in ((is_marked, self._ask_marked), (~is_marked, self._ask_separated)):
+            places[some] = self._store(*ask(unknown.filter(some)))
+        return places
+
+    def _ask_marked(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = self._ask_joined(words, " ")
+        ends = np.flatnonzero(self._ends_word[ids])
         if len(ends) != len(words):
-            return self._ask(words)
+            return self._ask_separated(words)
+        return ids, np.diff(ends, prepend=-1)
+
+    def _ask_separated(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = self._ask_joined(words, f" {_SEPARATOR} ")
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(self._separator) != 1 or len(ends) != len(words):
+            return self._ask(words.to_pylist())
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
+    def _ask_joined(self, words: pa.Array, gap: str) -> np.ndarray:
+        """The library is fastest on texts of about a hundred words."""
+        hundreds = as_lists(words, np.bincount(np.arange(len(words)) // 100))
+        return self._ask([text + gap for text in pc.binary_join(hundreds, gap).to_pylist()])[0]
+
     def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [encode([text])[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
 
 
