@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rotunda.functions.bills import status_code
 from rotunda.functions.json_text import STRICT_JSON, parsed_once
 from rotunda.keys import FETCH_ORDER, SCOPE
-from rotunda.operators.joins import lookup, probable_matches
+from rotunda.operators.joins import MAX_BROADCAST_KEYS, lookup, probable_matches
 from rotunda.operators.screening import REASON, is_rejected
 from rotunda.sinks.warehouse import Warehouse
 from rotunda.sources.responses import failure_reason, in_force_or_failed, status_ok, with_payload
@@ -71,11 +71,16 @@ def lists_in_force(responses: DataFrame, carried: str = "entries") -> DataFrame:
     by_status["body"] = F.when(status_ok(SOURCE), F.col("body"))
     newest = parse_masterlists(in_force_or_failed(responses.withColumns(by_status)))
     scratch, columns = Warehouse(responses.sparkSession), [*_RESPONSE, carried]
-    usable, failed = map(scratch.load, scratch.write_screened("lists", newest.select(*columns)))
+    written = scratch.write_screened("lists", newest.select(*columns))
+    usable, failed = map(scratch.load, written)
 
     unusable = failed.where(F.col(REASON) == "bad_body")
     unusable = unusable.select(*SCOPE, F.col("response_id").alias("tried"))
-    earlier = probable_matches(responses.where(status_ok(SOURCE)), unusable, SCOPE)
+    earlier = responses.where(status_ok(SOURCE))
+    if written[1].row_count <= MAX_BROADCAST_KEYS:
+        unusable = F.broadcast(unusable)
+    else:
+        earlier = probable_matches(earlier, unusable, SCOPE)
     earlier = lookup(earlier, unusable, SCOPE).where(F.col("response_id") != F.col("tried"))
     fallen_back = in_force_or_failed(parse_masterlists(earlier)).select(*columns)
     return fallen_back.union(failed).unionByName(usable, allowMissingColumns=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rotunda.operators.screening import accepted, rejected
 from rotunda.plans import reports, salvage, staging
 from rotunda.settings import CLIMATE_PATTERN
-from rotunda.sources import passthrough
+from rotunda.sources import masterlists, passthrough
 from rotunda.sources.masterlists import source_bills
 from rotunda.sources.rosters import repair_images, source_legislators
 from tests.compare import assert_same_rows
@@ -24,7 +24,9 @@ def passed(spark):
     return make
 
 
-def test_the_newest_usable_list_is_in_force(spark):
+@pytest.mark.parametrize("max_broadcast", [9, 0])
+def test_the_newest_usable_list_is_in_force(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(masterlists, "MAX_BROADCAST_KEYS", max_broadcast)
     current = {"response_id": 2, "body": masterlist(climate_bill(2, "AB2", url="u", prior=1))}
     responses = table(
         spark,
