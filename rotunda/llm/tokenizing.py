@@ -11,6 +11,7 @@ from collections.abc import Callable
 from functools import partial
 from itertools import chain
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -24,61 +25,79 @@ from rotunda.llm.words import SPACED_TOKENS, scan_words
 
 _PROBE = "It's  a\tshort, Plain PROBE:\r\n\n12 wörds;\vin\fall... Or?!more "
 _SEPARATOR = "\x01"
+_MARKS = ".,;:!?"
+_MARKED_ENDINGS = [letter + mark for letter in ascii_lowercase for mark in _MARKS]
 _SLOT_BITS = 21
 _KEY_BYTES = 24
-_POOL_IDS = 1 << 24
+_POOL_IDS = 1 << 23
+
+# The ids of consecutive texts or words, and their number for each.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 class Encoder:
-    """Encodes texts without special tokens, remembering up to two million words in 128 MB."""
+    """Encodes texts without special tokens, remembering up to three million words in 160 MB."""
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        added = " ".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
-        probe = f"{_PROBE}{added} {added.upper()}"
-        whole, plainer = self._ask([probe])[0], _plainer(pa.array(probe.split())).to_pylist()
-        self._by_word = np.array_equal(whole, self._ask(probe.split())[0])
-        self._by_plain_word = np.array_equal(whole, self._ask(plainer)[0])
-        self._separator = self._ask([_SEPARATOR])[0]
-        vocabulary = self._tokenizer.get_vocab()
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of one or more texts, and their number per text. Null counts as empty."""
-        texts = texts.fill_null("")
-        if self._pooled > _POOL_IDS:
-            self._forget()
-        if self._by_word:
-            parts = [self._recall(texts[at], self._by_plain_word) for at in pieces(texts)]
-        else:
-            parts = [self._ask(texts[at].to_pylist()) for at in pieces(texts)]
+        library = _Library(definition)
+        probe = f"{_PROBE}{library.added_tokens} {library.added_tokens.upper()}"
+        whole, words = library.encode_texts(pa.array([probe]))[0], pa.array(probe.split())
+        self._encode = library.encode_texts
+        if np.array_equal(whole, library.encode_texts(words)[0]):
+            self._encode = _WordMemory(library.encode_words, _SLOT_BITS, _POOL_IDS).encode
+            if np.array_equal(whole, library.encode_texts(_plainer(words))[0]):
+                by_plain_words = partial(_encode_plainer, self._encode)
+                self._encode = _WordMemory(by_plain_words, _SLOT_BITS - 1, _POOL_IDS).encode
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        """Encode one or more texts. Null counts as empty."""
+        parts = [self._encode(texts[at].fill_null("")) for at in pieces(texts)]
         ids, counts = map(np.concatenate, zip(*parts))
         return ids, counts
 
-    def _forget(self) -> None:
-        # A slot holds a word's bytes in three numbers, then the start and count of its pooled ids.
-        self._slots = np.zeros((1 << _SLOT_BITS, 4), np.uint64)
-        self._pool, self._pooled = np.empty(_POOL_IDS, np.int32), 0
 
-    def _recall(self, texts: pa.Array, simplify: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def share_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
+    """Broadcast a tokenizer from a local file. Tasks call the result for their worker's encoder."""
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+
+    def encoder() -> Encoder:
+        # A worker keeps its copy of a broadcast from task to task, and so the remembered words.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
+def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Add or replace ``n_tokens``: the ids of the whole ``text``, plus one for its end."""
+    encoder = share_encoder(docs.sparkSession, tokenizer_file)
+
+    def count(texts: pa.Array) -> dict:
+        return {"n_tokens": encoder().encode(texts)[1] + 1}
+
+    return annotate(docs, "text", count, "n_tokens bigint")
+
+
+class _WordMemory:
+    """Encodes texts word by word, and calls ``learn`` only for the words that it does not hold."""
+
+    def __init__(self, learn: Callable[[pa.Array], Encoded], slot_bits: int, pool_ids: int):
+        self._learn, self._slot_bits, self._pool_ids = learn, slot_bits, pool_ids
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        if self._pooled > self._pool_ids:
+            self._forget()
         words = scan_words(texts, SPACED_TOKENS)
         key = [words.eight_bytes(skip) for skip in range(0, _KEY_BYTES, 8)]
-        slot = mix((key[2] * GOLDEN + key[1]) * GOLDEN + key[0]) >> 64 - _SLOT_BITS
+        slot = mix((key[2] * GOLDEN + key[1]) * GOLDEN + key[0]) >> 64 - self._slot_bits
         entries = self._slots.take(slot.view(np.int64), axis=0)
         differs = (entries[:, 0] != key[0]) | (entries[:, 1] != key[1]) | (entries[:, 2] != key[2])
         missing = np.flatnonzero(differs | (words.lengths > _KEY_BYTES))
 
         new = words.strings().take(missing).dictionary_encode()
-        if simplify:
-            places = self._store(*self._recall(_plainer(new.dictionary)))[new.indices.to_numpy()]
-        else:
-            places = self._learn(new.dictionary)[new.indices.to_numpy()]
+        places = self._store(*self._learn(new.dictionary))[new.indices.to_numpy()]
         entries[missing] = np.stack([*(part[missing] for part in key), places], axis=1)
         fitting = missing[words.lengths[missing] <= _KEY_BYTES]
         taken, first = np.unique(slot[fitting], return_index=True)
@@ -88,6 +107,11 @@ class Encoder:
         counts = places & 0xFFFFFFFF
         return self._pool[ranges(places >> 32, counts)], row_sums(counts, words.per_text)
 
+    def _forget(self) -> None:
+        # A slot holds a word's bytes in three numbers, then the start and count of its pooled ids.
+        self._slots = np.zeros((1 << self._slot_bits, 4), np.uint64)
+        self._pool, self._pooled = np.empty(self._pool_ids, np.int32), 0
+
     def _store(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         start, self._pooled = self._pooled, self._pooled + len(ids)
         if self._pooled > len(self._pool):
@@ -95,63 +119,65 @@ class Encoder:
         self._pool[start : self._pooled] = ids
         return (start + offsets_of(counts)[:-1] << 32 | counts).astype(np.uint64)
 
-    def _learn(self, unknown: pa.Array) -> np.ndarray:
-        places = np.empty(len(unknown), np.uint64)
-        # A word of letters needs no separator if the tokenizer marks the ends of words itself.
-        is_marked = pc.utf8_is_alpha(unknown).to_numpy(False) & self._ends_word.any()
-        for some, ask in ((is_marked, self._ask_marked), (~is_marked, self._ask_separated)):
-            places[some] = self._store(*ask(unknown.filter(some)))
-        return places
 
-    def _ask_marked(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = self._ask_joined(words, " ")
+class _Library:
+    """The calls into ``tokenizers``, on one thread, without truncation or padding."""
+
+    def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+        self.added_tokens = " ".join(map(str, tokenizer.get_added_tokens_decoder().values()))
+        self._separator, _ = self.encode_texts(pa.array([_SEPARATOR]))
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ()
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode_texts(self, texts: pa.Array) -> Encoded:
+        ids = [self._encode([text])[0].ids for text in texts.to_pylist()]
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
+
+    def encode_words(self, words: pa.Array) -> Encoded:
+        """Like ``encode_texts``, but faster: the words are joined, and their ids cut up again.
+
+        A word of letters needs no separator for that if the tokenizer marks the ends of words.
+        """
+        is_marked = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        parts = self._marked(words.filter(is_marked)), self._separated(words.filter(~is_marked))
+        ids, counts = map(np.concatenate, zip(*parts))
+        place = np.argsort(np.argsort(~is_marked, kind="stable"))
+        return ids[ranges(offsets_of(counts)[place], counts[place])], counts[place]
+
+    def _marked(self, words: pa.Array) -> Encoded:
+        ids = self._joined(words, " ")
         ends = np.flatnonzero(self._ends_word[ids])
         if len(ends) != len(words):
-            return self._ask_separated(words)
+            return self._separated(words)
         return ids, np.diff(ends, prepend=-1)
 
-    def _ask_separated(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = self._ask_joined(words, f" {_SEPARATOR} ")
+    def _separated(self, words: pa.Array) -> Encoded:
+        ids = self._joined(words, f" {_SEPARATOR} ")
         ends = np.flatnonzero(np.isin(ids, self._separator))
         if len(self._separator) != 1 or len(ends) != len(words):
-            return self._ask(words.to_pylist())
+            return self.encode_texts(words)
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
-    def _ask_joined(self, words: pa.Array, gap: str) -> np.ndarray:
+    def _joined(self, words: pa.Array, gap: str) -> np.ndarray:
         """The library is fastest on texts of about a hundred words."""
-        hundreds = as_lists(words, np.bincount(np.arange(len(words)) // 100))
-        return self._ask([text + gap for text in pc.binary_join(hundreds, gap).to_pylist()])[0]
-
-    def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        ids = [encode([text])[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
-
-
-def _plainer(words: pa.Array) -> pa.Array:
-    """Ordinary words with A-Z in lower case and a space before their punctuation."""
-    plain = pc.replace_substring_regex(pc.ascii_lower(words), "([a-z])([.,;:!?])", r"\1 \2")
-    return pc.if_else(pc.utf8_is_alpha(pc.ascii_rtrim(words, ".,;:!?")), plain, words)
-
+        hundreds = pc.binary_join(as_lists(words, np.bincount(np.arange(len(words)) // 100)), gap)
+        return self.encode_texts(pc.binary_join_element_wise(hundreds, "", gap))[0]
 
-def share_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
-    """Broadcast a tokenizer from a local file. Tasks call the result for their worker's encoder."""
-    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
-
-    def encoder() -> Encoder:
-        # A worker keeps its copy of a broadcast from task to task, and so the remembered words.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"])
-        return shared.value["encoder"]
-
-    return encoder
 
+def _encode_plainer(encode: Callable[[pa.Array], Encoded], words: pa.Array) -> Encoded:
+    return encode(_plainer(words))
 
-def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add or replace ``n_tokens``: the ids of the whole ``text``, plus one for its end."""
-    encoder = share_encoder(docs.sparkSession, tokenizer_file)
 
-    def count(texts):
-        return {"n_tokens": encoder().encode(texts)[1] + 1}
-
-    return annotate(docs, "text", count, "n_tokens bigint")
+def _plainer(words: pa.Array) -> pa.Array:
+    """Ordinary words with A-Z in lower case, and a space before a final punctuation mark."""
+    lower = pc.ascii_lower(words)
+    has_mark = pc.is_in(pc.utf8_slice_codeunits(lower, -2), pa.array(_MARKED_ENDINGS))
+    plain = pc.if_else(has_mark, pc.utf8_replace_slice(lower, -1, -1, " "), lower)
+    return pc.if_else(pc.utf8_is_alpha(pc.ascii_rtrim(words, _MARKS)), plain, words)
