@@ -50,12 +50,16 @@ class TemplateRules:
 
     Lines need the same number of tokens and the same ``leading_tokens``. In all, they must agree
     in ``min_percent`` of their tokens, and in ``min_tokens`` of them if they have that many.
+    A template recurs in ``min_documents``. Lines of more than ``long_tokens`` do not coincide by
+    chance, so for them ``min_documents_if_long`` are enough.
     """
 
     leading_tokens: int = 2
     min_percent: int = 60
     min_tokens: int = 4
     min_documents: int = 5
+    long_tokens: int = 50
+    min_documents_if_long: int = 2
 
 
 def find_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -122,18 +126,22 @@ def list_templates(docs: DataFrame, recurring: DataFrame) -> DataFrame:
 def _recurring_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     columns = f"doc_key {DOC_KEY}, line int, leaf bigint, tokens array<int>, masked array<int>"
     parsed = map_texts(keyed_texts(docs), partial(_parse, rules), columns)
-    lines = materialize(parsed.withColumn("shape", F.xxhash64("leaf", "tokens")))
+    if_long = min(rules.min_documents, rules.min_documents_if_long)
+    quorum = F.when(F.size("tokens") > rules.long_tokens, if_long).otherwise(rules.min_documents)
+    shape = F.xxhash64("leaf", "tokens")
+    lines = materialize(parsed.withColumns({"shape": shape, "quorum": quorum}))
     tagged = lookup(lines, _generalised_shapes(lines, rules), ["shape"], "left").select(
         "doc_key",
         "line",
+        "quorum",
         F.coalesce("template", "shape").alias("template"),
         F.coalesce("variables", "masked").alias("variables"),
     )
-    common = tagged.groupBy("template").count().where(F.col("count") >= rules.min_documents)
+    common = tagged.groupBy("template", "quorum").count().where("count >= quorum")
     likely = materialize(lookup(tagged, materialize(common), ["template"], "left_semi").distinct())
     spread = likely.select("template", "doc_key").distinct().groupBy("template")
     spread = spread.agg(F.count("*").alias("n_documents"), F.min("doc_key").alias("first"))
-    found = lookup(likely, spread.where(spread.n_documents >= rules.min_documents), ["template"])
+    found = lookup(likely, spread, ["template"]).where("n_documents >= quorum").drop("quorum")
     return found.withColumn("is_first", F.col("doc_key") == F.col("first")).drop("first")
 
 
@@ -167,7 +175,7 @@ def _parse(rules: TemplateRules, docs: pa.RecordBatch) -> dict:
 
 def _generalised_shapes(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``template`` and ``variables`` of each distinct line that gains variables in its leaf."""
-    is_mixed = (F.count("*") >= rules.min_documents) & (F.min("shape") != F.max("shape"))
+    is_mixed = (F.count("*") >= F.min("quorum")) & (F.min("shape") != F.max("shape"))
     mixed = lines.groupBy("leaf").agg(is_mixed.alias("is_mixed")).where("is_mixed").select("leaf")
     shapes = lookup(lines, materialize(mixed), ["leaf"]).select("leaf", "shape", "tokens")
     dealt = _in_batches(materialize(shapes.distinct().withColumn("size", F.size("tokens"))))

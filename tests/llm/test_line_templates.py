@@ -72,6 +72,16 @@ def test_templates_equal_a_count_by_hand(spark, any_batch_size):
     assert_same_rows(found.select("doc_key.doc_id", "line"), recurring_by_hand(texts))
 
 
+def test_a_long_passage_recurs_from_two_documents_on(spark):
+    twice, thrice, short, own = prose("a", 51), prose("b", 80), prose("c", 50), prose("d", 60)
+    planted = [*[twice] * 2, *[thrice] * 3, *[short] * 4, f"{own}\n{own}"]
+    docs = documents(spark, [(n, f"{prose(n, 70)}\n{text}") for n, text in enumerate(planted)])
+    assert_same_rows(
+        drop_recurring_lines(docs).select("doc_id", "dropped_lines"),
+        [(n, [1] if n in (1, 3, 4) else []) for n in range(len(planted))],
+    )
+
+
 def test_odd_documents(spark):
     long = "\n".join(["Menu", "own"] * 30_000)
     rows = [(1, None), (2, ""), (3, "Menu\n \nx"), (4, " Menu\r"), (4, "y\n \nMenu"), (5, long)]
