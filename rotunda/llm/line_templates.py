@@ -3,12 +3,17 @@
 As in He et al., "Drain: An Online Log Parsing Approach with Fixed Depth Tree", 2017, tokens with
 digits are masked, and a line descends to a leaf by its number of tokens and its leading tokens.
 Within a leaf, lines that agree in enough positions form a template whose other positions are
-variable. So that the order of arrival does not matter and no two lines need comparing, a line's
-constant positions are those whose token the most lines of the leaf share.
+variable. So that the order of arrival does not matter, that takes two passes:
+
+1. A line's constant positions are those whose token the most lines of the leaf share, and lines
+   with the same constants form a template. This settles most lines without comparing any two.
+2. A line whose template does not recur moves to that of a *host*: a line that it agrees with,
+   if possible a recurring one, and of those the most central. In the end, no line is left over
+   that agrees with a recurring line.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +28,7 @@ from rotunda.llm.arrays import (
     owners,
     ranges,
     row_sums,
+    runs,
     sort_pairs,
 )
 from rotunda.llm.frames import (
@@ -35,13 +41,15 @@ from rotunda.llm.frames import (
 )
 from rotunda.llm.tallies import Entries, apply_with_totals, even_batches
 from rotunda.llm.words import SPACED_TOKENS, scan_words
-from rotunda.operators.joins import lookup
+from rotunda.operators.joins import lookup, probable_matches
 from rotunda.sinks.scratch import materialize
 
 WILDCARD = "<*>"
 
 _VARIABLE = 0
 _PARTS_PER_COUNTER = 4
+_TILE_LINES = 2_000
+_PREFERENCE = ("recurs", "centrality", "tokens")
 
 
 @dataclass(frozen=True)
@@ -130,7 +138,8 @@ def _recurring_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     quorum = F.when(F.size("tokens") > rules.long_tokens, if_long).otherwise(rules.min_documents)
     shape = F.xxhash64("leaf", "tokens")
     lines = materialize(parsed.withColumns({"shape": shape, "quorum": quorum}))
-    tagged = lookup(lines, _generalised_shapes(lines, rules), ["shape"], "left").select(
+    shapes = _gathered_shapes(_generalised_shapes(lines, rules), lines)
+    tagged = lookup(lines, shapes, ["shape"], "left").select(
         "doc_key",
         "line",
         "quorum",
@@ -174,21 +183,23 @@ def _parse(rules: TemplateRules, docs: pa.RecordBatch) -> dict:
 
 
 def _generalised_shapes(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``template`` and ``variables`` of each distinct line that gains variables in its leaf."""
+    """The ``template`` and ``variables`` of each distinct line that could agree with another."""
     is_mixed = (F.count("*") >= F.min("quorum")) & (F.min("shape") != F.max("shape"))
     mixed = lines.groupBy("leaf").agg(is_mixed.alias("is_mixed")).where("is_mixed").select("leaf")
-    shapes = lookup(lines, materialize(mixed), ["leaf"]).select("leaf", "shape", "tokens")
+    mixed = materialize(mixed)
+    # Most lines are alone in their leaf, and their tokens need not be shuffled to find that out.
+    thinned = probable_matches(lines, mixed, ["leaf"])
+    shapes = lookup(thinned, mixed, ["leaf"]).select("leaf", "shape", "tokens")
     dealt = _in_batches(materialize(shapes.distinct().withColumn("size", F.size("tokens"))))
-    columns = "leaf bigint, shape bigint, tokens array<int>"
+    columns = (
+        "leaf bigint, shape bigint, tokens array<int>, kept array<int>, "
+        "needed bigint, centrality bigint"
+    )
     generalise = partial(_generalise, rules)
     templates = apply_with_totals(dealt, _fields, generalise, columns, F.col("n_parts") > 1)
-    variable_at = F.transform("tokens", lambda token, at: F.when(token == _VARIABLE, at))
-    described = templates.select(
-        "shape",
-        F.xxhash64("leaf", "tokens").alias("template"),
-        F.array_compact(variable_at).alias("variables"),
-    )
-    return materialize(described.where(F.col("template") != F.col("shape")))
+    variables = F.array_compact(F.transform("kept", lambda kept, at: F.when(kept == _VARIABLE, at)))
+    described = {"template": F.xxhash64("leaf", "kept"), "variables": variables}
+    return materialize(templates.withColumns(described).drop("kept"))
 
 
 def _in_batches(shapes: DataFrame) -> DataFrame:
@@ -217,4 +228,103 @@ def _generalise(rules: TemplateRules, shapes: pa.Table, totals: np.ndarray) -> p
     needed = np.maximum(-(-sizes.astype(int) * rules.min_percent // 100), rules.min_tokens)
     bar = sort_pairs(line, sharing)[1][np.cumsum(sizes) - np.clip(needed, 1, sizes)]
     kept = as_lists(np.where(sharing >= bar[line], tokens, _VARIABLE), sizes)
-    return pa.table({"leaf": shapes["leaf"], "shape": shapes["shape"], "tokens": kept})
+    found = {"kept": kept, "needed": needed, "centrality": row_sums(sharing, sizes)}
+    described = pa.table({name: shapes[name] for name in ("leaf", "shape", "tokens")} | found)
+    # Any other line has too few shared tokens to agree with more than its exact copies.
+    return described.filter((bar > 1) & (needed < sizes))
+
+
+def _gathered_shapes(shapes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each ``shape``'s ``template`` and ``variables`` once the leftover ones have found hosts."""
+    thinned = probable_matches(lines.select("shape", "quorum", "doc_key"), shapes, ["shape"])
+    thinned = materialize(thinned)
+
+    def judged(some: DataFrame) -> DataFrame:
+        uses = lookup(thinned, some.select("shape", "template"), ["shape"])
+        spread = uses.select("template", "quorum", "doc_key").distinct().groupBy("template")
+        spread = spread.agg((F.count("*") >= F.min("quorum")).alias("enough"))
+        counted = lookup(some, spread, ["template"])
+        return materialize(counted.withColumn("recurs", F.expr("recurs OR enough")).drop("enough"))
+
+    shapes = judged(shapes.withColumn("recurs", F.lit(False)))
+    if (left := shapes.where("NOT recurs")).isEmpty():
+        return shapes.select("shape", "template", "variables")
+    settled, moved = [shapes.where("recurs")], judged(_moved_to_hosts(left, shapes))
+    while True:
+        hosts, left = moved.where("recurs"), moved.where("NOT recurs")
+        if lookup(left, hosts.select("leaf").distinct(), ["leaf"], "left_semi").isEmpty():
+            break
+        settled.append(hosts)
+        moved = _moved_to_hosts(left, hosts)
+    shapes = reduce(DataFrame.unionByName, settled, moved)
+    places = shapes.select("template", F.explode_outer("variables").alias("at")).groupBy("template")
+    variables = places.agg(F.sort_array(F.collect_set("at")).alias("variables"))
+    return materialize(lookup(shapes.select("shape", "template"), variables, ["template"]))
+
+
+def _moved_to_hosts(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+    """All ``guests``, each in the template of the best of the ``hosts`` that it agrees with."""
+    host = F.struct(*_PREFERENCE, "template", "variables").alias("host")
+    theirs = F.col("host.tokens")
+    unlike = F.array_compact(F.transform("tokens", lambda own, at: F.when(own != theirs[at], at)))
+    agrees = F.size("tokens") - F.size(unlike) >= F.col("needed")
+
+    # Trying its leaf's best host first spares a crowd of edited copies the tiles.
+    tried = lookup(guests, hosts.groupBy("leaf").agg(F.max(host).alias("host")), ["leaf"], "left")
+    tried = tried.withColumn("searching", theirs.isNotNull() & ~agrees)
+    tried = materialize(tried.withColumn("host", F.when(~F.col("searching"), F.col("host"))))
+    if not (searching := tried.where("searching")).isEmpty():
+        offers = lookup(_hosts_in_tiles(searching, hosts), hosts.select("shape", host), ["shape"])
+        best = offers.groupBy(F.col("guest").alias("shape")).agg(F.max("host").alias("offer"))
+        tried = lookup(tried, best, ["shape"], "left")
+        tried = materialize(tried.withColumn("host", F.coalesce("host", "offer")))
+    taken = {
+        "template": F.coalesce("host.template", "template"),
+        "variables": F.coalesce(F.array_union("host.variables", unlike), "variables"),
+        "recurs": F.coalesce("host.recurs", "recurs"),
+    }
+    return tried.withColumns(taken).select(*guests.columns)
+
+
+def _hosts_in_tiles(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Compare every guest with every host of its leaf, in tiles of bounded size."""
+    is_guest = F.col("is_guest")
+    guests = guests.select(*hosts.columns).withColumn("is_guest", F.lit(True))
+    both = guests.union(hosts.withColumn("is_guest", F.lit(False)))
+    both = both.withColumn("size", F.size("tokens"))
+    n_batches, batch_tokens = even_batches(both)
+    share = F.least(F.greatest(F.col("size") / batch_tokens, F.lit(1 / _TILE_LINES)), F.lit(1.0))
+    parts = both.groupBy("leaf").agg(
+        F.ceil(F.sum(F.when(is_guest, share))).alias("guest_parts"),
+        F.ceil(F.sum(F.when(~is_guest, share))).alias("host_parts"),
+    )
+    tiled = lookup(both, parts.na.drop(), ["leaf"])
+    for side, is_own in (("guest", is_guest), ("host", ~is_guest)):
+        n_parts = F.col(f"{side}_parts")
+        own, every = F.array(F.pmod("shape", n_parts)), F.sequence(F.lit(0), n_parts - 1)
+        tiled = tiled.withColumn(f"{side}_part", F.explode(F.when(is_own, own).otherwise(every)))
+    tile = F.xxhash64("leaf", "guest_part", "host_part").alias("tile")
+    tiled = tiled.select(tile, "is_guest", "shape", "needed", *_PREFERENCE)
+    batches = tiled.withColumn("batch", F.pmod("tile", F.lit(n_batches))).groupBy("batch")
+    return batches.applyInArrow(_best_hosts, "guest bigint, shape bigint")
+
+
+def _best_hosts(batch: pa.Table) -> pa.Table:
+    """Per tile, each ``guest`` with the ``shape`` of the best host that it agrees with, if any."""
+    batch = batch.sort_by("tile")
+    names = ("tile", "is_guest", "shape", "needed", "recurs", "centrality")
+    tile, is_guest, shape, needed, recurs, centrality = (batch[name].to_numpy() for name in names)
+    tokens, sizes = from_lists(batch["tokens"])
+    starts, pairs = offsets_of(sizes), []
+    for first, count in zip(*runs(tile)):
+        rows = np.arange(first, first + count)
+        guests, hosts = rows[is_guest[rows]], rows[~is_guest[rows]]
+        theirs = tokens[starts[hosts] + np.arange(sizes[first])[:, None]]
+        rank = np.lexsort((*theirs[::-1], centrality[hosts], recurs[hosts])).argsort()
+        for guest in guests:
+            own = tokens[starts[guest] : starts[guest + 1], None]
+            agreeing = np.flatnonzero((theirs == own).sum(axis=0) >= needed[guest])
+            if len(agreeing):
+                pairs.append((guest, hosts[agreeing[rank[agreeing].argmax()]]))
+    guests, hosts = np.array(pairs, np.int64).reshape(-1, 2).T
+    return pa.table({"guest": shape[guests], "shape": shape[hosts]})

@@ -2,6 +2,7 @@ from collections import Counter
 from math import ceil
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from rotunda.llm import jobs, tallies
@@ -11,6 +12,7 @@ from rotunda.llm.line_templates import (
     find_recurring_lines,
     list_templates,
 )
+from rotunda.llm.words import SPACED_TOKENS, scan_words
 from tests.brute_force import by_group
 from tests.compare import assert_same_rows
 from tests.llm.samples import documents, prose
@@ -40,8 +42,28 @@ def recurring_by_hand(texts: list[str]) -> list[tuple[int, int]]:
         bar = sorted(sharing[field] for field in fields[line])[-needed]
         return tuple(field for field in fields[line] if sharing[field] >= bar)
 
-    groups = by_group([(template(line), n, at) for n, at, line in lines if line]).values()
-    return [place for places in groups if len({n for n, _ in places}) >= 3 for place in places]
+    def agree(line, other):
+        needed = min(len(line), max(4, ceil(len(line) * 6 / 10)))
+        return len(set(fields[line]) & set(fields[other])) >= needed
+
+    def recurring_under(templates):
+        groups = by_group([(templates[line], n, line) for n, _, line in lines if line]).values()
+        return {line for uses in groups if len({n for n, _ in uses}) >= 3 for _, line in uses}
+
+    def preference(line):
+        hashes = scan_words(pa.array([" ".join(line)]), SPACED_TOKENS).hashes() | 1
+        centrality = sum(sharing[field] for field in fields[line])
+        return line in settled, centrality, hashes.astype("int32").tolist()
+
+    def host(line):
+        agreeing = (other for other in fields if agree(line, other))
+        return line if line in settled else max(agreeing, key=preference)
+
+    settled = recurring_under({line: template(line) for line in fields if line})
+    found = recurring_under({line: template(host(line)) for line in fields if line})
+    while more := {a for a in fields.keys() - found if a and any(agree(a, b) for b in found)}:
+        found |= more
+    return [(n, at) for n, at, line in lines if line in found]
 
 
 def test_variable_fields_are_generalised(spark, any_batch_size):
@@ -82,6 +104,26 @@ def test_a_long_passage_recurs_from_two_documents_on(spark):
     )
 
 
+@pytest.mark.parametrize("n_unedited", [0, 5])
+def test_copies_edited_at_different_places_form_one_template(spark, n_unedited):
+    random = Random(2)
+
+    def edited(line, n_edits):
+        words = line.split()
+        for at in random.sample(range(2, len(words)), n_edits):
+            words[at] = prose(random.random(), 1)
+        return " ".join(words)
+
+    one, other = (f"Please note {prose(seed, 38)}" for seed in "ab")
+    texts = [*[one] * n_unedited, *(edited(one, 8) for _ in range(300))]
+    texts += [*(edited(other, 8) for _ in range(200)), edited(one, 17)]
+    docs = documents(spark, enumerate(texts))
+    found = find_recurring_lines(docs)
+    assert_same_rows(found.select("doc_key.doc_id"), [(n,) for n in range(len(texts) - 1)])
+    sizes = list_templates(docs, found).select("n_documents")
+    assert_same_rows(sizes, [(300 + n_unedited,), (200,)])
+
+
 def test_odd_documents(spark):
     long = "\n".join(["Menu", "own"] * 30_000)
     rows = [(1, None), (2, ""), (3, "Menu\n \nx"), (4, " Menu\r"), (4, "y\n \nMenu"), (5, long)]
