@@ -11,12 +11,13 @@ from rotunda.llm.frames import doc_key
 from rotunda.llm.languages import fit_language_model, identify_languages
 from rotunda.llm.licenses import scan_licenses
 from rotunda.llm.line_templates import drop_recurring_lines
-from rotunda.llm.near_duplicates import near_duplicate_classes
+from rotunda.llm.near_duplicates import near_duplicate_class_keys, near_duplicate_classes
 from rotunda.llm.packing import pack_documents
 from rotunda.llm.token_files import read_documents, write_token_files
 from rotunda.llm.tokenizing import count_tokens
 from rotunda.llm.toxicity import fit_toxicity_model, score_toxicity
 from rotunda.llm.vector_search import quantize, top_products
+from rotunda.operators.joins import lookup
 from rotunda.sinks.scratch import scratch_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -42,9 +43,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document's tokens go in sequences that repeat neither a source nor a text."""
-    docs = count_tokens(read_corpus_table(spark, data_dir, "documents"), default_tokenizer())
-    return pack_documents(docs, cluster=doc_key()["text_hash"])
+    """Where each document's tokens go in sequences with no source twice and no near copies."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    counted = count_tokens(docs, default_tokenizer())
+    counted = counted.select("doc_id", "source", "n_tokens", doc_key().alias("doc_key"))
+    # Unlike its id, the key of a class's first document tells classes apart where ids are null.
+    cluster = F.xxhash64("class_key").alias("cluster")
+    clusters = near_duplicate_class_keys(docs).select("doc_key", cluster)
+    return pack_documents(lookup(counted, clusters, ["doc_key"]))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Texts of any length are compared whole. Repeated rows get equal results and each counts in the
     size. Other columns are ignored, and no rows give none.
     """
-    return keep_only_result(docs.sparkSession, partial(_classes, keyed_texts(docs), similarity))
+    classes = partial(_classes, keyed_texts(docs), similarity)
+    return keep_only_result(docs.sparkSession, lambda: classes().drop("class_key"))
+
+
+def near_duplicate_class_keys(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Each distinct ``doc_key`` with its ``class_key``: that of its class's first document."""
+
+    def keys() -> DataFrame:
+        return _classes(keyed_texts(docs), similarity).select("doc_key", "class_key").distinct()
+
+    return keep_only_result(docs.sparkSession, keys)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -106,6 +116,7 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         "class_size",
         (F.col("doc_key") == F.col("first")).alias("is_first"),
         "doc_key",
+        F.col("first").alias("class_key"),
     )
 
 

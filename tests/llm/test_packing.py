@@ -9,7 +9,7 @@ from rotunda.llm import jobs
 from rotunda.llm.packing import assemble_sequences, best_fit, pack_documents
 from tests.brute_force import by_group
 from tests.compare import assert_same_rows
-from tests.llm.samples import with_clashes
+from tests.llm.samples import prose, with_clashes
 
 ITEM = "doc_id bigint, source string, cluster bigint, n_tokens int"
 LABELS = st.none() | st.integers(0, 4)
@@ -93,3 +93,16 @@ def test_the_job_packs_every_document_tightly(spark, sample_dir):
     n_docs = jobs.read_corpus_table(spark, sample_dir, "documents").count()
     assert len({piece.doc_id for piece in pieces}) == n_docs
     assert sum(p.n_tokens for p in pieces) > 0.98 * 2048 * len({p.bin_id for p in pieces})
+
+
+def test_the_job_keeps_near_copies_apart(spark, tmp_path):
+    one, other = prose(1, 100), prose(2, 100)
+    texts = [(1, one), (2, f"{one} more"), (3, one.replace(" ", "  ").capitalize())]
+    texts += [(None, other), (None, f"{other} more"), (None, prose(3, 100))]
+    rows = [(*doc, f"s{n}") for n, doc in enumerate(texts)]
+    docs = with_clashes(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = jobs.packed_documents(spark, str(tmp_path)).orderBy("source").collect()
+    bins = [piece.bin_id for piece in pieces]
+    assert len(bins) == 6 and len(set(bins[:3])) == 3 and bins[3] != bins[4]
+    assert len({piece.cluster for piece in pieces}) == 3
