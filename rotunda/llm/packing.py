@@ -3,15 +3,19 @@
 A document is cut only if it is longer than a sequence (Ding et al., "Fewer Truncations Improve
 Language Modeling", 2024). The pieces are sorted and then dealt like cards into groups of a fixed
 size. Every group so gets the corpus's mix of sources and lengths, and as few copies of one text as
-can be. Each group is packed longest first.
+can be. Each group is packed longest first. The under-filled bins of all groups are then brought
+together in fewer groups and packed again, for as long as that leaves fewer groups.
 """
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
+from functools import partial, reduce
 from math import ceil
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,11 @@ from rotunda.operators.sequences import number_rows
 from rotunda.sinks.scratch import materialize
 
 GROUP_PIECES = 4096
+# A bin is under-filled if its tokens are less than this share of its capacity.
+WELL_FILLED = 0.99
+
+_PLACE = ("bin_id", "bin_offset", "bin_tokens")
+_LONGEST_FIRST = [("n_tokens", "descending"), ("position", "ascending")]
 
 
 class _Bin(NamedTuple):
@@ -62,19 +71,35 @@ def pack_documents(
     # The serial number only tells repeated rows apart, so that they too spread over many groups.
     serial = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()))
     order = ["source", "n_tokens", "cluster", "doc_id", "token_start", "serial"]
-    group = F.col("position") % max(1, ceil(serial.count() / group_pieces))
+    n_groups = max(1, ceil(serial.count() / group_pieces))
+    group = F.col("position") % n_groups
     dealt = number_rows(serial, [], order).withColumn("first_bin", group * group_pieces)
 
-    def pack(key, group):
-        group = group.sort_by([("n_tokens", "descending"), ("position", "ascending")])
-        sizes, labels = group["n_tokens"].to_pylist(), (group["source"], group["cluster"])
-        numbers, offsets = zip(*best_fit(sizes, *map(_numbered, labels), capacity, max_per_source))
-        bin_ids = [None if number is None else key[0].as_py() + number for number in numbers]
-        placed = group.select(columns).append_column("bin_id", pa.array(bin_ids, pa.int64()))
-        return placed.append_column("bin_offset", pa.array(offsets, pa.int64()))
+    dealt = dealt.select(*columns, "position", "first_bin")
+    kept = dealt.drop("first_bin").schema.toNullable().toDDL()
+    schema = f"{kept}, bin_id bigint, bin_offset bigint, bin_tokens bigint"
+    fit = partial(_fit, [*columns, "position"], capacity, max_per_source)
 
-    schema = f"{pieces.schema.toNullable().toDDL()}, bin_id bigint, bin_offset bigint"
-    return dealt.groupBy("first_bin").applyInArrow(pack, schema)
+    def pack(key, group):
+        placed = fit(group)
+        return _with_bin_ids(placed, pc.add(placed["bin_id"], key[0]))
+
+    def repack(group):
+        return _fewer_bins(group.select([*columns, "position", *_PLACE]), fit(group))
+
+    placed, settled = dealt.groupBy("first_bin").applyInArrow(pack, schema), []
+    is_loose = F.col("bin_id").isNotNull() & (F.col("bin_tokens") < WELL_FILLED * capacity)
+    n_loose_groups = n_groups + 1
+    while min(n_groups, n_loose_groups) > 1:
+        placed = materialize(placed)
+        loose = placed.where(is_loose)
+        before, n_loose_groups = n_loose_groups, ceil(loose.count() / group_pieces)
+        if not 0 < n_loose_groups < before:
+            break
+        settled.append(placed.where(~is_loose))
+        regroup = F.pmod(F.xxhash64("bin_id"), F.lit(n_loose_groups))
+        placed = loose.withColumn("group", regroup).groupBy("group").applyInArrow(repack, schema)
+    return reduce(DataFrame.union, settled, placed).drop("position", "bin_tokens")
 
 
 def assemble_sequences(pieces: DataFrame, encoded: DataFrame) -> DataFrame:
@@ -129,5 +154,37 @@ def best_fit(
             insort(open_bins, filled)
 
 
+def _fit(columns: list[str], capacity: int, max_per_source: int, group: pa.Table) -> pa.Table:
+    """A group's pieces, longest first, each with its place in bins that are numbered from 0."""
+    group = group.select(columns).sort_by(_LONGEST_FIRST)
+    sizes, labels = group["n_tokens"].to_pylist(), (group["source"], group["cluster"])
+    numbers, offsets = zip(*best_fit(sizes, *map(_numbered, labels), capacity, max_per_source))
+    filled = Counter()
+    for number, size in zip(numbers, sizes):
+        filled[number] += size
+    for name, values in zip(_PLACE, (numbers, offsets, [filled[number] for number in numbers])):
+        group = group.append_column(name, pa.array(values, pa.int64()))
+    return group
+
+
+def _fewer_bins(old: pa.Table, new: pa.Table) -> pa.Table:
+    """The ``new`` places of some pieces, under ids of their ``old`` bins, if they save a bin.
+
+    A bin takes the id that its longest piece had, or a spare one if that is taken.
+    """
+    ids, numbers = old.sort_by(_LONGEST_FIRST)["bin_id"].to_pylist(), new["bin_id"].to_pylist()
+    if len(set(numbers)) >= len(set(ids)):
+        return old
+    wanted = dict(zip(reversed(numbers), reversed(ids)))
+    heirs = {bin_id: number for number, bin_id in wanted.items()}
+    given = {number: bin_id for bin_id, number in heirs.items()}
+    given |= zip(sorted(wanted.keys() - given.keys()), sorted(set(ids) - heirs.keys()))
+    return _with_bin_ids(new, pa.array([given[number] for number in numbers], pa.int64()))
+
+
+def _with_bin_ids(placed: pa.Table, bin_ids: pa.Array | pa.ChunkedArray) -> pa.Table:
+    return placed.set_column(placed.column_names.index("bin_id"), "bin_id", bin_ids)
+
+
 def _numbered(values: pa.ChunkedArray) -> list[int | None]:
     return values.combine_chunks().dictionary_encode().indices.to_pylist()

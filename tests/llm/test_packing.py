@@ -78,6 +78,14 @@ def test_a_hot_row_spreads_over_groups_however_the_input_is_split(spark):
     assert_same_rows(pack_documents(distinct.repartition(5), **options), pieces)
 
 
+def test_under_filled_bins_of_different_groups_are_joined(spark):
+    docs = spark.createDataFrame([(n, f"s{n}", n, 10) for n in range(110)], ITEM)
+    pieces = pack_documents(docs, capacity=100, group_pieces=11).collect()
+    assert_sound_bins(pieces, 100)
+    assert sorted(piece.doc_id for piece in pieces) == list(range(110))
+    assert len({piece.bin_id for piece in pieces}) == 11
+
+
 def test_sequences_hold_their_pieces_in_order(spark):
     docs = spark.createDataFrame([(1, "a", 1, 5), (2, "b", 2, 1)], ITEM)
     encoded = spark.createDataFrame([(1, b"aaaabbbbccccddddeeee"), (2, b"zzzz")], ["doc_id", "ids"])
