@@ -2,13 +2,14 @@
 
 The index is partitioned by document. Each row of its table is a *segment*: a few megabytes of
 documents with their terms and, for every term, the ascending word positions at which it stands.
-Building and searching it therefore shuffle nothing, and even the commonest word has no posting
+Building and searching it therefore shuffle no postings, and even the commonest word has no posting
 list longer than a segment. One stored index serves any number of benchmarks.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -81,15 +82,12 @@ def find_matches(
     other words between them in all.
 
     Returns ``doc_key``, ``item_id`` as text, and the ``first_word`` and ``last_word`` (from 0) of
-    each stretch of overlapping matches. The items are broadcast in blocks of about ``block_chars``
-    characters, and the index is scanned once per block.
+    each stretch of overlapping matches; a repeated item counts once. The items are dealt into
+    blocks of about ``block_chars`` characters, and the executors join every block to every segment.
     """
-    context = index.sparkSession.sparkContext
-    searches = (
-        map_batches(index, partial(_search, context.broadcast(block), window, slop), _MATCH)
-        for block in _blocks(benchmark, block_chars)
-    )
-    return reduce(DataFrame.union, searches)
+    # Without the hint, Spark might gather the blocks in one place to broadcast them.
+    pairs = index.crossJoin(_blocks(benchmark, block_chars).hint("shuffle_replicate_nl"))
+    return map_batches(pairs, partial(_search_pairs, window, slop), _MATCH)
 
 
 def contamination_report(index: DataFrame, matches: DataFrame, one_in: int = 20) -> DataFrame:
@@ -148,16 +146,15 @@ def _invert(docs: pa.RecordBatch) -> dict:
     }
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[str, str]]]:
+def _blocks(benchmark: DataFrame, block_chars: int) -> DataFrame:
+    """A row of ``items`` per numbered ``block``, each in a partition of its own."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "")
-    block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    yield block
+    items = items.select(*(F.make_valid_utf8(name).alias(name) for name in items.columns))
+    items = materialize(items.distinct())
+    n_blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)).cast("int")
+    dealt = items.withColumn("block", block).repartitionById(n_blocks, "block")
+    return dealt.groupBy("block").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
 
 
 @dataclass(frozen=True)
@@ -201,9 +198,17 @@ class _Postings:
             yield row[found], first[found], last[found]
 
 
-def _search(block, window: int, slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    item_ids = pa.array([item_id for item_id, _ in block.value], pa.string())
-    words = scan_words(pa.array([text for _, text in block.value], pa.string()))
+def _search_pairs(window: int, slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Search rows of a segment and a block, preparing a block once for all its segments."""
+    pairs = (row for batch in batches for row in batch.to_struct_array())
+    for items, segments in groupby(pairs, lambda pair: pair["items"].values):
+        yield from _search(items, window, slop, segments)
+
+
+def _search(
+    items: pa.StructArray, window: int, slop: int, segments: Iterator[pa.StructScalar]
+) -> Iterator[dict]:
+    item_ids, words = items.field("item_id"), scan_words(items.field("text"))
     wanted = words.strings().dictionary_encode()
     hashes, n_windows = words.shingles(window)
     item, start = owners(n_windows), ranges(offsets_of(words.per_text)[:-1], n_windows)
@@ -212,7 +217,7 @@ def _search(block, window: int, slop: int, batches: Iterator[pa.RecordBatch]) ->
     item, start = item[distinct], start[distinct]
     length = np.minimum(words.per_text, window)[item]
 
-    for segment in (row for batch in batches for row in batch.to_struct_array()):
+    for segment in segments:
         known = pc.index_in(wanted.dictionary, segment["terms"].values).fill_null(-1)
         term = known.to_numpy().astype(np.int64)[wanted.indices.to_numpy()]
         absent = offsets_of(term < 0)

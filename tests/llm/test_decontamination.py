@@ -95,6 +95,18 @@ def test_odd_documents_and_items(spark):
     assert sorted(doc.doc_id for doc in kept.select("doc_id").collect()) == [1, 2, 3, 4, 5, 7, 8]
 
 
+def test_the_benchmark_is_neither_collected_nor_broadcast(spark, monkeypatch, capsys):
+    texts = [prose(n, 20) for n in range(40)]
+    index = build_index(documents(spark, enumerate(texts)), segment_bytes=2_000)
+    items = benchmark(spark, enumerate(texts))
+    monkeypatch.setattr(type(items), "toLocalIterator", lambda *_: pytest.fail("items collected"))
+    found = find_matches(index, items, block_chars=1_000)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan and plan.count("MapInArrow") == 1
+    assert_same_rows(found.select("doc_key.doc_id", "item_id"), [(n, str(n)) for n in range(40)])
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
     docs = documents(spark, [(1, "a"), (2, "")])
