@@ -60,6 +60,20 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[:-1], np.diff(edges)
 
 
+def examples(values: np.ndarray) -> np.ndarray:
+    """For unsigned 64-bit numbers, the place of an equal one. Equal numbers get the same place."""
+    bits = len(values).bit_length()
+    slot = values * GOLDEN
+    slot >>= 64 - bits
+    table = np.empty(1 << bits, np.int32)
+    table[slot.view(np.int64)] = np.arange(len(values), dtype=np.int32)
+    found = table.take(slot.view(np.int64)).astype(np.int64)
+    displaced = np.flatnonzero(values.take(found) != values)
+    if len(displaced):
+        found[displaced] = displaced.take(examples(mix(values.take(displaced))))
+    return found
+
+
 def sort_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort pairs of non-negative integers, as one number each where they fit, which is faster."""
     shift = int(minor.max(initial=0)).bit_length()

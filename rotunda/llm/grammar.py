@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rotunda.llm.arrays import mix, offsets_of, owners, ranges, runs, sort_pairs
+from rotunda.llm.arrays import GOLDEN, examples, offsets_of, ranges, runs
 
 
 @dataclass(frozen=True)
@@ -48,57 +48,81 @@ class Grammar:
 
 def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
     """Make rules of the pairs that occur ``min_count`` times or more, until a pass finds none."""
-    symbols = ids.astype(np.int32)
+    symbols = ids.astype("<i4")
     first_rule = int(symbols.max(initial=0)) + 1
-    rules, length = np.empty((0, 2), np.int32), np.ones(first_rule, np.int32)
-    # A place whose pair is too rare is counted again only if one of its symbols is replaced.
-    open_places = np.arange(len(symbols) - 1)
-    while len(open_places):
-        pairs, counts, places = _frequent_pairs(symbols, open_places, len(length), min_count)
-        pair = owners(counts)
-        own_rank = _ranks(pairs, counts)[pair]
-        rank = np.zeros(len(symbols), np.int32)
-        rank[places] = own_rank
-        wins = np.flatnonzero(own_rank > np.maximum(rank[places - 1], rank[places + 1]))
-
-        symbol = _find(pairs, rules) + first_rule
-        is_new = (symbol < first_rule) & (np.bincount(pair[wins], None, len(pairs)) >= min_count)
-        symbol[is_new] = len(length) + np.arange(is_new.sum())
-        rules = np.concatenate([rules, pairs[is_new]])
-        length = np.concatenate([length, length[pairs[is_new]].sum(axis=1, dtype=np.int32)])
-
-        wins = wins[symbol[pair[wins]] >= first_rule]
-        won, is_open, stays = places[wins], rank > 0, np.ones(len(symbols), bool)
-        symbols[won], is_open[won - 1], stays[won + 1] = symbol[pair[wins]], True, False
-        symbols, open_places = symbols[stays], np.flatnonzero(is_open[stays][:-1])
-    return Grammar(first_rule, rules, length[first_rule:], symbols)
-
-
-def _frequent_pairs(symbols: np.ndarray, places: np.ndarray, n_symbols: int, min_count: int):
-    """The frequent ones of the pairs at ``places``, their counts, and their places in turn."""
-    left, right = symbols[places], symbols[1:][places]
-    codes = left * np.int64(n_symbols) + right
+    rules, length = np.empty(0, "<u8"), np.ones(first_rule + len(symbols), np.int32)
+    # A symbol is written over the first and the last id that it stands for. So nothing moves, and
+    # a pair is the eight bytes at the place where its left symbol ends.
+    is_open = np.ones(len(symbols), bool)
+    pair_at, stays = np.ndarray(len(is_open[:-1]), "<u8", symbols, strides=4), is_open.copy()
+    while len(places := np.flatnonzero(is_open[:-1])):
+        places, pairs, example, counts = _frequent_pairs(pair_at[places], places, length, min_count)
+        wins = _winners(places, length.take(_halves(pairs)[:, 1]), example, counts)
+        winner = example.take(wins)
+        n_wins = np.bincount(winner)
+        distinct = np.flatnonzero(n_wins > 0)
+        pair_of = np.empty(len(n_wins), "<u8")
+        pair_of[winner] = pairs.take(wins)
+
+        rule = _find(pair_of[distinct], rules)
+        is_new = (rule < 0) & (n_wins[distinct] >= min_count)
+        new = pair_of[distinct[is_new]]
+        rule[is_new] = len(rules) + np.arange(len(new))
+        length[first_rule + rule[is_new]] = np.add(*length.take(_halves(new).T))
+        rules = np.concatenate([rules, new])
+
+        rule_of = np.empty(len(n_wins), np.int32)
+        rule_of[distinct] = rule
+        rule = rule_of.take(winner)
+        replaced = np.flatnonzero(rule >= 0)
+        won, symbol = places.take(wins.take(replaced)), rule.take(replaced) + first_rule
+        before = won - length.take(symbols.take(won))
+        last = won + length.take(symbols[1:].take(won))
+        symbols[before + 1], symbols[last], stays[1:][won] = symbol, symbol, False
+        # A place whose pair is too rare is counted again only if one of its symbols is replaced.
+        is_open[:] = False
+        is_open[places], is_open[before], is_open[last], is_open[won] = True, True, True, False
+    lengths = length[first_rule : first_rule + len(rules)].copy()
+    return Grammar(first_rule, _halves(rules), lengths, symbols.take(np.flatnonzero(stays)))
+
+
+def _halves(pairs: np.ndarray) -> np.ndarray:
+    return pairs.view("<i4").reshape(-1, 2)
+
+
+def _frequent_pairs(pairs: np.ndarray, places: np.ndarray, length: np.ndarray, min_count: int):
+    """The ``places`` whose pair is frequent, each with that pair, its example and its count."""
+    left, right = _halves(pairs).T
+    example = examples(pairs)
     # In a run of one symbol, every second pair overlaps its neighbours and does not count.
     twins = np.flatnonzero(left == right)
-    codes[twins[ranges(0, runs(places[twins] - np.arange(len(twins)))[1]) % 2 == 1]] = n_symbols**2
-    codes, places = sort_pairs(codes, places)
-    starts, counts = runs(codes)
-    frequent = np.flatnonzero(counts >= min_count)
-    frequent = frequent[codes[starts[frequent]] < n_symbols**2]
-    starts, counts = starts[frequent], counts[frequent]
-    pairs = np.stack(np.divmod(codes[starts], n_symbols), axis=1).astype(np.int32)
-    return pairs, counts, places[ranges(starts, counts)]
+    in_run = ranges(0, runs(places[twins] - offsets_of(length[left[twins]])[:-1])[1])
+    overlapping = twins[in_run % 2 == 1]
+    example[overlapping] = len(pairs)
+    counts = np.bincount(example, minlength=len(pairs) + 1)
+    counts[-1] = 0
+    frequent = np.flatnonzero((counts >= max(min_count, 1)).take(example))
+    example = example.take(frequent)
+    return places.take(frequent), pairs.take(frequent), example, counts.take(example)
 
 
-def _ranks(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Ranks from 1 by count. Ties go by a hash, so a long repeat shrinks everywhere at once."""
-    noise = (mix(pairs.view(np.uint64).ravel()) >> 48).astype(np.int64)
-    ranks = np.empty(len(pairs), np.int32)
-    ranks[sort_pairs(counts << 16 | noise, np.arange(len(pairs)))[1]] = np.arange(len(pairs)) + 1
-    return ranks
+def _winners(places: np.ndarray, reach: np.ndarray, example: np.ndarray, counts: np.ndarray):
+    """Which pairs outrank those that they overlap. The next pair is ``reach`` places further.
+
+    Ties go by a hash, so a long repeat shrinks everywhere at once. No two pairs share a hash.
+    """
+    rank = counts << 32
+    rank |= example.astype(np.uint32) * np.uint32(GOLDEN >> 32)
+    overlaps, falls = np.diff(places) == reach[:-1], rank[:-1] > rank[1:]
+    loses = np.zeros(len(places), bool)
+    loses[:-1] = overlaps & ~falls
+    loses[1:] |= overlaps & falls
+    return np.flatnonzero(~loses)
 
 
 def _find(pairs: np.ndarray, rules: np.ndarray) -> np.ndarray:
-    """The number of each pair's rule, or -1."""
-    wanted, known = (pa.array(rows.view(np.int64).ravel()) for rows in (pairs, rules))
-    return pc.index_in(wanted, known).fill_null(-1).to_numpy()
+    """The number of each distinct pair's rule, or -1."""
+    pair = pc.index_in(pa.array(rules), pa.array(pairs))
+    found = np.full(len(pairs), -1, np.int32)
+    found[pair.drop_null().to_numpy()] = pc.indices_nonzero(pair.is_valid()).to_numpy()
+    return found
