@@ -56,32 +56,26 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
     is_open = np.ones(len(symbols), bool)
     pair_at, stays = np.ndarray(len(is_open[:-1]), "<u8", symbols, strides=4), is_open.copy()
     while len(places := np.flatnonzero(is_open[:-1])):
-        places, pairs, example, counts = _frequent_pairs(pair_at[places], places, length, min_count)
-        wins = _winners(places, length.take(_halves(pairs)[:, 1]), example, counts)
-        winner = example.take(wins)
-        n_wins = np.bincount(winner)
-        distinct = np.flatnonzero(n_wins > 0)
-        pair_of = np.empty(len(n_wins), "<u8")
-        pair_of[winner] = pairs.take(wins)
-
-        rule = _find(pair_of[distinct], rules)
-        is_new = (rule < 0) & (n_wins[distinct] >= min_count)
-        new = pair_of[distinct[is_new]]
+        pairs = pair_at[places]
+        frequent, rank = _ranked_pairs(pairs, places, length, min_count)
+        wins = _winners(places, length.take(_halves(pairs)[:, 1]), rank)
+        winner = rank.take(wins).astype(np.intp)
+
+        rule = _find(frequent, rules)
+        is_new = (rule < 0) & (np.bincount(winner, minlength=len(frequent)) >= max(min_count, 1))
+        new = frequent[is_new]
         rule[is_new] = len(rules) + np.arange(len(new))
         length[first_rule + rule[is_new]] = np.add(*length.take(_halves(new).T))
         rules = np.concatenate([rules, new])
 
-        rule_of = np.empty(len(n_wins), np.int32)
-        rule_of[distinct] = rule
-        rule = rule_of.take(winner)
+        rule = rule.take(winner)
         replaced = np.flatnonzero(rule >= 0)
         won, symbol = places.take(wins.take(replaced)), rule.take(replaced) + first_rule
         before = won - length.take(symbols.take(won))
         last = won + length.take(symbols[1:].take(won))
         symbols[before + 1], symbols[last], stays[1:][won] = symbol, symbol, False
         # A place whose pair is too rare is counted again only if one of its symbols is replaced.
-        is_open[:] = False
-        is_open[places], is_open[before], is_open[last], is_open[won] = True, True, True, False
+        is_open[places], is_open[before], is_open[last], is_open[won] = rank >= 0, True, True, False
     lengths = length[first_rule : first_rule + len(rules)].copy()
     return Grammar(first_rule, _halves(rules), lengths, symbols.take(np.flatnonzero(stays)))
 
@@ -90,8 +84,11 @@ def _halves(pairs: np.ndarray) -> np.ndarray:
     return pairs.view("<i4").reshape(-1, 2)
 
 
-def _frequent_pairs(pairs: np.ndarray, places: np.ndarray, length: np.ndarray, min_count: int):
-    """The ``places`` whose pair is frequent, each with that pair, its example and its count."""
+def _ranked_pairs(pairs: np.ndarray, places: np.ndarray, length: np.ndarray, min_count: int):
+    """The distinct frequent pairs, the rarest first, and each place's rank among them or -1.
+
+    Ties go by a hash, so a long repeat shrinks everywhere at once. No two pairs share a hash.
+    """
     left, right = _halves(pairs).T
     example = examples(pairs)
     # In a run of one symbol, every second pair overlaps its neighbours and does not count.
@@ -101,21 +98,19 @@ def _frequent_pairs(pairs: np.ndarray, places: np.ndarray, length: np.ndarray, m
     example[overlapping] = len(pairs)
     counts = np.bincount(example, minlength=len(pairs) + 1)
     counts[-1] = 0
-    frequent = np.flatnonzero((counts >= max(min_count, 1)).take(example))
-    example = example.take(frequent)
-    return places.take(frequent), pairs.take(frequent), example, counts.take(example)
+    frequent = np.flatnonzero(counts >= max(min_count, 1))
+    tie = frequent.astype(np.uint32) * np.uint32(GOLDEN >> 32)
+    frequent = frequent.take(np.argsort(counts.take(frequent) << 32 | tie))
+    rank = np.full(len(counts), -1, np.min_scalar_type(-len(frequent) - 1))
+    rank[frequent] = np.arange(len(frequent))
+    return pairs.take(frequent), rank.take(example)
 
 
-def _winners(places: np.ndarray, reach: np.ndarray, example: np.ndarray, counts: np.ndarray):
-    """Which pairs outrank those that they overlap. The next pair is ``reach`` places further.
-
-    Ties go by a hash, so a long repeat shrinks everywhere at once. No two pairs share a hash.
-    """
-    rank = counts << 32
-    rank |= example.astype(np.uint32) * np.uint32(GOLDEN >> 32)
+def _winners(places: np.ndarray, reach: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Which pairs outrank those that they overlap. The next pair is ``reach`` places further."""
     overlaps, falls = np.diff(places) == reach[:-1], rank[:-1] > rank[1:]
-    loses = np.zeros(len(places), bool)
-    loses[:-1] = overlaps & ~falls
+    loses = rank < 0
+    loses[:-1] |= overlaps & ~falls
     loses[1:] |= overlaps & falls
     return np.flatnonzero(~loses)
 

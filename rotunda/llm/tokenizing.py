@@ -3,21 +3,24 @@
 Many tokenizers drop white space and treat what lies between on its own. For those, a worker asks
 the library only about words that it has not met lately, which is several times faster and gives
 the same ids. If they also ignore case and split off punctuation, the worker need not ask about
-"Word," once it knows "word". A probe tells which holds; any other tokenizer gets the whole texts.
+"Word," once it knows "word", and a new word of small letters can go straight to the library's
+model. Probes tell which of these hold; any other tokenizer gets the whole texts.
 """
 
 import os
+import unicodedata
 from collections.abc import Callable
 from functools import partial
-from itertools import chain
+from itertools import chain, product
 from pathlib import Path
-from string import ascii_lowercase
+from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from rotunda.llm.arrays import GOLDEN, as_lists, mix, offsets_of, ranges, row_sums
 from rotunda.llm.frames import annotate, pieces
@@ -25,8 +28,9 @@ from rotunda.llm.words import SPACED_TOKENS, scan_words
 
 _PROBE = "It's  a\tshort, Plain PROBE:\r\n\n12 wörds;\vin\fall... Or?!more "
 _SEPARATOR = "\x01"
-_MARKS = ".,;:!?"
-_MARKED_ENDINGS = [letter + mark for letter in ascii_lowercase for mark in _MARKS]
+_ENDINGS_PROBE = " ".join(f"End{mark} end{mark}{mark}. end.{mark} é{mark}" for mark in punctuation)
+# The small letters of the Latin, Greek and Cyrillic scripts. No two of them compose into one.
+_SMALL_LETTERS = [c for c in map(chr, range(0x500)) if unicodedata.category(c) == "Ll"]
 _SLOT_BITS = 21
 _KEY_BYTES = 24
 _POOL_IDS = 1 << 23
@@ -40,7 +44,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         library = _Library(definition)
-        probe = f"{_PROBE}{library.added_tokens} {library.added_tokens.upper()}"
+        probe = f"{_PROBE}{_ENDINGS_PROBE} {library.added_tokens} {library.added_tokens.upper()}"
         whole, words = library.encode_texts(pa.array([probe]))[0], pa.array(probe.split())
         self._encode = library.encode_texts
         if np.array_equal(whole, library.encode_texts(words)[0]):
@@ -90,26 +94,37 @@ class _WordMemory:
         if self._pooled > self._pool_ids:
             self._forget()
         words = scan_words(texts, SPACED_TOKENS)
-        key = [words.eight_bytes(skip) for skip in range(0, _KEY_BYTES, 8)]
-        slot = mix((key[2] * GOLDEN + key[1]) * GOLDEN + key[0]) >> 64 - self._slot_bits
-        entries = self._slots.take(slot.view(np.int64), axis=0)
-        differs = (entries[:, 0] != key[0]) | (entries[:, 1] != key[1]) | (entries[:, 2] != key[2])
-        missing = np.flatnonzero(differs | (words.lengths > _KEY_BYTES))
-
-        new = words.strings().take(missing).dictionary_encode()
-        places = self._store(*self._learn(new.dictionary))[new.indices.to_numpy()]
-        entries[missing] = np.stack([*(part[missing] for part in key), places], axis=1)
-        fitting = missing[words.lengths[missing] <= _KEY_BYTES]
-        taken, first = np.unique(slot[fitting], return_index=True)
-        self._slots[taken] = entries[fitting[first]]
-
-        places = entries[:, 3].astype(np.int64)
+        head, longer = words.eight_bytes(), np.flatnonzero(words.lengths >= 8)
+        middle, end = words.eight_bytes(8, longer), words.eight_bytes(16, longer)
+        slot = head * GOLDEN
+        slot[longer] += mix(end * GOLDEN + middle)
+        slot = (slot >> 64 - self._slot_bits).view(np.int64)
+        heads, places = self._heads.take(slot, axis=0).T
+        middles, ends = self._tails.take(slot[longer], axis=0).T
+        differs = (heads != head) | (words.lengths > _KEY_BYTES)
+        differs[longer] |= (middles != middle) | (ends != end)
+        missing = np.flatnonzero(differs)
+
+        starts, lengths = words.starts[missing], words.lengths[missing]
+        new = _substrings(pa.py_buffer(words.folded), starts, starts + lengths).dictionary_encode()
+        places[missing] = self._store(*self._learn(new.dictionary))[new.indices.to_numpy()]
+        # Of the new words that claim one slot, the one whose claim is read back gets it.
+        fitting = missing[lengths <= _KEY_BYTES]
+        claims = self._heads[:, 1].view(np.int64)
+        claims[slot[fitting]] = fitting
+        kept = fitting[claims[slot[fitting]] == fitting]
+        taken = slot[kept]
+        self._heads[taken, 0], self._heads[taken, 1] = head[kept], places[kept]
+        self._tails[taken, 0], self._tails[taken, 1] = (words.eight_bytes(n, kept) for n in (8, 16))
+
+        places = places.view(np.int64)
         counts = places & 0xFFFFFFFF
-        return self._pool[ranges(places >> 32, counts)], row_sums(counts, words.per_text)
+        return self._pool.take(ranges(places >> 32, counts)), row_sums(counts, words.per_text)
 
     def _forget(self) -> None:
-        # A slot holds a word's bytes in three numbers, then the start and count of its pooled ids.
-        self._slots = np.zeros((1 << self._slot_bits, 4), np.uint64)
+        # A slot's head holds a word's first eight bytes, then the start and count of its pooled
+        # ids. Its tail holds the further bytes, which most words lack and so never look at.
+        self._heads, self._tails = np.zeros((2, 1 << self._slot_bits, 2), np.uint64)
         self._pool, self._pooled = np.empty(self._pool_ids, np.int32), 0
 
     def _store(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -135,40 +150,88 @@ class _Library:
         vocabulary = tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = WhitespaceSplit()
+        self._spelling = self._probed_spelling(tokenizer)
 
     def encode_texts(self, texts: pa.Array) -> Encoded:
-        ids = [self._encode([text])[0].ids for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
+        return _flattened([self._encode([text])[0].ids for text in texts.to_pylist()])
 
     def encode_words(self, words: pa.Array) -> Encoded:
         """Like ``encode_texts``, but faster: the words are joined, and their ids cut up again.
 
         A word of letters needs no separator for that if the tokenizer marks the ends of words.
+        One of small letters needs no normalizing or splitting either.
         """
-        is_marked = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._ends_word.any()
-        parts = self._marked(words.filter(is_marked)), self._separated(words.filter(~is_marked))
+        way = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        way = way.astype(np.int8)
+        if self._spelling:
+            is_small = pc.match_substring_regex(words, f"^[{''.join(map(chr, self._spelling))}]+$")
+            way[is_small.to_numpy(zero_copy_only=False)] = 2
+        parts = (
+            self._separated(words.filter(way == 0)),
+            self._marked(words.filter(way == 1), self.encode_texts),
+            self._marked(words.filter(way == 2), self._by_model),
+        )
         ids, counts = map(np.concatenate, zip(*parts))
-        place = np.argsort(np.argsort(~is_marked, kind="stable"))
+        place = np.empty(len(words), np.int64)
+        place[np.argsort(way, kind="stable")] = np.arange(len(words))
         return ids[ranges(offsets_of(counts)[place], counts[place])], counts[place]
 
-    def _marked(self, words: pa.Array) -> Encoded:
-        ids = self._joined(words, " ")
+    def _probed_spelling(self, tokenizer: Tokenizer) -> dict[int, str]:
+        """How each small letter reaches the model, if a word of them reaches it in one piece."""
+        normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        adds_words = any(map(str.isalpha, self.added_tokens.split()))
+        if normalizer is None or splitter is None or adds_words or not self._ends_word.any():
+            return {}
+
+        def split(text: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        spelling = {}
+        for letter in _SMALL_LETTERS:
+            spelled = "".join(split(letter))
+            if split(f"{letter} a{letter * 2}a") == [spelled, f"a{spelled * 2}a"]:
+                spelling[ord(letter)] = spelled
+        probe = " ".join([*map("".join, product(ascii_lowercase, repeat=2)), "a" * 300])
+        return spelling if split(probe) == probe.translate(spelling).split() else {}
+
+    def _by_model(self, texts: pa.Array) -> Encoded:
+        spelled = (text.translate(self._spelling) for text in texts.to_pylist())
+        encode = partial(self._model.encode_batch_fast, add_special_tokens=False)
+        return _flattened([encode([text])[0].ids for text in spelled])
+
+    def _marked(self, words: pa.Array, encode: Callable[[pa.Array], Encoded]) -> Encoded:
+        ids, _ = encode(_joined(words, " "))
         ends = np.flatnonzero(self._ends_word[ids])
         if len(ends) != len(words):
             return self._separated(words)
         return ids, np.diff(ends, prepend=-1)
 
     def _separated(self, words: pa.Array) -> Encoded:
-        ids = self._joined(words, f" {_SEPARATOR} ")
+        ids, _ = self.encode_texts(_joined(words, f" {_SEPARATOR} "))
         ends = np.flatnonzero(np.isin(ids, self._separator))
         if len(self._separator) != 1 or len(ends) != len(words):
             return self.encode_texts(words)
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
-    def _joined(self, words: pa.Array, gap: str) -> np.ndarray:
-        """The library is fastest on texts of about a hundred words."""
-        hundreds = pc.binary_join(as_lists(words, np.bincount(np.arange(len(words)) // 100)), gap)
-        return self.encode_texts(pc.binary_join_element_wise(hundreds, "", gap))[0]
+
+def _flattened(ids: list[list[int]]) -> Encoded:
+    return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
+
+
+def _joined(words: pa.Array, gap: str) -> pa.Array:
+    """The library is fastest on texts of about a hundred words."""
+    hundreds = pc.binary_join(as_lists(words, np.bincount(np.arange(len(words)) // 100)), gap)
+    return pc.binary_join_element_wise(hundreds, "", gap)
+
+
+def _substrings(letters: pa.Buffer, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """The strings in ascending byte ranges that do not overlap."""
+    edges = np.zeros(2 * len(starts) + 1, np.int32)
+    edges[1::2], edges[2::2] = starts, stops
+    with_gaps = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), letters)
+    return with_gaps.take(np.arange(1, len(edges), 2))
 
 
 def _encode_plainer(encode: Callable[[pa.Array], Encoded], words: pa.Array) -> Encoded:
@@ -176,8 +239,12 @@ def _encode_plainer(encode: Callable[[pa.Array], Encoded], words: pa.Array) -> E
 
 
 def _plainer(words: pa.Array) -> pa.Array:
-    """Ordinary words with A-Z in lower case, and a space before a final punctuation mark."""
-    lower = pc.ascii_lower(words)
-    has_mark = pc.is_in(pc.utf8_slice_codeunits(lower, -2), pa.array(_MARKED_ENDINGS))
-    plain = pc.if_else(has_mark, pc.utf8_replace_slice(lower, -1, -1, " "), lower)
-    return pc.if_else(pc.utf8_is_alpha(pc.ascii_rtrim(words, _MARKS)), plain, words)
+    """Ordinary words with A-Z in lower case, and a space before their final punctuation marks."""
+    lower, stems = pc.ascii_lower(words), pc.ascii_rtrim(words, punctuation)
+    bounds = offsets_of(pc.binary_length(lower).to_numpy())
+    cuts, letters = bounds[:-1] + pc.binary_length(stems).to_numpy(), lower.buffers()[2]
+    halves = _substrings(letters, bounds[:-1], cuts), _substrings(letters, cuts, bounds[1:])
+    # Another last letter may be normalized into an accent, which then belongs with the marks.
+    ends_small = pc.is_in(pc.utf8_slice_codeunits(halves[0], -1), pa.array(_SMALL_LETTERS))
+    plain = pc.if_else(ends_small, pc.binary_join_element_wise(*halves, " "), lower)
+    return pc.if_else(pc.utf8_is_alpha(stems), plain, words)

@@ -52,6 +52,32 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
     check()
 
 
+def test_new_ordinary_words_go_straight_to_the_model(ids_of, monkeypatch):
+    encoder = tokenizing.Encoder(Path(jobs.default_tokenizer()).read_text("utf-8"))
+    normalized, encode = [], tokenizing._Library.encode_texts
+
+    def noting(library, texts):
+        normalized.extend(texts.to_pylist())
+        return encode(library, texts)
+
+    monkeypatch.setattr(tokenizing._Library, "encode_texts", noting)
+    # The words are made up for the test.
+    draw, endings = Random(0), ["", ".", "?!", ')."', "'"]
+    stems = ("".join(draw.choices("abcdeéßñλж", k=draw.randint(1, 30))) for _ in range(5000))
+    text = " ".join(draw.choice("aA") + stem + draw.choice(endings) for stem in stems)
+    assert encoder.encode(pa.array([text]))[0].tobytes() == ids_of(text)[:-4]
+    assert len("".join(normalized)) < 100
+
+
+def test_every_letter_and_words_with_one_beginning_keep_their_ids(ids_of, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", 2)
+    encoder = tokenizing.Encoder(Path(jobs.default_tokenizer()).read_text("utf-8"))
+    texts = [" ".join(f"{c} a{c}{c}s Word{c} {c}s' {c}!" for c in map(chr, range(0x600)))]
+    texts += ["x" * length + last for length in range(6, 27) for last in ("", "y", "z", "")]
+    for text in texts * 2:
+        assert encoder.encode(pa.array([text]))[0].tobytes() == ids_of(text)[:-4]
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.integers(0, 2), min_size=1, max_size=80), st.integers(1, 9), st.data())
 def test_any_range_expands_to_what_was_compressed(motif, repeats, data):
