@@ -24,7 +24,7 @@ def ideal_points(roll_calls: DataFrame, min_roll_calls: int = MIN_ROLL_CALLS) ->
         calls.where((ayes > 0) & (noes > 0)).select(*CHAMBER, "roll_call_id", "ayes", "noes")
     )
     scalable = contested.groupBy(*CHAMBER).count().where(F.col("count") >= min_roll_calls)
-    kept = lookup(contested, scalable, CHAMBER, "left_semi")
+    kept = lookup(contested, materialize(scalable), CHAMBER, "left_semi")
     centred = kept.withColumn("mean", (ayes - noes) / (ayes + noes))
     residuals = explode_votes(centred, *CHAMBER, "roll_call_id", "mean").select(
         *CHAMBER,

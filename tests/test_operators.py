@@ -72,6 +72,16 @@ def test_keys_are_broadcast_only_up_to_their_bound(spark, configure, capsys):
         assert ("Broadcast" in capsys.readouterr().out) == (n_keys == 5)
 
 
+def test_many_stored_rows_are_not_broadcast_for_their_small_files(spark, capsys):
+    cells = materialize(spark.range(600_000).select((F.col("id") % 10).alias("id")))
+    against_more = lookup(cells, spark.range(2_000_000), ["id"])
+    against_more.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    lookup(cells, materialize(spark.range(5)), ["id"]).explain()
+    assert "BuildRight" in capsys.readouterr().out
+    assert_same_rows(against_more.groupBy("id").count(), [(n, 60_000) for n in range(10)])
+
+
 def test_salting_changes_no_result(spark):
     rows = spark.range(200).withColumn("key", F.least("id", F.lit(3)))
     table = spark.createDataFrame([(1, "x"), (3, "y"), (3, "z")], "key bigint, value string")
