@@ -9,20 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rotunda.functions.bills import is_on_topic, is_passed
 from rotunda.keys import BILL, SCOPE, VERSION_ORDER
-from rotunda.operators.joins import salted_join
+from rotunda.operators.joins import probable_matches, salted_join
 from rotunda.settings import CLIMATE_KEYWORDS
+from rotunda.sinks.scratch import materialize
 from rotunda.sinks.warehouse import Warehouse
 from rotunda.sources.archive import with_bill_key
-from rotunda.streaming.runner import drop_copies, start
+from rotunda.streaming.runner import first_arrivals, start
 
 PASSAGES = "passages"
 ALERTS = "passage_alerts"
 NOTICES = "passage_notices"
+SEEN_PASSAGES = "seen_passages"
+SEEN_SIGNINGS = "seen_signings"
 
 # A sponsor hears of a passage if they were seen on the bill within this time of it.
 SIGNED_BEFORE = timedelta(days=365)
 SIGNED_AFTER = timedelta(days=30)
 
+_SPONSOR = ("ocd_person_id", "sponsor_name")
+
 
 def raise_alerts(
     versions: DataFrame,
@@ -77,28 +82,47 @@ def send_notices(
 ) -> StreamingQuery:
     """Append a notice per passage and sponsorship seen near it, whichever of them arrives first.
 
-    A bill's sponsorships spread over ``salts`` tasks. That number must stay as it was first set.
+    No row is too late, so both sides are kept for good: in stored tables, since as the state of a
+    join they would outgrow the executors' memory. A batch scans those tables, and shuffles little
+    more than the rows of its own bills. A bill's sponsorships spread over ``salts`` tasks.
     """
     passages = with_bill_key(versions.where(is_passed() & is_on_topic(keywords)), "number").select(
         "version_id", *BILL, F.col("seen_at").alias("passed_at")
     )
-    sponsor = ["ocd_person_id", "sponsor_name"]
     signings = with_bill_key(sponsorships).select(
-        "sponsorship_id", *BILL, *sponsor, F.col("seen_at").alias("signed_at")
-    )
-    matched = salted_join(
-        drop_copies(signings, "sponsorship_id"),
-        drop_copies(passages, "version_id"),
-        BILL,
-        spread_by="sponsorship_id",
-        salts=salts,
+        "sponsorship_id", *BILL, *_SPONSOR, F.col("seen_at").alias("signed_at")
     )
-    is_near = (F.col("signed_at") - F.col("passed_at")).between(-SIGNED_BEFORE, SIGNED_AFTER)
-    notices = matched.where(is_near).select(
-        "version_id", "sponsorship_id", *BILL, *sponsor, "passed_at", "signed_at"
+    arrivals = signings.withColumn("is_passage", F.lit(False)).unionByName(
+        passages.withColumn("is_passage", F.lit(True)), allowMissingColumns=True
     )
 
-    def append(batch: DataFrame, label: str) -> None:
-        warehouse.append(NOTICES, warehouse.write(NOTICES, batch), label)
+    def notify(batch: DataFrame, label: str) -> None:
+        batch = materialize(batch)
+        passed = batch.where("is_passage").select(passages.columns)
+        signed = batch.where(~F.col("is_passage")).select(signings.columns)
+        new_passages = first_arrivals(passed, warehouse, SEEN_PASSAGES, "version_id")
+        new_signings = first_arrivals(signed, warehouse, SEEN_SIGNINGS, "sponsorship_id")
+        passed, signed = warehouse.load(new_passages), warehouse.load(new_signings)
+
+        ever_signed = signed
+        if warehouse.exists(SEEN_SIGNINGS):
+            ever_signed = signed.unionByName(warehouse.read(SEEN_SIGNINGS))
+        notices = _notices(ever_signed, passed, salts)
+        if warehouse.exists(SEEN_PASSAGES):
+            notices = notices.union(_notices(signed, warehouse.read(SEEN_PASSAGES), salts))
+        # The notices go first: once a row is stored, a replay of its batch takes it for a copy.
+        warehouse.append(NOTICES, notices, label)
+        warehouse.append(SEEN_PASSAGES, new_passages, label)
+        warehouse.append(SEEN_SIGNINGS, new_signings, label)
 
-    return start(notices, warehouse, NOTICES, append, every, output_mode="append")
+    return start(arrivals, warehouse, NOTICES, notify, every, output_mode="append")
+
+
+def _notices(signings: DataFrame, passages: DataFrame, salts: int) -> DataFrame:
+    # Spark does not count the salts when it judges whether to broadcast the passages.
+    likely = probable_matches(signings, passages, BILL).hint("merge")
+    matched = salted_join(likely, passages, BILL, spread_by="sponsorship_id", salts=salts)
+    is_near = (F.col("signed_at") - F.col("passed_at")).between(-SIGNED_BEFORE, SIGNED_AFTER)
+    return matched.where(is_near).select(
+        "version_id", "sponsorship_id", *BILL, *_SPONSOR, "passed_at", "signed_at"
+    )

@@ -4,10 +4,13 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rotunda.operators.joins import probable_matches
+from rotunda.operators.ranking import latest
 from rotunda.sinks.scratch import scratch_scope
-from rotunda.sinks.warehouse import Warehouse
+from rotunda.sinks.warehouse import Files, Warehouse
 from rotunda.sources.tables import SCHEMAS
 
 MAX_FILES_PER_BATCH = 1000
@@ -39,6 +42,19 @@ def drop_copies(stream: DataFrame, *row_id: str) -> DataFrame:
     return stream.mapInArrow(drop_neighbouring_copies, stream.schema).dropDuplicates(list(row_id))
 
 
+def first_arrivals(batch: DataFrame, warehouse: Warehouse, table: str, row_id: str) -> Files:
+    """Write the batch's rows whose id the table lacks, each once, for the caller to append.
+
+    This is ``drop_copies`` for a stream that stores its rows anyway, and needs no state.
+    """
+    rows = batch.withColumn("_is_stored", F.lit(False))
+    if warehouse.exists(table):
+        ids = probable_matches(warehouse.read(table).select(row_id), batch, [row_id])
+        rows = ids.withColumn("_is_stored", F.lit(True)).unionByName(rows, allowMissingColumns=True)
+    unseen = latest(rows, [row_id], ["_is_stored"]).where(~F.col("_is_stored"))
+    return warehouse.write(table, unseen.select(batch.columns))
+
+
 def start(
     stream: DataFrame,
     warehouse: Warehouse,

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -134,6 +135,31 @@ def test_either_side_of_a_notice_may_come_first(deliver, warehouse, crash_after)
     assert_same_rows(warehouse.read(passages.NOTICES).select("sponsorship_id"), [(-365,), (30,)])
 
 
+def test_notices_hold_no_rows_in_the_executors(spark, tmp_path, warehouse):
+    land(tmp_path, "bill_versions", climate_bill(1, "AB1"))
+    land(tmp_path, "sponsorships", *({"bill_number": f"AB {n % 10}"} for n in range(200)))
+    streams = (read_stream(spark, str(tmp_path), t) for t in ("bill_versions", "sponsorships"))
+    query = passages.send_notices(*streams, warehouse)
+    query.awaitTermination()
+    assert warehouse.read(passages.NOTICES).count() == 20
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 0
+
+
+@pytest.mark.parametrize("doomed", [passages.SEEN_PASSAGES, passages.SEEN_SIGNINGS])
+def test_a_crash_while_storing_arrivals_loses_no_notice(deliver, warehouse, crash_after, doomed):
+    def arrive(*ids):
+        versions = [climate_bill(1, "AB1", version_id=n) for n in ids]
+        signings = [{"sponsorship_id": n, "bill_number": "AB 1"} for n in ids]
+        deliver(passages.send_notices, bill_versions=versions, sponsorships=signings)
+
+    arrive(1, 1)
+    with crash_after("append", doomed):
+        arrive(1, 2)
+    arrive(2, 3)
+    notices = warehouse.read(passages.NOTICES).select("version_id", "sponsorship_id")
+    assert_same_rows(notices, list(product((1, 2, 3), repeat=2)))
+
+
 def test_copies_count_once_however_far_apart(spark, deliver, warehouse, crash_after):
     versions = [climate_bill(1, "AB1"), climate_bill(2, "AB2", status=1)]
     bills = current_bills(table(spark, "bill_versions", *versions))
