@@ -130,7 +130,8 @@ def _cells_in_blocks(
     the blocks in that order keeps each item within few blocks, and so each link within few tiles.
     """
     item, member = [*group, "item"], [*group, "member"]
-    sized = materialize(lookup(links, links.groupBy(*item).count(), item))
+    # Both small tables are stored, or Spark would overrate them and broadcast the links instead.
+    sized = materialize(lookup(links, materialize(links.groupBy(*item).count()), item))
     is_shared = F.col("count") > 1
     members = sized.groupBy(*member).agg(
         F.count("*").alias("items"),
@@ -140,7 +141,7 @@ def _cells_in_blocks(
     )
     ordered = number_rows(members.where(F.col("shareable") >= at_least), group, ["rare", "member"])
     block = F.ceil(F.col("position") / tile.members).alias("block")
-    placed = ordered.select(*member, "items", "popular", block)
+    placed = materialize(ordered.select(*member, "items", "popular", block))
     return lookup(sized.where(is_shared).drop("count"), placed, member)
 
 

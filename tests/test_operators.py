@@ -295,6 +295,21 @@ def test_pagerank_equals_the_solved_walk(spark, configure, monkeypatch, max_rows
     assert_same_rows(found.drop("g").na.fill(0), brute_force.pagerank(links))
 
 
+def test_tiles_broadcast_counts_and_blocks_but_no_links(spark, monkeypatch, capsys):
+    def explained(rows):
+        if "weight" in rows.columns:
+            rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr("rotunda.operators.pairs.materialize", explained)
+    columns = ["0 AS g", "string(id % 20) AS member", "id DIV 20 AS item", "1 AS weight"]
+    links = materialize(spark.range(40_000, numPartitions=1).selectExpr(*columns))
+    found = shared_items(links, ["g"], tile=TileSize(links=30_000))
+    assert_same_rows(found.groupBy("shared").count(), [(2000, 190)])
+    plans = capsys.readouterr().out
+    assert plans.count("BuildRight") == 2 and "BuildLeft" not in plans
+
+
 def test_principal_axis_reaches_the_best_fit(spark, either_way):
     random = np.random.default_rng(5)
     rank_one = np.outer(random.normal(size=20), random.normal(size=12))
