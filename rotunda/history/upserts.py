@@ -42,6 +42,8 @@ def merge_positions(warehouse: Warehouse, entries: DataFrame, known: DataFrame)
     An entry on a bill that is not among the ``known`` bill keys is kept, but flagged until a merge
     finds that its bill has arrived.
     """
+    # The keys grow with the archive but make small files, which Spark would broadcast per join.
+    known = known.hint("merge")
     flaw = F.when(empty_to_null("bill_key").isNull(), "no_bill_number").when(
         ~F.col("stance").isin(*STANCES), "unknown_stance"
     )

@@ -3,6 +3,7 @@ from datetime import date, datetime
 import pytest
 
 from rotunda.history import backfill, changes, jobs, upserts
+from rotunda.sinks.scratch import materialize
 from rotunda.sources.tables import read_table
 from rotunda.specs import spec_sql
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -87,3 +88,31 @@ def test_a_late_row_never_changes_an_earlier_quarter(spark):
 def test_one_state_or_session_is_read_without_the_rest(spark, messy_dir, capsys, column):
     jobs.passed_bills_all_sessions(spark, messy_dir).where(f"{column} = 'x'").explain("formatted")
     assert f"PartitionFilters: [isnotnull({column}" in capsys.readouterr().out
+
+
+def test_a_merge_does_not_broadcast_the_known_bills(spark, warehouse, monkeypatch, capsys):
+    versions = table(spark, "bill_versions", {"number": "AB1"})
+    known, merge = materialize(upserts.known_bill_keys(versions)), upserts.merge_newest
+
+    def explained(warehouse, name, load, *order):
+        load.explain()
+        return merge(warehouse, name, load, *order)
+
+    monkeypatch.setattr(upserts, "merge_newest", explained)
+    entries = table(spark, "bill_positions", {"bill_number": "AB 1"}, {"bill_number": "AB 2"})
+    stored = upserts.merge_positions(warehouse, entries, known)
+    assert_same_rows(stored.select("bill_key", "known_bill"), [("AB1", True), ("AB2", False)])
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_a_merge_does_not_broadcast_a_long_table_in_small_files(spark, warehouse, capsys):
+    rows = spark.range(600_000).selectExpr("id % 1000 AS a", "id DIV 1000 AS b", "1 AS turn")
+    for _ in range(2):
+        warehouse.patch("long", rows, ["a", "b"])
+    load = rows.selectExpr("a", "b", "1 + int(a + b = 0) AS turn", "string(NULL) AS reject_reason")
+    newer = upserts.newer_than_stored(load, warehouse, "long", ["a", "b"], ["turn"])
+    for frame in (warehouse.read("long"), newer):
+        frame.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert_same_rows(newer, [(0, 0, 2, None)])
